@@ -1,6 +1,6 @@
 """Release dates, which may name only a year or a month, and the zoneless times of the feeds."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +41,11 @@ def week_start(time: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def zoneless(time: datetime) -> Column:
+    """A literal that compares with the feeds' times, whatever the session's time zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Exact seconds from one zoneless time to another, whatever the session's time zone."""
     return (later - earlier).cast("decimal(20,6)")
@@ -48,5 +53,5 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def time_slot(time: Column, width: timedelta) -> Column:
     """The number of the `width`-long slot, counted from 1970, that holds a zoneless time."""
-    elapsed = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    elapsed = seconds_between(zoneless(datetime(1970, 1, 1)), time)
     return F.floor(elapsed / int(width.total_seconds())).cast("bigint")

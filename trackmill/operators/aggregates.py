@@ -3,13 +3,14 @@
 All are partial aggregates: a task sends on one row per group, however large the group is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.numbers import round_half_up
+from trackmill.operators.rows import stack_rows
 
 
 class Mean(NamedTuple):
@@ -84,6 +85,28 @@ def group_flag_sum(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     return numeric.groupBy(*keys).agg(ROWS.sum(flag).alias(f"total_{flag}"))
 
 
+def aggregate_columns(
+    df: DataFrame, keys: Sequence[str], label: str, figures: Mapping[str, Mapping[str, Column]]
+) -> DataFrame:
+    """The same named aggregates for several columns, as one row per group and column.
+
+    `figures` maps each column's name, which is returned as `label`, to its aggregates. They are
+    computed side by side and only then turned into rows, so the input is not multiplied.
+    """
+    wide = df.groupBy(*keys).agg(
+        *(
+            aggregate.alias(f"{column}_{name}")
+            for column, aggregates in figures.items()
+            for name, aggregate in aggregates.items()
+        )
+    )
+    rows = {
+        column: {name: F.col(f"{column}_{name}") for name in aggregates}
+        for column, aggregates in figures.items()
+    }
+    return wide.select(*keys, stack_rows(label, rows))
+
+
 def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest by `order`, null least."""
     return _pick_per_key(df, keys, order, F.max)

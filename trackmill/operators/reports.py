@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.operators.rows import small_table
+
 
 def row_count(df: DataFrame) -> DataFrame:
     """One row with `total_rows`."""
@@ -23,12 +25,8 @@ def column_range(df: DataFrame, column: str) -> DataFrame:
 def schema_report(df: DataFrame) -> DataFrame:
     """One row per column of `df` with its position, name, type and nullability."""
     columns = [
-        F.struct(
-            F.lit(number).alias("column_no"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.lit(field.nullable).alias("is_nullable"),
-        )
+        (number, field.name, field.dataType.simpleString(), field.nullable)
         for number, field in enumerate(df.schema.fields, start=1)
     ]
-    return df.sparkSession.tvf.inline(F.array(*columns))
+    schema = "column_no int, column_name string, data_type string, is_nullable boolean"
+    return small_table(df.sparkSession, columns, schema)

@@ -1,8 +1,9 @@
 """Filters, casts and projections. None of them shuffles, and all work on streams."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.dates import is_date_shaped
@@ -61,13 +62,40 @@ def project_columns(
     return (df if keep is None else df.select(*keep)).drop(*drop)
 
 
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as a model's coefficients, as a table that needs no Python worker."""
+    literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.tvf.inline(literals.cast(f"array<struct<{schema}>>"))
+
+
+def union_labelled(label: str, **frames: DataFrame) -> DataFrame:
+    """The rows of all `frames`, each led by the name of its frame in the column `label`."""
+    labelled = [frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()]
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def derive_once(df: DataFrame, **expressions: Column) -> DataFrame:
+    """Append costly columns that later filters read instead of computing a second time.
+
+    Spark pushes a filter through a projection by copying the projected expressions into it, but
+    not through a generator.
+    """
+    fields = [expression.alias(name) for name, expression in expressions.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
+
+
+def stack_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
+    """A generator with one row per entry of `rows`: its key as `label`, then its named values."""
+    structs = [
+        F.struct(F.lit(key).alias(label), *(value.alias(name) for name, value in values.items()))
+        for key, values in rows.items()
+    ]
+    return F.inline(F.array(*structs))
+
+
 def finite_values(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], label: str
 ) -> DataFrame:
     """One row of `keys`, the column's name as `label`, and `value` per finite number."""
-    cells = [
-        F.struct(F.lit(name).alias(label), F.col(name).cast("double").alias("value"))
-        for name in columns
-    ]
-    # With `unpivot`, the filter would be pushed into the expression behind every column.
-    return df.select(*keys, F.inline(F.array(*cells))).where(is_finite(F.col("value")))
+    values = stack_rows(label, {name: {"value": F.col(name).cast("double")} for name in columns})
+    return df.select(*keys, values).where(is_finite(F.col("value")))

@@ -1,11 +1,11 @@
 """The whole refresh in one session: silver first, then the gold tables side by side."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.plans.gold import GOLD_TABLES, build_gold_table
@@ -81,15 +81,20 @@ def refresh(
 def build_gold_tables(
     lake: Lake, tables: Iterable[str] = tuple(GOLD_TABLES), strict: bool = False
 ) -> dict[str, DataFrame]:
-    """Build gold tables at the same time from the stored silver tracks, and return them by name.
+    """Build gold tables from the stored silver tracks, and return them by name."""
+    return for_each_gold_table(lake.spark, tables, partial(build_gold_table, lake, strict=strict))
 
-    Every table gets its chance; `GoldTablesFailed` is raised once all have finished.
+
+def for_each_gold_table(
+    spark: SparkSession, tables: Iterable[str], build: Callable[[str], DataFrame]
+) -> dict[str, DataFrame]:
+    """Run `build` for all `tables` at the same time, in the caller's job group and pool.
+
+    One failure does not stop the others; `GoldTablesFailed` is raised once all have finished.
     """
     with ThreadPoolExecutor(len(GOLD_TABLES)) as pool:
-        in_session = inheritable_thread_target(lake.spark)
         jobs = {
-            table: pool.submit(in_session(build_gold_table), lake, table, strict)
-            for table in tables
+            table: pool.submit(inheritable_thread_target(spark)(build), table) for table in tables
         }
     failures = {table: job.exception() for table, job in jobs.items() if job.exception()}
     if failures:

@@ -5,7 +5,7 @@ Nothing is kept only on an executor, so losing one costs the tasks it was runnin
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -61,7 +61,7 @@ def spool(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed frame with the figures that were gathered while it was written."""
+    """A stored frame with the figures that were gathered while it was written."""
 
     frame: DataFrame
     rows: int
@@ -74,13 +74,15 @@ class Measured:
         return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
 
 
-def measure(df: DataFrame, **metrics: Column) -> Measured:
-    """Checkpoint `df`, taking its size and the aggregates in `metrics` in the same pass."""
+def measure(
+    df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column
+) -> Measured:
+    """Store `df`, taking its size and the aggregates in `metrics` in the same pass."""
     row_bytes = sum(map(_field_bytes, df.schema.fields), F.lit(_SLOT_BYTES).cast("bigint"))
     figures = {"_rows": F.count("*"), "_bytes": F.sum(row_bytes), **metrics}
     observation = Observation()
     observed = df.observe(observation, *(value.alias(name) for name, value in figures.items()))
-    frame = checkpoint(observed)
+    frame = store(observed)
     values = dict(observation.get)
     return Measured(frame, values.pop("_rows"), values.pop("_bytes") or 0, values)
 
