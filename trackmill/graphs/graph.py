@@ -56,10 +56,6 @@ class Graph:
         """The edges, shuffled and sorted once for all steps, with those of hubs spread out."""
         if self._partitioned is None:
             salting = Salting.for_facts(self.edges, ["src"])
-            edges = (
-                salting.spread(self.edges, by=F.xxhash64("dst"))
-                .repartition(salting.salts, *salting.join_keys)
-                .sortWithinPartitions(*salting.join_keys)
-            )
-            self._partitioned = salting, edges.persist()
+            edges = salting.spread(self.edges, by=F.xxhash64("dst"))
+            self._partitioned = salting, edges.sortWithinPartitions(*salting.join_keys).persist()
         return self._partitioned

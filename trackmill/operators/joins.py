@@ -25,11 +25,15 @@ _SAMPLE_FRACTION = 0.01
 
 @dataclass(frozen=True)
 class Salting:
-    """A plan for spreading the hot keys of a join over all tasks. It never changes the result."""
+    """A plan for spreading the hot keys of a join over all tasks. It never changes the result.
+
+    A row's salt is the number of the task that it goes to. Hashing the salts instead would let
+    several of them fall on one task.
+    """
 
     keys: tuple[str, ...]
     hot_hashes: tuple[int, ...]
-    salts: int
+    tasks: int
 
     @classmethod
     def for_facts(cls, facts: DataFrame, keys: Sequence[str]) -> Self:
@@ -38,8 +42,8 @@ class Salting:
         counts = sample.groupBy("hash").count()
         hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
         largest = hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        salts = shuffle_partitions(facts.sparkSession)
-        return cls(tuple(keys), tuple(row["hash"] for row in largest), salts)
+        tasks = shuffle_partitions(facts.sparkSession)
+        return cls(tuple(keys), tuple(row["hash"] for row in largest), tasks)
 
     @property
     def join_keys(self) -> list[str]:
@@ -47,17 +51,25 @@ class Salting:
         return [*self.keys, SALT]
 
     def spread(self, facts: DataFrame, by: Column) -> DataFrame:
-        """Give each fact of a hot key one salt, chosen by the integer `by`."""
-        salt = F.when(self._is_hot(), F.pmod(by, F.lit(self.salts))).otherwise(0)
-        return facts.withColumn(SALT, salt.cast("int"))
+        """Shuffle the facts by their key, but those of a hot key by the integer `by`."""
+        salt = self._task(F.when(self._is_hot(), by).otherwise(self._hash()))
+        return facts.withColumn(SALT, salt).repartitionById(self.tasks, SALT)
 
     def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat the row of each hot key once per salt."""
-        last_salt = F.when(self._is_hot(), self.salts - 1).otherwise(0)
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")
+        """Shuffle the table by its key, and send the row of a hot key to every task."""
+        every_task = F.sequence(F.lit(0), F.lit(self.tasks - 1))
+        salts = F.when(self._is_hot(), every_task).otherwise(F.array(self._task(self._hash())))
+        copies = table.withColumn(SALT, F.explode(salts))
+        return copies.repartitionById(self.tasks, SALT).hint("merge")
+
+    def _hash(self) -> Column:
+        return F.xxhash64(*self.keys)
 
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.hot_hashes))
+        return self._hash().isin(list(self.hot_hashes))
+
+    def _task(self, number: Column) -> Column:
+        return F.pmod(number, F.lit(self.tasks)).cast("int")
 
 
 def lookup(
@@ -72,6 +84,8 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     measured = table if isinstance(table, Measured) else measure(table)
+    if facts.select(*keys).dtypes != measured.frame.select(*keys).dtypes:
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     if measured.fits_broadcast:
         return facts.join(F.broadcast(measured.frame), list(keys), how)
     salting = Salting.for_facts(facts, keys)

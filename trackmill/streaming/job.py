@@ -33,6 +33,9 @@ class StreamJob(ABC):
         """Process everything that has arrived so far, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def flush(self) -> None:
+        """Finish the results that are held back for input still to come, if the job has any."""
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformation and sink."""
