@@ -11,7 +11,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.frames import column, data_files, physical_plan, table
 from trackmill.functions.bands import INSTRUMENTALNESS_ORDER
 from trackmill.plans import gold, silver
-from trackmill.plans.refresh import GoldTablesFailed, refresh
+from trackmill.plans.refresh import TablesFailed, refresh
 from trackmill.schema import TRACK_COLUMNS
 from trackmill.sources.csv_exports import write_export
 from trackmill.sources.parquet import completed_at
@@ -147,8 +147,15 @@ def test_no_gold_job_starts_if_silver_fails(exports, lake):
     assert not Path(lake.root, "gold").exists()
 
 
+def test_missing_artists_do_not_hold_up_gold(exports, lake, tmp_path):
+    with pytest.raises(TablesFailed) as failure:
+        refresh(lake, exports[0], str(tmp_path / "absent.csv"))
+    assert list(failure.value.failures) == ["artists_clean"]
+    assert all(completed_at(lake.spark, lake.gold(name)) for name in gold.GOLD_TABLES)
+
+
 def test_a_failed_gold_table_stops_no_other_and_is_resumed_alone(hostile, exports, lake):
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(GoldTablesFailed) as failure:
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TablesFailed) as failure:
         patch.setitem(gold.GOLD_TABLES, "explicit_summary", breaks_while_writing)
         refresh(lake, exports[0])
     assert list(failure.value.failures) == ["explicit_summary"]

@@ -10,6 +10,7 @@ from trackmill.functions.numbers import finite
 from trackmill.operators.aggregates import SUBTOTALS, aggregate_columns, group_count, subtotals
 from trackmill.plans.gold import DIMENSIONS, with_buckets
 from trackmill.schema import MEASURES
+from trackmill.sources.scratch import measure
 
 # The pitch classes that `key` numbers from 0, and the modes that `mode` numbers from 0.
 PITCH_CLASSES = ("C", "C#", "D", "D#", "E", "F", "F#", "G", "G#", "A", "A#", "B")
@@ -91,10 +92,14 @@ def popularity_pivot(base: DataFrame) -> DataFrame:
         F.count_if(F.col("popularity_bucket") == label).alias(label.lower().replace(" ", "_"))
         for label in POPULARITY_ORDER
     ]
-    all_hits = F.count_if(F.col("popularity") > HIT_POPULARITY)
-    share = F.try_divide(all_hits, F.sum(all_hits).over(Window.partitionBy()))
+    hit_tracks = F.count_if(F.col("popularity") > HIT_POPULARITY).alias("hit_tracks")
     decades = with_buckets(base).groupBy("decade")
-    return decades.agg(F.count("*").alias("total_tracks"), *cells, share.alias("share_of_hits"))
+    counts = measure(
+        decades.agg(F.count("*").alias("total_tracks"), *cells, hit_tracks),
+        all_hits=F.sum("hit_tracks"),
+    )
+    share = F.try_divide("hit_tracks", F.lit(counts.metrics["all_hits"] or 0))
+    return counts.frame.withColumn("share_of_hits", share).drop("hit_tracks")
 
 
 def key_mode_summary(base: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches. What they shuffle does not grow with the catalogue."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.dates import decade
@@ -9,6 +9,7 @@ from trackmill.functions.text import list_entries
 from trackmill.operators.aggregates import aggregate_columns, group_count
 from trackmill.operators.rows import stack_rows
 from trackmill.schema import AUDIO_FEATURES
+from trackmill.sources.scratch import measure
 
 PERCENT_POINTS = (5, 25, 50, 75, 95)
 
@@ -75,8 +76,10 @@ def prolific_artists(base: DataFrame, min_share: float = 0.001) -> DataFrame:
     credited = base.select(F.explode(list_entries(F.col("id_artists"))).alias("artist_id"))
     candidates = credited.freqItems(["artist_id"], support=min_share / 2).first()[0]
     candidate_or_rest = F.when(artist.isin(candidates), artist).alias("artist_id")
-    counts = group_count(credited, [candidate_or_rest], "estimated_credits").withColumn(
-        "total_credits", F.sum("estimated_credits").over(Window.partitionBy())
+    counts = measure(
+        group_count(credited, [candidate_or_rest], "estimated_credits"),
+        total=F.sum("estimated_credits"),
     )
-    is_prolific = F.col("estimated_credits") >= F.col("total_credits") * min_share
-    return counts.where(artist.isNotNull() & is_prolific)
+    total = F.lit(counts.metrics["total"]).cast("bigint")
+    is_prolific = artist.isNotNull() & (F.col("estimated_credits") >= total * min_share)
+    return counts.frame.where(is_prolific).withColumn("total_credits", total)

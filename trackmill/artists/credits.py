@@ -24,7 +24,7 @@ def credit_bridge(tracks: DataFrame, artists: DataFrame) -> DataFrame:
         "followers",
         F.col("popularity").alias("artist_popularity"),
     )
-    return lookup(track_credits(tracks), profiles, ["artist_id"]).select(
+    return lookup(track_credits(tracks), profiles, ["artist_id"], costly_facts=True).select(
         F.col("id").alias("track_id"),
         "artist_id",
         "credit_no",

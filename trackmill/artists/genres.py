@@ -28,7 +28,8 @@ def genre_decade_summary(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     averaged = ["popularity", "energy", "instrumentalness"]
     flagged = tracks.withColumn("is_explicit", F.when(F.col("explicit") == 1, 1).otherwise(0))
     totals = subtotals(flagged, ["decade", "id_artists"], ["is_explicit", *averaged])
-    lineups = checkpoint(totals.withColumn("lineup_no", F.monotonically_increasing_id()))
+    lineups = checkpoint(totals.select(F.monotonically_increasing_id().alias("lineup_no"), "*"))
+    # Years have four digits, so this has under a thousand rows and is safe to broadcast.
     decades = lineups.groupBy("decade").agg(SUBTOTALS.count().alias("decade_tracks"))
 
     figures = [name for name in lineups.columns if name != "id_artists"]
@@ -68,7 +69,7 @@ def genre_affinity(artists: DataFrame, min_shared: int = 2) -> DataFrame:
         genre = f"genre_{side}"
         carriers = genre_sets.frame.select(F.explode("genres").alias(genre), "artists")
         sizes = carriers.groupBy(genre).agg(F.sum("artists").alias(f"artists_{side}"))
-        pairs = lookup(pairs, sizes, [genre], "inner")
+        pairs = lookup(pairs, sizes, [genre], "inner", costly_facts=True)
 
     observed = F.col("shared_artists") * float(genre_sets.metrics["tagged"] or 0)
     lift = observed / (F.col("artists_a").cast("double") * F.col("artists_b"))

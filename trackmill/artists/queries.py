@@ -32,6 +32,12 @@ def artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_parquet(summary, Lake.scratch(spark).gold("artist_summary"))
 
 
+def release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's singles, EPs and albums, inferred from shared release dates."""
+    columns = ["id", "id_artists", "release_date", "duration_ms", "popularity"]
+    return summaries.release_summary(Catalogue(spark, data_dir).unique_tracks(*columns))
+
+
 def top_artists_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten artists whose tracks gather the most popularity in each decade."""
     catalogue = Catalogue(spark, data_dir)
@@ -52,6 +58,12 @@ def artist_career_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.career_spells(tracks)
 
 
+def debut_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each decade's new artists still release in later decades."""
+    tracks = Catalogue(spark, data_dir).unique_tracks("id_artists", "decade")
+    return summaries.debut_cohort_retention(tracks)
+
+
 def catalogue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly a few artists dominate each decade's releases."""
     tracks = Catalogue(spark, data_dir).unique_tracks("id_artists", "decade")

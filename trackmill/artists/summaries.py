@@ -1,20 +1,24 @@
 """Output, success and careers of artists."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.artists.credits import track_credits
 from trackmill.functions.bands import HIT_POPULARITY
+from trackmill.functions.numbers import duration_minutes
 from trackmill.functions.text import first_entry
 from trackmill.operators.aggregates import SUBTOTALS, group_count, subtotals
 from trackmill.operators.ordering import top_per_group
 from trackmill.operators.runs import number_runs
 
+# Where a single ends and an EP begins, and where an EP ends and an album begins.
+MAX_SINGLE_TRACKS = 3
+MAX_EP_TRACKS = 6
+MIN_ALBUM_MINUTES = 30
+
 
 def artist_summary(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Every artist's output, career span and best track; counts are 0 without tracks."""
-    popularity = F.col("popularity")
-    best_first = F.struct(popularity.isNull(), -popularity.cast("bigint"), "id")
     output = (
         track_credits(tracks)
         .groupBy("artist_id")
@@ -25,8 +29,8 @@ def artist_summary(tracks: DataFrame, artists: DataFrame) -> DataFrame:
             F.min("release_year").alias("first_year"),
             F.max("release_year").alias("last_year"),
             F.size(F.collect_set("release_year")).cast("bigint").alias("active_years"),
-            F.avg(popularity).alias("avg_popularity"),
-            F.min(best_first)["id"].alias("top_track_id"),
+            F.avg("popularity").alias("avg_popularity"),
+            _top_track_id(),
         )
     )
     profiles = artists.select(F.col("id").alias("artist_id"), "name", "followers")
@@ -34,6 +38,35 @@ def artist_summary(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     return profiles.join(output, "artist_id", "left").fillna(0, counts)
 
 
+def release_summary(tracks: DataFrame) -> DataFrame:
+    """The singles, EPs and albums that the tracks imply, since the export names no releases.
+
+    A release is all tracks of one lead artist with the same release date.
+    """
+    lead = first_entry(F.col("id_artists")).alias("lead_id")
+    count = F.count("*")
+    minutes = duration_minutes(F.sum(F.when(F.col("duration_ms") > 0, F.col("duration_ms"))))
+    release_type = (
+        F.when((count > MAX_EP_TRACKS) | (minutes >= MIN_ALBUM_MINUTES), "album")
+        .when(count > MAX_SINGLE_TRACKS, "ep")
+        .otherwise("single")
+    )
+    releases = tracks.groupBy(lead, "release_date").agg(
+        release_type.alias("release_type"),
+        count.alias("total_tracks"),
+        minutes.alias("total_minutes"),
+        F.avg("popularity").alias("avg_popularity"),
+        _top_track_id(),
+    )
+    return releases.where(F.col("lead_id").isNotNull())
+
+
+def _top_track_id() -> Column:
+    popularity = F.col("popularity")
+    best_first = F.struct(popularity.isNull(), -popularity.cast("bigint"), "id")
+    return F.min(best_first)["id"].alias("top_track_id")
+
+
 def top_artists_per_decade(tracks: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
     """The `k` listed artists of each decade whose tracks add up to the most popularity."""
     totals = (
@@ -90,6 +123,17 @@ def career_spells(tracks: DataFrame, max_gap_years: int = 5) -> DataFrame:
     return spells.withColumn("silent_years", F.col("first_year") - previous_end - 1)
 
 
+def debut_cohort_retention(tracks: DataFrame) -> DataFrame:
+    """Of the artists first credited in a decade, the share still credited in each later one."""
+    careers = track_credits(tracks).groupBy("artist_id").agg(F.collect_set("decade").alias("active"))
+    decades = careers.select(
+        F.array_min("active").alias("debut_decade"), F.explode("active").alias("decade")
+    )
+    counts = group_count(decades, ["debut_decade", "decade"], "active_artists")
+    cohort_size = F.max("active_artists").over(Window.partitionBy("debut_decade"))
+    return counts.withColumn("retained_share", F.col("active_artists") / cohort_size)
+
+
 def catalogue_concentration(tracks: DataFrame) -> DataFrame:
     """Per decade, the share of tracks led by the top 1% of artists, and the Gini coefficient.
 

@@ -59,7 +59,7 @@ def update_daily_summary(
     elif not days:
         replace_partitions(lake.spark.createDataFrame([], _SCHEMA), path, "as_of_date")
 
-    stored = lake.spark.read.schema(_SCHEMA).parquet(path)
+    stored = read_parquet(lake.spark, path, _SCHEMA)
     return stored.select("as_of_date", "decade", "total_tracks", "average_popularity")
 
 

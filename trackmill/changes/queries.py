@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackmill.changes import followers, history
 from trackmill.changes.daily_summary import update_daily_summary
 from trackmill.changes.merge import ArtistStore, TrackStore
+from trackmill.changes.movers import weekly_movers
 from trackmill.changes.year_partitions import TracksByYear
 from trackmill.plans.catalogue import Catalogue
 from trackmill.sources.lake import Lake
@@ -58,6 +59,13 @@ def year_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.refresh(updates, since=NEWEST_DELIVERY_START)
 
 
+def popularity_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's ten biggest risers and ten biggest fallers in popularity."""
+    catalogue = Catalogue(spark, data_dir)
+    tracks = catalogue.unique_tracks("id", "popularity")
+    return weekly_movers(tracks, catalogue.table("track_updates"))
+
+
 def artist_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly followers and growth of each updated artist, with quiet weeks filled in."""
     return followers.weekly_follower_growth(Catalogue(spark, data_dir).table("artist_updates"))

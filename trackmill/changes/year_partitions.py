@@ -13,7 +13,7 @@ from trackmill.operators.joins import lookup
 from trackmill.operators.rows import filter_min_year
 from trackmill.schema import MIN_RELEASE_YEAR, TRACK_COLUMNS, TRACK_NUMBERS
 from trackmill.sources.lake import Lake
-from trackmill.sources.parquet import overwrite_parquet, replace_partitions
+from trackmill.sources.parquet import overwrite_parquet, read_parquet, replace_partitions
 from trackmill.sources.scratch import checkpoint, measure
 
 _SCHEMA = ", ".join(
@@ -30,7 +30,7 @@ class TracksByYear:
 
     def read(self) -> DataFrame:
         """The stored tracks."""
-        return self.spark.read.schema(_SCHEMA).parquet(self.path)
+        return read_parquet(self.spark, self.path, _SCHEMA)
 
     def load(self, silver: DataFrame, track_updates: DataFrame, before: datetime) -> None:
         """Write the whole table from an export and the updates that arrived `before` a time."""

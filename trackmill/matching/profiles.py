@@ -119,7 +119,9 @@ def _score_candidates(profiles: DataFrame, tracks: DataFrame, rules: MatchRules)
 
     credited = tracks.select(list_entries(F.col("id_artists")).alias("lineup"), *UNIT_FEATURES)
     appearances = credited.withColumn("id", F.explode_outer("lineup"))
-    recordings = checkpoint(lookup(appearances, doubtful.select("id"), ["id"], "left_semi"))
+    recordings = checkpoint(
+        lookup(appearances, doubtful.select("id"), ["id"], "left_semi", costly_facts=True)
+    )
     partners = recordings.select("id", F.explode("lineup").alias("other_id"))
     collaborators = checkpoint(partners.where(F.col("id") != F.col("other_id")).distinct())
     means = [F.avg(F.when(in_valid_range(name), F.col(name))) for name in UNIT_FEATURES]
@@ -130,7 +132,8 @@ def _score_candidates(profiles: DataFrame, tracks: DataFrame, rules: MatchRules)
 
     candidates = _candidates(doubtful, collaborators)
     separate = candidates.join(collaborators, ["id", "other_id"], "left_anti")
-    compared = lookup(separate.join(evidence, "id"), evidence.toDF("other_id", "other"), ["other_id"])
+    others = evidence.toDF("other_id", "other")
+    compared = lookup(separate.join(evidence, "id"), others, ["other_id"], costly_facts=True)
     score = _score(F.col("own"), F.col("other"), F.col("shares_collaborator"), rules)
     return compared.select("id", "other_id", score.alias("score"))
 

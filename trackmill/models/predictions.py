@@ -33,7 +33,7 @@ def predict_popularity(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     )
     held_out = is_held_out(F.col("id"))
     led = tracks.withColumn("lead_id", first_entry(F.col("id_artists"))).drop("id_artists")
-    rows = lookup(led, profiles, ["lead_id"]).withColumn(
+    rows = lookup(led, profiles, ["lead_id"], costly_facts=True).withColumn(
         "label", F.when(~held_out & in_valid_range("popularity"), F.col("popularity"))
     )
     regressed = regress(rows, [*SOUND_AND_ERA, "artist_popularity", "log_followers"])

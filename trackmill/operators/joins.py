@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.session import shuffle_partitions
-from trackmill.sources.scratch import Measured, measure
+from trackmill.sources.scratch import Measured, checkpoint, measure
 
 SALT = "_salt"
 
@@ -73,21 +73,30 @@ class Salting:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "left",
+    costly_facts: bool = False,
 ) -> DataFrame:
     """Join `facts` to a `table` that has one row per key.
 
     The table is computed once and measured. If it is within the session's broadcast limit, the
     facts stay where they are. Otherwise both sides are shuffled, with the hot keys salted.
     `how` is `left`, `inner`, `left_semi` or `left_anti`.
+
+    Finding the hot keys reads the key columns of the facts once more. Set `costly_facts` where
+    that would repeat a shuffle, and the facts are checkpointed first.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     measured = table if isinstance(table, Measured) else measure(table)
-    if facts.select(*keys).dtypes != measured.frame.select(*keys).dtypes:
+    if any(facts.schema[key].dataType != measured.frame.schema[key].dataType for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     if measured.fits_broadcast:
         return facts.join(F.broadcast(measured.frame), list(keys), how)
+
+    facts = checkpoint(facts) if costly_facts else facts
     salting = Salting.for_facts(facts, keys)
     # The partition number separates even identical rows, and a retried task draws the same one.
     salted = salting.spread(facts, by=F.spark_partition_id())

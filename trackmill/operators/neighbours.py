@@ -6,7 +6,7 @@ visits only the other leaves within that distance. A task handles one leaf at a
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,10 @@ from trackmill.operators.ordering import top_per_group
 from trackmill.session import shuffle_partitions
 from trackmill.sources.scratch import Measured, checkpoint, measure, spool
 
-LEAF_POINTS = 1024
+LEAF_POINTS = 2048
 
 _MAX_FAN_OUT = 4
 _SAMPLE_POINTS_PER_LEAF = 128
-# Cuts are made between slightly displaced points, so that even equal points can be split.
 _DISPLACEMENT = 1e-12
 
 
@@ -37,82 +36,81 @@ def nearest_neighbours(
     if leaf_points < 8 * k:
         raise ValueError(f"leaves of {leaf_points} points are too small for {k} neighbours")
     stored = measure(points.select("id", "vector"), axes=F.max(F.size("vector")))
-    levels = _grow_tree(stored, leaf_points)
-    tasks = shuffle_partitions(points.sparkSession)
-
-    placed = _at_root(stored.frame)
+    axes = stored.metrics["axes"] or 1
+    placed = _at_root(stored.frame).withColumn("site", _displaced(axes))
+    levels = _grow_tree(placed.select("cell", "site"), axes, stored.rows, leaf_points)
     for cuts in levels:
         placed = _descend(placed, cuts)
-    members = placed.repartition(tasks, "cell").groupBy("cell")
-    search = _leaf_search(k)
-    id_type = points.schema["id"].dataType.simpleString()
-    found_type = f"found array<struct<neighbour_id: {id_type}, distance: double>>"
 
-    def search_own_leaf(leaf: pa.Table) -> pa.Table:
-        found = search(leaf, leaf, radii=None)
-        return leaf.select(["id", "vector", "cell"]).append_column("found", found)
-
-    def search_visited_leaf(visitors: pa.Table, leaf: pa.Table) -> pa.Table:
-        found = search(visitors, leaf, radii=visitors["radius"].to_numpy())
-        return visitors.select(["id"]).append_column("found", found)
+    tasks = shuffle_partitions(points.sparkSession)
+    by_members, by_visitors = _leaf_searches(k)
+    id_type = points.schema["id"].dataType.simpleString()
+    found = f"found array<struct<neighbour_id: {id_type}, distance: double>>"
 
-    own_schema = f"id {id_type}, vector array<double>, cell bigint, {found_type}"
-    nearby = checkpoint(members.applyInArrow(search_own_leaf, own_schema))
+    members = placed.drop("site").repartition(tasks, "cell").groupBy("cell")
+    schema = f"id {id_type}, vector array<double>, cell bigint, {found}"
+    nearby = checkpoint(members.applyInArrow(by_members, schema))
     candidates = nearby.select("id", F.inline("found"))
     if levels:
         visits = _visits(nearby, levels, k, reach).repartition(tasks, "cell").groupBy("cell")
         leaves = nearby.select("cell", "id", "vector").toDF("leaf", "id", "vector")
-        further = visits.cogroup(leaves.repartition(tasks, "leaf").groupBy("leaf")).applyInArrow(
-            search_visited_leaf, f"id {id_type}, {found_type}"
+        visited = visits.cogroup(leaves.repartition(tasks, "leaf").groupBy("leaf"))
+        nearer = (
+            visited.applyInArrow(by_visitors, f"id {id_type}, radius double, {found}")
+            .select("id", "radius", F.inline("found"))
+            .where(F.col("distance") < F.col("radius"))
         )
-        candidates = candidates.unionByName(further.select("id", F.inline("found")))
+        candidates = candidates.unionByName(nearer.drop("radius"))
     ranked = top_per_group(candidates, ["id"], ["distance", "neighbour_id"], k, "neighbour_rank")
     return ranked.select("id", "neighbour_rank", "neighbour_id", "distance")
 
 
-def _grow_tree(points: Measured, leaf_points: int) -> list[Measured]:
-    """Per level, a table that gives each `cell` the `axis` to cut along and the `cuts`."""
-    leaves = points.rows / leaf_points
+def _displaced(axes: int) -> Column:
+    """A point moved by next to nothing, so that a cut can pass even between equal points."""
+    values = [F.col("vector")[axis] for axis in range(axes)]
+    noises = [F.xxhash64("id", F.lit(axis)) * (_DISPLACEMENT / 2**63) for axis in range(axes)]
+    return F.array(*(value + noise * (F.abs(value) + 1) for value, noise in zip(values, noises)))
+
+
+def _at_root(points: DataFrame) -> DataFrame:
+    return points.withColumn("cell", F.lit(0).cast("bigint"))
+
+
+def _grow_tree(sites: DataFrame, axes: int, count: int, leaf_points: int) -> list[Measured]:
+    """Per level, a table that gives each `cell` the `axis` to cut along and the `cuts`.
+
+    The cuts come from a sample. They decide how evenly the work is spread, but not the result.
+    """
+    leaves = count / leaf_points
     if leaves <= 1:
         return []
-    sample = _at_root(points.frame.sample(min(1.0, _SAMPLE_POINTS_PER_LEAF / leaf_points), seed=0))
-    sample = spool(sample)
+    sample = checkpoint(sites.sample(min(1.0, _SAMPLE_POINTS_PER_LEAF / leaf_points), seed=0))
     levels = []
     for remaining in range(math.ceil(math.log(leaves, _MAX_FAN_OUT)), 0, -1):
         fan_out = min(_MAX_FAN_OUT, max(2, math.ceil(leaves ** (1 / remaining))))
-        levels.append(measure(_choose_cuts(sample, points.metrics["axes"], fan_out), spool))
+        levels.append(measure(_choose_cuts(sample, axes, fan_out), spool))
         sample, leaves = _descend(sample, levels[-1]), leaves / fan_out
     return levels
 
 
 def _choose_cuts(sample: DataFrame, axes: int, fan_out: int) -> DataFrame:
     """Cut each cell into `fan_out` equal parts along the axis on which it is widest."""
-    quantiles = [0.05, *(part / fan_out for part in range(1, fan_out)), 0.95]
-    options = []
-    for axis in range(axes):
-        values = F.percentile_approx(_displaced(F.lit(axis)), quantiles, accuracy=200)
-        width = (values[fan_out] - values[0]).alias("width")
-        cuts = F.slice(values, 2, fan_out - 1).alias("cuts")
-        options.append(F.struct(width, F.lit(axis).alias("axis"), cuts))
-    widest = sample.groupBy("cell").agg(F.array_max(F.array(*options)).alias("widest"))
-    return widest.select("cell", "widest.axis", "widest.cuts")
-
-
-def _displaced(axis: Column) -> Column:
-    value = F.col("vector")[axis]
-    noise = F.xxhash64("id", axis) / float(2**63)
-    return value + noise * _DISPLACEMENT * (F.abs(value) + 1)
+    shares = F.lit([0.05, *(part / fan_out for part in range(1, fan_out)), 0.95])
+    quantiles = [F.percentile_approx(F.col("site")[axis], shares, 200) for axis in range(axes)]
 
+    def option(values: Column, axis: Column) -> Column:
+        width = (values[fan_out] - values[0]).alias("width")
+        return F.struct(width, axis.alias("axis"), F.slice(values, 2, fan_out - 1).alias("cuts"))
 
-def _at_root(points: DataFrame) -> DataFrame:
-    return points.withColumn("cell", F.lit(0).cast("bigint"))
+    widest = F.array_max(F.transform(F.array(*quantiles), option)).alias("widest")
+    return sample.groupBy("cell").agg(widest).select("cell", "widest.axis", "widest.cuts")
 
 
 def _descend(points: DataFrame, cuts: Measured) -> DataFrame:
-    """Move each point to the part of its cell that holds it."""
-    located = lookup(points, cuts, ["cell"]).withColumn("value", _displaced(F.col("axis")))
-    passed = [F.col("value") > F.get("cuts", number) for number in range(_MAX_FAN_OUT - 1)]
-    part = sum(F.when(is_passed, 1).otherwise(0) for is_passed in passed)
+    """Move each point to the part of its cell that holds its `site`."""
+    value = F.col("site")[F.col("axis")]
+    part = sum(F.when(value > F.get("cuts", n), 1).otherwise(0) for n in range(_MAX_FAN_OUT - 1))
+    located = lookup(points, cuts, ["cell"])
     return located.withColumn("cell", F.col("cell") * _MAX_FAN_OUT + part).select(*points.columns)
 
 
@@ -147,34 +145,55 @@ def _visits(nearby: DataFrame, levels: list[Measured], k: int, reach: float) ->
     return visits.where(F.col("cell") != F.col("home")).select("cell", "id", "vector", "radius")
 
 
-def _leaf_search(k: int) -> Callable[..., pa.Array]:
-    """The search within one leaf. It is a closure, so workers need not import this package."""
-    rows_at_once = 256
+def _leaf_searches(k: int) -> tuple[Callable[..., pa.Table], Callable[..., pa.Table]]:
+    """The search of a leaf by its own points, and by visitors.
+
+    They are closures, so that Python workers need not be able to import this package.
+    """
+    rows_at_once = 128
 
     def vectors(table: pa.Table) -> np.ndarray:
         return table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
-    def search(queries: pa.Table, leaf: pa.Table, radii: np.ndarray | None) -> pa.Array:
-        """Per query, its nearest members inside its radius. Without radii, queries are members."""
-        wanted = min(k, leaf.num_rows - (radii is None)) if queries.num_rows else 0
-        nearest = np.zeros((queries.num_rows, wanted), dtype=np.int64)
-        distances = np.zeros(nearest.shape)
-        if wanted:
-            sources, targets = vectors(queries), vectors(leaf)
-            centre = np.median(targets, axis=0)
-            offsets = targets - centre
-            half_norms = (offsets**2).sum(axis=1) / 2
-            for start in range(0, len(sources), rows_at_once):
-                rows = slice(start, start + rows_at_once)
-                scores = half_norms - (sources[rows] - centre) @ offsets.T
-                if radii is None:
-                    np.fill_diagonal(scores[:, start:], np.nan)
-                nearest[rows] = np.argpartition(scores, wanted - 1, axis=1)[:, :wanted]
-            distances = np.linalg.norm(sources[:, None] - targets[nearest], axis=2)
-
-        kept = np.full(nearest.shape, True) if radii is None else distances < radii[:, None]
-        ids = leaf["id"].combine_chunks().take(nearest[kept])
-        finds = pa.StructArray.from_arrays([ids, distances[kept]], ["neighbour_id", "distance"])
-        return pa.ListArray.from_arrays(np.r_[0, kept.sum(axis=1).cumsum()], finds)
-
-    return search
+    def squared_distances(sources: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
+        """Blocks of the distance matrix as one product each, with the row that they start at."""
+        centre = np.median(targets, axis=0)
+        a, b = sources - centre, targets - centre
+        left = np.c_[a, np.ones(len(a)), (a * a).sum(axis=1)]
+        right = np.c_[-2 * b, (b * b).sum(axis=1), np.ones(len(b))].T.copy()
+        for start in range(0, len(left), rows_at_once):
+            yield start, left[start : start + rows_at_once] @ right
+
+    def nearest(queries: pa.Table, leaf: pa.Table, are_members: bool) -> pa.Array:
+        """Per query, a list of its nearest points in the leaf, the nearest first."""
+        sources, targets = vectors(queries), vectors(leaf)
+        wanted = min(k, len(targets) - are_members)
+        picks = np.zeros((len(sources), wanted), dtype=np.int64)
+        for start, block in squared_distances(sources, targets):
+            if are_members:
+                np.fill_diagonal(block[:, start:], np.inf)
+            for place in range(wanted):
+                closest = block.argmin(axis=1)
+                picks[start : start + len(block), place] = closest
+                block[np.arange(len(block)), closest] = np.inf
+        distances = np.linalg.norm(sources[:, None] - targets[picks], axis=2)
+        columns = [leaf["id"].combine_chunks().take(picks.ravel()), distances.ravel()]
+        finds = pa.StructArray.from_arrays(columns, ["neighbour_id", "distance"])
+        return pa.ListArray.from_arrays(np.arange(len(sources) + 1) * wanted, finds)
+
+    def by_members(leaf: pa.Table) -> pa.Table:
+        found = nearest(leaf, leaf, are_members=True)
+        return leaf.select(["id", "vector", "cell"]).append_column("found", found)
+
+    def by_visitors(visitors: pa.Table, leaf: pa.Table) -> pa.Table:
+        if visitors.num_rows and leaf.num_rows:
+            # Most visits find nothing, which the smallest distance tells far sooner than k do.
+            blocks = squared_distances(vectors(visitors), vectors(leaf))
+            closest = np.concatenate([block.min(axis=1) for _, block in blocks])
+            lucky = visitors.filter(closest < visitors["radius"].to_numpy() ** 2)
+            if lucky.num_rows:
+                found = nearest(lucky, leaf, are_members=False)
+                return lucky.select(["id", "radius"]).append_column("found", found)
+        return pa.table({})
+
+    return by_members, by_visitors

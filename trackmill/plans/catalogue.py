@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackmill.plans.gold import gold_base
 from trackmill.plans.silver import clean_artists, clean_tracks
 from trackmill.plans.unique import unique_artists, unique_tracks
+from trackmill.schema import INPUT_SCHEMAS
 from trackmill.sources.parquet import read_parquet
 
 
@@ -23,8 +24,8 @@ class Catalogue:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        """One of the folder's tables, as it is stored."""
-        return read_parquet(self.spark, f"{self.folder}/{name}.parquet")
+        """One of the folder's tables, with its declared columns."""
+        return read_parquet(self.spark, f"{self.folder}/{name}.parquet", INPUT_SCHEMAS[name])
 
     def silver_tracks(self) -> DataFrame:
         """The typed tracks with a well-shaped release date, repeats included."""

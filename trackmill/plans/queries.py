@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.plans.catalogue import Catalogue
 from trackmill.plans.gold import build_gold_table
-from trackmill.plans.silver import build_silver_tracks, typed_release_dates
+from trackmill.plans.silver import build_silver_artists, build_silver_tracks, typed_release_dates
 from trackmill.plans.unique import unique_tracks_with_conflicts
 from trackmill.sources.lake import Lake
 
@@ -14,6 +14,12 @@ def complete_partial_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_release_dates(Catalogue(spark, data_dir).table("raw_tracks"))
 
 
+def silver_artists_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver artists in the legacy layout, where `followers` repeats the popularity."""
+    raw = Catalogue(spark, data_dir).table("raw_artists")
+    return build_silver_artists(raw, Lake.scratch(spark), followers_from="popularity").table
+
+
 def gold_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks that all summaries cover, with release year, decade and minutes."""
     return Catalogue(spark, data_dir).base_tracks()

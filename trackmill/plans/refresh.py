@@ -1,4 +1,4 @@
-"""The whole refresh in one session: silver first, then the gold tables side by side."""
+"""The whole refresh in one session: the silver tables first, then the gold tables."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -21,12 +21,13 @@ from trackmill.sources.lake import Lake
 from trackmill.sources.parquet import completed_at, read_parquet
 
 
-class GoldTablesFailed(RuntimeError):
-    """Some gold tables could not be built. All the others were."""
+class TablesFailed(RuntimeError):
+    """Some tables could not be built. All that do not depend on them were."""
 
     def __init__(self, failures: Mapping[str, BaseException]) -> None:
         super().__init__("; ".join(f"{table}: {error}" for table, error in failures.items()))
         self.failures = dict(failures)
+        self.__cause__ = next(iter(failures.values()))
 
 
 def refresh(
@@ -41,8 +42,9 @@ def refresh(
 ) -> DataFrame:
     """Rebuild the silver and gold tables of `lake` from CSV exports.
 
-    No gold table is touched unless the silver tracks were written. No gold table depends on the
-    artists, so they are optional and come last.
+    No gold table is touched unless the silver tracks were written. Any other failure stops only
+    its own table, and is raised as `TablesFailed` at the end. The artists are optional, since no
+    gold summary reads them.
 
     With `resume`, tables that an interrupted run over the same exports completed are kept, and
     an export is opened only if its silver table is incomplete. A gold table that is older than
@@ -51,30 +53,34 @@ def refresh(
     Returns one row per table: `table_name`, `action` (`built` or `kept`), `row_count`, and for
     gold tables `tracks_covered`, which is the same in all four if they are consistent.
     """
-    spark, options = lake.spark, csv_options or {}
-    built = []
-
-    def is_due(path: str, not_before: int = 0) -> bool:
-        finished = completed_at(spark, path) if resume else None
-        return finished is None or finished < not_before
-
-    if is_due(lake.silver(TRACKS_TABLE)):
-        build_silver_tracks(read_export(spark, tracks_csv, TRACK_COLUMNS, **options), lake, strict)
-        built += [TRACKS_TABLE, *GOLD_TABLES]
-    else:
-        silver_time = completed_at(spark, lake.silver(TRACKS_TABLE))
-        built += [table for table in GOLD_TABLES if is_due(lake.gold(table), silver_time)]
-    build_gold_tables(lake, [table for table in built if table in GOLD_TABLES], strict)
-
-    tables = [TRACKS_TABLE, *GOLD_TABLES]
-    if artists_csv is not None:
-        tables.append(ARTISTS_TABLE)
-        if is_due(lake.silver(ARTISTS_TABLE)):
-            raw_artists = read_export(spark, artists_csv, ARTIST_COLUMNS, **options)
-            build_silver_artists(raw_artists, lake, strict, followers_from)
-            built.append(ARTISTS_TABLE)
-
-    rows = [_describe(lake, table, "built" if table in built else "kept") for table in tables]
+    read = partial(read_export, lake.spark, **(csv_options or {}))
+
+    def build(table: str) -> DataFrame:
+        if table == TRACKS_TABLE:
+            return build_silver_tracks(read(tracks_csv, TRACK_COLUMNS), lake, strict).table
+        if table == ARTISTS_TABLE:
+            raw = read(artists_csv, ARTIST_COLUMNS)
+            return build_silver_artists(raw, lake, strict, followers_from).table
+        return build_gold_table(lake, table, strict)
+
+    silver_tables = [TRACKS_TABLE] if artists_csv is None else [TRACKS_TABLE, ARTISTS_TABLE]
+    kept = _complete_tables(lake) if resume else {}
+    built, failures = {}, {}
+    for layer in (silver_tables, GOLD_TABLES):
+        try:
+            built |= side_by_side(lake.spark, [name for name in layer if name not in kept], build)
+        except TablesFailed as error:
+            if TRACKS_TABLE in error.failures:
+                raise
+            failures |= error.failures
+    if failures:
+        raise TablesFailed(failures)
+
+    stored = kept | built
+    rows = [
+        _describe(name, stored[name], "built" if name in built else "kept")
+        for name in (*silver_tables, *GOLD_TABLES)
+    ]
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -82,34 +88,44 @@ def build_gold_tables(
     lake: Lake, tables: Iterable[str] = tuple(GOLD_TABLES), strict: bool = False
 ) -> dict[str, DataFrame]:
     """Build gold tables from the stored silver tracks, and return them by name."""
-    return for_each_gold_table(lake.spark, tables, partial(build_gold_table, lake, strict=strict))
+    return side_by_side(lake.spark, tables, partial(build_gold_table, lake, strict=strict))
 
 
-def for_each_gold_table(
+def side_by_side(
     spark: SparkSession, tables: Iterable[str], build: Callable[[str], DataFrame]
 ) -> dict[str, DataFrame]:
     """Run `build` for all `tables` at the same time, in the caller's job group and pool.
 
-    One failure does not stop the others; `GoldTablesFailed` is raised once all have finished.
+    One failure does not stop the others; `TablesFailed` is raised once all have finished.
     """
-    with ThreadPoolExecutor(len(GOLD_TABLES)) as pool:
+    with ThreadPoolExecutor() as pool:
         jobs = {
             table: pool.submit(inheritable_thread_target(spark)(build), table) for table in tables
         }
     failures = {table: job.exception() for table, job in jobs.items() if job.exception()}
     if failures:
-        raise GoldTablesFailed(failures) from next(iter(failures.values()))
+        raise TablesFailed(failures)
     return {table: job.result() for table, job in jobs.items()}
 
 
-def _describe(lake: Lake, table: str, action: str) -> DataFrame:
-    if table in GOLD_TABLES:
-        path, covered = lake.gold(table), F.coalesce(F.sum("total_tracks"), F.lit(0))
-    else:
-        path, covered = lake.silver(table), F.lit(None).cast("bigint")
-    return read_parquet(lake.spark, path).agg(
-        F.lit(table).alias("table_name"),
+def _complete_tables(lake: Lake) -> dict[str, DataFrame]:
+    """The stored tables whose write finished, less gold tables that predate the silver tracks."""
+    paths = {name: lake.silver(name) for name in (TRACKS_TABLE, ARTISTS_TABLE)}
+    paths |= {name: lake.gold(name) for name in GOLD_TABLES}
+    times = {name: completed_at(lake.spark, path) for name, path in paths.items()}
+
+    def is_complete(name: str) -> bool:
+        source_time = times[TRACKS_TABLE] if name in GOLD_TABLES else 0
+        return None not in (times[name], source_time) and times[name] >= source_time
+
+    return {name: read_parquet(lake.spark, paths[name]) for name in filter(is_complete, paths)}
+
+
+def _describe(name: str, table: DataFrame, action: str) -> DataFrame:
+    covered = F.coalesce(F.sum("total_tracks"), F.lit(0)) if name in GOLD_TABLES else F.lit(None)
+    return table.agg(
+        F.lit(name).alias("table_name"),
         F.lit(action).alias("action"),
         F.count("*").alias("row_count"),
-        covered.alias("tracks_covered"),
+        covered.cast("bigint").alias("tracks_covered"),
     )

@@ -10,12 +10,12 @@ from trackmill.plans.gold import POPULARITY_MEANS, with_buckets
 from trackmill.plans.silver import TRACKS_TABLE
 from trackmill.schema import AUDIO_FEATURES, MIN_RELEASE_YEAR, TRACK_NUMBERS
 from trackmill.sources.lake import Lake
-from trackmill.sources.parquet import overwrite_parquet
+from trackmill.sources.parquet import overwrite_parquet, read_parquet
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tracks exactly as they are stored."""
-    return Catalogue(spark, data_dir).table("raw_tracks")
+    return read_parquet(spark, f"{data_dir}/raw_tracks.parquet")
 
 
 def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,25 +22,30 @@ def in_valid_range(column: str) -> Column:
 
 
 def column_profile(silver: DataFrame) -> DataFrame:
-    """Rows, nulls and value range of the release date and of each numeric column, in one pass."""
+    """Rows, nulls and value range of each numeric column and of the release date.
 
-    def figures(name: str, number: Column, text: Column) -> dict[str, Column]:
+    The date is aggregated on its own, because a text range would keep Spark from compiling the
+    numeric aggregates. No value is parsed twice.
+    """
+
+    def counts(name: str, non_finite: Column) -> dict[str, Column]:
         return {
             "total_rows": F.count("*"),
             "null_rows": F.count("*") - F.count(name),
-            "non_finite_rows": F.count_if(~is_finite(number)),
-            "min_number": F.min(finite(number)),
-            "max_number": F.max(finite(number)),
-            "min_text": F.min(text),
-            "max_text": F.max(text),
+            "non_finite_rows": non_finite,
         }
 
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
-    columns = {
-        "release_date": figures("release_date", no_number, F.col("release_date")),
-        **{name: figures(name, F.col(name).cast("double"), no_text) for name in TRACK_NUMBERS},
-    }
-    return aggregate_columns(silver, [], "column_name", columns)
+    def number_figures(name: str) -> dict[str, Column]:
+        value = finite(F.col(name).cast("double"))
+        value_range = {"min_number": F.min(value), "max_number": F.max(value)}
+        return counts(name, F.count(name) - F.count(value)) | value_range
+
+    numbers = {name: number_figures(name) for name in TRACK_NUMBERS}
+    text_range = {"min_text": F.min("release_date"), "max_text": F.max("release_date")}
+    dates = {"release_date": counts("release_date", F.lit(0)) | text_range}
+    return aggregate_columns(silver, [], "column_name", numbers).unionByName(
+        aggregate_columns(silver, [], "column_name", dates), allowMissingColumns=True
+    )
 
 
 def value_range_audit(base: DataFrame) -> DataFrame:

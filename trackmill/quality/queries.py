@@ -7,7 +7,7 @@ from trackmill.operators import ordering, reports
 from trackmill.operators.rows import union_labelled
 from trackmill.plans.catalogue import Catalogue
 from trackmill.plans.silver import build_silver_artists, build_silver_tracks
-from trackmill.quality import feeds, profiles, rejects
+from trackmill.quality import feeds, impact, profiles, rejects
 from trackmill.sources.lake import Lake
 
 
@@ -69,6 +69,11 @@ def shifted_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.repair_shifted_rows(Catalogue(spark, data_dir).table("raw_tracks"))
 
 
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the decade summary would move if shifted rows were repaired and repeats removed."""
+    return impact.cleaning_impact(Catalogue(spark, data_dir).table("raw_tracks"))
+
+
 def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume, resends and lateness of both change feeds."""
     catalogue = Catalogue(spark, data_dir)

@@ -1,8 +1,4 @@
-"""Names and types of the columns in the track and artist exports."""
-
-from collections.abc import Sequence
-
-from pyspark.sql.types import StringType, StructField, StructType
+"""Names and types of the columns in the exports and the change feeds."""
 
 # The fields of the two exports, in file order.
 TRACK_COLUMNS = (
@@ -53,6 +49,19 @@ ARTIST_NUMBERS = {"followers": "count", "popularity": "int"}
 MIN_RELEASE_YEAR = 1920
 
 
-def text_schema(columns: Sequence[str]) -> StructType:
-    """The schema of an export before typing: every field is nullable text."""
-    return StructType([StructField(name, StringType()) for name in columns])
+def _text(*columns: str) -> str:
+    return ", ".join(f"{name} string" for name in columns)
+
+
+_UPDATE = "update_id bigint, changed_at timestamp_ntz, received_at timestamp_ntz"
+_LINES = "file_name string, line_no bigint, line_text string"
+
+# The input tables. Export fields stay text until the silver layer has validated them.
+INPUT_SCHEMAS = {
+    "raw_tracks": _text(*TRACK_COLUMNS),
+    "raw_artists": _text(*ARTIST_COLUMNS),
+    "track_updates": f"{_UPDATE}, op string, {_text(*TRACK_COLUMNS)}",
+    "artist_updates": f"{_UPDATE}, {_text(*ARTIST_COLUMNS)}",
+    "track_csv_lines": _LINES,
+    "artist_csv_lines": _LINES,
+}

@@ -4,13 +4,16 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackmill.sources.filesystem import modified_at
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table with the schema that it is stored with."""
-    return spark.read.parquet(path)
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """Read a table. Declaring its `schema` saves the job that would look it up in the files."""
+    return spark.read.load(path, format="parquet", schema=schema)
 
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -25,7 +28,7 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: str | None = None)
         gathered = df.hint("rebalance", F.col(partition_by))
         writer = gathered.write.option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
+    return read_parquet(df.sparkSession, path, df.schema).select(*map(quoted, df.columns))
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, emptied: Iterable = ()) -> None:

@@ -1,26 +1,14 @@
 """Streams of files that land in a folder. The jobs take any other stream of the same columns."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from trackmill.schema import TRACK_COLUMNS, text_schema
 from trackmill.sources.csv_exports import EXPORT_READ_OPTIONS
 
-RAW_TRACKS_SCHEMA = text_schema(TRACK_COLUMNS)
-TRACK_UPDATES_SCHEMA = StructType(
-    [
-        StructField("update_id", LongType()),
-        StructField("changed_at", TimestampNTZType()),
-        StructField("received_at", TimestampNTZType()),
-        *text_schema(["op", *TRACK_COLUMNS]),
-    ]
-)
-
 
 def arriving_files(
     spark: SparkSession,
     folder: str,
-    schema: StructType,
+    schema: str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:

@@ -5,7 +5,6 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from trackmill.sources.lake import Lake
 
@@ -18,7 +17,7 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
-    input_schema: ClassVar[StructType]
+    input_schema: ClassVar[str]
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake

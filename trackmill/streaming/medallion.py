@@ -5,10 +5,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from trackmill.operators.aggregates import SUBTOTALS
 from trackmill.plans.gold import GOLD_TABLES, gold_base, summary_subtotals
-from trackmill.plans.refresh import for_each_gold_table
+from trackmill.plans.refresh import side_by_side
 from trackmill.plans.silver import TRACKS_TABLE, clean_tracks
+from trackmill.schema import INPUT_SCHEMAS
 from trackmill.sources.parquet import overwrite_parquet, read_parquet
-from trackmill.streaming.arrivals import RAW_TRACKS_SCHEMA
 from trackmill.streaming.job import StreamJob
 
 
@@ -16,7 +16,7 @@ class SilverTracksStream(StreamJob):
     """Appends the valid rows of each batch to the silver tracks table."""
 
     name = "silver_tracks"
-    input_schema = RAW_TRACKS_SCHEMA
+    input_schema = INPUT_SCHEMAS["raw_tracks"]
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         sink = clean_tracks(stream).writeStream.format("parquet")
@@ -34,7 +34,7 @@ class GoldSummariesStream(StreamJob):
     """
 
     name = "gold_summaries"
-    input_schema = RAW_TRACKS_SCHEMA
+    input_schema = INPUT_SCHEMAS["raw_tracks"]
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         running_totals = summary_subtotals(gold_base(clean_tracks(stream)))
@@ -45,13 +45,13 @@ class GoldSummariesStream(StreamJob):
         # Stored first, or each of the four tables would run the batch again.
         path = f"{self.state_folder}/totals"
         overwrite_parquet(totals, path)
-        stored = self.lake.spark.read.schema(totals.schema).parquet(path)
+        stored = read_parquet(self.lake.spark, path, totals.schema)
 
         def write(table: str) -> DataFrame:
             summary = GOLD_TABLES[table](stored, over=SUBTOTALS)
             return overwrite_parquet(summary, self.lake.gold(table))
 
-        for_each_gold_table(self.lake.spark, GOLD_TABLES, write)
+        side_by_side(self.lake.spark, GOLD_TABLES, write)
 
     def read(self, table: str = "popularity_summary") -> DataFrame:
         return read_parquet(self.lake.spark, self.lake.gold(table))

@@ -14,16 +14,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from trackmill.changes.feed import accepted_changes, first_deliveries, latest_changes, timeliness
 from trackmill.changes.history import TRACKED_FIELDS
 from trackmill.operators.rows import cast_columns
+from trackmill.schema import INPUT_SCHEMAS
 from trackmill.sources.lake import Lake
 from trackmill.sources.versioned import AppendTable, SnapshotTable
-from trackmill.streaming.arrivals import TRACK_UPDATES_SCHEMA
 from trackmill.streaming.job import StreamJob
 
 
 class FeedJob(StreamJob):
     """A job that sees each update of the track feed once, as it was first received."""
 
-    input_schema = TRACK_UPDATES_SCHEMA
+    input_schema = INPUT_SCHEMAS["track_updates"]
     # The track columns that the job needs.
     fields: ClassVar[tuple[str, ...]] = ()
 
