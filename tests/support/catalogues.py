@@ -39,7 +39,8 @@ ODD_LISTS = [None, "", "[]", "['']", "['a1', 'a1', 'a2']", "['', 'a3', 'a4", "['
 TITLES = ["Dawn", " dawn  (Live)", "DAWN - Remaster", 'Say "hi", ok', "Two\nlines", " (x)", ""]
 TITLES += ["Back\\slash", "Ünï 🎵", "Ünï ～", "x" * 4000, None]
 NAMES = ["Nova Band", "nova  band ", "Nova Bands", "Mova Band", "Nva Band", "Noav Band", "Abcd"]
-NAMES += ["Abcde", "Növa Band", "N🎵va Band", "N🎶va Band", "aaaaaa", "aaaaa", 'The "Q",\n\nDuo', None]
+NAMES += ["Abcde", "Növa Band", "N🎵va Band", "N🎶va Band", "aaaaaa", "aaaaa", None]
+NAMES += ['The "Q",\n\nDuo']
 GENRES = ["rock", "Rock", "pop", "jazz", " folk", "dub"]
 
 # The feeds span a Monday, and the start of the newest delivery.

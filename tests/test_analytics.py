@@ -79,14 +79,15 @@ def test_listening_sample_is_repeatable_weighted_and_unbiased(sample):
         error = population.popularity.std(ddof=0) / math.sqrt(chosen.popularity.count())
         assert chosen.id.nunique() == len(chosen) == min(100, len(population))
         assert chosen.sample_weight.sum() == pytest.approx(len(population))
-        assert chosen.popularity.mean() == pytest.approx(population.popularity.mean(), abs=5 * error)
+        assert abs(chosen.popularity.mean() - population.popularity.mean()) <= 5 * error
 
 
 def test_histogram_bins_include_exactly_their_upper_edge(spark):
     edges = np.arange(21) / 20
     values = [*edges, *np.nextafter(edges, 2), *np.nextafter(edges, -1)]
     rows = [{"release_date": "2000", "energy": repr(float(value))} for value in values]
-    histogram = features.feature_histograms(gold_base(clean_tracks(table(spark, "raw_tracks", *rows))))
+    silver = clean_tracks(table(spark, "raw_tracks", *rows))
+    histogram = features.feature_histograms(gold_base(silver))
     counts = {row.bin_no: row.value_count for row in histogram.collect()}
     assert counts == {0: 1, 1: 4, **dict.fromkeys(range(2, 21), 3), 21: 1}
 

@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.frames import column, data_files, table
@@ -69,7 +68,7 @@ def test_patching_twice_changes_nothing(hostile, lake):
     store = ArtistStore(lake)
     store.load(hostile.unique_artists())
     for _ in range(2):
-        store.patch(hostile.table("artist_updates"))
+        store.merge(hostile.table("artist_updates"))
     assert_matches_sql(store.read(), DEFINITIONS.statement("silver_artists_patch"), hostile.folder)
 
 
@@ -93,7 +92,8 @@ def test_history_opens_versions_only_at_real_changes(spark):
 
 def test_later_days_build_on_the_stored_summary(hostile, lake):
     silver, updates = hostile.silver_tracks(), hostile.table("track_updates")
-    daily_summary.update_daily_summary(silver, updates.where("received_at < '2026-01-31 12:00'"), lake)
+    until_noon = updates.where("received_at < '2026-01-31 12:00'")
+    daily_summary.update_daily_summary(silver, until_noon, lake)
     settled_day = f"{lake.gold(daily_summary.TABLE)}/as_of_date=2026-01-30"
     settled_files = data_files(settled_day)
 

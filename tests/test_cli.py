@@ -4,8 +4,12 @@ import json
 
 import pytest
 
-from tests.support.frames import column
+from tests.support.compare import assert_matches_sql
+from tests.support.frames import column, data_files
+from trackmill.changes.merge import ArtistStore, TrackStore
 from trackmill.cli import main
+from trackmill.sources.lake import LAKE_SETTING
+from trackmill.sql_definitions import SqlDefinitions
 from trackmill.streaming.activity import GenreWindowsStream
 
 
@@ -45,6 +49,23 @@ def test_deliveries(lake, tmp_path):
     assert lake.spark.read.parquet(lake.gold("decade_summary")).collect() == [(1980, 2, 15.0)]
 
 
+def test_feeds_are_applied_to_the_silver_tables_that_a_query_left(hostile, lake):
+    main(["query", "schema_report", hostile.folder, "--lake", lake.root])
+    lake.spark.conf.unset(LAKE_SETTING)
+    track_feed = f"{hostile.folder}/track_updates.parquet"
+    for command in (["merge", "tracks"], ["daily-summary"], ["by-year"]):
+        main([*command, track_feed, "--lake", lake.root])
+    main(["merge", "artists", f"{hostile.folder}/artist_updates.parquet", "--lake", lake.root])
+
+    stores = {"silver_tracks_upsert": TrackStore(lake), "silver_artists_patch": ArtistStore(lake)}
+    for name, store in stores.items():
+        assert_matches_sql(store.read(), SqlDefinitions().statement(name), hostile.folder)
+    assert data_files(lake.gold("daily_decade_summary"))
+    years = data_files(lake.silver("tracks_by_year"))
+    main(["by-year", track_feed, "--since", "2026-02-01", "--lake", lake.root])
+    assert years and data_files(lake.silver("tracks_by_year")) == years
+
+
 def test_stream(lake, tmp_path, artists_csv):
     folder = tmp_path / "feed"
     folder.mkdir()

@@ -79,7 +79,7 @@ def test_spreading_follows_a_ring_to_its_far_side(spark):
 
 
 def test_a_hub_sends_from_several_tasks(spark, at_scale):
-    star = spark.range(1, 40_000).select(F.col("id") * 0, "id", F.lit(1)).toDF("src", "dst", "weight")
+    star = spark.range(1, 40_000).selectExpr("id * 0 AS src", "id AS dst", "1 AS weight")
     with Graph(star) as graph:
         messages = graph.send(measure(spark.range(1))).withColumn("task", F.spark_partition_id())
         sizes = dict(messages.groupBy("task").count().collect()).values()

@@ -60,7 +60,11 @@ def test_reissues_are_linked_through_chains_of_lengths(spark):
     schema = "id string, name string, id_artists string, duration_ms int, release_year int"
     assert_same_rows(
         tracks.reissue_groups(frame(spark, schema, rows)).collect(),
-        [("remaster", "original", 3, 41), ("original", "original", 3, 0), ("live", "original", 3, 5)],
+        [
+            ("original", "original", 3, 0),
+            ("live", "original", 3, 5),
+            ("remaster", "original", 3, 41),
+        ],
     )
 
 

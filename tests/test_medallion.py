@@ -74,7 +74,8 @@ def test_silver_artists_and_their_legacy_layout(spark, lake):
     report = silver.build_silver_artists(raw, lake)
     assert (report.raw_rows, report.valid_rows, report.removed_rows) == (7, 3, 4)
     assert column(report.table, "followers") == [91, 91, 91]
-    assert column(silver.clean_artists(raw, followers_from="popularity"), "followers") == [0, 7, 150]
+    legacy = silver.clean_artists(raw, followers_from="popularity")
+    assert column(legacy, "followers") == [0, 7, 150]
 
 
 def test_impossible_dates_are_dropped_unless_strict(spark):

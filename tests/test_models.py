@@ -36,7 +36,7 @@ def assert_same_predictions(first, second, name):
 
 
 def test_coefficients_equal_least_squares(tracks):
-    known = tracks.toPandas()[[*SOUND_AND_ERA, "popularity"]].dropna().query("0 <= popularity <= 100")
+    known = tracks.toPandas().dropna(subset=list(SOUND_AND_ERA)).query("0 <= popularity <= 100")
     inputs = known[list(SOUND_AND_ERA)].to_numpy()
     design = np.c_[(inputs - inputs.mean(axis=0)) / inputs.std(axis=0), np.ones(len(known))]
     solution = np.linalg.lstsq(design, known.popularity)[0].tolist()
@@ -84,7 +84,8 @@ def test_explicit_probability_ranks_well_and_is_calibrated(tracks):
     predicted = predictions.predict_explicit(tracks)
     rows = predicted.toPandas()
     held_out = rows[rows.is_held_out & rows.explicit.isin([0, 1])]
-    clean, explicit = (group.to_numpy() for _, group in held_out.groupby("explicit").explicit_probability)
+    by_flag = held_out.groupby("explicit").explicit_probability
+    clean, explicit = (group.to_numpy() for _, group in by_flag)
     assert len(rows) == tracks.count() and rows.explicit_probability.between(0, 1).all()
     assert (explicit[:, None] > clean).mean() > 0.85
     assert held_out.explicit_probability.mean() == pytest.approx(held_out.explicit.mean(), abs=0.03)

@@ -1,4 +1,4 @@
-"""The general operators against brute force, with one key that holds a third of the rows or more."""
+"""The general operators against brute force, with one key that holds a third of the rows."""
 
 import random
 from itertools import combinations
@@ -47,7 +47,8 @@ def test_derive_and_project(spark):
 
 
 def test_subtotals_give_the_figures_of_their_rows(spark):
-    facts = frame(spark, "g int, h int, x int", [(1, 1, 10), (1, 2, 21), (1, 2, None), (2, 1, None)])
+    values = [(1, 1, 10), (1, 2, 21), (1, 2, None), (2, 1, None)]
+    facts = frame(spark, "g int, h int, x int", values)
     parts = aggregates.subtotals(facts, ["g", "h"], ["x"])
     for source, over in [(facts, aggregates.ROWS), (parts, aggregates.SUBTOTALS)]:
         figures = source.groupBy("g").agg(over.count(), over.sum("x"), over.mean("x"))
@@ -154,7 +155,8 @@ def test_exact_quantiles_equal_numpy(spark, at_scale):
 
 def test_long_lists_give_each_pair_once(spark):
     lists = [random.Random(0).sample(range(100), 23), [2, 1], [7], []]
-    pairs = member_pairs(frame(spark, "n int, m array<int>", enumerate(lists)), "m", "a", "b", tile=4)
+    numbered = frame(spark, "n int, m array<int>", enumerate(lists))
+    pairs = member_pairs(numbered, "m", "a", "b", tile=4)
     expected = [(*pair, n) for n, m in enumerate(lists) for pair in combinations(sorted(m), 2)]
     assert_same_rows(pairs.collect(), expected)
 

@@ -43,5 +43,9 @@ def test_drift_is_zero_for_equal_and_one_for_disjoint_values(spark):
     monday = date(2026, 1, 5)
     assert_same_rows(
         drift.collect(),
-        [(monday, "energy", 2, 2, 0.0), (monday, "tempo", 2, 1, 1.0), (monday, "valence", 2, 2, 0.5)],
+        [
+            (monday, "energy", 2, 2, 0.0),
+            (monday, "tempo", 2, 1, 1.0),
+            (monday, "valence", 2, 2, 0.5),
+        ],
     )

@@ -22,7 +22,7 @@ def write(path: Path, content: str) -> str:
 
 
 def failing(spark):
-    return spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("no")))
+    return spark.range(9).where(F.assert_true(F.col("id") < 8).isNull())
 
 
 def test_read_csv_infers_types_unless_given_a_schema(spark, tmp_path):
@@ -44,7 +44,8 @@ def test_export_columns_bind_by_name(spark, tmp_path):
     export = read_export(spark, [first, second], ["id", "name", "tempo"])
     assert export.columns == ["id", "name", "tempo", "disc.no"]
     stored = parquet.overwrite_parquet(export, str(tmp_path / "out"))
-    assert_same_rows(stored.collect(), [("t1", 'say "hi", ok', None, "2"), ("t2", None, "99", None)])
+    expected = [("t1", 'say "hi", ok', None, "2"), ("t2", None, "99", None)]
+    assert_same_rows(stored.collect(), expected)
 
 
 def test_differing_headers_in_one_folder_are_an_error(spark, tmp_path):

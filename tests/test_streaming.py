@@ -159,3 +159,12 @@ def test_alerts_wait_for_upserts_that_may_still_arrive(lake, tmp_path):
     landing.deliver(job, [later_by_id])
     landing.deliver(job, [upsert(1, 0, arrives=day, popularity="10"), upsert(3, day + 1)])
     assert job.read().collect() == [(2, "t", NOON, "Low", "Top Hits", "up")]
+
+
+def test_a_feed_out_of_arrival_order_stops_the_job(lake, tmp_path):
+    landing = Landing(tmp_path, "track_updates")
+    landing.deliver(EditSessionsStream(lake), [upsert(1, 0), upsert(2, 5000)])
+    with pytest.raises(StreamingQueryException, match="out of arrival order"):
+        landing.deliver(EditSessionsStream(lake), [upsert(3, 10)])
+    with pytest.raises(RuntimeError, match="did not finish"):
+        EditSessionsStream(lake).flush()

@@ -70,7 +70,7 @@ def sorted_catalogue_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue, written in decade and bucket order for browsing."""
     columns = ["id", "name", "decade", "popularity", "instrumentalness"]
     tracks = Catalogue(spark, data_dir).unique_tracks(*columns)
-    return rankings.export_sorted_catalogue(tracks, Lake.scratch(spark).gold("sorted_catalogue"))
+    return rankings.export_sorted_catalogue(tracks, Lake.of_session(spark).gold("sorted_catalogue"))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

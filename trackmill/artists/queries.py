@@ -1,4 +1,4 @@
-"""The artist tables as queries over a catalogue folder. Tables go to a scratch lake."""
+"""The artist tables as queries over a catalogue folder. Tables go to the session's lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ def track_artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = Catalogue(spark, data_dir)
     tracks = catalogue.unique_tracks("id", "id_artists", "release_year", "popularity")
     bridge = credit_bridge(tracks, catalogue.unique_artists())
-    return overwrite_parquet(bridge, Lake.scratch(spark).silver("track_artist_credits"))
+    return overwrite_parquet(bridge, Lake.of_session(spark).silver("track_artist_credits"))
 
 
 def orphan_artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = Catalogue(spark, data_dir)
     tracks = catalogue.unique_tracks("id", "id_artists", "release_year", "popularity", "explicit")
     summary = summaries.artist_summary(tracks, catalogue.unique_artists())
-    return overwrite_parquet(summary, Lake.scratch(spark).gold("artist_summary"))
+    return overwrite_parquet(summary, Lake.of_session(spark).gold("artist_summary"))
 
 
 def release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def genre_decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "id_artists", "decade", "explicit", "popularity", "energy", "instrumentalness"
     )
     summary = genres.genre_decade_summary(tracks, catalogue.unique_artists())
-    return overwrite_parquet(summary, Lake.scratch(spark).gold("genre_decade_summary"))
+    return overwrite_parquet(summary, Lake.of_session(spark).gold("genre_decade_summary"))
 
 
 def genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

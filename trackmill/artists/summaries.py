@@ -125,7 +125,8 @@ def career_spells(tracks: DataFrame, max_gap_years: int = 5) -> DataFrame:
 
 def debut_cohort_retention(tracks: DataFrame) -> DataFrame:
     """Of the artists first credited in a decade, the share still credited in each later one."""
-    careers = track_credits(tracks).groupBy("artist_id").agg(F.collect_set("decade").alias("active"))
+    artists = track_credits(tracks).groupBy("artist_id")
+    careers = artists.agg(F.collect_set("decade").alias("active"))
     decades = careers.select(
         F.array_min("active").alias("debut_decade"), F.explode("active").alias("decade")
     )

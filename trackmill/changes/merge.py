@@ -61,7 +61,7 @@ class ArtistStore:
         """Start over from the unique artists of an export."""
         self.table.commit(artists.withColumn("update_count", F.lit(0).cast("bigint")))
 
-    def patch(self, artist_updates: DataFrame) -> None:
+    def merge(self, artist_updates: DataFrame) -> None:
         """Give each field its last usable value. An unusable field does not spoil the others.
 
         For each artist that it mentions, `artist_updates` must hold all updates since the export.

@@ -1,4 +1,4 @@
-"""The change-feed jobs as queries over a catalogue folder. Tables go to a scratch lake."""
+"""The change-feed jobs as queries over a catalogue folder. Tables go to the session's lake."""
 
 from datetime import datetime
 
@@ -18,7 +18,7 @@ NEWEST_DELIVERY_START = datetime(2026, 2, 1)
 
 def silver_tracks_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver tracks after merging all inserts, corrections and deletes."""
-    catalogue, store = Catalogue(spark, data_dir), TrackStore(Lake.scratch(spark))
+    catalogue, store = Catalogue(spark, data_dir), TrackStore(Lake.of_session(spark))
     store.load(catalogue.silver_tracks())
     store.merge(catalogue.table("track_updates"))
     return store.read()
@@ -26,16 +26,16 @@ def silver_tracks_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_artists_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored artists after applying all field-level updates."""
-    catalogue, store = Catalogue(spark, data_dir), ArtistStore(Lake.scratch(spark))
+    catalogue, store = Catalogue(spark, data_dir), ArtistStore(Lake.of_session(spark))
     store.load(catalogue.unique_artists())
-    store.patch(catalogue.table("artist_updates"))
+    store.merge(catalogue.table("artist_updates"))
     return store.read()
 
 
 def track_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions of each updated track's title, popularity, flag and release date."""
     versions = history.track_history(Catalogue(spark, data_dir).table("track_updates"))
-    return overwrite_parquet(versions, Lake.scratch(spark).silver("track_history"))
+    return overwrite_parquet(versions, Lake.of_session(spark).silver("track_history"))
 
 
 def catalogue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +48,12 @@ def incremental_decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decade summary at the end of every day on which updates arrived."""
     catalogue = Catalogue(spark, data_dir)
     updates = catalogue.table("track_updates")
-    return update_daily_summary(catalogue.silver_tracks(), updates, Lake.scratch(spark))
+    return update_daily_summary(catalogue.silver_tracks(), updates, Lake.of_session(spark))
 
 
 def year_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which release years the newest delivery rewrites in a table that is stored by year."""
-    catalogue, table = Catalogue(spark, data_dir), TracksByYear(Lake.scratch(spark))
+    catalogue, table = Catalogue(spark, data_dir), TracksByYear(Lake.of_session(spark))
     updates = catalogue.table("track_updates")
     table.load(catalogue.silver_tracks(), updates, before=NEWEST_DELIVERY_START)
     return table.refresh(updates, since=NEWEST_DELIVERY_START)

@@ -32,7 +32,9 @@ class TracksByYear:
         """The stored tracks."""
         return read_parquet(self.spark, self.path, _SCHEMA)
 
-    def load(self, silver: DataFrame, track_updates: DataFrame, before: datetime) -> None:
+    def load(
+        self, silver: DataFrame, track_updates: DataFrame, before: datetime = datetime.max
+    ) -> None:
         """Write the whole table from an export and the updates that arrived `before` a time."""
         known = track_changes(track_updates).where(~_arrived_since(before))
         merged = apply_changes(silver, latest_changes(known))

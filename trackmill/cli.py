@@ -4,18 +4,29 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date, datetime, time
 
+from pyspark.sql import DataFrame
+
+from trackmill.changes.daily_summary import update_daily_summary
+from trackmill.changes.merge import ArtistStore, TrackStore
+from trackmill.changes.year_partitions import TracksByYear
 from trackmill.deliveries.audit import audit_deliveries
 from trackmill.deliveries.load import refresh_from_deliveries
 from trackmill.plans.gold import GOLD_TABLES
 from trackmill.plans.refresh import build_gold_tables, refresh
-from trackmill.plans.silver import ARTISTS_TABLE, build_silver_artists, build_silver_tracks
+from trackmill.plans.silver import (
+    ARTISTS_TABLE,
+    TRACKS_TABLE,
+    build_silver_artists,
+    build_silver_tracks,
+)
 from trackmill.plans.unique import unique_artists
 from trackmill.queries import QUERIES
 from trackmill.schema import ARTIST_COLUMNS, TRACK_COLUMNS
 from trackmill.session import build_session
 from trackmill.sources.csv_exports import read_export
-from trackmill.sources.lake import Lake
+from trackmill.sources.lake import LAKE_SETTING, Lake
 from trackmill.sources.parquet import overwrite_parquet, read_parquet
 from trackmill.sources.text_lines import read_lines
 from trackmill.streaming.activity import (
@@ -87,11 +98,40 @@ def _deliveries(args: argparse.Namespace) -> None:
     refresh_from_deliveries(lines, lake, args.strict)
 
 
+def _merge(args: argparse.Namespace) -> None:
+    """Merge a change feed into the current tracks or artists, which start from silver."""
+    lake = _lake(args)
+    if args.table == "tracks":
+        store, exported = TrackStore(lake), _silver_table(lake, TRACKS_TABLE)
+    else:
+        store, exported = ArtistStore(lake), unique_artists(_silver_table(lake, ARTISTS_TABLE))
+    if args.reload or not store.table.versions():
+        store.load(exported)
+    store.merge(read_parquet(lake.spark, args.feed))
+
+
+def _daily_summary(args: argparse.Namespace) -> None:
+    """Bring the day-by-day decade summary up to date with the track feed."""
+    lake = _lake(args)
+    feed = read_parquet(lake.spark, args.feed)
+    update_daily_summary(_silver_table(lake, TRACKS_TABLE), feed, lake, args.since)
+
+
+def _by_year(args: argparse.Namespace) -> None:
+    """Bring the tracks that are stored by release year up to date with the track feed."""
+    lake = _lake(args)
+    table, feed = TracksByYear(lake), read_parquet(lake.spark, args.feed)
+    if args.since is None:
+        table.load(_silver_table(lake, TRACKS_TABLE), feed)
+    else:
+        table.refresh(feed, datetime.combine(args.since, time())).where("rewritten").show()
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Keep a table current from the files that land in a folder."""
     lake, job_type = _lake(args), STREAM_JOBS[args.job]
     if job_type is GenreWindowsStream:
-        job = job_type(lake, unique_artists(read_parquet(lake.spark, lake.silver(ARTISTS_TABLE))))
+        job = job_type(lake, unique_artists(_silver_table(lake, ARTISTS_TABLE)))
     else:
         job = job_type(lake)
     stream = arriving_files(
@@ -107,7 +147,10 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a query over a catalogue folder, and show or store its result."""
-    result = QUERIES[args.name](build_session(f"trackmill {args.name}"), args.catalogue)
+    spark = build_session(f"trackmill {args.name}")
+    if args.lake:
+        spark.conf.set(LAKE_SETTING, args.lake)
+    result = QUERIES[args.name](spark, args.catalogue)
     if args.output:
         overwrite_parquet(result, args.output)
     else:
@@ -124,6 +167,10 @@ def _lake(args: argparse.Namespace) -> Lake:
     return Lake(build_session(f"trackmill {args.command}"), args.lake)
 
 
+def _silver_table(lake: Lake, table: str) -> DataFrame:
+    return read_parquet(lake.spark, lake.silver(table))
+
+
 def _key_and_value(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
@@ -173,6 +220,17 @@ def _parser() -> argparse.ArgumentParser:
     command = add("deliveries", _deliveries, lake, strict)
     command.add_argument("folder", help="the delivered CSV files")
 
+    command = add("merge", _merge, lake)
+    command.add_argument("table", choices=["tracks", "artists"])
+    command.add_argument("feed", help="the updates, as Parquet")
+    command.add_argument("--reload", action="store_true", help="start over from the silver table")
+
+    for command in (add("daily-summary", _daily_summary, lake), add("by-year", _by_year, lake)):
+        command.add_argument("feed", help="all track updates since the export, as Parquet")
+        command.add_argument(
+            "--since", type=date.fromisoformat, help="apply only what arrived from this day on"
+        )
+
     command = add("stream", _stream, lake)
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("folder", help="where the files land")
@@ -180,11 +238,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
     ending = command.add_mutually_exclusive_group()
     ending.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
-    ending.add_argument("--flush", action="store_true", help="the feed has ended: close all results")
+    ending.add_argument("--flush", action="store_true", help="close open results at the end")
 
     command = add("query", _query)
     command.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     command.add_argument("catalogue", help="the folder of input tables")
+    command.add_argument("--lake", help="keep the tables that the query builds in this folder")
     command.add_argument("--output", help="store the result here as Parquet")
     command.add_argument("--rows", type=int, default=20, help="how many rows to show")
 

@@ -35,5 +35,5 @@ def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_deliveries_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a lake from the delivered track files, and return its figures per decade."""
     lines = Catalogue(spark, data_dir).table("track_csv_lines")
-    gold = refresh_from_deliveries(lines, Lake.scratch(spark))
+    gold = refresh_from_deliveries(lines, Lake.of_session(spark))
     return gold["decade_summary"].join(gold["explicit_summary"].drop("total_tracks"), "decade")

@@ -12,11 +12,11 @@ from trackmill.operators.joins import lookup
 from trackmill.sources.scratch import Measured, measure, spool
 
 
-def louvain(links: DataFrame, sweeps: int = 4, min_gain: float = 0.01) -> DataFrame:
+def louvain(links: DataFrame, sweeps: int = 2, min_gain: float = 0.01) -> DataFrame:
     """Each vertex `id` of `links` with a label for its `community`.
 
     A level takes `sweeps` passes over its edges, and another level follows if modularity rose by
-    at least `min_gain`. The result does not depend on the order or partitioning of `links`.
+    at least the share `min_gain`. The result does not depend on how `links` is partitioned.
     """
     graph = Graph(links)
     vertices = _measure_vertices(graph.vertices().select("id", "volume"))
@@ -28,7 +28,7 @@ def louvain(links: DataFrame, sweeps: int = 4, min_gain: float = 0.01) -> DataFr
 
     while True:
         with graph:
-            assigned = _move_vertices(graph, vertices.frame, total, sweeps)
+            assigned = _move_vertices(graph, vertices, total, sweeps)
             between = measure(_links_between(graph, assigned), spool, cut=F.sum("weight"))
         merged = assigned.frame.groupBy("community").sum("volume").toDF("id", "volume")
         vertices = _measure_vertices(merged)
@@ -39,7 +39,7 @@ def louvain(links: DataFrame, sweeps: int = 4, min_gain: float = 0.01) -> DataFr
             renamed = assigned.frame.select("id", "community").toDF("community", "merged")
             relabelled = lookup(membership, renamed, ["community"])
             membership = relabelled.select("id", F.col("merged").alias("community"))
-        if gain < min_gain or between.rows == 0:
+        if gain <= min_gain * abs(modularity) or between.rows == 0:
             return membership
         graph, modularity = Graph(between.frame), modularity + gain
 
@@ -49,42 +49,47 @@ def _measure_vertices(vertices: DataFrame) -> Measured:
     return measure(vertices, total=F.sum(volume), squares=F.sum(volume * volume))
 
 
-def _move_vertices(graph: Graph, vertices: DataFrame, total: float, sweeps: int) -> Measured:
+def _move_vertices(graph: Graph, vertices: Measured, total: float, sweeps: int) -> Measured:
     """Start each vertex in a community of its own and let it move `sweeps` times."""
     alone = {"community": F.col("id"), "community_volume": F.col("volume")}
-    state = measure(vertices.withColumns(alone))
-    for sweep in range(sweeps):
-        # Moves go only to smaller labels, then only to larger, so that no two vertices swap.
-        moved = measure(_best_moves(graph, state, total, downwards=sweep % 2 == 0), spool)
-        if sweep == sweeps - 1:
-            return moved
-        volumes = moved.frame.groupBy("community").agg(F.sum("volume").alias("community_volume"))
-        state = measure(lookup(moved.frame, volumes, ["community"]))
-    return state
-
-
-def _best_moves(graph: Graph, state: Measured, total: float, downwards: bool) -> DataFrame:
-    """Each vertex's `id`, `volume`, and the `community` that it is best off in."""
-    offers = (
+    state = measure(vertices.frame.withColumns(alone))
+    # Moves go only to smaller labels, then only to larger, so that no two vertices swap.
+    moved = _best_moves(graph, vertices, state, total, downwards=True)
+    for sweep in range(1, sweeps):
+        stored = measure(moved)
+        volumes = stored.frame.groupBy("community").agg(F.sum("volume").alias("community_volume"))
+        state = measure(lookup(stored.frame, stored.bounding(volumes), ["community"]))
+        moved = _best_moves(graph, vertices, state, total, downwards=sweep % 2 == 0)
+    return measure(moved, spool)
+
+
+def _best_moves(
+    graph: Graph, vertices: Measured, state: Measured, total: float, downwards: bool
+) -> DataFrame:
+    """Each vertex's `id`, `volume`, and the `community` that it is in after one sweep."""
+    community, volume, is_own = F.col("community"), F.col("volume"), F.col("is_own")
+    option = ["id", "community", "community_volume"]
+    staying = state.frame.select(*option, F.lit(0).alias("weight"), F.lit(True).alias("is_own"))
+    options = (
         graph.send(state)
-        .groupBy("id", "community", "community_volume")
-        .sum("weight")
-        .toDF("id", "offer", "offer_volume", "weight")
+        .select(*option, "weight", F.lit(False).alias("is_own"))
+        .unionByName(staying)
+        .groupBy(*option)
+        .agg(F.sum("weight").alias("weight"), F.some(is_own).alias("is_own"))
     )
-    offer, own, share = F.col("offer"), F.col("community"), F.col("volume") / total
-    surplus = (F.col("weight") - share * F.col("offer_volume")).alias("surplus")
-    is_allowed = offer < own if downwards else offer > own
+    # By how much the links into a community exceed what chance would give. A tie means staying.
+    others_volume = F.col("community_volume") - F.when(is_own, volume).otherwise(0)
+    surplus = F.col("weight") - volume / total * others_volume
     choices = (
-        lookup(offers, state, ["id"])
-        .groupBy("id")
+        lookup(options, vertices, ["id"], costly_facts=True)
+        .groupBy("id", "volume")
         .agg(
-            F.max(F.when(is_allowed, F.struct(surplus, offer))).alias("best"),
-            F.sum(F.when(offer == own, F.col("weight")).otherwise(0)).alias("own_weight"),
+            F.max(F.struct(surplus, is_own, community))["community"].alias("best"),
+            F.max(F.when(is_own, community)).alias("own"),
         )
     )
-    own_surplus = F.col("own_weight") - share * (F.col("community_volume") - F.col("volume"))
-    chosen = F.when(F.col("best.surplus") > own_surplus, F.col("best.offer")).otherwise(own)
-    return state.frame.join(choices, "id", "left").select("id", "volume", chosen.alias("community"))
+    chosen = F.least("best", "own") if downwards else F.greatest("best", "own")
+    return choices.select("id", "volume", chosen.alias("community"))
 
 
 def _links_between(graph: Graph, assigned: Measured) -> DataFrame:

@@ -1,8 +1,8 @@
 WITH titled AS (
     SELECT
         id, artist_id, duration_ms, release_year,
-        trim(regexp_replace(lower(regexp_replace(name, '(?s)( - | \().*', '')), ' +', ' ', 'g'), ' ')
-            AS title
+        regexp_replace(name, '(?s)( - | \().*', '') AS without_edition,
+        trim(regexp_replace(lower(without_edition), ' +', ' ', 'g'), ' ') AS title
     FROM credited_tracks
     WHERE credit_no = 1 AND duration_ms > 0 AND title <> ''
 ),

@@ -34,7 +34,7 @@ _PENALTY = 1e-3
 
 
 def is_held_out(identifier: Column) -> Column:
-    """Whether a row is kept out of training in order to measure accuracy: its id ends in a digit."""
+    """Whether a row is kept out of training to measure accuracy: its id ends in a digit."""
     return F.coalesce(identifier.rlike(r"[0-9]\z"), F.lit(False))
 
 

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from trackmill.models.predictions import SOUND_AND_ERA
 from trackmill.operators.moments import table_moments

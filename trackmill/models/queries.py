@@ -1,4 +1,4 @@
-"""The models as queries over a catalogue folder. Model tables go to a scratch lake."""
+"""The models as queries over a catalogue folder. Model tables go to the session's lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +38,7 @@ def audio_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight groups of similar sound. Their centres and sizes are written as a table."""
     tracks = Catalogue(spark, data_dir).unique_tracks("id", *UNIT_FEATURES)
     clustering = clusters.cluster_by_sound(tracks)
-    overwrite_parquet(clustering.centres, Lake.scratch(spark).gold("audio_cluster_centres"))
+    overwrite_parquet(clustering.centres, Lake.of_session(spark).gold("audio_cluster_centres"))
     return clustering.assignments
 
 
@@ -46,7 +46,7 @@ def audio_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track on a two-dimensional map of sound. The axes are written as a table."""
     tracks = Catalogue(spark, data_dir).unique_tracks("id", *AUDIO_FEATURES)
     sound_map = linear.principal_components(tracks)
-    overwrite_parquet(sound_map.axes, Lake.scratch(spark).gold("audio_axes"))
+    overwrite_parquet(sound_map.axes, Lake.of_session(spark).gold("audio_axes"))
     return sound_map.positions
 
 

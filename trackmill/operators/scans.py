@@ -5,6 +5,7 @@ that follow one another in the scan's order. A window runs within each block, a
 the one-row summaries of a group's blocks, and the two results are combined.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,18 +20,18 @@ BLOCK = "_block"
 
 
 @dataclass(frozen=True, eq=False)
-class Fold:
+class Fold(ABC):
     """Something that a row learns about `value` from the other rows of its group."""
 
     value: Column
 
+    @abstractmethod
     def over(self, value: Column, group: WindowSpec, order: Sequence[str]) -> Column:
         """The fold as a window expression, over rows or over the summaries of blocks."""
-        raise NotImplementedError
 
+    @abstractmethod
     def summary(self, order: Sequence[str]) -> Column:
         """The aggregate that stands for a whole block."""
-        raise NotImplementedError
 
     def combine(self, own_block: Column, other_blocks: Column) -> Column:
         """The result, from what the row's block and the group's other blocks contribute."""
@@ -100,8 +101,8 @@ def scan(blocked: DataFrame, keys: Sequence[str], order: Sequence[str], **folds:
     """Add one column per fold, computed within each group of `keys` in ascending `order`.
 
     `blocked` needs a `BLOCK` column that never falls along the order within a group: either from
-    `balanced_blocks`, or any coarser form of the order that keeps blocks small. Keys must not be
-    null, and `order` must not tie between rows whose values differ.
+    `balanced_blocks`, or any coarser form of the order that keeps blocks small. `order` must not
+    tie between rows whose values differ. A row with a null key learns nothing from other blocks.
     """
     block = [*keys, BLOCK]
     carried = {name: f"_carried_{name}" for name in folds}

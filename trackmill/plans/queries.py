@@ -1,4 +1,4 @@
-"""The medallion layers as queries over a catalogue folder. Tables go to a scratch lake."""
+"""The medallion layers as queries over a catalogue folder. Tables go to the session's lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,7 @@ def complete_partial_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_artists_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver artists in the legacy layout, where `followers` repeats the popularity."""
     raw = Catalogue(spark, data_dir).table("raw_artists")
-    return build_silver_artists(raw, Lake.scratch(spark), followers_from="popularity").table
+    return build_silver_artists(raw, Lake.of_session(spark), followers_from="popularity").table
 
 
 def gold_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,6 @@ def instrumentalness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gold_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    lake = Lake.scratch(spark)
+    lake = Lake.of_session(spark)
     build_silver_tracks(Catalogue(spark, data_dir).table("raw_tracks"), lake)
     return build_gold_table(lake, table)

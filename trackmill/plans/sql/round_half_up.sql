@@ -1,4 +1,4 @@
--- Going through text rounds a double's shortest decimal form rather than its binary value.
+-- Going through text gives a double's shortest decimal form rather than its binary value.
 SELECT
     id,
     round(duration_minutes::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS duration_minutes,

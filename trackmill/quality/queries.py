@@ -36,7 +36,7 @@ def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that the two silver tables are stored with."""
     raw_tracks, raw_artists = _exports(spark, data_dir)
-    lake = Lake.scratch(spark)
+    lake = Lake.of_session(spark)
     return union_labelled(
         "table_name",
         tracks_clean=reports.schema_report(build_silver_tracks(raw_tracks, lake).table),
@@ -56,7 +56,7 @@ def value_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row that silver or gold drops, with the reason."""
-    return rejects.quarantine_rejected_rows(*_exports(spark, data_dir), Lake.scratch(spark))
+    return rejects.quarantine_rejected_rows(*_exports(spark, data_dir), Lake.of_session(spark))
 
 
 def strict_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:

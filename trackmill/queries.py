@@ -18,7 +18,18 @@ from trackmill.quality import queries as quality
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (plans, deliveries, quality, analytics, artists, changes, matching, network, models, steps)
+_MODULES = (
+    plans,
+    deliveries,
+    quality,
+    analytics,
+    artists,
+    changes,
+    matching,
+    network,
+    models,
+    steps,
+)
 
 QUERIES: dict[str, Query] = {
     name: function

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from trackmill.sources.scratch import new_folder
 
+LAKE_SETTING = "spark.trackmill.lake"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -20,6 +22,12 @@ class Lake:
         """An empty lake in the shared scratch folder, for results that need no fixed home."""
         return cls(spark, new_folder(spark, "lake"))
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> Self:
+        """The lake that the session names in `spark.trackmill.lake`, or else a scratch lake."""
+        root = spark.conf.get(LAKE_SETTING, None)
+        return cls(spark, root) if root else cls.scratch(spark)
+
     def silver(self, table: str) -> str:
         """The path of a table of validated, typed rows."""
         return f"{self.root}/silver/{table}.parquet"

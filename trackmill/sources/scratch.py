@@ -6,8 +6,8 @@ Nothing is kept only on an executor, so losing one costs the tasks it was runnin
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +73,10 @@ class Measured:
         """Whether the frame, uncompressed, is within the session's broadcast limit."""
         return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
 
+    def bounding(self, smaller: DataFrame) -> Self:
+        """These figures as upper bounds for a frame that cannot be larger, to save measuring it."""
+        return replace(self, frame=smaller, metrics={})
+
 
 def measure(
     df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column

@@ -5,9 +5,11 @@ stops midway therefore leaves the earlier versions in force, and a version that
 second time, as a replayed stream batch is, changes nothing. A table takes one writer at a time.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trackmill.sources.filesystem import matching_names, modified_at, touch
 
@@ -15,7 +17,7 @@ _MARKER = "_COMMITTED_"
 
 
 @dataclass(frozen=True)
-class _VersionedFolders:
+class _VersionedFolders(ABC):
     spark: SparkSession
     path: str
 
@@ -43,16 +45,20 @@ class _VersionedFolders:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         return table
 
-    def read_before(self, version: int | None) -> DataFrame | None:
+    def read_before(
+        self, version: int | None, schema: StructType | None = None
+    ) -> DataFrame | None:
         """The table as it stood before `version` was committed; None if it did not exist."""
-        visible = self._visible(self.versions(before=version))
-        return self.spark.read.parquet(*map(self._folder, visible)) if visible else None
+        folders = [self._folder(number) for number in self._visible(self.versions(before=version))]
+        return self.spark.read.load(folders, format="parquet", schema=schema) if folders else None
 
+    @abstractmethod
     def _folder(self, version: int) -> str:
-        raise NotImplementedError
+        """Where `version` is stored."""
 
+    @abstractmethod
     def _visible(self, versions: list[int]) -> list[int]:
-        raise NotImplementedError
+        """Which of the committed `versions` make up the table."""
 
 
 class SnapshotTable(_VersionedFolders):

@@ -10,7 +10,7 @@ spread over many tasks, and lets `flush` finish the results when the feed ends.
 
 from abc import abstractmethod
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +41,8 @@ class HorizonJob(FeedJob):
         super().__init__(lake)
         self.table = AppendTable(lake.spark, lake.gold(self.name))
         self.carried = SnapshotTable(lake.spark, f"{self.state_folder}/carried")
+        # The horizon before the next batch, which after a restart has to come from the log.
+        self._known_horizon = {0: datetime.min}
 
     @abstractmethod
     def prepare(self, upserts: DataFrame) -> DataFrame:
@@ -51,18 +53,25 @@ class HorizonJob(FeedJob):
         """The results that are final, and the rows to carry forward."""
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
+        counts = ~is_delete() & (F.col("timeliness") == "on_time")
+        oldest_change, newest_arrival = updates.agg(
+            F.min(F.when(counts, F.col("changed_at"))), F.max("received_at")
+        ).first()
+        horizon = self._horizon_before(batch_id)
+        if oldest_change is not None and oldest_change < horizon:
+            raise ValueError(
+                f"batch {batch_id} is out of arrival order: it holds a change made at"
+                f" {oldest_change}, but results up to {horizon} are final"
+            )
+        horizon = max(horizon, _horizon_at(newest_arrival))
+
         # Batches take the even version numbers, which leaves room for a flush after each.
         version = 2 * batch_id
-        rows = self.prepare(updates.where(~is_delete() & (F.col("timeliness") == "on_time")))
-        carried = self.carried.read_before(version)
-        if carried is not None:
-            rows = carried.unionByName(rows)
-
-        newest = updates.agg(F.max("received_at")).first()[0]
-        if newest is None:
-            self._commit(rows, lambda time: F.lit(False), version)
-        else:
-            self._commit(rows, lambda time: time < zoneless(newest - MAX_DELAY), version)
+        rows = self.prepare(updates.where(counts))
+        carried = self.carried.read_before(version, rows.schema)
+        rows = rows if carried is None else carried.unionByName(rows)
+        self._commit(rows, lambda time: time < zoneless(horizon), version)
+        self._known_horizon = {batch_id + 1: horizon}
 
     def flush(self) -> None:
         """Make all open results final. Call it when the feed has ended and the job has stopped."""
@@ -77,12 +86,21 @@ class HorizonJob(FeedJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _horizon_before(self, batch_id: int) -> datetime:
+        if batch_id in self._known_horizon:
+            return self._known_horizon[batch_id]
+        return _horizon_at(self.log.read_before(batch_id).agg(F.max("received_at")).first()[0])
+
     def _commit(self, rows: DataFrame, is_past: IsPast, version: int) -> None:
         final, carried = self.settle(rows, is_past)
         self.table.commit(final, version)
         self.carried.commit(carried, version)
 
 
+def _horizon_at(newest_arrival: datetime | None) -> datetime:
+    return datetime.min if newest_arrival is None else newest_arrival - MAX_DELAY
+
+
 class GenreWindowsStream(HorizonJob):
     """Upserts and their mean popularity per genre of the lead artist, in sliding windows."""
 
@@ -193,6 +211,8 @@ class EditSessionsStream(HorizonJob):
         sessions = (
             lookup(edits, closed, ["lead_id", "slot"], "inner")
             .groupBy("lead_id", "session_start", "session_end")
-            .agg(F.sum("upserts").alias("upsert_count"), F.count_distinct("id").alias("track_count"))
+            .agg(
+                F.sum("upserts").alias("upsert_count"), F.count_distinct("id").alias("track_count")
+            )
         )
         return sessions, lookup(edits, closed, ["lead_id", "slot"], "left_anti")

@@ -38,7 +38,7 @@ class FeedJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Log the batch's new updates and apply them. Processing a batch again changes nothing."""
         new = first_deliveries(batch, ["op", *self.fields]).withColumn("timeliness", timeliness())
-        logged = self.log.read_before(batch_id)
+        logged = self.log.read_before(batch_id, new.schema)
         if logged is not None:
             # Ids grow with time, so this range lets Parquet skip most of a long log.
             lowest, highest = batch.agg(F.min("update_id"), F.max("update_id")).first()
@@ -83,7 +83,7 @@ class TrackStateStream(FeedJob):
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         changes = cast_columns(accepted_changes(updates, self.fields), {"explicit": "int"})
-        stored = self.table.read_before(batch_id)
+        stored = self.table.read_before(batch_id, changes.schema)
         merged = changes if stored is None else stored.unionByName(changes)
         self.table.commit(latest_changes(merged), batch_id)
 
