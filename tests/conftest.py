@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.catalogues import HostileCatalogue, write_catalogue
-from tests.support.frames import AT_SCALE, settings
+from tests.support.frames import AT_SCALE
 from trackmill.plans.catalogue import Catalogue
-from trackmill.session import build_session
+from trackmill.session import build_session, settings
 from trackmill.sources.lake import Lake
 
 
@@ -21,6 +21,9 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Hundreds of tiny queries never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

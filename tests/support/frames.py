@@ -1,7 +1,6 @@
 """Small frames and session settings for tests."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from tests.support.catalogues import SCHEMAS
 
-# Makes small data take the paths that large data takes: shuffled joins and many blocks. The odd
+# Makes small data take the paths that large data takes: salted joins and many blocks. The odd
 # time zone shows up any result that depends on it.
 AT_SCALE = {
+    "spark.trackmill.minHotKeyRows": "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",
@@ -21,19 +21,6 @@ AT_SCALE = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A frame of literal rows, passed through Arrow so that no Python worker has to start."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -69,6 +69,18 @@ def test_prolific_artists_are_found_with_their_exact_counts(base, tracks):
         assert_same_rows(sketches.prolific_artists(base, share).collect(), expected)
 
 
+def test_prolific_artists_stand_out_from_a_tail_that_overflows_the_sketch(spark):
+    number, total, share = F.col("id"), 200_000, 0.01
+    shares = {"third": (0, 330), "just over": (330, 341), "under half": (341, 345)}
+    known = [F.when((number % 1000).between(a, b - 1), name) for name, (a, b) in shares.items()]
+    credit = F.format_string("['%s']", F.coalesce(*known, number.cast("string")))
+    base = spark.range(total, numPartitions=20).select(credit.alias("id_artists"))
+    found = {row.artist_id: row[1:] for row in sketches.prolific_artists(base, share).collect()}
+    assert set(found) == {"third", "just over"}
+    assert found["third"] == (pytest.approx(66_000, abs=total * share / 2), total)
+    assert found["just over"] == (pytest.approx(2200, abs=total * share / 2), total)
+
+
 def test_listening_sample_is_repeatable_weighted_and_unbiased(sample):
     unique = sample.unique_tracks("id", "decade", "popularity")
     drawn = rankings.listening_sample(unique)

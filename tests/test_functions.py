@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import evaluate, settings
+from tests.support.frames import evaluate
 from trackmill.functions import bands, csv_fields, dates, numbers, text
+from trackmill.session import settings
 
 
 def assert_maps(spark, build, kind, expected):

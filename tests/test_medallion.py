@@ -13,7 +13,7 @@ from trackmill.functions.bands import INSTRUMENTALNESS_ORDER
 from trackmill.plans import gold, silver
 from trackmill.plans.refresh import TablesFailed, refresh
 from trackmill.schema import TRACK_COLUMNS
-from trackmill.sources.csv_exports import write_export
+from trackmill.sources.csv_exports import read_csv, write_export
 from trackmill.sources.parquet import completed_at
 from trackmill.sql_definitions import SqlDefinitions
 
@@ -100,6 +100,15 @@ def test_nulls_count_as_tracks_but_not_in_means(spark):
     assert gold.explicit_summary(base).collect() == [(1980, 3, 1, 33.33), (1990, 1, None, None)]
 
 
+@pytest.mark.parametrize("release_date", ["1987", "1987-06-05"])
+def test_tracks_with_inferred_types_can_be_cleaned_too(spark, tmp_path, release_date):
+    fields = dict.fromkeys(TRACK_COLUMNS, "1") | {"release_date": release_date, "tempo": "99.5"}
+    export = tmp_path / "tracks.csv"
+    export.write_text(",".join(fields) + "\n" + ",".join(fields.values()))
+    base = gold.gold_base(silver.clean_tracks(read_csv(spark, str(export))))
+    assert base.select("decade", "tempo", "explicit").collect() == [(1980, 99.5, 1)]
+
+
 def test_gold_reads_only_what_it_needs(sample, lake):
     stored = silver.build_silver_tracks(sample.table("raw_tracks"), lake).table
     plan = physical_plan(gold.decade_summary(gold.gold_base(stored)))

@@ -16,6 +16,7 @@ from trackmill.operators.distributions import exact_quantiles, value_counts
 from trackmill.operators.joins import lookup
 from trackmill.operators.moments import table_moments
 from trackmill.operators.neighbours import nearest_neighbours
+from trackmill.operators.skew import HotKeys
 
 
 def skewed(spark, size):
@@ -87,6 +88,14 @@ def test_rows_are_numbered_across_partitions(spark, at_scale):
     assert largest_task_share(numbered) < 0.4
 
 
+def test_only_keys_that_would_hold_up_a_task_are_hot(spark):
+    facts = skewed(spark, 90_000)
+    hot = HotKeys.of(facts, ["key"])
+    assert column(facts.where(hot.is_hot).select("key").distinct(), "key") == [0]
+    assert not HotKeys.of(facts, ["id"])
+    assert not HotKeys.of(skewed(spark, 900), ["key"])
+
+
 def test_a_small_table_is_broadcast(spark):
     joined = lookup(skewed(spark, 100), spark.range(10).toDF("key"), ["key"])
     assert "BroadcastHashJoin" in physical_plan(joined)
@@ -142,6 +151,12 @@ def test_a_blocked_scan_equals_a_window(spark, at_scale):
     assert_same_rows(scanned.drop(scans.BLOCK).collect(), expected.collect())
 
 
+def test_a_scan_without_hot_keys_is_one_window(spark):
+    blocked = scans.balanced_blocks(skewed(spark, 100), ["key"], ["id"])
+    plan = physical_plan(scans.scan(blocked, ["key"], ["id"], last=scans.LastBefore(F.col("id"))))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_exact_quantiles_equal_numpy(spark, at_scale):
     pick = random.Random(0)
     groups = {0: [round(pick.gauss(0, 9), 1) for _ in range(2001)], 1: [4.0], 2: [1.0, 1.0, 2.0]}
@@ -191,6 +206,15 @@ def test_neighbours_are_exact_with_copies_ties_and_outliers(spark):
     assert_exact_neighbours(nearest_neighbours(vectors, 5, leaf_points=64).collect(), points, 5)
 
 
+def test_a_shorter_reach_still_finds_most_neighbours(spark):
+    points = np.random.default_rng(0).random((1000, 7))
+    fifth_nearest = np.sort(np.linalg.norm(points[:, None] - points, axis=2), axis=1)[:, 5]
+    vectors = frame(spark, "id int, vector array<double>", enumerate(points.tolist()))
+    found = nearest_neighbours(vectors, 5, reach=0.5, leaf_points=64).collect()
+    assert len(found) == 5000
+    assert np.mean([row.distance <= fifth_nearest[row.id] + 1e-12 for row in found]) > 0.95
+
+
 @pytest.mark.parametrize("count", [1, 3])
 def test_few_points_have_few_neighbours(spark, count):
     points = np.arange(count * 2.0).reshape(count, 2) ** 2

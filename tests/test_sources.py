@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
-from tests.support.frames import column, data_files, frame, settings
-from trackmill.session import broadcast_limit
+from tests.support.frames import column, data_files, frame
+from trackmill.session import broadcast_limit, settings
 from trackmill.sources import parquet, scratch
 from trackmill.sources.csv_exports import read_csv, read_export, write_export
 from trackmill.sources.text_lines import read_lines

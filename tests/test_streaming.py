@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.catalogues import SCHEMAS
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.frames import column, data_files, settings
+from tests.support.frames import column, data_files
 from trackmill.plans.gold import GOLD_TABLES
+from trackmill.session import settings
 from trackmill.sources import versioned
 from trackmill.sources.csv_exports import write_export
 from trackmill.sql_definitions import SqlDefinitions
@@ -96,7 +97,7 @@ def test_gold_stream_counts_a_crashed_batch_once(hostile, lake, tmp_path):
 
 
 @pytest.mark.parametrize("job_type", FEED_JOBS)
-def test_feed_job_survives_a_crash_at_every_commit(hostile, lake, tmp_path, job_type):
+def test_feed_job_survives_a_crash_at_every_commit(hostile, lake, at_scale, tmp_path, job_type):
     def new_job():
         needs_artists = job_type is GenreWindowsStream
         return job_type(lake, hostile.unique_artists()) if needs_artists else job_type(lake)

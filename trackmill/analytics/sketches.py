@@ -1,4 +1,6 @@
-"""Estimates from mergeable sketches. What they shuffle does not grow with the catalogue."""
+"""Estimates from mergeable sketches. A task sends on sketches of bounded size, never rows."""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,13 +8,14 @@ from pyspark.sql import functions as F
 from trackmill.functions.dates import decade
 from trackmill.functions.numbers import finite
 from trackmill.functions.text import list_entries
-from trackmill.operators.aggregates import aggregate_columns, group_count
+from trackmill.operators.aggregates import aggregate_columns
 from trackmill.operators.rows import stack_rows
 from trackmill.schema import AUDIO_FEATURES
-from trackmill.sources.scratch import measure
 
 PERCENT_POINTS = (5, 25, 50, 75, 95)
 
+_SKETCH_MERGERS = 512
+
 
 def distinct_counts(base: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct tracks and artists per year, per decade and overall, in one pass.
@@ -67,19 +70,24 @@ def feature_percentiles(base: DataFrame, rank_error: float = 0.002) -> DataFrame
 
 
 def prolific_artists(base: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The artists that hold at least `min_share` of all credits.
+    """The artists that hold at least `min_share` of all credits, in one pass.
 
-    A frequent-items sketch of fixed size names the candidates and cannot miss one. A second pass
-    counts only those, so the long tail of artists is never shuffled.
+    A frequent-items sketch never counts too few, so no such artist is missed. It is sized to count
+    at most half of `min_share` too many, and the long tail of artists is never shuffled.
     """
-    artist = F.col("artist_id")
     credited = base.select(F.explode(list_entries(F.col("id_artists"))).alias("artist_id"))
-    candidates = credited.freqItems(["artist_id"], support=min_share / 2).first()[0]
-    candidate_or_rest = F.when(artist.isin(candidates), artist).alias("artist_id")
-    counts = measure(
-        group_count(credited, [candidate_or_rest], "estimated_credits"),
-        total=F.sum("estimated_credits"),
+    tracked, reported = math.ceil(8 / min_share), math.ceil(2 / min_share)
+    # The tasks' sketches are merged in two steps, so that no task has to merge them all.
+    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))
+    mergers = credited.withColumn("merger", merger).groupBy("merger")
+    partial = mergers.agg(
+        F.count("*").alias("credits"),
+        F.expr(f"approx_top_k_accumulate(artist_id, {tracked})").alias("sketch"),
+    )
+    merged = partial.groupBy(F.lit("all").alias("scope")).agg(
+        F.sum("credits").alias("total_credits"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
-    total = F.lit(counts.metrics["total"]).cast("bigint")
-    is_prolific = artist.isNotNull() & (F.col("estimated_credits") >= total * min_share)
-    return counts.frame.where(is_prolific).withColumn("total_credits", total)
+    estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
+    artists = merged.select(estimates.alias("artist_id", "estimated_credits"), "total_credits")
+    return artists.where(F.col("estimated_credits") >= F.col("total_credits") * min_share)

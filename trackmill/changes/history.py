@@ -30,7 +30,7 @@ def track_history(track_updates: DataFrame) -> DataFrame:
 
     opens = ~F.col("is_deleted")
     numbered = scan(
-        checkpoint(turning_points),
+        turning_points,
         ["id"],
         CHANGE_ORDER,
         earlier_versions=SumBefore(opens.cast("int")),

@@ -22,11 +22,11 @@ def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     edges = ordered.where(high != low)
 
     while True:
-        edges = spool(edges.distinct())
+        stored = measure(edges.distinct(), spool)
 
         # Large star: the lower end of each edge moves to its own smallest neighbour.
-        smallest = edges.groupBy("high").agg(F.min(low)).toDF("low", "parent")
-        lowered = lookup(edges, smallest, ["low"]).select(
+        smallest = stored.frame.groupBy("high").agg(F.min(low)).toDF("low", "parent")
+        lowered = lookup(stored.frame, stored.bounding(smallest), ["low"]).select(
             high, F.coalesce(parent, low).alias("low"), parent.isNotNull().alias("moved")
         )
         stars = lowered.groupBy("high").agg(
@@ -37,7 +37,7 @@ def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
             break
 
         # Small star: all smaller neighbours of a vertex are tied to the smallest of them.
-        edges = lookup(lowered, parents, ["high"]).select(
+        edges = lookup(lowered, parents, ["high"], costly_facts=True).select(
             F.when(low == parent, high).otherwise(low).alias("high"), parent.alias("low")
         )
 

@@ -55,7 +55,7 @@ class Graph:
     def _partitioned_edges(self) -> tuple[Salting, DataFrame]:
         """The edges, shuffled and sorted once for all steps, with those of hubs spread out."""
         if self._partitioned is None:
-            salting = Salting.for_facts(self.edges, ["src"])
+            salting = Salting(self.edges, ["src"])
             edges = salting.spread(self.edges, by=F.xxhash64("dst"))
             self._partitioned = salting, edges.sortWithinPartitions(*salting.join_keys).persist()
         return self._partitioned

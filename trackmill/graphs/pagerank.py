@@ -47,5 +47,6 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.01) -> Da
         state = measure(stepped, residual=F.max("residual"))
         if (state.metrics["residual"] or 0) <= tolerance * teleport:
             return vertices.frame.join(state.frame.select("id", earlier.alias("rank")), "id")
-        relaxation = 1 / (1 - damping**2 * (0.5 if first_step else relaxation / 4))
+        # Once rounded, the factor soon repeats, and Spark can reuse the code it has compiled.
+        relaxation = round(1 / (1 - damping**2 * (0.5 if first_step else relaxation / 4)), 2)
         first_step = False

@@ -5,71 +5,44 @@ table that was just aggregated by its key does not. So the split is made here.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.operators.skew import HotKeys
 from trackmill.session import shuffle_partitions
 from trackmill.sources.scratch import Measured, checkpoint, measure
 
 SALT = "_salt"
 
-# A key is hot from about this many facts on. Of those, the largest `MAX_HOT_KEYS` are split;
-# any other key holds less than one part in `MAX_HOT_KEYS` of the facts.
-HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 1000
-_SAMPLE_FRACTION = 0.01
 
-
-@dataclass(frozen=True)
 class Salting:
-    """A plan for spreading the hot keys of a join over all tasks. It never changes the result.
+    """Prepares both sides of a join so that the hot keys of `facts` are spread over all tasks.
 
     A row's salt is the number of the task that it goes to. Hashing the salts instead would let
     several of them fall on one task.
     """
 
-    keys: tuple[str, ...]
-    hot_hashes: tuple[int, ...]
-    tasks: int
-
-    @classmethod
-    def for_facts(cls, facts: DataFrame, keys: Sequence[str]) -> Self:
-        """Find the hot keys of `facts` from a sample."""
-        sample = facts.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-        counts = sample.groupBy("hash").count()
-        hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
-        largest = hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        tasks = shuffle_partitions(facts.sparkSession)
-        return cls(tuple(keys), tuple(row["hash"] for row in largest), tasks)
-
-    @property
-    def join_keys(self) -> list[str]:
-        """The columns to join the two prepared sides on."""
-        return [*self.keys, SALT]
+    def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
+        self.join_keys = [*keys, SALT]
+        self._hot = HotKeys.of(facts, keys)
+        self._tasks = shuffle_partitions(facts.sparkSession)
 
     def spread(self, facts: DataFrame, by: Column) -> DataFrame:
         """Shuffle the facts by their key, but those of a hot key by the integer `by`."""
-        salt = self._task(F.when(self._is_hot(), by).otherwise(self._hash()))
-        return facts.withColumn(SALT, salt).repartitionById(self.tasks, SALT)
+        salt = self._task(F.when(self._hot.is_hot, by).otherwise(self._hot.key_hash))
+        return facts.withColumn(SALT, salt).repartitionById(self._tasks, SALT)
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Shuffle the table by its key, and send the row of a hot key to every task."""
-        every_task = F.sequence(F.lit(0), F.lit(self.tasks - 1))
-        salts = F.when(self._is_hot(), every_task).otherwise(F.array(self._task(self._hash())))
+        every_task = F.sequence(F.lit(0), F.lit(self._tasks - 1))
+        own_task = F.array(self._task(self._hot.key_hash))
+        salts = F.when(self._hot.is_hot, every_task).otherwise(own_task)
         copies = table.withColumn(SALT, F.explode(salts))
-        return copies.repartitionById(self.tasks, SALT).hint("merge")
-
-    def _hash(self) -> Column:
-        return F.xxhash64(*self.keys)
-
-    def _is_hot(self) -> Column:
-        return self._hash().isin(list(self.hot_hashes))
+        return copies.repartitionById(self._tasks, SALT).hint("merge")
 
     def _task(self, number: Column) -> Column:
-        return F.pmod(number, F.lit(self.tasks)).cast("int")
+        return F.pmod(number, F.lit(self._tasks)).cast("int")
 
 
 def lookup(
@@ -97,7 +70,7 @@ def lookup(
         return facts.join(F.broadcast(measured.frame), list(keys), how)
 
     facts = checkpoint(facts) if costly_facts else facts
-    salting = Salting.for_facts(facts, keys)
+    salting = Salting(facts, keys)
     # The partition number separates even identical rows, and a retried task draws the same one.
     salted = salting.spread(facts, by=F.spark_partition_id())
     return salted.join(salting.replicate(measured.frame), salting.join_keys, how).drop(SALT)

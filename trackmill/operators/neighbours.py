@@ -35,9 +35,9 @@ def nearest_neighbours(
     """
     if leaf_points < 8 * k:
         raise ValueError(f"leaves of {leaf_points} points are too small for {k} neighbours")
-    stored = measure(points.select("id", "vector"), axes=F.max(F.size("vector")))
+    stored = measure(_at_root(points.select("id", "vector")), axes=F.max(F.size("vector")))
     axes = stored.metrics["axes"] or 1
-    placed = _at_root(stored.frame).withColumn("site", _displaced(axes))
+    placed = stored.frame.withColumn("site", _displaced(axes))
     levels = _grow_tree(placed.select("cell", "site"), axes, stored.rows, leaf_points)
     for cuts in levels:
         placed = _descend(placed, cuts)
@@ -49,11 +49,12 @@ def nearest_neighbours(
 
     members = placed.drop("site").repartition(tasks, "cell").groupBy("cell")
     schema = f"id {id_type}, vector array<double>, cell bigint, {found}"
-    nearby = checkpoint(members.applyInArrow(by_members, schema))
+    searched = members.applyInArrow(by_members, schema).withColumnRenamed("cell", "home")
+    nearby = checkpoint(_at_root(searched))
     candidates = nearby.select("id", F.inline("found"))
     if levels:
         visits = _visits(nearby, levels, k, reach).repartition(tasks, "cell").groupBy("cell")
-        leaves = nearby.select("cell", "id", "vector").toDF("leaf", "id", "vector")
+        leaves = nearby.select("home", "id", "vector").toDF("leaf", "id", "vector")
         visited = visits.cogroup(leaves.repartition(tasks, "leaf").groupBy("leaf"))
         nearer = (
             visited.applyInArrow(by_visitors, f"id {id_type}, radius double, {found}")
@@ -73,6 +74,7 @@ def _displaced(axes: int) -> Column:
 
 
 def _at_root(points: DataFrame) -> DataFrame:
+    """Put all points in the top cell. Store the result, or Spark folds this join key away."""
     return points.withColumn("cell", F.lit(0).cast("bigint"))
 
 
@@ -119,8 +121,8 @@ def _visits(nearby: DataFrame, levels: list[Measured], k: int, reach: float) ->
     radius = F.coalesce(F.get("found", k - 1)["distance"], F.lit(math.inf)).alias("radius")
     # `gaps` holds, per axis, how far the point lies outside the cell that it is visiting.
     no_gaps = F.array_repeat(F.lit(0.0), F.size("vector")).alias("gaps")
-    starts = nearby.select("id", "vector", F.col("cell").alias("home"), radius, no_gaps)
-    visits = _at_root(starts).withColumn("squared_gap", F.lit(0.0))
+    starts = nearby.select("id", "vector", "home", "cell", radius, no_gaps)
+    visits = starts.withColumn("squared_gap", F.lit(0.0))
 
     axis, part = F.col("axis"), F.col("part")
     value, old_gap = F.col("vector")[axis], F.col("gaps")[axis]

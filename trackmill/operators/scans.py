@@ -1,8 +1,8 @@
 """Running sums and neighbouring values within groups that may be too large for one task.
 
-A window over a key sorts all of that key's rows in one task. Here each group is cut into blocks
-that follow one another in the scan's order. A window runs within each block, a second one over
-the one-row summaries of a group's blocks, and the two results are combined.
+A window over a key sorts all of that key's rows in one task. Here a large group is cut into
+blocks that follow one another in the scan's order. A window runs within each block, a second one
+over the one-row summaries of a group's blocks, and the two results are combined.
 """
 
 from abc import ABC, abstractmethod
@@ -14,6 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from trackmill.operators.skew import HotKeys
 from trackmill.sources.scratch import checkpoint
 
 BLOCK = "_block"
@@ -62,8 +63,8 @@ class GroupSum(Fold):
         return F.sum(self.value)
 
     def combine(self, own_block: Column, other_blocks: Column) -> Column:
-        # This frame covers the row's own block as well.
-        return other_blocks
+        # Over the summaries of blocks, this frame covers the row's own block as well.
+        return F.coalesce(other_blocks, own_block)
 
 
 class LastBefore(Fold):
@@ -89,12 +90,19 @@ class FirstAfter(Fold):
 
 
 def balanced_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a `BLOCK` column that cuts the rows into ranges of about equal size.
+    """Checkpoint `df` and add a `BLOCK` column that cuts its hot keys into equal ranges.
 
-    The ranges come from a sample, so the result is checkpointed to fix them.
+    All other keys stay whole, with a null block. Without hot keys, Spark therefore reduces a
+    `scan` to one plain window.
     """
-    ranges = df.repartitionByRange(*keys, *order)
-    return checkpoint(ranges.withColumn(BLOCK, F.spark_partition_id()))
+    rows = checkpoint(df)
+    hot = HotKeys.of(rows, keys)
+    whole = rows.where(~hot.is_hot).withColumn(BLOCK, F.lit(None).cast("int"))
+    if not hot:
+        return whole
+    # The ranges come from a sample, so they must be fixed before anything builds on them.
+    ranges = rows.where(hot.is_hot).repartitionByRange(*keys, *order)
+    return whole.unionByName(checkpoint(ranges.withColumn(BLOCK, F.spark_partition_id())))
 
 
 def scan(blocked: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
@@ -107,7 +115,8 @@ def scan(blocked: DataFrame, keys: Sequence[str], order: Sequence[str], **folds:
     block = [*keys, BLOCK]
     carried = {name: f"_carried_{name}" for name in folds}
 
-    summaries = blocked.groupBy(*block).agg(
+    divided = blocked.where(F.col(BLOCK).isNotNull())
+    summaries = divided.groupBy(*block).agg(
         *(fold.summary(order).alias(carried[name]) for name, fold in folds.items())
     )
     whole_group = Window.partitionBy(*keys)

@@ -29,7 +29,8 @@ def clean_tracks(raw: DataFrame, strict: bool = False, keep_clean_date: bool = F
     it may name only a year; `keep_clean_date` appends it as the date `release_date_clean`.
     An unreadable number becomes null, or stops the job if `strict`.
     """
-    tracks = cast_columns(filter_date_shape(raw, "release_date"), TRACK_NUMBERS, strict)
+    as_text = raw.withColumn("release_date", F.col("release_date").cast("string"))
+    tracks = cast_columns(filter_date_shape(as_text, "release_date"), TRACK_NUMBERS, strict)
     if keep_clean_date:
         return tracks.withColumn("release_date_clean", complete_partial_date(F.col("release_date")))
     return tracks

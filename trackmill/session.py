@@ -1,7 +1,8 @@
 """Session defaults, and the session settings that the operators size their work by."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,18 +22,39 @@ _BYTE_PREFIXES = ("", "k", "m", "g", "t", "p")
 
 
 def build_session(
-    app_name: str = "trackmill", settings: Mapping[str, str] | None = None
+    app_name: str = "trackmill", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or start a session. Master, memory and parallelism are left to `spark-submit`."""
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
+    merged = {**DEFAULT_SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def min_hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows below which a key is never worth spreading over several tasks."""
+    return int(spark.conf.get("spark.trackmill.minHotKeyRows", "10000"))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table, in bytes, that may be broadcast; negative if broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from trackmill.session import broadcast_limit
-from trackmill.sources.parquet import overwrite_parquet
+from trackmill.sources.parquet import overwrite_parquet, quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -82,7 +82,7 @@ def measure(
     df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column
 ) -> Measured:
     """Store `df`, taking its size and the aggregates in `metrics` in the same pass."""
-    row_bytes = sum(map(_field_bytes, df.schema.fields), F.lit(_SLOT_BYTES).cast("bigint"))
+    row_bytes = F.expr(" + ".join([f"{_SLOT_BYTES}L", *map(_field_bytes, df.schema.fields)]))
     figures = {"_rows": F.count("*"), "_bytes": F.sum(row_bytes), **metrics}
     observation = Observation()
     observed = df.observe(observation, *(value.alias(name) for name, value in figures.items()))
@@ -91,11 +91,11 @@ def measure(
     return Measured(frame, values.pop("_rows"), values.pop("_bytes") or 0, values)
 
 
-def _field_bytes(field: StructField) -> Column | int:
+def _field_bytes(field: StructField) -> str:
+    """SQL for about how many bytes a value of `field` takes in memory."""
     if not isinstance(field.dataType, StringType | ArrayType | MapType | StructType):
-        return _SLOT_BYTES
-    value = F.col(field.name)
-    content = F.octet_length(value.cast("string"))
+        return str(_SLOT_BYTES)
+    content = f"octet_length(CAST({quoted(field.name)} AS STRING))"
     if isinstance(field.dataType, ArrayType | MapType):
-        content += F.size(value) * _SLOT_BYTES
-    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES
+        content += f" + size({quoted(field.name)}) * {_SLOT_BYTES}"
+    return f"{_SLOT_BYTES} + coalesce({content}, 0)"

@@ -1,13 +1,14 @@
 """The silver and gold layers, fed by a stream of raw tracks."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trackmill.operators.aggregates import SUBTOTALS
 from trackmill.plans.gold import GOLD_TABLES, gold_base, summary_subtotals
 from trackmill.plans.refresh import side_by_side
 from trackmill.plans.silver import TRACKS_TABLE, clean_tracks
 from trackmill.schema import INPUT_SCHEMAS
+from trackmill.session import settings
 from trackmill.sources.parquet import overwrite_parquet, read_parquet
 from trackmill.streaming.job import StreamJob
 
@@ -36,6 +37,11 @@ class GoldSummariesStream(StreamJob):
     name = "gold_summaries"
     input_schema = INPUT_SCHEMAS["raw_tracks"]
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        # Every shuffle partition keeps state files of its own, and this state needs very few.
+        with settings(stream.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
+            return super().start(stream, **trigger)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         running_totals = summary_subtotals(gold_base(clean_tracks(stream)))
         return running_totals.writeStream.outputMode("complete").foreachBatch(self.publish)
