@@ -60,7 +60,7 @@ def test_percentiles_are_real_values_near_their_rank(base, tracks):
         assert first <= last and first - slack <= target <= last + slack
 
 
-def test_prolific_artists_are_found_with_their_exact_counts(base, tracks):
+def test_prolific_artists_are_counted_exactly_while_the_sketch_has_room(base, tracks):
     counts = Counter(artist for track in tracks for artist in track.credited)
     total = counts.total()
     for share in (0.001, 0.02):

@@ -10,6 +10,8 @@ from trackmill.deliveries.multiline import scan_multiline_deliveries
 from trackmill.deliveries.records import scan_deliveries
 from trackmill.plans.gold import GOLD_TABLES
 from trackmill.schema import ARTIST_COLUMNS
+from trackmill.session import settings
+from trackmill.sources.text_lines import read_lines
 from trackmill.sql_definitions import SqlDefinitions
 
 
@@ -96,3 +98,15 @@ def test_refresh_quarantines_broken_lines(spark, lake):
             ("b", 2, "1999", "bad_header"),
         ],
     )
+
+
+def test_one_large_file_with_line_breaks_is_loaded_in_splits(spark, lake, tmp_path):
+    rows = [f'{number},"line\n\nbreak {number}",1999\n' for number in range(1000)]
+    export = tmp_path / "tracks.csv"
+    export.write_text("".join(["id,name,release_date\n", *rows, '1000,"cut\noff']))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        refresh_from_deliveries(read_lines(spark, str(export)), lake, multiline=True)
+    silver = spark.read.parquet(lake.silver("tracks_clean")).select("id", "name")
+    assert_same_rows(silver.collect(), [(str(n), f"line\n\nbreak {n}") for n in range(1000)])
+    (broken,) = spark.read.parquet(lake.quarantine(QUARANTINED_LINES_TABLE)).collect()
+    assert (broken.line_no, broken.line_count) == (3002, 2)

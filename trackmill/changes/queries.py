@@ -51,12 +51,14 @@ def incremental_decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_daily_summary(catalogue.silver_tracks(), updates, Lake.of_session(spark))
 
 
-def year_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_partition_refresh(
+    spark: SparkSession, data_dir: str, delivery_start: datetime = NEWEST_DELIVERY_START
+) -> DataFrame:
     """Which release years the newest delivery rewrites in a table that is stored by year."""
     catalogue, table = Catalogue(spark, data_dir), TracksByYear(Lake.of_session(spark))
     updates = catalogue.table("track_updates")
-    table.load(catalogue.silver_tracks(), updates, before=NEWEST_DELIVERY_START)
-    return table.refresh(updates, since=NEWEST_DELIVERY_START)
+    table.load(catalogue.silver_tracks(), updates, before=delivery_start)
+    return table.refresh(updates, since=delivery_start)
 
 
 def popularity_movers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from trackmill.session import build_session
 from trackmill.sources.csv_exports import read_export
 from trackmill.sources.lake import LAKE_SETTING, Lake
 from trackmill.sources.parquet import overwrite_parquet, read_parquet
+from trackmill.sources.scratch import spool
 from trackmill.sources.text_lines import read_lines
 from trackmill.streaming.activity import (
     BucketCrossingsStream,
@@ -93,9 +94,9 @@ def _gold(args: argparse.Namespace) -> None:
 def _deliveries(args: argparse.Namespace) -> None:
     """Audit track files with differing headers, and rebuild silver and gold from them."""
     lake = _lake(args)
-    lines = read_lines(lake.spark, args.folder)
+    lines = spool(read_lines(lake.spark, args.folder))
     overwrite_parquet(audit_deliveries(lines, TRACK_COLUMNS), lake.gold("delivery_audit"))
-    refresh_from_deliveries(lines, lake, args.strict)
+    refresh_from_deliveries(lines, lake, args.strict, args.multiline)
 
 
 def _merge(args: argparse.Namespace) -> None:
@@ -219,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("deliveries", _deliveries, lake, strict)
     command.add_argument("folder", help="the delivered CSV files")
+    command.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
 
     command = add("merge", _merge, lake)
     command.add_argument("table", choices=["tracks", "artists"])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from trackmill.deliveries.multiline import scan_multiline_deliveries
 from trackmill.deliveries.records import classify_lines, file_headers, malformed_lines, records
 from trackmill.plans.refresh import build_gold_tables
 from trackmill.plans.silver import build_silver_tracks
@@ -13,13 +14,21 @@ QUARANTINED_LINES_TABLE = "track_lines"
 
 
 def refresh_from_deliveries(
-    lines: DataFrame, lake: Lake, strict: bool = False
+    lines: DataFrame, lake: Lake, strict: bool = False, multiline: bool = False
 ) -> dict[str, DataFrame]:
-    """Quarantine the malformed lines and rebuild silver tracks and gold from the records.
+    """Quarantine what is malformed, and rebuild silver tracks and gold from the records.
 
+    By default a record is one line, so a stray quote costs only its own line. With `multiline`,
+    quoted fields may hold line breaks, and the quarantine lists the line ranges of broken units.
     Returns the gold tables by name.
     """
-    classified = classify_lines(lines, file_headers(lines, TRACK_COLUMNS))
-    overwrite_parquet(malformed_lines(classified), lake.quarantine(QUARANTINED_LINES_TABLE))
-    build_silver_tracks(records(classified, TRACK_COLUMNS).select(*TRACK_COLUMNS), lake, strict)
+    if multiline:
+        units = scan_multiline_deliveries(lines, TRACK_COLUMNS)
+        readable = units.where("well_formed")
+        broken = units.where("NOT well_formed").select("file_name", "line_no", "line_count")
+    else:
+        classified = classify_lines(lines, file_headers(lines, TRACK_COLUMNS))
+        readable, broken = records(classified, TRACK_COLUMNS), malformed_lines(classified)
+    overwrite_parquet(broken, lake.quarantine(QUARANTINED_LINES_TABLE))
+    build_silver_tracks(readable.select(*TRACK_COLUMNS), lake, strict)
     return build_gold_tables(lake, strict=strict)

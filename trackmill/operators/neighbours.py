@@ -96,16 +96,24 @@ def _grow_tree(sites: DataFrame, axes: int, count: int, leaf_points: int) -> lis
 
 
 def _choose_cuts(sample: DataFrame, axes: int, fan_out: int) -> DataFrame:
-    """Cut each cell into `fan_out` equal parts along the axis on which it is widest."""
-    shares = F.lit([0.05, *(part / fan_out for part in range(1, fan_out)), 0.95])
+    """Cut each cell into `fan_out` equal parts, along the axis with fewest points near the cuts.
+
+    Those are the points that will have to visit the other side. The widest axis is a poor choice
+    for a feature that is mostly zero.
+    """
+    # The middle of the first part, the first cut, the middle of the second part, and so on.
+    shares = F.lit([step / (2 * fan_out) for step in range(1, 2 * fan_out)])
     quantiles = [F.percentile_approx(F.col("site")[axis], shares, 200) for axis in range(axes)]
+    at_cuts = range(1, 2 * fan_out - 1, 2)
 
     def option(values: Column, axis: Column) -> Column:
-        width = (values[fan_out] - values[0]).alias("width")
-        return F.struct(width, axis.alias("axis"), F.slice(values, 2, fan_out - 1).alias("cuts"))
+        widths = [F.greatest(values[n + 1] - values[n - 1], F.lit(1e-300)) for n in at_cuts]
+        crowding = sum(1 / width for width in widths).alias("crowding")
+        cuts = F.array(*(values[n] for n in at_cuts)).alias("cuts")
+        return F.struct(crowding, axis.alias("axis"), cuts)
 
-    widest = F.array_max(F.transform(F.array(*quantiles), option)).alias("widest")
-    return sample.groupBy("cell").agg(widest).select("cell", "widest.axis", "widest.cuts")
+    best = F.array_min(F.transform(F.array(*quantiles), option)).alias("best")
+    return sample.groupBy("cell").agg(best).select("cell", "best.axis", "best.cuts")
 
 
 def _descend(points: DataFrame, cuts: Measured) -> DataFrame:
@@ -160,7 +168,8 @@ def _leaf_searches(k: int) -> tuple[Callable[..., pa.Table], Callable[..., pa.Ta
     def squared_distances(sources: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
         """Blocks of the distance matrix as one product each, with the row that they start at."""
         centre = np.median(targets, axis=0)
-        a, b = sources - centre, targets - centre
+        # Clipped, so that an absurd value cannot overflow when it is squared.
+        a, b = ((points - centre).clip(-1e150, 1e150) for points in (sources, targets))
         left = np.c_[a, np.ones(len(a)), (a * a).sum(axis=1)]
         right = np.c_[-2 * b, (b * b).sum(axis=1), np.ones(len(b))].T.copy()
         for start in range(0, len(left), rows_at_once):
