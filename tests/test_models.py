@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.frames import column, frame
 from trackmill.artists.genres import tagged_artists
 from trackmill.models import clusters, genres, learning, linear, predictions
-from trackmill.models.predictions import SOUND_AND_ERA
+from trackmill.models.learning import SOUND_AND_ERA
 from trackmill.schema import AUDIO_FEATURES, UNIT_FEATURES
 from trackmill.sources.scratch import checkpoint
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.bands import INSTRUMENTALNESS_ORDER, POPULARITY_ORDER, label_rank
+from trackmill.functions.ranges import in_valid_range
 from trackmill.operators.aggregates import group_count
 from trackmill.operators.distributions import cumulative_counts, value_counts
 from trackmill.operators.joins import lookup
 from trackmill.operators.ordering import number_rows, top_per_group
 from trackmill.plans.gold import with_buckets
-from trackmill.quality.profiles import in_valid_range
 from trackmill.sources.parquet import overwrite_parquet
 from trackmill.sources.scratch import checkpoint
 

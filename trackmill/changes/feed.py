@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from trackmill.functions.dates import is_date_shaped, seconds_between
 from trackmill.operators.aggregates import greatest_per_key, least_per_key
 from trackmill.operators.rows import cast_columns
-from trackmill.schema import TRACK_COLUMNS, TRACK_NUMBERS
+from trackmill.schema import TRACK_FIELDS, TRACK_NUMBERS
 
 ENVELOPE = ("update_id", "id", "changed_at", "received_at")
 CHANGE_ORDER = ("changed_at", "update_id")
-TRACK_FIELDS = tuple(name for name in TRACK_COLUMNS if name != "id")
+
+# The fields that the version history and the streamed track state follow.
+HEADLINE_FIELDS = ("name", "popularity", "explicit", "release_date")
 
 # An update that takes longer than this to arrive is late.
 MAX_DELAY = timedelta(hours=24)

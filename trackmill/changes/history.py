@@ -3,27 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.changes.feed import CHANGE_ORDER, TRACK_FIELDS, latest_changes, track_changes
+from trackmill.changes.feed import CHANGE_ORDER, HEADLINE_FIELDS, latest_changes, track_changes
 from trackmill.functions.bands import popularity_bucket
 from trackmill.operators.joins import lookup
 from trackmill.operators.rows import cast_columns
 from trackmill.operators.scans import FirstAfter, LastBefore, SumBefore, balanced_blocks, scan
 from trackmill.plans.gold import gold_base
 from trackmill.plans.unique import unique_tracks
-from trackmill.schema import TRACK_COLUMNS
+from trackmill.schema import TRACK_COLUMNS, TRACK_FIELDS
 from trackmill.sources.scratch import checkpoint
 
-TRACKED_FIELDS = ("name", "popularity", "explicit", "release_date")
-
 
 def track_history(track_updates: DataFrame) -> DataFrame:
-    """One row per version of a track's `TRACKED_FIELDS`, valid from one change to the next.
+    """One row per version of a track's `HEADLINE_FIELDS`, valid from one change to the next.
 
     An upsert that changes none of them opens no version. A delete closes the current version, and
     `valid_to` is null while a version is open.
     """
-    changes = cast_columns(track_changes(track_updates, TRACKED_FIELDS), {"explicit": "int"})
-    state = F.struct("is_deleted", *TRACKED_FIELDS)
+    changes = cast_columns(track_changes(track_updates, HEADLINE_FIELDS), {"explicit": "int"})
+    state = F.struct("is_deleted", *HEADLINE_FIELDS)
     blocked = balanced_blocks(changes.drop("received_at"), ["id"], CHANGE_ORDER)
     compared = scan(blocked, ["id"], CHANGE_ORDER, previous=LastBefore(state))
     turning_points = compared.where(~state.eqNullSafe(F.col("previous"))).drop("previous")
@@ -40,7 +38,7 @@ def track_history(track_updates: DataFrame) -> DataFrame:
         "update_id",
         "id",
         (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
-        *TRACKED_FIELDS,
+        *HEADLINE_FIELDS,
         F.col("changed_at").alias("valid_from"),
         "valid_to",
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from trackmill.changes.feed import CHANGE_ORDER, track_changes
 from trackmill.functions.dates import week_start
+from trackmill.functions.ranges import in_valid_range
 from trackmill.operators.aggregates import greatest_per_key
 from trackmill.operators.ordering import top_per_group
-from trackmill.quality.profiles import in_valid_range
 
 
 def weekly_movers(tracks: DataFrame, track_updates: DataFrame, k: int = 10) -> DataFrame:

@@ -16,7 +16,8 @@ def louvain(links: DataFrame, sweeps: int = 2, min_gain: float = 0.01) -> DataFr
     """Each vertex `id` of `links` with a label for its `community`.
 
     A level takes `sweeps` passes over its edges, and another level follows if modularity rose by
-    at least the share `min_gain`. The result does not depend on how `links` is partitioned.
+    at least the share `min_gain`. Two sweeps suit a sparse graph; one with ten or more links per
+    vertex gains from up to six. The result does not depend on how `links` is partitioned.
     """
     graph = Graph(links)
     vertices = _measure_vertices(graph.vertices().select("id", "volume"))

@@ -13,12 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.functions.ranges import in_valid_range
 from trackmill.functions.text import genre_entries, list_entries, plain_name
 from trackmill.graphs.components import connected_components
 from trackmill.matching.names import MIN_NAME_LENGTH, one_edit_apart
 from trackmill.operators.aggregates import group_count
 from trackmill.operators.joins import lookup
-from trackmill.quality.profiles import in_valid_range
 from trackmill.schema import UNIT_FEATURES
 from trackmill.sources.scratch import checkpoint
 

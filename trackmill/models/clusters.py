@@ -8,9 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from trackmill.functions.ranges import in_valid_range
 from trackmill.operators.aggregates import group_count
 from trackmill.operators.rows import small_table
-from trackmill.quality.profiles import in_valid_range
 from trackmill.schema import UNIT_FEATURES
 from trackmill.sources.scratch import checkpoint, measure
 

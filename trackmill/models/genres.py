@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from trackmill.artists.credits import track_credits
 from trackmill.functions.text import genre_entries
-from trackmill.models.learning import is_held_out, plausible
-from trackmill.models.predictions import SOUND_AND_ERA
+from trackmill.models.learning import SOUND_AND_ERA, is_held_out, plausible
 from trackmill.operators.moments import table_moments
 from trackmill.sources.scratch import checkpoint
 

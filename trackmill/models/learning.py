@@ -14,9 +14,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.schema import UNIT_FEATURES
+from trackmill.schema import AUDIO_FEATURES, UNIT_FEATURES
 from trackmill.sources.scratch import checkpoint
 
+# The inputs that most models share.
+SOUND_AND_ERA = (*AUDIO_FEATURES, "duration_minutes", "release_year")
+
 # Values outside these ranges are recording errors, and count as missing inputs.
 PLAUSIBLE_RANGES = {
     **dict.fromkeys((*UNIT_FEATURES, "explicit"), (0, 1)),

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from trackmill.models.predictions import SOUND_AND_ERA
+from trackmill.functions.ranges import in_valid_range
+from trackmill.models.learning import SOUND_AND_ERA
 from trackmill.operators.moments import table_moments
 from trackmill.operators.rows import small_table
-from trackmill.quality.profiles import in_valid_range
 from trackmill.schema import AUDIO_FEATURES
 from trackmill.sources.scratch import checkpoint
 

@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.numbers import duration_minutes
+from trackmill.functions.ranges import VALID_RANGES, in_valid_range
 from trackmill.functions.text import first_entry
-from trackmill.models.learning import clamp, classify, is_held_out, regress
+from trackmill.models.learning import SOUND_AND_ERA, clamp, classify, is_held_out, regress
 from trackmill.operators.joins import lookup
 from trackmill.operators.rows import cast_columns
 from trackmill.plans.gold import gold_base
 from trackmill.plans.silver import clean_tracks
-from trackmill.quality.profiles import VALID_RANGES, in_valid_range
-from trackmill.schema import AUDIO_FEATURES, TRACK_NUMBERS
+from trackmill.schema import ALL_TRACK_NUMBERS, AUDIO_FEATURES
 from trackmill.sources.scratch import checkpoint
 
-SOUND_AND_ERA = (*AUDIO_FEATURES, "duration_minutes", "release_year")
-
 # An artist's own record counts in full only once it rests on many more tracks than this.
 _PRIOR_TRACKS = 4
 
@@ -69,7 +67,7 @@ def estimate_release_years(raw_tracks: DataFrame) -> DataFrame:
     inputs = [*AUDIO_FEATURES, "duration_minutes", "popularity", "explicit"]
     dated = gold_base(clean_tracks(raw_tracks)).select("id", *inputs, "release_year")
     undated = cast_columns(
-        raw_tracks.where(F.col("release_date").isNull()), {**TRACK_NUMBERS, "explicit": "int"}
+        raw_tracks.where(F.col("release_date").isNull()), ALL_TRACK_NUMBERS
     ).withColumn("duration_minutes", duration_minutes(F.col("duration_ms")))
 
     rows = dated.unionByName(undated.select("id", *inputs), allowMissingColumns=True)

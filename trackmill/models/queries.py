@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.models import clusters, genres, linear, predictions
-from trackmill.models.predictions import SOUND_AND_ERA
+from trackmill.models.learning import SOUND_AND_ERA
 from trackmill.plans.catalogue import Catalogue
 from trackmill.schema import AUDIO_FEATURES, UNIT_FEATURES
 from trackmill.sources.lake import Lake

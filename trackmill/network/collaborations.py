@@ -103,14 +103,14 @@ def propagate_genres(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def artist_communities(tracks: DataFrame) -> DataFrame:
+def artist_communities(tracks: DataFrame, sweeps: int = 2) -> DataFrame:
     """Divide the collaborating artists into scenes whose members mostly work with each other.
 
     `community_id` is the scene's smallest artist id. `inside_share` is the part of the artist's
     collaborations that stays within the scene; artists with a low one bridge several scenes.
     """
     links = checkpoint(_links(_lineups(tracks)))
-    members = measure(louvain(links))
+    members = measure(louvain(links, sweeps))
     scenes = members.frame.groupBy("community").agg(
         F.min("id").alias("community_id"), F.count("*").alias("community_size")
     )

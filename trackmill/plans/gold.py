@@ -58,8 +58,9 @@ def gold_base(
         year = F.year(or_fail(complete_partial_date(text), text, "impossible release_date"))
         dated = silver.where(year >= min_year)
     else:
+        # Silver dates are well shaped, so the cutoff can be checked on the text, inside the scan.
         recent = filter_min_year(silver, "release_date", min_year)
-        dated = recent.where(complete_partial_date(text).isNotNull())
+        dated = recent.where(text.try_cast("date").isNotNull())
         year = F.substring(text, 1, 4).try_cast("int")
     return derive_columns(
         cast_columns(dated, {"explicit": "int"}, strict),

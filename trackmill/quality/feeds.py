@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmill.changes.feed import delay_seconds, first_deliveries, is_delete, timeliness
+from trackmill.changes.feed import delay_seconds, timeliness, track_changes
 from trackmill.functions.dates import week_start
 from trackmill.operators.distributions import cumulative_counts, value_counts
 from trackmill.operators.rows import finite_values
 from trackmill.operators.scans import GroupSum, LastBefore, SumBefore, balanced_blocks, scan
-from trackmill.plans.silver import clean_tracks
-from trackmill.schema import AUDIO_FEATURES, TRACK_NUMBERS
+from trackmill.schema import AUDIO_FEATURES
 
 
 def delivery_report(feed: DataFrame) -> DataFrame:
@@ -44,8 +43,7 @@ def feature_drift(silver: DataFrame, track_updates: DataFrame) -> DataFrame:
     its distribution is flat, so the gap is widest at one of those values or just before it, and
     the catalogue needs to be ranked only once for all weeks.
     """
-    updates = first_deliveries(track_updates, ["op", "release_date", *TRACK_NUMBERS])
-    incoming = clean_tracks(updates.where(~is_delete()))
+    incoming = track_changes(track_updates, ["release_date", *AUDIO_FEATURES])
     weekly = incoming.withColumn("week_start", week_start(F.col("received_at")))
     group = ["week_start", "feature"]
     week_values = finite_values(weekly, ["week_start"], AUDIO_FEATURES, "feature")

@@ -3,22 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.functions.numbers import finite, is_finite
+from trackmill.functions.numbers import finite
+from trackmill.functions.ranges import in_valid_range
 from trackmill.operators.aggregates import aggregate_columns
-from trackmill.schema import TRACK_NUMBERS, UNIT_FEATURES
-
-# Meaningful values, both ends included. Loudness may be any finite number.
-VALID_RANGES = {
-    "popularity": (0, 100),
-    "key": (0, 11),
-    **dict.fromkeys(("explicit", "mode", *UNIT_FEATURES), (0, 1)),
-}
-POSITIVE_COLUMNS = ("duration_ms", "tempo", "time_signature")
-
-
-def in_valid_range(column: str) -> Column:
-    """Whether one of the columns of `VALID_RANGES` holds a meaningful value."""
-    return F.col(column).between(*VALID_RANGES[column])
+from trackmill.schema import ALL_TRACK_NUMBERS, TRACK_NUMBERS
 
 
 def column_profile(silver: DataFrame) -> DataFrame:
@@ -50,14 +38,12 @@ def column_profile(silver: DataFrame) -> DataFrame:
 
 def value_range_audit(base: DataFrame) -> DataFrame:
     """Per decade and column, how many values reach the gold tables although they make no sense."""
-    allowed = {
-        **{name: in_valid_range(name) for name in VALID_RANGES},
-        **{name: finite(F.col(name).cast("double")) > 0 for name in POSITIVE_COLUMNS},
-        "loudness": is_finite(F.col("loudness")),
-    }
     counts = {
-        name: {"checked_values": F.count(name), "violations": F.count(name) - F.count_if(is_ok)}
-        for name, is_ok in allowed.items()
+        name: {
+            "checked_values": F.count(name),
+            "violations": F.count_if(~in_valid_range(name)),
+        }
+        for name in ALL_TRACK_NUMBERS
     }
     return aggregate_columns(base, ["decade"], "column_name", counts).withColumn(
         "violation_percentage", F.try_divide("violations", "checked_values") * 100

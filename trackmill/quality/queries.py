@@ -7,7 +7,8 @@ from trackmill.operators import ordering, reports
 from trackmill.operators.rows import union_labelled
 from trackmill.plans.catalogue import Catalogue
 from trackmill.plans.silver import build_silver_artists, build_silver_tracks
-from trackmill.quality import feeds, impact, profiles, rejects
+from trackmill.quality import feeds, gaps, impact, profiles, rejects
+from trackmill.schema import AUDIO_FEATURES
 from trackmill.sources.lake import Lake
 
 
@@ -69,6 +70,17 @@ def shifted_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.repair_shifted_rows(Catalogue(spark, data_dir).table("raw_tracks"))
 
 
+def conflicting_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which rows with the same track id disagree, and how often."""
+    return gaps.conflicting_fields(Catalogue(spark, data_dir).silver_tracks())
+
+
+def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stand-in for every missing audio feature, from the track's artist or decade."""
+    tracks = Catalogue(spark, data_dir).unique_tracks("id", "id_artists", "decade", *AUDIO_FEATURES)
+    return gaps.impute_features(tracks)
+
+
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the decade summary would move if shifted rows were repaired and repeats removed."""
     return impact.cleaning_impact(Catalogue(spark, data_dir).table("raw_tracks"))

@@ -9,7 +9,7 @@ from trackmill.functions.dates import complete_partial_date, is_date_shaped, rel
 from trackmill.functions.numbers import is_digits, read_number
 from trackmill.operators.reports import validation_counts
 from trackmill.operators.rows import filter_date_shape, filter_digits, stack_rows, union_labelled
-from trackmill.schema import ARTIST_NUMBERS, MIN_RELEASE_YEAR, TRACK_COLUMNS, TRACK_NUMBERS
+from trackmill.schema import ALL_TRACK_NUMBERS, ARTIST_NUMBERS, MIN_RELEASE_YEAR, TRACK_COLUMNS
 from trackmill.sources.lake import Lake
 from trackmill.sources.parquet import overwrite_parquet
 
@@ -65,7 +65,7 @@ def strict_cast_failures(raw_tracks: DataFrame, raw_artists: DataFrame) -> DataF
         return {name: read_number(F.col(name), kind) for name, kind in kinds.items()}
 
     track_values = {
-        **numbers({**TRACK_NUMBERS, "explicit": "int"}),
+        **numbers(ALL_TRACK_NUMBERS),
         "release_date": complete_partial_date(F.col("release_date")),
     }
     return union_labelled(

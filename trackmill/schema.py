@@ -25,6 +25,9 @@ TRACK_COLUMNS = (
 )
 ARTIST_COLUMNS = ("id", "followers", "genres", "name", "popularity")
 
+# Everything that an export or an update says about a track.
+TRACK_FIELDS = TRACK_COLUMNS[1:]
+
 # Audio features on a scale from 0 to 1; loudness (dB) and tempo (BPM) have units of their own.
 UNIT_FEATURES = (
     "danceability",
@@ -44,6 +47,8 @@ TRACK_NUMBERS = {
     **dict.fromkeys(AUDIO_FEATURES, "double"),
 }
 ARTIST_NUMBERS = {"followers": "count", "popularity": "int"}
+# The explicit flag stays text in silver, and is read as a number from the gold layer on.
+ALL_TRACK_NUMBERS = {**TRACK_NUMBERS, "explicit": "int"}
 
 # The first release year that the gold layer reports on.
 MIN_RELEASE_YEAR = 1920

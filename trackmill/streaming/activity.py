@@ -53,9 +53,9 @@ class HorizonJob(FeedJob):
         """The results that are final, and the rows to carry forward."""
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
-        counts = ~is_delete() & (F.col("timeliness") == "on_time")
+        is_counted = ~is_delete() & (F.col("timeliness") == "on_time")
         oldest_change, newest_arrival = updates.agg(
-            F.min(F.when(counts, F.col("changed_at"))), F.max("received_at")
+            F.min(F.when(is_counted, F.col("changed_at"))), F.max("received_at")
         ).first()
         horizon = self._horizon_before(batch_id)
         if oldest_change is not None and oldest_change < horizon:
@@ -67,7 +67,7 @@ class HorizonJob(FeedJob):
 
         # Batches take the even version numbers, which leaves room for a flush after each.
         version = 2 * batch_id
-        rows = self.prepare(updates.where(counts))
+        rows = self.prepare(updates.where(is_counted))
         carried = self.carried.read_before(version, rows.schema)
         rows = rows if carried is None else carried.unionByName(rows)
         self._commit(rows, lambda time: time < zoneless(horizon), version)

@@ -11,11 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from trackmill.changes.feed import accepted_changes, first_deliveries, latest_changes, timeliness
-from trackmill.changes.history import TRACKED_FIELDS
+from trackmill.changes.feed import (
+    ENVELOPE,
+    HEADLINE_FIELDS,
+    accepted_changes,
+    first_deliveries,
+    latest_changes,
+    timeliness,
+)
 from trackmill.operators.rows import cast_columns
 from trackmill.schema import INPUT_SCHEMAS
 from trackmill.sources.lake import Lake
+from trackmill.sources.scratch import measure
 from trackmill.sources.versioned import AppendTable, SnapshotTable
 from trackmill.streaming.job import StreamJob
 
@@ -32,18 +39,14 @@ class FeedJob(StreamJob):
         self.log = AppendTable(lake.spark, log_path or f"{self.state_folder}/log")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        needed = stream.select("update_id", "id", "changed_at", "received_at", "op", *self.fields)
-        return needed.writeStream.foreachBatch(self.process)
+        return stream.select(*ENVELOPE, "op", *self.fields).writeStream.foreachBatch(self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Log the batch's new updates and apply them. Processing a batch again changes nothing."""
         new = first_deliveries(batch, ["op", *self.fields]).withColumn("timeliness", timeliness())
         logged = self.log.read_before(batch_id, new.schema)
         if logged is not None:
-            # Ids grow with time, so this range lets Parquet skip most of a long log.
-            lowest, highest = batch.agg(F.min("update_id"), F.max("update_id")).first()
-            seen = logged.select("update_id").where(F.col("update_id").between(lowest, highest))
-            new = new.join(seen, "update_id", "left_anti")
+            new = _not_yet_logged(new, logged)
         self.apply(self.log.commit(new, batch_id), batch_id)
 
     @abstractmethod
@@ -51,6 +54,17 @@ class FeedJob(StreamJob):
         """Act on the new updates of a batch, in a way that is safe to repeat."""
 
 
+def _not_yet_logged(deliveries: DataFrame, log: DataFrame) -> DataFrame:
+    """The deliveries whose id the log lacks. A batch of ordinary size never shuffles the log."""
+    batch = measure(deliveries, lowest=F.min("update_id"), highest=F.max("update_id"))
+    # Ids grow with time, so this range lets Parquet skip most of a long log.
+    in_range = F.col("update_id").between(batch.metrics["lowest"], batch.metrics["highest"])
+    logged = log.select("update_id").where(in_range)
+    if batch.fits_broadcast:
+        logged = logged.join(F.broadcast(batch.frame), "update_id", "left_semi")
+    return batch.frame.join(logged, "update_id", "left_anti")
+
+
 class UpdateLogStream(FeedJob):
     """Turns the at-least-once feed into a log with each update once, marked by timeliness."""
 
@@ -75,7 +89,7 @@ class TrackStateStream(FeedJob):
     """
 
     name = "track_state"
-    fields = TRACKED_FIELDS
+    fields = HEADLINE_FIELDS
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
