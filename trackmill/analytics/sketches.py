@@ -84,6 +84,7 @@ def prolific_artists(base: DataFrame, min_share: float = 0.001) -> DataFrame:
         F.count("*").alias("credits"),
         F.expr(f"approx_top_k_accumulate(artist_id, {tracked})").alias("sketch"),
     )
+    # Grouping by a constant gives no row for empty input, where there is no sketch to read.
     merged = partial.groupBy(F.lit("all").alias("scope")).agg(
         F.sum("credits").alias("total_credits"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),

@@ -1,11 +1,12 @@
 """A weighted graph whose vertices pass their state to their neighbours."""
 
+from copy import copy
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.joins import Salting
+from trackmill.operators.joins import Salting, lookup
 from trackmill.sources.scratch import Measured, checkpoint
 
 
@@ -35,6 +36,14 @@ class Graph:
             F.count("*").alias("degree"), F.sum("weight").alias("volume")
         )
 
+    def without_senders(self, vertices: DataFrame) -> Self:
+        """A smaller copy of the graph, in which the `id`s of `vertices` can no longer send."""
+        silenced = vertices.select(F.col("id").alias("src"))
+        remaining = lookup(self.edges, silenced, ["src"], "left_anti").hint("rebalance")
+        smaller = copy(self)
+        smaller.edges, smaller._partitioned = checkpoint(remaining), None
+        return smaller
+
     def send(self, states: Measured) -> DataFrame:
         """Deliver each row of `states` to all neighbours of its `id`.
 

@@ -2,16 +2,16 @@
 
 from collections.abc import Callable
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.graphs.graph import Graph
-from trackmill.sources.scratch import measure, spool
+from trackmill.sources.scratch import Measured, measure, spool
 
-# Finished layers are merged into one table at this count, to keep the final plan small.
-_LAYERS_PER_MERGE = 32
+# A few steps reach most of a graph. Dropping the edges of those vertices keeps the many steps
+# along its thin outskirts from reading them again.
+_STEPS_BETWEEN_PRUNINGS = 10
 
 
 def spread(graph: Graph, seeds: DataFrame, adopt: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -24,16 +24,22 @@ def spread(graph: Graph, seeds: DataFrame, adopt: Callable[[DataFrame], DataFram
     Only the newest layer sends. Its neighbours lie in the layer before, in itself or in the next,
     so a step never has to look at everything that was visited.
     """
-    frontier = measure(seeds)
-    behind = frontier.frame.limit(0)
-    layers = []
-    for step in count():
-        layers.append(frontier.frame.withColumn("step", F.lit(step)))
-        if len(layers) == _LAYERS_PER_MERGE:
-            layers = [spool(reduce(DataFrame.unionByName, layers))]
-
-        visited = frontier.frame.select("id").union(behind.select("id"))
-        reached = adopt(graph.send(frontier)).join(visited, "id", "left_anti")
-        behind, frontier = frontier.frame, measure(reached)
-        if frontier.rows == 0:
-            return reduce(DataFrame.unionByName, layers)
+    frontier = behind = measure(seeds)
+    finished, step = [], 0
+    while True:
+        layers = []
+        with graph:
+            for _ in range(_STEPS_BETWEEN_PRUNINGS):
+                layers.append(frontier.frame.withColumn("step", F.lit(step)))
+                reached = _unvisited(adopt(graph.send(frontier)), behind, frontier)
+                behind, frontier, step = frontier, measure(reached), step + 1
+                if frontier.rows == 0:
+                    return reduce(DataFrame.unionByName, [*finished, *layers])
+        finished.append(spool(reduce(DataFrame.unionByName, layers)))
+        graph = graph.without_senders(finished[-1])
+
+
+def _unvisited(vertices: DataFrame, *layers: Measured) -> DataFrame:
+    visited = reduce(DataFrame.union, (layer.frame.select("id") for layer in layers))
+    is_small = all(layer.fits_broadcast for layer in layers)
+    return vertices.join(F.broadcast(visited) if is_small else visited, "id", "left_anti")
