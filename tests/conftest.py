@@ -53,6 +53,12 @@ def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Cata
     return Catalogue(spark, write_catalogue(tmp_path_factory.mktemp("empty")))
 
 
+@pytest.fixture(scope="module", params=["sample", "hostile"])
+def catalogue(request: pytest.FixtureRequest) -> Catalogue:
+    """Runs a test on realistic rows, and again on rows full of edge cases."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -18,9 +18,9 @@ from trackmill.plans.silver import clean_tracks
 from trackmill.schema import AUDIO_FEATURES
 
 
-@pytest.fixture(scope="module", params=["sample", "hostile"])
-def base(request):
-    return request.getfixturevalue(request.param).base_tracks().repartition(5)
+@pytest.fixture(scope="module")
+def base(catalogue):
+    return catalogue.base_tracks().repartition(5)
 
 
 @pytest.fixture(scope="module")
@@ -81,8 +81,8 @@ def test_prolific_artists_stand_out_from_a_tail_that_overflows_the_sketch(spark)
     assert found["just over"] == (pytest.approx(2200, abs=total * share / 2), total)
 
 
-def test_listening_sample_is_repeatable_weighted_and_unbiased(sample):
-    unique = sample.unique_tracks("id", "decade", "popularity")
+def test_listening_sample_is_repeatable_weighted_and_unbiased(catalogue):
+    unique = catalogue.unique_tracks("id", "decade", "popularity")
     drawn = rankings.listening_sample(unique)
     assert_same_rows(rankings.listening_sample(unique.repartition(7)).collect(), drawn.collect())
     samples = drawn.toPandas().groupby("decade")

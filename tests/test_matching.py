@@ -68,8 +68,8 @@ def test_reissues_are_linked_through_chains_of_lengths(spark):
     )
 
 
-def test_similar_tracks_are_the_true_nearest(sample):
-    unique = sample.unique_tracks("id", *UNIT_FEATURES)
+def test_similar_tracks_are_the_true_nearest(catalogue):
+    unique = catalogue.unique_tracks("id", *UNIT_FEATURES)
     known = unique.toPandas().dropna().set_index("id").sort_index()
     found = tracks.similar_tracks(unique).toPandas().sort_values(["id", "neighbour_rank"])
     points = known.to_numpy()

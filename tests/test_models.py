@@ -35,7 +35,8 @@ def assert_same_predictions(first, second, name):
     assert first == pytest.approx(second, abs=1e-6)
 
 
-def test_coefficients_equal_least_squares(tracks):
+def test_coefficients_equal_least_squares(catalogue):
+    tracks = catalogue.unique_tracks()
     known = tracks.toPandas().dropna(subset=list(SOUND_AND_ERA)).query("0 <= popularity <= 100")
     inputs = known[list(SOUND_AND_ERA)].to_numpy()
     design = np.c_[(inputs - inputs.mean(axis=0)) / inputs.std(axis=0), np.ones(len(known))]
@@ -52,8 +53,8 @@ def test_coefficients_are_null_without_a_unique_fit(tracks, energy):
     assert column(fitted, "coefficient") == [None] * 12
 
 
-def test_principal_components_equal_the_singular_vectors(tracks):
-    constant_tempo = tracks.withColumn("tempo", F.lit(0.1))
+def test_principal_components_equal_the_singular_vectors(catalogue):
+    constant_tempo = catalogue.unique_tracks().withColumn("tempo", F.lit(0.1))
     known = constant_tempo.toPandas().set_index("id")[list(AUDIO_FEATURES)].dropna()
     scaled = ((known - known.mean()) / known.std(ddof=0)).assign(tempo=0.0).to_numpy()
     _, singular, vectors = np.linalg.svd(scaled, full_matrices=False)

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs leave one checkpoint per step; let Spark drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed figures reach a job as events, so a burst of task events must not crowd them out.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # Recording a Python call site per column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

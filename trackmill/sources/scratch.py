@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
-Nothing is kept only on an executor, so losing one costs the tasks it was running and no more.
+Whatever a lost executor held can be recomputed from there.
 """
 
 import tempfile
