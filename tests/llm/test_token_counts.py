@@ -26,7 +26,7 @@ def whole_text_ids(name, texts):
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_cutting_and_remembering_pieces_never_changes_the_ids(name, monkeypatch):
     monkeypatch.setattr(tokenization, "_REMEMBERED_IDS", 20_000)
-    parts = [*"aZ1.'é語😀ΣΑ▁́ \u0085 　\x1c\t\r", "'s", "the", "<|endoftext|>"]
+    parts = [*"aaZİǅß1.,'é語😀ΣΑ▁́ \u0085 　\x1c\t\r", "'s", "the", "<|endoftext|>"]
     parts += [" "] * 9 + ["\n"] * 3
     rng, encoder = random.Random(0), Encoder(tokenizer_path(name))
     assert encoder.boundaries.separators

@@ -5,6 +5,7 @@ each worker remembers their ids and hands only unseen pieces to the tokenizer's
 """
 
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -46,20 +47,20 @@ class Boundaries:
     """A way to cut texts: at each of the `separators` that stands between two visible characters.
 
     Some tokenizers make the separator part of the next token. Others drop it or supply their own.
+    Many also start a new token at the `marks` that follow a letter.
     """
 
     separators: bytes
     keeps_separator: bool
+    marks: bytes = b""
 
     def pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the pieces, in order. An empty text has none."""
         padded = np.frombuffer(b"   " + texts.data + b" ", np.uint8)
-        is_separator = np.zeros(len(texts.data), bool)
-        for separator in self.separators:
-            is_separator |= texts.codes == separator
+        is_separator, is_mark = (_is_among(texts, some) for some in (self.separators, self.marks))
         filled = texts.lengths > 0
         firsts, lasts = texts.offsets[:-1][filled], texts.offsets[1:][filled]
-        is_separator[firsts] = is_separator[lasts - 1] = False
+        is_separator[firsts] = is_separator[lasts - 1] = is_mark[firsts] = False
 
         cuts = np.flatnonzero(is_separator)
         three_before, two_before, before, after = (padded[cuts + step] for step in (0, 1, 2, 4))
@@ -68,11 +69,24 @@ class Boundaries:
         for lead in _THREE_BYTE_LEADS:
             doubtful |= (three_before == lead) | (after == lead)
         cuts = cuts[~doubtful]
-        starts = np.concatenate([firsts, cuts + (not self.keeps_separator)])
-        return np.sort(starts, kind="stable"), np.sort(np.concatenate([cuts, lasts]), kind="stable")
+        marks = np.flatnonzero(is_mark)
+        marks = marks[(padded[marks + 2] | 0x20) - ord("a") < 26]
+
+        starts = np.concatenate([firsts, cuts + (not self.keeps_separator), marks])
+        ends = np.concatenate([lasts, cuts, marks])
+        return np.sort(starts, kind="stable"), np.sort(ends, kind="stable")
+
+
+def _is_among(texts: Texts, values: bytes) -> np.ndarray:
+    found = np.zeros(len(texts.data), bool)
+    for value in values:
+        found |= texts.codes == value
+    return found
 
 
 _BOUNDARIES = (
+    Boundaries(b" \n", keeps_separator=False, marks=b".,"),
+    Boundaries(b" \n", keeps_separator=True, marks=b".,"),
     Boundaries(b" \n", keeps_separator=False),
     Boundaries(b" \n", keeps_separator=True),
     Boundaries(b" ", keeps_separator=False),
@@ -158,7 +172,42 @@ def _library_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
     if Path(path).suffix == ".model":
         processor = SentencePieceProcessor(model_file=path)
         return lambda pieces: processor.encode(pieces, num_threads=1)
-    tokenizer = load_json_tokenizer(path)
-    return lambda pieces: [
-        encoding.ids for encoding in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-    ]
+    return _JsonEncoder(load_json_tokenizer(path))
+
+
+class _JsonEncoder:
+    """Encodes a batch of pieces, passing plain words straight to the tokenizer's model.
+
+    Normalising and splitting a piece takes three times as long as the model does. For a word of
+    Latin letters they only respell each letter, so that is worked out once per letter.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._spelling = tokenizer, {}
+        for letter in filter(str.isalpha, map(chr, range(0x250))):
+            spelled = "".join(self._model_inputs(letter))
+            if self._model_inputs(f"a{letter * 2}a") == [f"a{spelled * 2}a"]:
+                self._spelling[ord(letter)] = spelled
+        word = f"[{''.join(map(chr, self._spelling))}]+" if self._spelling else "(?!)"
+        if len(spaced := self._model_inputs(" a")) == 1:
+            self._spelling[ord(" ")], word = spaced[0][:-1], f" ?{word}"
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        hides_added = any(content == " " or re.fullmatch(word, content) for content in added)
+        self._plain = re.compile("(?!)" if hides_added else word)
+
+    def __call__(self, pieces: list[str]) -> list[list[int]]:
+        plain = list(map(self._plain.fullmatch, pieces))
+        others = [piece for piece, is_plain in zip(pieces, plain) if not is_plain]
+        encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        return [
+            [token.id for token in tokenize(piece.translate(spelling))]
+            if is_plain
+            else next(encodings).ids
+            for piece, is_plain in zip(pieces, plain)
+        ]
+
+    def _model_inputs(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
