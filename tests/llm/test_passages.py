@@ -75,6 +75,16 @@ def test_edited_copies_match_brute_force(spark):
     assert sum(map(len, found)) >= 0.95 * sum(map(len, expected)) > 2000
 
 
+def test_earlier_parts_of_a_passage_do_not_hide_its_later_copies(spark):
+    prose = Prose(3)
+    passages = [prose.words(50) for _ in range(40)]
+    parts = [words[cut] for cut in (slice(49), slice(1, 50), slice(50)) for words in passages]
+    texts = [" ".join([f"<{n}", *words, f"{n}>"]) for n, words in enumerate(parts + passages)]
+    texts = [f"{prose.text(20)} {text} {prose.text(20)}" for text in texts]
+    result = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [row.source_ids for row in result] == [[]] * 120 + [[n] for n in range(80, 120)]
+
+
 def test_odd_texts_and_repeats_within_a_document_stay(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, (Prose(1).text(80) + " ") * 3, "so " * 100_000]
     result = by_id(remove_repeated_passages(documents(spark, texts)))
@@ -83,7 +93,7 @@ def test_odd_texts_and_repeats_within_a_document_stay(spark):
 
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     text = Prose(1).text(70)
-    rows = numbered(spark, [(None, text), (-4, text), (-4, text), (9, text), (9, "other")])
+    rows = numbered(spark, [(None, text), (-4, text), (-4, text), (9, text), (9, text)])
     result = remove_repeated_passages(rows).select("doc_id", "kept").collect()
-    assert sorted(result) == [(-4, text), (-4, text), (9, ""), (9, "other")]
+    assert sorted(result) == [(-4, text), (-4, text), (9, ""), (9, "")]
     assert remove_repeated_passages(documents(spark, [])).collect() == []

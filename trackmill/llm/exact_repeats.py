@@ -17,22 +17,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm.arrays import GOLDEN, offsets_of, ranges, run_offsets
-from trackmill.llm.batches import (
-    Columns,
-    identified,
-    map_groups,
-    map_partitions,
-    map_texts,
-    stored,
-)
+from trackmill.llm.batches import Columns, identified, map_groups, map_partitions, stored
 from trackmill.llm.occurrences import repeated_keys
 from trackmill.llm.run_length_index import RunLengthIndex
-from trackmill.llm.texts import SPANS, Texts
+from trackmill.llm.spans import cut_spans
+from trackmill.llm.texts import Texts
 
 _ANCHOR_BYTES = 32
 _HOME_BYTES = 1024
@@ -66,10 +59,7 @@ def remove_exact_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 64)
     schema = "doc_id long, start int, end int"
     matches = map_groups(indexed, "home", mark, schema, _INDEX_BYTES, payload="text")
 
-    spans = stored(matches.union(crowded_copies).union(rerouted_copies))
-    per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    result = f"doc_id long, n_bytes long, removed {SPANS}, kept binary"
-    return map_texts(texts.join(per_doc, "doc_id", "left"), _cut, result)
+    return cut_spans(texts, stored(matches.union(crowded_copies).union(rerouted_copies)))
 
 
 def _route(
@@ -172,16 +162,3 @@ def _later_windows(segments: pa.RecordBatch, min_bytes: int) -> Columns:
     ranks, starts = np.divmod(later[runs[:-1]], 1 << 32)
     ends = starts + np.diff(runs) + min_bytes - 1
     return {"doc_id": doc_ids[ranks], "start": starts, "end": ends}
-
-
-def _cut(batch: pa.RecordBatch) -> Columns:
-    texts = Texts.of(batch["text"])
-    owners = pc.list_parent_indices(batch["spans"]).to_numpy()
-    starts, ends = (field.to_numpy() for field in batch["spans"].flatten().flatten())
-    kept, removed = texts.without(owners, starts, ends)
-    return {
-        "doc_id": batch["doc_id"],
-        "n_bytes": texts.lengths,
-        "removed": removed,
-        "kept": kept.to_arrow(),
-    }

@@ -5,6 +5,10 @@ within a node's range and contain its centre have the same min-hash, so one *com
 for all of them. Joining the windows of several hash functions by interval gives the ranges of
 passages that agree in all of these. Such a range is a candidate if an earlier document has the same
 min-hashes, and its passages are then verified against the words of that document.
+
+To keep the work linear in the number of copies, that document is the first with these min-hashes.
+It may hold only a part of a passage, and so stand between later copies. The passages that fail
+against it are therefore matched again among themselves, by min-hashes and by their whole content.
 """
 
 import math
@@ -17,19 +21,28 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from trackmill.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, run_offsets
+from trackmill.llm.arrays import (
+    GOLDEN,
+    merge_intervals,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+)
 from trackmill.llm.batches import Columns, identified, map_texts, stored
 from trackmill.llm.occurrences import repeated_keys
-from trackmill.llm.texts import SPANS, Texts, Words, lists
+from trackmill.llm.spans import cut_spans
+from trackmill.llm.texts import Texts, Words
 from trackmill.operators.joins import Salting
 
+_TEXT, _SOURCE = ["doc_id", "origin"], ["first_doc_id", "first_origin"]
 _EXCERPT_BYTES = 4096
 _VERIFIED_BYTES = 1 << 19
 _PASSAGES_AT_ONCE = 1 << 12
 
-# Ties between equal hashes go by a scrambled position, which keeps the tree of a periodic text flat.
+# Ties between equal hashes go by a scrambled position, which keeps a periodic text's tree flat.
 _SCRAMBLE = np.uint32(0x9E3779B1)
 _UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 1 << 32))
 
@@ -93,63 +106,88 @@ def remove_repeated_passages(
     The result has `doc_id`, the `kept` text, the maximal `removed` runs as UTF-8 offsets into
     `text`, the ascending `source_ids` that they were verified against, and `carry` as `carried`.
     Words lie between ASCII white space, with A-Z lower-cased. A removed passage starts and ends
-    with a shingle of its source, so the text around a copy stays. A candidate's source is the first
-    document with its min-hashes, which makes the work linear in the number of copies.
+    with a shingle of its source, so the text around a copy stays.
 
     A null text is empty, a text shorter than a passage stays whole, and repeats within one document
-    stay. Rows without an id are left out. Rows that share an id each give a row, and are no copies
-    of each other.
+    stay. Rows without an id are left out. Rows that share an id count as one document: they are no
+    copies of each other, and each loses the byte ranges found in any of them.
     """
-    rows = identified(docs, (F.lit(True) if carry is None else carry).alias("carried"))
-    texts = rows.drop("carried")
-    excerpts = stored(_with_source_text(_candidates(texts, rule), texts))
-    candidates = F.collect_list(F.struct("start", "end", "source_id", "source")).alias("candidates")
-    paired = rows.join(excerpts.groupBy("doc_id").agg(candidates), "doc_id", "left")
+    rows = identified(docs) if carry is None else identified(docs, carry.alias("carried"))
+    texts = rows.select("doc_id", F.lit(0).alias("origin"), F.col("text").cast("binary"))
+    outcomes = _match(texts, rule, by_content=False)
+    is_verified = F.col("source_id").isNotNull()
+    failed = outcomes.where(~is_verified).select("doc_id", F.col("start").alias("origin"), "text")
+    spans = outcomes.union(_match(failed, rule, by_content=True)).where(is_verified)
+
+    sources = F.sort_array(F.collect_set("source_id")).alias("source_ids")
+    return cut_spans(rows, spans, sources).select(
+        "doc_id",
+        F.col("kept").cast("string"),
+        "removed",
+        F.coalesce("source_ids", F.array().cast("array<long>")).alias("source_ids"),
+        *rows.drop("doc_id", "text").columns,
+    )
+
 
-    schema = StructType.fromDDL(f"doc_id long, kept binary, removed {SPANS}, source_ids array<long>")
-    schema.add("carried", rows.schema["carried"].dataType)
-    result = map_texts(paired, partial(_verify_and_cut, rule=rule), schema, _VERIFIED_BYTES)
-    result = result.withColumn("kept", F.col("kept").cast("string"))
-    return result.drop("carried") if carry is None else result
+def _match(texts: DataFrame, rule: PassageRule, by_content: bool) -> DataFrame:
+    """Find and verify the candidates among `texts`, which start at byte `origin` of a `doc_id`.
+
+    A result row is a range from `start` to `end` of a document. It has the `source_id` that its
+    passages were verified against, or else its `text`.
+    """
+    excerpts = stored(_with_source_text(_candidates(texts, rule, by_content), texts))
+    candidates = F.collect_list(F.struct("start", "end", "source_id", "source")).alias("candidates")
+    paired = texts.join(excerpts.groupBy(*_TEXT).agg(candidates).hint("merge"), _TEXT)
+    schema = "doc_id long, start int, end int, source_id long, text binary"
+    return stored(map_texts(paired, partial(_verify, rule=rule), schema, _VERIFIED_BYTES))
 
 
-def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Byte ranges of documents, each with a range of an earlier one that shares min-hashes."""
+def _candidates(texts: DataFrame, rule: PassageRule, by_content: bool) -> DataFrame:
+    """Byte ranges of texts, each with a range of an earlier document that has the same key."""
     # A word takes about six bytes, and each hash function has two windows per passage width.
-    density = rule.bands * rule.band_hashes * 2 / (rule.width + 1) / 6
-    shared = repeated_keys(texts, partial(_signatures, rule=rule), ("start", "end"), density)
+    density = (rule.bands * rule.band_hashes * 2 / (rule.width + 1) + by_content) / 6
+    find = partial(_signatures, rule=rule, by_content=by_content)
+    shared = repeated_keys(texts, find, ("origin", "start", "end"), density)
     nearby = (F.floor(F.col(name) / _EXCERPT_BYTES) for name in ("start", "first_start"))
-    extents = {
-        "start": F.min("start"),
-        "end": F.max("end"),
-        "source_start": F.min("first_start"),
-        "source_end": F.max("first_end"),
-    }
+    extents = {"start": F.min, "end": F.max, "first_start": F.min, "first_end": F.max}
     return stored(
         shared.where(F.col("first_doc_id") < F.col("doc_id"))
-        .groupBy("doc_id", F.col("first_doc_id").alias("source_id"), *nearby)
-        .agg(*(extent.alias(name) for name, extent in extents.items()))
-        .select("doc_id", "source_id", *extents)
+        .groupBy(*_TEXT, *_SOURCE, *nearby)
+        .agg(*(outermost(name).alias(name) for name, outermost in extents.items()))
+        .select(*_TEXT, *_SOURCE, *extents)
     )
 
 
-def _signatures(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """The min-hashes of each band as a `key`, with the bytes of the passages that have them."""
+def _signatures(batch: pa.RecordBatch, rule: PassageRule, by_content: bool) -> Columns:
+    """The min-hashes of each band as a `key`, with the bytes of the passages that have them.
+
+    `by_content` adds a key for each single passage.
+    """
     words = Words.of(Texts.of(batch["text"]))
     shingles = words.shingles(rule.shingle_words)
     seeds = mix(np.arange(1, rule.bands * rule.band_hashes + 1, dtype=np.uint64))
-    bands = [_band(words, shingles, band, rule) for band in seeds.reshape(rule.bands, -1)]
-    keys, firsts, lasts = map(np.concatenate, zip(*bands))
+    keyed = [_band(words, shingles, band, rule) for band in seeds.reshape(rule.bands, -1)]
+    if by_content:
+        passages = _passages(words, rule)
+        keyed.append((words.shingles(rule.passage_words)[passages], passages, passages))
+    keys, firsts, lasts = map(np.concatenate, zip(*keyed))
     owners = words.owners(firsts)
-    origins = words.folded.offsets[owners]
+    origins = batch["origin"].to_numpy()[owners]
+    shifts = origins - words.folded.offsets[owners]
     return {
         "key": keys,
         "doc_id": batch["doc_id"].to_numpy()[owners],
-        "start": words.starts[firsts] - origins,
-        "end": words.ends[lasts + rule.passage_words - 1] - origins,
+        "origin": origins,
+        "start": words.starts[firsts] + shifts,
+        "end": words.ends[lasts + rule.passage_words - 1] + shifts,
     }
 
 
+def _passages(words: Words, rule: PassageRule) -> np.ndarray:
+    """The first word of every passage."""
+    return ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - rule.passage_words + 1, 0))
+
+
 def _band(
     words: Words, shingles: np.ndarray, seeds: np.ndarray, rule: PassageRule
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,38 +213,45 @@ def _band(
 
 def _with_source_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the bytes of each candidate's `source`. A much-copied source is read by all tasks."""
-    sources = texts.select(F.col("doc_id").alias("source_id"), F.col("text").cast("binary"))
-    salting = Salting(candidates, ["source_id"])
+    salting = Salting(candidates, _SOURCE)
     spread = salting.spread(candidates, by=F.xxhash64("doc_id"))
-    start = F.col("source_start")
-    source = F.substring("text", start + 1, F.col("source_end") - start)
-    joined = salting.replicate(sources).join(spread, salting.join_keys)
-    return joined.select("doc_id", "start", "end", "source_id", source.alias("source"))
+    joined = salting.replicate(texts.toDF(*_SOURCE, "text")).join(spread, salting.join_keys)
+    start = F.col("first_start")
+    source = F.substring("text", start - F.col("first_origin") + 1, F.col("first_end") - start)
+    source_id = F.col("first_doc_id").alias("source_id")
+    return joined.select(*_TEXT, "start", "end", source_id, source.alias("source"))
 
 
-def _verify_and_cut(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """The runs of verified passages, followed by the stretches of those that failed everywhere."""
     texts = Texts.of(batch["text"])
+    shifts = batch["origin"].to_numpy() - texts.offsets[:-1]
     owners = pc.list_parent_indices(batch["candidates"]).to_numpy()
     *bounds, source_ids, sources = batch["candidates"].flatten().flatten()
-    starts, ends = (np.minimum(bound.to_numpy(), texts.lengths[owners]) for bound in bounds)
-    excerpts = texts.slices(texts.offsets[owners] + starts, texts.offsets[owners] + ends)
-    own = Words.of(Texts.of(pa.array(excerpts, pa.binary())))
-
-    verified = _near_duplicates(own, Words.of(Texts.of(sources)), rule)
-    runs = run_offsets(verified - np.arange(len(verified)), own.owners(verified))
-    first, last = verified[runs[:-1]], verified[runs[1:] - 1] + rule.passage_words - 1
-    candidates = own.owners(first)
-    shifts, docs = (starts - own.folded.offsets[:-1])[candidates], owners[candidates]
-    kept, removed = texts.without(docs, own.starts[first] + shifts, own.ends[last] + shifts)
-
-    links = np.unique(np.column_stack([docs, source_ids.to_numpy()[candidates]]), axis=0)
-    link_offsets = np.searchsorted(links[:, 0], np.arange(len(texts) + 1))
+    within = texts.offsets[owners], texts.offsets[owners + 1]
+    starts, ends = (np.clip(bound.to_numpy() - shifts[owners], *within) for bound in bounds)
+    own = Words.of(Texts.of(pa.array(texts.slices(starts, ends), pa.binary())))
+
+    passages = _passages(own, rule)
+    excerpts = own.owners(passages)
+    moves = (starts - own.folded.offsets[:-1])[excerpts]
+    starts, ends = own.starts[passages] + moves, own.ends[passages + rule.passage_words - 1] + moves
+    verified = np.searchsorted(passages, _near_duplicates(own, Words.of(Texts.of(sources)), rule))
+    runs = run_offsets(verified - np.arange(len(verified)), excerpts[verified])
+    first, last = verified[runs[:-1]], verified[runs[1:] - 1]
+
+    failed = ~np.isin(starts, starts[verified], kind="table")
+    # Ends are taken back by one, so that stretches of neighbouring texts do not merge.
+    rest_starts, rest_lasts = merge_intervals(starts[failed], ends[failed] - 1)
+    rest = texts.slices(rest_starts, rest_lasts + 1)
+    starts, ends = np.append(starts[first], rest_starts), np.append(ends[last], rest_lasts + 1)
+    rows = texts.owners(starts)
     return {
-        "doc_id": batch["doc_id"],
-        "kept": kept.to_arrow(),
-        "removed": removed,
-        "source_ids": lists(link_offsets, links[:, 1]),
-        "carried": batch["carried"],
+        "doc_id": batch["doc_id"].take(rows),
+        "start": starts + shifts[rows],
+        "end": ends + shifts[rows],
+        "source_id": source_ids.take(excerpts[first]).to_pylist() + [None] * len(rest),
+        "text": [None] * len(first) + rest,
     }
 
 
@@ -216,9 +261,8 @@ def _near_duplicates(own: Words, sources: Words, rule: PassageRule) -> np.ndarra
         words.shingles(rule.shingle_words) + owners_of(words.offsets).astype(np.uint64) * GOLDEN
         for words in (own, sources)
     )
-    counts = np.maximum(np.diff(own.offsets) - rule.passage_words + 1, 0)
-    counts *= np.diff(sources.offsets) >= rule.passage_words
-    passages = ranges(own.offsets[:-1], counts)
+    passages = _passages(own, rule)
+    passages = passages[(np.diff(sources.offsets) >= rule.passage_words)[own.owners(passages)]]
     if len(passages) == 0:
         return passages
     known, places, repeats = np.unique(theirs, return_index=True, return_counts=True)
