@@ -11,7 +11,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.frames import column, data_files, physical_plan, table
 from trackmill.functions.bands import INSTRUMENTALNESS_ORDER
 from trackmill.plans import gold, silver
-from trackmill.plans.refresh import TablesFailed, refresh
+from trackmill.plans.refresh import TablesFailed, guarded_refresh, refresh
 from trackmill.schema import TRACK_COLUMNS
 from trackmill.sources.csv_exports import read_csv, write_export
 from trackmill.sources.parquet import completed_at
@@ -30,6 +30,16 @@ def base_of(spark, *rows):
     return gold.gold_base(silver.clean_tracks(table(spark, "raw_tracks", *rows)))
 
 
+def export_of(path, *rows):
+    lines = [TRACK_COLUMNS, *([row.get(name, "") for name in TRACK_COLUMNS] for row in rows)]
+    path.write_text("".join(",".join(line) + "\n" for line in lines))
+    return str(path)
+
+
+def published_files(lake):
+    return {file: time for file, time in data_files(lake.root).items() if "/_" not in str(file)}
+
+
 def breaks_while_writing(base):
     return gold.explicit_summary(base).where(F.raise_error("disk full").isNull())
 
@@ -175,7 +185,9 @@ def test_a_failed_gold_table_stops_no_other_and_is_resumed_alone(hostile, export
     leftover = Path(lake.gold("explicit_summary"), "part-half-written.parquet")
     leftover.parent.mkdir(exist_ok=True)
     leftover.write_bytes(b"PAR1")
-    report = actions(refresh(lake, "the export is not opened again", resume=True))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(silver, "read_export")
+        report = actions(refresh(lake, exports[0], resume=True))
 
     assert [name for name, action in report.items() if action == "built"] == ["explicit_summary"]
     assert len(report) == 5
@@ -183,14 +195,61 @@ def test_a_failed_gold_table_stops_no_other_and_is_resumed_alone(hostile, export
     assert_gold_is_right(lake, hostile.folder)
 
 
-def test_resume_rebuilds_gold_that_predates_silver(spark, exports, lake):
-    refresh(lake, exports[0])
-    silver.build_silver_tracks(table(spark, "raw_tracks", {"release_date": "1999"}), lake)
-    report = refresh(lake, exports[0], resume=True)
+def test_resume_rebuilds_gold_that_predates_silver(lake, tmp_path):
+    def stop_at_gold(name, rows):
+        if name in gold.GOLD_TABLES:
+            stopped.append(name)
+            raise SystemExit
+
+    stopped, export = [], export_of(tmp_path / "new.csv", {"release_date": "1999"})
+    refresh(lake, export_of(tmp_path / "old.csv"))
+    with pytest.raises(SystemExit):
+        refresh(lake, export, audit=stop_at_gold, max_jobs=1)
+    report = refresh(lake, export, resume=True)
+    assert stopped == ["decade_summary"]
     assert actions(report) == {"tracks_clean": "kept"} | dict.fromkeys(gold.GOLD_TABLES, "built")
     assert set(column(report, "tracks_covered")) == {None, 1}
 
 
+def test_resume_keeps_nothing_of_another_export_or_other_settings(lake, tmp_path):
+    export = export_of(tmp_path / "tracks.csv", {"release_date": "1999"})
+    refresh(lake, export)
+    export_of(tmp_path / "tracks.csv", {"release_date": "2001"})
+    for strict, expected in [(False, "built"), (False, "kept"), (True, "built")]:
+        assert set(actions(refresh(lake, export, resume=True, strict=strict)).values()) == {expected}
+    assert column(lake.spark.read.parquet(lake.gold("decade_summary")), "decade") == [2000]
+
+
+def test_a_wrong_or_unreadable_export_leaves_every_table(lake, tmp_path):
+    path, good = tmp_path / "tracks.csv", {"release_date": "1999"}
+    refresh(lake, export_of(path, good))
+    files = published_files(lake)
+    path.write_text(path.read_text().replace(",", ";"))
+    with pytest.raises(TablesFailed) as failure:
+        refresh(lake, str(path))
+    assert len(failure.value.missing_columns) == 15
+    for fields, complaint in [
+        ({"tempo": "fast"}, "unreadable tempo"),
+        ({"release_date": "1901", "explicit": "yes"}, "unreadable explicit"),
+        ({"name": '"Cut'}, "1 broken lines"),
+    ]:
+        with pytest.raises(TablesFailed, match=complaint):
+            refresh(lake, export_of(path, good | fields), strict=True)
+    assert files and published_files(lake) == files
+
+
+def test_a_guarded_refresh_publishes_all_tables_or_none(lake, tmp_path):
+    guarded_refresh(lake, export_of(tmp_path / "old.csv"))
+    files = published_files(lake)
+    export = export_of(tmp_path / "new.csv", {"name": '"Cut'}, {"release_date": "1999"})
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TablesFailed, match="disk full"):
+        patch.setitem(gold.GOLD_TABLES, "explicit_summary", breaks_while_writing)
+        guarded_refresh(lake, export)
+    assert files and published_files(lake) == files
+    assert column(guarded_refresh(lake, export), "row_count") == [1] * 5
+    assert column(lake.spark.read.parquet(lake.quarantine("track_export_lines")), "line_no") == [2]
+
+
 def test_refresh_of_a_header_only_export(lake, tmp_path):
     export = tmp_path / "tracks.csv"
     export.write_text(",".join(TRACK_COLUMNS) + "\n")

@@ -19,7 +19,8 @@ from trackmill.operators.rows import cast_columns, derive_columns, filter_min_ye
 from trackmill.plans.silver import TRACKS_TABLE
 from trackmill.schema import MIN_RELEASE_YEAR
 from trackmill.sources.lake import Lake
-from trackmill.sources.parquet import overwrite_parquet, read_parquet
+from trackmill.sources.parquet import read_parquet
+from trackmill.sources.publishing import publish
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +73,12 @@ def gold_base(
     )
 
 
+def require_readable(silver: DataFrame) -> None:
+    """Raise if any silver track, of whatever year, has an impossible date or an unreadable flag."""
+    base = gold_base(silver, min_year=0, strict=True)
+    base.agg(F.max("release_year"), F.max("explicit")).collect()
+
+
 def with_buckets(tracks: DataFrame) -> DataFrame:
     """Append the popularity and instrumentalness buckets, unless `tracks` has them already."""
     if set(DIMENSIONS) <= set(tracks.columns):
@@ -136,10 +143,13 @@ def summary_subtotals(base: DataFrame) -> DataFrame:
     return subtotals(with_buckets(base), DIMENSIONS, columns)
 
 
-def build_gold_table(lake: Lake, table: str, strict: bool = False) -> DataFrame:
-    """Replace one of `GOLD_TABLES` from the stored silver tracks and return it."""
+def build_gold_table(lake: Lake, table: str, strict: bool = False, **publication) -> DataFrame:
+    """Replace one of `GOLD_TABLES` from the stored silver tracks and return it.
+
+    `publication` goes to `publish`.
+    """
     silver = read_parquet(lake.spark, lake.silver(TRACKS_TABLE))
     summary = GOLD_TABLES[table](gold_base(silver, strict=strict))
-    stored = overwrite_parquet(summary, lake.gold(table))
+    stored = publish(summary, lake.gold(table), **publication)
     log.info("wrote %s", lake.gold(table))
     return stored

@@ -1,24 +1,31 @@
 """The whole refresh in one session: the silver tables first, then the gold tables."""
 
+import hashlib
+import json
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import CancelledError, ThreadPoolExecutor
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmill.plans.gold import GOLD_TABLES, build_gold_table
+from trackmill.plans.gold import GOLD_TABLES, build_gold_table, require_readable
 from trackmill.plans.silver import (
     ARTISTS_TABLE,
+    BROKEN_LINES_TABLES,
     TRACKS_TABLE,
     build_silver_artists,
     build_silver_tracks,
+    read_silver_export,
 )
-from trackmill.schema import ARTIST_COLUMNS, TRACK_COLUMNS
-from trackmill.sources.csv_exports import read_export
+from trackmill.sources.csv_exports import MissingColumns, export_fingerprint
 from trackmill.sources.lake import Lake
 from trackmill.sources.parquet import completed_at, read_parquet
+from trackmill.sources.publishing import complete_promotions, is_built_from, promote, staging_folder
+
+Locations = str | Sequence[str]
 
 
 class TablesFailed(RuntimeError):
@@ -29,58 +36,111 @@ class TablesFailed(RuntimeError):
         self.failures = dict(failures)
         self.__cause__ = next(iter(failures.values()))
 
+    @property
+    def missing_columns(self) -> list[str]:
+        """The required columns that an export was refused for; none if something else failed."""
+        refusals = (error for error in self.failures.values() if isinstance(error, MissingColumns))
+        return sorted({name for refusal in refusals for name in refusal.columns})
+
 
 def refresh(
     lake: Lake,
-    tracks_csv: str | Sequence[str],
-    artists_csv: str | Sequence[str] | None = None,
+    tracks_csv: Locations,
+    artists_csv: Locations | None = None,
     *,
     resume: bool = False,
     strict: bool = False,
     followers_from: str = "followers",
     csv_options: Mapping[str, str] | None = None,
+    audit: Callable[[str, DataFrame], None] | None = None,
+    max_jobs: int | None = None,
 ) -> DataFrame:
     """Rebuild the silver and gold tables of `lake` from CSV exports.
 
+    A table is replaced only once its new version is complete, and has passed `audit` if one is
+    given: a function of the table's name and rows that raises to reject them. An export that lacks
+    a required column is refused before anything is written from it.
+
     No gold table is touched unless the silver tracks were written. Any other failure stops only
     its own table, and is raised as `TablesFailed` at the end. The artists are optional, since no
-    gold summary reads them.
+    gold summary reads them. Up to `max_jobs` tables are built at a time, by default all of a layer.
 
-    With `resume`, tables that an interrupted run over the same exports completed are kept, and
-    an export is opened only if its silver table is incomplete. A gold table that is older than
-    the silver tracks is left over from an earlier refresh, and is rebuilt.
+    With `resume`, a table is kept if it was built from the same files with the same settings, or
+    from the present silver tracks. An export is opened only if its silver table has to be built.
 
-    Returns one row per table: `table_name`, `action` (`built` or `kept`), `row_count`, and for
-    gold tables `tracks_covered`, which is the same in all four if they are consistent.
+    Returns `describe_tables` with an `action` for each table: `built` or `kept`.
     """
-    read = partial(read_export, lake.spark, **(csv_options or {}))
-
-    def build(table: str) -> DataFrame:
-        if table == TRACKS_TABLE:
-            return build_silver_tracks(read(tracks_csv, TRACK_COLUMNS), lake, strict).table
-        if table == ARTISTS_TABLE:
-            raw = read(artists_csv, ARTIST_COLUMNS)
-            return build_silver_artists(raw, lake, strict, followers_from).table
-        return build_gold_table(lake, table, strict)
-
-    silver_tables = [TRACKS_TABLE] if artists_csv is None else [TRACKS_TABLE, ARTISTS_TABLE]
-    kept = _complete_tables(lake) if resume else {}
-    built, failures = {}, {}
-    for layer in (silver_tables, GOLD_TABLES):
+    spark, options = lake.spark, dict(csv_options or {})
+    exports = {TRACKS_TABLE: tracks_csv} | ({ARTISTS_TABLE: artists_csv} if artists_csv else {})
+    builders = {
+        TRACKS_TABLE: build_silver_tracks,
+        ARTISTS_TABLE: partial(build_silver_artists, followers_from=followers_from),
+    }
+
+    def check(table: str, rows: DataFrame) -> None:
+        if strict and table == TRACKS_TABLE:
+            require_readable(rows)
+        if audit is not None:
+            audit(table, rows)
+
+    def source_of(table: str) -> str:
+        if table in GOLD_TABLES:
+            return _digest(completed_at(spark, lake.silver(TRACKS_TABLE)), strict)
+        layout = followers_from if table == ARTISTS_TABLE else None
+        # An export that has been archived since can only be recognised by its location.
+        files = export_fingerprint(spark, exports[table]) or "*"
+        return f"{_digest(exports[table], options, strict, layout)}_{files}"
+
+    def update(table: str) -> DataFrame:
+        publication = {"source": source_of(table), "audit": partial(check, table)}
+        if resume and is_built_from(spark, _path(lake, table), publication["source"]):
+            return _describe(table, read_parquet(spark, _path(lake, table)), action="kept")
+        if table in GOLD_TABLES:
+            rows = build_gold_table(lake, table, strict, **publication)
+        else:
+            export = read_silver_export(spark, table, exports[table], **options)
+            rows = builders[table](export, lake, strict, **publication).table
+        return _describe(table, rows, action="built")
+
+    reports, failures = {}, {}
+    for layer, tables in (("silver", exports), ("gold", GOLD_TABLES)):
+        complete_promotions(spark, f"{lake.root}/{layer}")
         try:
-            built |= side_by_side(lake.spark, [name for name in layer if name not in kept], build)
+            reports |= side_by_side(spark, tables, update, max_jobs)
         except TablesFailed as error:
             if TRACKS_TABLE in error.failures:
                 raise
             failures |= error.failures
     if failures:
         raise TablesFailed(failures)
+    return reduce(DataFrame.unionByName, reports.values())
+
+
+def guarded_refresh(
+    lake: Lake, tracks_csv: Locations, artists_csv: Locations | None = None, **options
+) -> DataFrame:
+    """A `refresh` that publishes no table unless all of them could be built.
+
+    The tables are built in a hidden lake and then moved into place. If an export is refused or any
+    job fails, `TablesFailed` is raised and every table of `lake` stays as it was.
+    """
+    trial = Lake(lake.spark, staging_folder(f"{lake.root}/refresh"))
+    tables = [TRACKS_TABLE, *([ARTISTS_TABLE] if artists_csv else []), *GOLD_TABLES]
+    refresh(trial, tracks_csv, artists_csv, **options)
+    for table in tables:
+        promote(lake.spark, _path(trial, table), _path(lake, table))
+    for lines in BROKEN_LINES_TABLES.values():
+        if completed_at(lake.spark, trial.quarantine(lines)) is not None:
+            promote(lake.spark, trial.quarantine(lines), lake.quarantine(lines))
+    return describe_tables(lake, tables)
 
-    stored = kept | built
-    rows = [
-        _describe(name, stored[name], "built" if name in built else "kept")
-        for name in (*silver_tables, *GOLD_TABLES)
-    ]
+
+def describe_tables(lake: Lake, tables: Iterable[str]) -> DataFrame:
+    """The `table_name` and `row_count` of stored silver and gold tables.
+
+    A gold table also has `tracks_covered`, which is the same in all four if they are consistent.
+    """
+    rows = [_describe(table, read_parquet(lake.spark, _path(lake, table))) for table in tables]
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -92,40 +152,53 @@ def build_gold_tables(
 
 
 def side_by_side(
-    spark: SparkSession, tables: Iterable[str], build: Callable[[str], DataFrame]
+    spark: SparkSession,
+    tables: Iterable[str],
+    build: Callable[[str], DataFrame],
+    max_jobs: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Run `build` for all `tables` at the same time, in the caller's job group and pool.
+    """Run `build` for several `tables` at the same time, in the caller's job group and pool.
 
-    One failure does not stop the others; `TablesFailed` is raised once all have finished.
+    One failure does not stop the others; `TablesFailed` is raised once all have finished. After an
+    interruption, such as `KeyboardInterrupt`, no further table is started.
     """
-    with ThreadPoolExecutor() as pool:
-        jobs = {
-            table: pool.submit(inheritable_thread_target(spark)(build), table) for table in tables
-        }
-    failures = {table: job.exception() for table, job in jobs.items() if job.exception()}
+    interrupted = threading.Event()
+
+    def run(table: str) -> DataFrame:
+        if interrupted.is_set():
+            raise CancelledError
+        try:
+            return build(table)
+        except (KeyboardInterrupt, SystemExit):
+            interrupted.set()
+            raise
+
+    with ThreadPoolExecutor(max_jobs) as pool:
+        jobs = {table: pool.submit(inheritable_thread_target(spark)(run), table) for table in tables}
+        try:
+            failures = {table: job.exception() for table, job in jobs.items() if job.exception()}
+        finally:
+            interrupted.set()
+    for error in failures.values():
+        if not isinstance(error, Exception):
+            raise error
     if failures:
         raise TablesFailed(failures)
     return {table: job.result() for table, job in jobs.items()}
 
 
-def _complete_tables(lake: Lake) -> dict[str, DataFrame]:
-    """The stored tables whose write finished, less gold tables that predate the silver tracks."""
-    paths = {name: lake.silver(name) for name in (TRACKS_TABLE, ARTISTS_TABLE)}
-    paths |= {name: lake.gold(name) for name in GOLD_TABLES}
-    times = {name: completed_at(lake.spark, path) for name, path in paths.items()}
+def _path(lake: Lake, table: str) -> str:
+    return lake.gold(table) if table in GOLD_TABLES else lake.silver(table)
 
-    def is_complete(name: str) -> bool:
-        source_time = times[TRACKS_TABLE] if name in GOLD_TABLES else 0
-        return None not in (times[name], source_time) and times[name] >= source_time
 
-    return {name: read_parquet(lake.spark, paths[name]) for name in filter(is_complete, paths)}
+def _digest(*values) -> str:
+    return hashlib.sha256(json.dumps(values, sort_keys=True).encode()).hexdigest()[:16]
 
 
-def _describe(name: str, table: DataFrame, action: str) -> DataFrame:
+def _describe(name: str, table: DataFrame, **labels: str) -> DataFrame:
     covered = F.coalesce(F.sum("total_tracks"), F.lit(0)) if name in GOLD_TABLES else F.lit(None)
     return table.agg(
-        F.lit(name).alias("table_name"),
-        F.lit(action).alias("action"),
+        *(F.lit(value).alias(label) for label, value in {"table_name": name, **labels}.items()),
         F.count("*").alias("row_count"),
         covered.cast("bigint").alias("tracks_covered"),
     )

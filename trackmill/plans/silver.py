@@ -4,21 +4,32 @@ Rows are never merged here. Repeats and null ids stay, so that counts can be tra
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trackmill.functions.dates import complete_partial_date, date_precision
+from trackmill.functions.dates import complete_partial_date, date_precision, is_date_shaped
 from trackmill.operators.rows import cast_columns, filter_date_shape, filter_digits
-from trackmill.schema import ARTIST_NUMBERS, TRACK_NUMBERS
+from trackmill.schema import ARTIST_COLUMNS, ARTIST_NUMBERS, TRACK_COLUMNS, TRACK_NUMBERS
+from trackmill.sources.csv_exports import LINE_COUNT, Export, read_export
 from trackmill.sources.lake import Lake
-from trackmill.sources.parquet import overwrite_parquet
+from trackmill.sources.publishing import publish
 
 TRACKS_TABLE = "tracks_clean"
 ARTISTS_TABLE = "artists_clean"
 
+# Where the lines of the last export that had broken ones are quarantined.
+BROKEN_LINES_TABLES = {TRACKS_TABLE: "track_export_lines", ARTISTS_TABLE: "artist_export_lines"}
+
+# The declared columns of each export, and those that its table cannot be built without.
+_EXPORT_COLUMNS = {
+    TRACKS_TABLE: (TRACK_COLUMNS, ("release_date", *TRACK_NUMBERS)),
+    ARTISTS_TABLE: (ARTIST_COLUMNS, tuple(ARTIST_NUMBERS)),
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -65,6 +76,7 @@ class SilverReport:
     table: DataFrame
     raw_rows: int
     valid_rows: int
+    broken_lines: int = 0
     first_release_date: str | None = None
     last_release_date: str | None = None
 
@@ -75,37 +87,84 @@ class SilverReport:
 
     def __str__(self) -> str:
         parts = [f"{self.raw_rows} raw, {self.valid_rows} valid, {self.removed_rows} removed"]
+        if self.broken_lines:
+            parts.append(f"{self.broken_lines} broken lines quarantined")
         if self.first_release_date is not None:
             parts.append(f"released {self.first_release_date} to {self.last_release_date}")
         return "; ".join([*parts, self.table.schema.simpleString()])
 
 
-def build_silver_tracks(raw: DataFrame, lake: Lake, strict: bool = False) -> SilverReport:
-    """Replace the silver tracks table, reading `raw` once for both the table and its report."""
-    return _build(
-        raw,
-        lambda rows: clean_tracks(rows, strict),
-        lake.silver(TRACKS_TABLE),
-        F.min("release_date").alias("first_release_date"),
-        F.max("release_date").alias("last_release_date"),
-    )
+def read_silver_export(
+    spark: SparkSession, table: str, locations: str | Sequence[str], **options
+) -> Export:
+    """Read the export behind a silver table, and refuse it if it lacks a column that is cleaned."""
+    return read_export(spark, locations, *_EXPORT_COLUMNS[table], **options)
+
+
+def build_silver_tracks(
+    raw: DataFrame | Export, lake: Lake, strict: bool = False, **publication
+) -> SilverReport:
+    """Replace the silver tracks table, reading `raw` once for both the table and its report.
+
+    An export's broken lines are quarantined, or stop the job if `strict`. A job that stops leaves
+    the earlier table in place. `publication` goes to `publish`.
+    """
+    figures = {"first": F.min("release_date"), "last": F.max("release_date")}
+    dates = [figure.alias(f"{name}_release_date") for name, figure in figures.items()]
+    return _build(raw, clean_tracks, lake, TRACKS_TABLE, strict, dates, publication)
 
 
 def build_silver_artists(
-    raw: DataFrame, lake: Lake, strict: bool = False, followers_from: str = "followers"
+    raw: DataFrame | Export,
+    lake: Lake,
+    strict: bool = False,
+    followers_from: str = "followers",
+    **publication,
 ) -> SilverReport:
-    """Replace the silver artists table, reading `raw` once for both the table and its report."""
-    return _build(
-        raw, lambda rows: clean_artists(rows, strict, followers_from), lake.silver(ARTISTS_TABLE)
+    """Replace the silver artists table, in the way of `build_silver_tracks`."""
+    clean = partial(clean_artists, followers_from=followers_from)
+    return _build(raw, clean, lake, ARTISTS_TABLE, strict, [], publication)
+
+
+def account_for_lines(export: Export) -> DataFrame:
+    """One row per record or broken line of a track export, with its `outcome` and `line_count`.
+
+    A record is `loaded` into silver, or `rejected` for its date. A line that is `broken` has its
+    `broken_text` instead of fields.
+    """
+    outcome = F.when(is_date_shaped(F.col("release_date")), "loaded").otherwise("rejected")
+    records = export.records.select(
+        outcome.alias("outcome"),
+        F.col(LINE_COUNT).alias("line_count"),
+        F.lit(None).cast("string").alias("broken_text"),
+        *TRACK_COLUMNS,
     )
+    if export.broken is None:
+        return records
+    broken = export.broken.select(F.lit("broken"), F.lit(1), "line_text").toDF(*records.columns[:3])
+    return records.unionByName(broken, allowMissingColumns=True)
 
 
 def _build(
-    raw: DataFrame, clean: Callable[[DataFrame], DataFrame], path: str, *figures: Column
+    raw: DataFrame | Export,
+    clean: Callable[[DataFrame, bool], DataFrame],
+    lake: Lake,
+    table: str,
+    strict: bool,
+    figures: Sequence[Column],
+    publication: dict,
 ) -> SilverReport:
+    export = raw if isinstance(raw, Export) else Export(raw)
+    if export.broken is not None:
+        if strict:
+            file_name, line_no, _ = export.broken.orderBy("file_name", "line_no").first()
+            raise ValueError(f"{export.broken_lines} broken lines, from {file_name}:{line_no} on")
+        publish(export.broken, lake.quarantine(BROKEN_LINES_TABLES[table]))
+
     incoming, outgoing = Observation(), Observation()
-    cleaned = clean(raw.observe(incoming, F.count("*").alias("raw_rows")))
+    cleaned = clean(export.rows.observe(incoming, F.count("*").alias("raw_rows")), strict)
     counted = cleaned.observe(outgoing, F.count("*").alias("valid_rows"), *figures)
-    report = SilverReport(overwrite_parquet(counted, path), **incoming.get, **outgoing.get)
-    log.info("wrote %s: %s", path, report)
+    stored = publish(counted, lake.silver(table), **publication)
+    report = SilverReport(stored, broken_lines=export.broken_lines, **incoming.get, **outgoing.get)
+    log.info("wrote %s: %s", lake.silver(table), report)
     return report

@@ -1,25 +1,58 @@
 """Headered CSV exports."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trackmill.sources.csv_records import Records, find_records
 from trackmill.sources.parquet import quoted
 
+LINE_COUNT = "_line_count"
+
 # Exports follow RFC 4180: inner quotes are doubled and quoted fields may hold line breaks.
-_QUOTING = {"header": True, "quote": '"', "escape": '"'}
+_QUOTING = {"quote": '"', "escape": '"'}
+# An absent field is null anyway. Naming a noncharacter here keeps `""` as empty text.
+_FIELD_OPTIONS = {**_QUOTING, "nullValue": "￿￾"}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# For Spark's own reader: stop at a broken record or a differing header rather than guess.
 EXPORT_READ_OPTIONS = {
-    **_QUOTING,
+    **_FIELD_OPTIONS,
+    "header": True,
     "multiLine": True,
-    # Stop at a file whose header differs, rather than bind its fields by position.
     "enforceSchema": False,
-    # An absent field is null anyway. Naming a noncharacter here keeps `""` as empty text.
-    "nullValue": "\uffff\ufffe",
+    "mode": "FAILFAST",
 }
-_WRITE_OPTIONS = {**_QUOTING, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+class MissingColumns(ValueError):
+    """A file's header lacks required columns, so it is probably not the expected export."""
+
+    def __init__(self, columns: Iterable[str]) -> None:
+        self.columns = sorted(columns)
+        super().__init__(f"the export lacks the columns {', '.join(self.columns)}")
+
+
+@dataclass(frozen=True)
+class Export:
+    """An export's `records`, each with its `LINE_COUNT`, and the lines that are part of none.
+
+    `broken` has their `file_name`, `line_no` and `line_text`, and is None if there are none.
+    """
+
+    records: DataFrame
+    broken: DataFrame | None = None
+    broken_lines: int = 0
+
+    @property
+    def rows(self) -> DataFrame:
+        """The records' fields, as text."""
+        return self.records.drop(LINE_COUNT)
 
 
 def read_csv(
@@ -35,30 +68,83 @@ def read_csv(
 
 
 def read_export(
-    spark: SparkSession, locations: str | Sequence[str], columns: Sequence[str], **options
-) -> DataFrame:
-    """Read an export as text in one pass, binding `columns` to header names.
+    spark: SparkSession,
+    locations: str | Sequence[str],
+    columns: Sequence[str],
+    required: Iterable[str] = (),
+    sep: str = ",",
+    **options,
+) -> Export:
+    """Read files or folders as text, binding `columns` to the names in each file's own header.
 
-    Declared columns come first and are null where a header lacks them; other columns follow
-    unchanged. Each location, a file or a folder, may have a header of its own. Files within one
-    location must agree; `trackmill.deliveries` handles folders where they do not.
+    Declared columns come first and are null where a header lacks them; other columns follow. A
+    header without one of the `required` columns raises `MissingColumns`. Even a single file is read
+    by many tasks, and every line that is not blank ends up in a record or among the broken lines.
 
-    `options` go to Spark's CSV reader. `multiLine=False` lets Spark split a very large file over
-    many tasks, and is safe if no field holds a line break.
+    `options` describe another dialect or encoding to Spark's own CSV reader. That reader takes one
+    task per file unless `multiLine` is false, and stops at a broken record.
     """
-    paths = [locations] if isinstance(locations, str) else locations
-    settings = {**EXPORT_READ_OPTIONS, **options}
-    parts = [_bind(spark.read.options(**settings).csv(path), columns) for path in paths]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    paths = _paths(locations)
+    if options or len(sep) != 1:
+        settings = {**EXPORT_READ_OPTIONS, "sep": sep, **options}
+        found, frames = [], [spark.read.options(**settings).csv(path) for path in paths]
+        parts = [(df, [(name, F.col(quoted(name))) for name in df.columns]) for df in frames]
+    else:
+        found = find_records(spark, paths, sep)
+        parts = [_fields(records, sep) for records in found]
+
+    headers = [{name.lower() for name, _ in fields} for _, fields in parts]
+    if missing := {name for name in required for header in headers if name.lower() not in header}:
+        raise MissingColumns(missing)
+    broken = [records.broken for records in found if records.broken is not None]
+    return Export(
+        _union([df.select(*_bind(fields, columns)) for df, fields in parts]),
+        _union(broken) if broken else None,
+        sum(records.broken_lines for records in found),
+    )
+
 
+def export_fingerprint(spark: SparkSession, locations: str | Sequence[str]) -> str | None:
+    """A digest of the names, sizes and times of an export's files; None if they are gone."""
+    try:
+        files = spark.read.format("binaryFile").load(_paths(locations))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return files.agg(digest).first()[0] or "0"
 
-def write_export(df: DataFrame, path: str) -> None:
+
+def write_export(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write `df` as a new folder of CSV files that `read_export` reads back unchanged."""
-    df.write.options(**_WRITE_OPTIONS).csv(path)
+    df.write.options(**_QUOTING, **_UNTRIMMED).csv(path, header=True, sep=sep)
+
 
+def _paths(locations: str | Sequence[str]) -> list[str]:
+    return [locations] if isinstance(locations, str) else list(locations)
 
-def _bind(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    header = {name.lower(): F.col(quoted(name)) for name in df.columns}
+
+def _fields(records: Records, sep: str) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """The parsed records, and each field's name with its column."""
+    schema = ", ".join(f"_c{place} string" for place in range(len(records.header)))
+    options = {**_FIELD_OPTIONS, "sep": sep, "lineSep": "\n"}
+    parsed = records.texts.withColumn("fields", F.from_csv("text", schema, options))
+    named = [
+        (name or f"_c{place}", F.col(f"fields._c{place}"))
+        for place, name in enumerate(records.header)
+    ]
+    return parsed, [*named, (LINE_COUNT, F.col("line_count"))]
+
+
+def _bind(fields: Sequence[tuple[str, Column]], columns: Sequence[str]) -> list[Column]:
+    header = {}
+    for name, field in fields:
+        header.setdefault(name.lower(), field.alias(name))
     absent = F.lit(None).cast("string")
     declared = [header.pop(name.lower(), absent).alias(name) for name in columns]
-    return df.select(*declared, *header.values())
+    return [*declared, *header.values()]
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

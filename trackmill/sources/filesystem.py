@@ -1,4 +1,4 @@
-"""Marker files, looked up through Hadoop so that any path Spark can write to works."""
+"""Marker files and moves, made through Hadoop so that any path Spark can write to works."""
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +26,17 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at `path`, unless one is there."""
     filesystem, location = _resolve(spark, path)
     filesystem.createNewFile(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename `source` to `target`, which must not exist yet."""
+    filesystem, location = _resolve(spark, target)
+    filesystem.mkdirs(location.getParent())
+    if filesystem.exists(location) or not filesystem.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder at `path`, unless one is there."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)

@@ -28,6 +28,10 @@ class Lake:
         root = spark.conf.get(LAKE_SETTING, None)
         return cls(spark, root) if root else cls.scratch(spark)
 
+    def bronze(self, table: str) -> str:
+        """The path of a table of rows as they arrived."""
+        return f"{self.root}/bronze/{table}.parquet"
+
     def silver(self, table: str) -> str:
         """The path of a table of validated, typed rows."""
         return f"{self.root}/silver/{table}.parquet"
