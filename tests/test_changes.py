@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.frames import column, data_files, table
@@ -34,12 +35,33 @@ def silver_of(spark, **release_dates):
     return clean_tracks(table(spark, "raw_tracks", *rows))
 
 
-def test_updates_can_be_merged_in_any_order_and_twice(hostile, lake):
-    store, updates = TrackStore(lake), hostile.table("track_updates")
+@pytest.mark.parametrize("backwards", [False, True])
+@pytest.mark.parametrize(
+    "store_type, export, definition",
+    [
+        (TrackStore, "silver_tracks", "silver_tracks_upsert"),
+        (ArtistStore, "unique_artists", "silver_artists_patch"),
+    ],
+)
+def test_merging_day_by_day_equals_one_merge(hostile, lake, store_type, export, definition, backwards):
+    store, feed = store_type(lake), hostile.table(store_type.feed_name)
+    store.load(getattr(hostile, export)())
+    arrival = F.col("received_at").cast("date")
+    for (day,) in sorted(feed.select(arrival).distinct().collect(), reverse=backwards):
+        store.merge(feed.where(arrival == day))
+    for _ in range(2):
+        assert_matches_sql(store.read(), DEFINITIONS.statement(definition), hostile.folder)
+        store.merge(feed)
+
+
+def test_a_small_feed_writes_only_its_own_rows(hostile, lake):
+    store = TrackStore(lake)
     store.load(hostile.silver_tracks())
-    for part in (updates.where("update_id & 1 = 1"), updates.where("update_id & 1 = 0"), updates):
-        store.merge(part)
-    assert_matches_sql(store.read(), DEFINITIONS.statement("silver_tracks_upsert"), hostile.folder)
+    before = data_files(lake.root)
+    assert store.read().count() == hostile.silver_tracks().count()
+    store.merge(table(lake.spark, "track_updates", update(1, "t0", 5)))
+    written = dict(data_files(lake.root).items() - before.items())
+    assert lake.spark.read.parquet(*map(str, written)).count() == 1
 
 
 def test_a_late_upsert_does_not_revive_a_deleted_track(spark, lake):
@@ -57,21 +79,13 @@ def test_an_interrupted_merge_leaves_the_previous_table(spark, lake):
     store, delete = TrackStore(lake), table(spark, "track_updates", update(1, "a", 5))
     store.load(silver_of(spark, a="1990"))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(versioned, "touch", crash)
+        patch.setattr(versioned, "move", crash)
         store.merge(delete)
     assert column(store.read(), "id") == ["a"]
     store.merge(delete)
     assert store.read().count() == 0
 
 
-def test_patching_twice_changes_nothing(hostile, lake):
-    store = ArtistStore(lake)
-    store.load(hostile.unique_artists())
-    for _ in range(2):
-        store.merge(hostile.table("artist_updates"))
-    assert_matches_sql(store.read(), DEFINITIONS.statement("silver_artists_patch"), hostile.folder)
-
-
 def test_history_opens_versions_only_at_real_changes(spark):
     same = {"release_date": "1990", "popularity": "5"}
     updates = table(
@@ -111,6 +125,15 @@ def test_a_day_without_tracks_can_be_built_on(spark, lake):
     assert summary.collect() == [(date(2026, 1, 6), 2000, 1, 7.0)]
 
 
+@pytest.mark.parametrize("since", [None, date(2026, 1, 6)])
+def test_a_corrected_feed_leaves_no_stale_day(spark, lake, since):
+    silver, updates = silver_of(spark, a="1990"), [update(1, "b", 5), update(2, "b", 6)]
+    daily_summary.update_daily_summary(silver, table(spark, "track_updates", *updates), lake)
+    corrected = table(spark, "track_updates", updates[0])
+    summary = daily_summary.update_daily_summary(silver, corrected, lake, since)
+    assert column(summary, "as_of_date") == [date(2026, 1, 5)]
+
+
 def test_a_delivery_rewrites_only_the_years_that_change(spark, lake):
     silver = silver_of(spark, moves="1990", resent="1991", stale="1992", quiet="1993")
     updates = table(

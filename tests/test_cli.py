@@ -8,11 +8,18 @@ from tests.support.compare import assert_matches_sql
 from tests.support.frames import column, data_files
 from trackmill.changes.merge import ArtistStore, TrackStore
 from trackmill.cli import main
+from trackmill.schema import TRACK_COLUMNS
 from trackmill.sources.lake import LAKE_SETTING
 from trackmill.sql_definitions import SqlDefinitions
 from trackmill.streaming.activity import GenreWindowsStream
 
 
+def with_all_columns(header, *lines, sep=","):
+    """The text of a track export in which the columns that `header` does not name are empty."""
+    others = [name for name in TRACK_COLUMNS if name not in header.split(sep)]
+    return "\n".join([sep.join([header, *others]), *(line + sep * len(others) for line in lines)])
+
+
 @pytest.fixture
 def artists_csv(tmp_path):
     path = tmp_path / "artists.csv"
@@ -22,7 +29,8 @@ def artists_csv(tmp_path):
 
 def test_refresh(lake, tmp_path, artists_csv, capsys):
     tracks = tmp_path / "tracks.csv"
-    tracks.write_text('name,release_date,popularity\n"a, ""b""",1987,10\nc,1981-06,21\nd,0.5,1\n')
+    lines = ['"a, ""b""",1987,10', "c,1981-06,21", "d,0.5,1"]
+    tracks.write_text(with_all_columns("name,release_date,popularity", *lines))
     main(["refresh", "--tracks", str(tracks), "--artists", artists_csv, "--lake", lake.root])
     assert "instrumentalness_summary" in capsys.readouterr().out
     assert lake.spark.read.parquet(lake.gold("decade_summary")).collect() == [(1980, 2, 15.5)]
@@ -31,7 +39,7 @@ def test_refresh(lake, tmp_path, artists_csv, capsys):
 
 def test_layers_can_run_as_separate_tasks(lake, tmp_path, capsys):
     tracks = tmp_path / "tracks.csv"
-    tracks.write_text("release_date;explicit\n1987;1\nx;1\n")
+    tracks.write_text(with_all_columns("release_date;explicit", "1987;1", "x;1", sep=";"))
     main(["silver", "tracks", str(tracks), "--lake", lake.root, "--csv-option", "sep=;"])
     main(["gold", "--lake", lake.root, "--tables", "explicit_summary"])
     assert "2 raw, 1 valid, 1 removed" in capsys.readouterr().out
@@ -66,6 +74,13 @@ def test_feeds_are_applied_to_the_silver_tables_that_a_query_left(hostile, lake)
     assert years and data_files(lake.silver("tracks_by_year")) == years
 
 
+def test_update_log(hostile, lake, capsys):
+    main(["update-log", "--append", f"{hostile.folder}/track_updates.parquet", "--lake", lake.root])
+    assert "compacted 0 days" not in capsys.readouterr().out
+    main(["update-log", "--lake", lake.root])
+    assert "compacted 0 days" in capsys.readouterr().out
+
+
 def test_stream(lake, tmp_path, artists_csv):
     folder = tmp_path / "feed"
     folder.mkdir()

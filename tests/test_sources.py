@@ -1,6 +1,5 @@
 """Reading and writing files. The awkward texts are made up for the tests."""
 
-from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,10 +9,9 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tests.support.frames import column, data_files, frame
 from trackmill.session import broadcast_limit, settings
-from trackmill.sources import parquet, scratch
-from trackmill.sources.csv_exports import read_csv, read_export, write_export
+from trackmill.sources import parquet, publishing, scratch
 from trackmill.sources.text_lines import read_lines
-from trackmill.sources.versioned import AppendTable, SnapshotTable
+from trackmill.sources.versioned import AppendTable, MergedTable, SnapshotTable
 
 
 def write(path: Path, content: str) -> str:
@@ -25,36 +23,6 @@ def failing(spark):
     return spark.range(9).where(F.assert_true(F.col("id") < 8).isNull())
 
 
-def test_read_csv_infers_types_unless_given_a_schema(spark, tmp_path):
-    path = write(tmp_path / "a.csv", "n,x,s\n1,0.5,a\n")
-    assert read_csv(spark, path).dtypes == [("n", "int"), ("x", "double"), ("s", "string")]
-    assert read_csv(spark, path, "n string, x string, s string").first() == ("1", "0.5", "a")
-
-
-def test_export_survives_a_round_trip(spark, tmp_path):
-    texts = [None, "", " a ", "a\r\nb", "\n", '"', '",', "a\\", '\\"', "#", "\0", "\ufeff", "null"]
-    rows = [*product(texts, texts), ("id", "name")]
-    write_export(frame(spark, "id string, name string", rows), str(tmp_path / "export"))
-    assert_same_rows(read_export(spark, str(tmp_path / "export"), ["id", "name"]).collect(), rows)
-
-
-def test_export_columns_bind_by_name(spark, tmp_path):
-    first = write(tmp_path / "a.csv", '\ufeffname,disc.no,id\r\n"say ""hi"", ok",2,t1\r\n')
-    second = write(tmp_path / "b.csv", "id,Tempo\nt2,99\n")
-    export = read_export(spark, [first, second], ["id", "name", "tempo"])
-    assert export.columns == ["id", "name", "tempo", "disc.no"]
-    stored = parquet.overwrite_parquet(export, str(tmp_path / "out"))
-    expected = [("t1", 'say "hi", ok', None, "2"), ("t2", None, "99", None)]
-    assert_same_rows(stored.collect(), expected)
-
-
-def test_differing_headers_in_one_folder_are_an_error(spark, tmp_path):
-    write(tmp_path / "a.csv", "id,name\n1,a\n")
-    write(tmp_path / "b.csv", "name,id\nb,2\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_export(spark, str(tmp_path), ["id", "name"]).collect()
-
-
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"big": [f"line {n}" * (n % 4) for n in range(3000)] + ["end"], "small": ["only"]}
     for name, lines in files.items():
@@ -85,7 +53,7 @@ def test_replacing_partitions_leaves_the_others_alone(spark, tmp_path):
     assert data_files(f"{path}/k=1") == untouched
 
 
-def test_snapshot_survives_a_failed_commit_and_reuses_its_folders(spark, tmp_path):
+def test_snapshot_survives_a_failed_commit(spark, tmp_path):
     snapshots = SnapshotTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         snapshots.read()
@@ -94,17 +62,38 @@ def test_snapshot_survives_a_failed_commit_and_reuses_its_folders(spark, tmp_pat
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         snapshots.commit(failing(spark))
     assert snapshots.read().count() == 5
-    assert snapshots.read_before(4).count() == 4
-    assert len(list(tmp_path.iterdir())) <= SnapshotTable.SLOTS
 
 
 def test_append_ignores_a_repeated_commit(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path))
     log.commit(spark.range(2), 0)
     log.commit(spark.range(2, 3), 1)
-    assert column(log.commit(spark.range(50), 1), "id") == [2]
+    log.commit(spark.range(50), 1)
     assert sorted(column(log.read(), "id")) == [0, 1, 2]
-    assert log.read_before(0) is None
+
+
+def test_a_merged_table_rewrites_and_opens_little_however_many_versions_it_has(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows.distinct(), fan_in=3)
+    for version in range(26):
+        table.commit(spark.range(version, version + 1, numPartitions=1), version)
+    assert sorted(column(table.read(), "id")) == list(range(26))
+    assert len(table.read().inputFiles()) == 6
+    assert spark.read.parquet(f"{tmp_path}/version-*").count() == 18 + 6 * 3 + 2 * 9
+
+
+def test_a_failed_or_rejected_write_leaves_the_published_table(spark, tmp_path):
+    def reject(rows):
+        raise ValueError(f"only {rows.count()} rows")
+
+    path = str(tmp_path / "table")
+    publishing.publish(spark.range(5), path, source="first")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        publishing.publish(failing(spark), path)
+    with pytest.raises(ValueError, match="only 2 rows"):
+        publishing.publish(spark.range(2), path, audit=reject)
+    assert spark.read.parquet(path).count() == 5 and publishing.is_built_from(spark, path, "first")
+    assert publishing.publish(spark.read.parquet(path).where("id < 3"), path).count() == 3
+    assert not publishing.is_built_from(spark, path, "first")
 
 
 def test_measure_sees_the_uncompressed_size(spark):

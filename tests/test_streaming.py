@@ -10,18 +10,16 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.catalogues import SCHEMAS
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.frames import column, data_files
+from tests.support.frames import column, data_files, table
 from trackmill.plans.gold import GOLD_TABLES
 from trackmill.session import settings
 from trackmill.sources import versioned
 from trackmill.sources.csv_exports import write_export
 from trackmill.sql_definitions import SqlDefinitions
-from trackmill.streaming.activity import (
-    BucketCrossingsStream,
-    EditSessionsStream,
-    GenreWindowsStream,
-)
+from trackmill.streaming.activity import EditSessionsStream, GenreWindowsStream
+from trackmill.streaming.alerts import BucketCrossingsStream
 from trackmill.streaming.arrivals import arriving_files
+from trackmill.streaming.job import LateInput
 from trackmill.streaming.medallion import GoldSummariesStream, SilverTracksStream
 from trackmill.streaming.updates import TrackStateStream, UpdateLogStream
 
@@ -39,22 +37,25 @@ NOON = datetime(2026, 1, 5, 12)
 class Landing:
     """A folder in which rows of one table arrive, a file at a time."""
 
-    def __init__(self, folder: Path, table: str) -> None:
-        self.folder, self.schema = folder / "landing", SCHEMAS[table]
+    def __init__(self, folder: Path, name: str) -> None:
+        self.folder, self.schema = folder / "landing", SCHEMAS[name]
         self.folder.mkdir()
 
-    def deliver(self, job, rows) -> None:
-        """Land `rows` and let `job` catch up."""
+    def land(self, rows) -> None:
         name = f"{len(list(self.folder.iterdir()))}.parquet"
         pq.write_table(pa.Table.from_pylist(rows, self.schema), self.folder / name)
+
+    def deliver(self, job, rows) -> None:
+        """Land `rows` and let `job` catch up."""
+        self.land(rows)
         self.resume(job)
 
     def resume(self, job) -> None:
         job.drain(arriving_files(job.lake.spark, str(self.folder), job.input_schema))
 
 
-def rows_of(catalogue, table):
-    return pq.read_table(f"{catalogue.folder}/{table}.parquet").to_pylist()
+def rows_of(catalogue, name):
+    return pq.read_table(f"{catalogue.folder}/{name}.parquet").to_pylist()
 
 
 def upsert(number, minute, arrives=None, **fields):
@@ -102,19 +103,19 @@ def test_feed_job_survives_a_crash_at_every_commit(hostile, lake, at_scale, tmp_
         needs_artists = job_type is GenreWindowsStream
         return job_type(lake, hostile.unique_artists()) if needs_artists else job_type(lake)
 
-    crashed_at, touch = set(), versioned.touch
+    crashed_at, move = set(), versioned.move
 
-    def crash_once_per_marker(spark, marker):
-        if marker not in crashed_at:
-            crashed_at.add(marker)
-            raise OSError("crashed")
-        touch(spark, marker)
+    def crash_before_and_after_each_move(spark, source, target):
+        if target in crashed_at:
+            move(spark, source, target)
+        crashed_at.add(target)
+        raise OSError("crashed")
 
     landing = Landing(tmp_path, "track_updates")
     rows = sorted(rows_of(hostile, "track_updates"), key=lambda row: row["received_at"])
     landing.deliver(new_job(), rows[:200])
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(versioned, "touch", crash_once_per_marker)
+        patch.setattr(versioned, "move", crash_before_and_after_each_move)
         with pytest.raises(StreamingQueryException, match="crashed"):
             landing.deliver(new_job(), rows[200:450])
         while True:
@@ -130,42 +131,60 @@ def test_feed_job_survives_a_crash_at_every_commit(hostile, lake, at_scale, tmp_
     assert_matches_sql(job.read(), DEFINITIONS.statement(job.name), hostile.folder)
 
 
-def test_a_replayed_batch_changes_nothing(hostile, lake):
-    job, batch = TrackStateStream(lake), hostile.table("track_updates")
-    job.process(batch, 0)
-    files, state = data_files(lake.root), job.read().collect()
-    job.process(batch, 0)
-    assert data_files(lake.root) == files
-    job.process(batch, 1)
-    assert_same_rows(job.read().collect(), state)
+def test_a_batch_costs_only_its_own_size_and_a_very_late_resend_is_dropped(lake, tmp_path):
+    landing, job = Landing(tmp_path, "track_updates"), TrackStateStream(lake)
+    history = [upsert(n, n, id=f"t{n}", release_date="1999", name="first") for n in range(3000)]
+    landing.deliver(job, history)
+    before = data_files(job.table.path)
+    resend = upsert(7, 900_000, id="t7", release_date="1999", name="altered")
+    landing.land([resend, upsert(5000, 900_000, release_date="1999")])
+
+    stream = arriving_files(lake.spark, str(landing.folder), job.input_schema)
+    [query] = job.start(stream, availableNow=True)
+    query.awaitTermination()
+    assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [2]
+    written = dict(data_files(job.table.path).items() - before.items())
+    assert column(lake.spark.read.parquet(*map(str, written)), "update_id") == [5000]
+    assert column(job.read().where("id = 't7'"), "name") == ["first"]
 
 
 def test_a_delayed_upsert_joins_two_sessions(spark, lake, tmp_path):
     landing, job = Landing(tmp_path, "track_updates"), EditSessionsStream(lake)
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
         landing.deliver(job, [upsert(1, 0), upsert(2, 60)])
-        assert job.read().count() == 0
-        landing.deliver(job, [upsert(3, 30, arrives=1400, id="other"), upsert(4, 2000)])
+        assert job.read().count() == 2
+        job.flush()
+        landing.deliver(job, [upsert(3, 30, arrives=1400, id="other")])
         assert job.read().collect() == [("a", NOON, NOON + timedelta(hours=1), 3, 2)]
-        for _ in range(2):
-            job.flush()
-            assert sorted(column(job.read(), "upsert_count")) == [1, 3]
+
+
+def test_input_after_a_flush_repeats_no_window(spark, lake, tmp_path):
+    artists = table(spark, "raw_artists", {"id": "a", "genres": "['dub']"})
+    landing, job = Landing(tmp_path, "track_updates"), GenreWindowsStream(lake, artists)
+    for number in (1, 2):
+        landing.deliver(job, [upsert(number, number, popularity=str(number))])
+        job.flush()
+    starts = [NOON - timedelta(hours=hours) for hours in (0, 6, 12, 18)]
+    assert_same_rows(job.read().collect(), [(start, "dub", 2, 1.5) for start in starts])
 
 
 def test_alerts_wait_for_upserts_that_may_still_arrive(lake, tmp_path):
     landing, job = Landing(tmp_path, "track_updates"), BucketCrossingsStream(lake)
     day = 24 * 60
     later_by_id = upsert(2, 0, arrives=day, popularity="95")
+    landing.deliver(job, [later_by_id, upsert(3, day, popularity="96")])
     landing.deliver(job, [later_by_id])
-    landing.deliver(job, [later_by_id])
-    landing.deliver(job, [upsert(1, 0, arrives=day, popularity="10"), upsert(3, day + 1)])
+    earlier_by_id = upsert(1, 0, arrives=day, popularity="10")
+    landing.deliver(job, [earlier_by_id, upsert(4, day + 1, popularity="97")])
     assert job.read().collect() == [(2, "t", NOON, "Low", "Top Hits", "up")]
 
 
-def test_a_feed_out_of_arrival_order_stops_the_job(lake, tmp_path):
-    landing = Landing(tmp_path, "track_updates")
-    landing.deliver(EditSessionsStream(lake), [upsert(1, 0), upsert(2, 5000)])
-    with pytest.raises(StreamingQueryException, match="out of arrival order"):
-        landing.deliver(EditSessionsStream(lake), [upsert(3, 10)])
-    with pytest.raises(RuntimeError, match="did not finish"):
-        EditSessionsStream(lake).flush()
+def test_upserts_behind_final_alerts_are_reported_and_later_ones_still_count(lake, tmp_path):
+    landing, job = Landing(tmp_path, "track_updates"), BucketCrossingsStream(lake)
+    landing.deliver(job, [upsert(1, 0, popularity="10"), upsert(2, 60, popularity="30")])
+    job.flush()
+    with pytest.raises(LateInput, match="out of arrival order"):
+        landing.deliver(job, [upsert(3, 10, 70, popularity="95"), upsert(4, 80, popularity="5")])
+    job.flush()
+    alerts = job.read().select("update_id", "old_bucket", "new_bucket").collect()
+    assert_same_rows(alerts, [(2, "Low", "Medium"), (4, "Medium", "Low")])

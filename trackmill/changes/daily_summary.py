@@ -10,8 +10,10 @@ from trackmill.changes.feed import CHANGE_ORDER, accepted_changes, first_deliver
 from trackmill.functions.dates import decade, release_year
 from trackmill.functions.numbers import round_half_up
 from trackmill.operators.joins import lookup
+from trackmill.operators.rows import small_table
 from trackmill.plans.gold import gold_base
 from trackmill.schema import MIN_RELEASE_YEAR
+from trackmill.sources.filesystem import matching_names
 from trackmill.sources.lake import Lake
 from trackmill.sources.parquet import read_parquet, replace_partitions
 from trackmill.sources.scratch import checkpoint, measure
@@ -33,8 +35,8 @@ def update_daily_summary(
     """Store the summary of each day on which updates arrived, and return all stored days.
 
     `silver` is the export and `track_updates` the whole feed after it. Without `since`, the export
-    is summarised once and all days are written. With it, only the days from `since` on are
-    written, building on the stored figures of the day before. Redoing a day replaces its rows.
+    is summarised once and the whole table is replaced. With it, only the days from `since` on are
+    replaced, building on the stored figures of the day before.
     """
     path = lake.gold(TABLE)
     deliveries = measure(
@@ -44,6 +46,7 @@ def update_daily_summary(
     settled = [day for day in days if since is not None and day < since]
     due = days[len(settled) :]
 
+    summary = small_table(lake.spark, [], _SCHEMA)
     if due:
         base = gold_base(silver).select("id", "decade", "popularity")
         if settled:
@@ -53,11 +56,13 @@ def update_daily_summary(
         opening = opening.select(F.lit(due[0]).alias("day"), "decade", *_TOTALS)
         movements = _movements(base, accepted_changes(deliveries.frame, _FIELDS), due[0])
         adjustments = opening.unionByName(_signed_totals(movements, ["day", "decade"]))
-        summary = measure(_accumulate(adjustments, due), days=F.collect_set("as_of_date"))
-        without_tracks = set(due) - set(summary.metrics["days"])
-        replace_partitions(summary.frame, path, "as_of_date", emptied=without_tracks)
-    elif not days:
-        replace_partitions(lake.spark.createDataFrame([], _SCHEMA), path, "as_of_date")
+        summary = _accumulate(adjustments, due)
+
+    written = measure(summary, days=F.collect_set("as_of_date"))
+    folders = matching_names(lake.spark, f"{path}/as_of_date=*")
+    stored_days = {date.fromisoformat(name.partition("=")[2]) for name in folders}
+    replaced = {*due, *(day for day in stored_days if since is None or day >= since)}
+    replace_partitions(written.frame, path, "as_of_date", replaced - set(written.metrics["days"]))
 
     stored = read_parquet(lake.spark, path, _SCHEMA)
     return stored.select("as_of_date", "decade", "total_tracks", "average_popularity")

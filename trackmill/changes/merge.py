@@ -1,14 +1,19 @@
 """Merging updates into the stored silver tables, instead of reloading the exports."""
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.changes.feed import CHANGE_ORDER, first_deliveries, latest_changes, track_changes
+from trackmill.changes.feed import CHANGE_ORDER, accepted_changes, first_deliveries, latest_changes
 from trackmill.functions.numbers import is_digits, read_number
 from trackmill.operators.joins import lookup
+from trackmill.operators.rows import small_table
+from trackmill.schema import ARTIST_COLUMNS, INPUT_SCHEMAS, TRACK_FIELDS
 from trackmill.sources.lake import Lake
+from trackmill.sources.parquet import quoted
 from trackmill.sources.scratch import checkpoint
-from trackmill.sources.versioned import SnapshotTable
+from trackmill.sources.versioned import MergedTable, SnapshotTable
 
 
 def apply_changes(rows: DataFrame, latest: DataFrame) -> DataFrame:
@@ -22,68 +27,82 @@ def apply_changes(rows: DataFrame, latest: DataFrame) -> DataFrame:
     return untouched.unionByName(latest, allowMissingColumns=True).fillna({"is_deleted": False})
 
 
-class TrackStore:
-    """The silver tracks, kept current. A merge that stops midway leaves the table as it was."""
+class _Store:
+    """An export that is written once, and beside it the updates that have been merged since.
+
+    A merge writes only its own updates, and one that stops midway leaves the table as it was.
+    """
+
+    table_name: ClassVar[str]
+    feed_name: ClassVar[str]
+    fields: ClassVar[tuple[str, ...]]
 
     def __init__(self, lake: Lake) -> None:
-        self.table = SnapshotTable(lake.spark, lake.silver("tracks_current"))
-
-    def load(self, silver: DataFrame) -> None:
-        """Start over from the silver tracks of an export."""
-        no_change = {
-            "update_id": F.lit(None).cast("bigint"),
-            "changed_at": F.lit(None).cast("timestamp_ntz"),
-            "is_deleted": F.lit(False),
-        }
-        self.table.commit(silver.withColumns(no_change))
-
-    def merge(self, track_updates: DataFrame) -> None:
+        self._spark, self._path = lake.spark, lake.silver(self.table_name)
+        self._exports = SnapshotTable(lake.spark, f"{self._path}/export")
+
+    def is_loaded(self) -> bool:
+        """Whether there is an export to merge into."""
+        return self._exports.next_version() > 0
+
+    def load(self, exported: DataFrame) -> None:
+        """Start over from the cleaned rows of an export."""
+        self._exports.commit(exported)
+
+    def merge(self, feed: DataFrame) -> None:
         """Apply updates. They may be split over several calls in any order, and repeated."""
-        stored = self.table.read()
-        is_changed = F.col("update_id").isNotNull()
-        incoming = track_changes(track_updates).drop("received_at")
-        changes = stored.where(is_changed).unionByName(incoming, allowMissingColumns=True)
-        self.table.commit(apply_changes(stored.where(~is_changed), latest_changes(changes)))
+        self._merged().commit(self._first_deliveries(feed))
+
+    def _first_deliveries(self, feed: DataFrame) -> DataFrame:
+        return first_deliveries(feed, self.fields)
+
+    def _merged(self) -> MergedTable:
+        export = self._exports.next_version() - 1
+        if export < 0:
+            raise FileNotFoundError(f"no export has been loaded into {self._path}")
+        return MergedTable(self._spark, f"{self._path}/updates-{export}", self._first_deliveries)
+
+    def _updates(self) -> DataFrame:
+        if self._merged().next_version():
+            return self._merged().read()
+        return small_table(self._spark, [], INPUT_SCHEMAS[self.feed_name])
+
+
+class TrackStore(_Store):
+    """The silver tracks, kept current by inserts, corrections and deletes."""
+
+    table_name, feed_name, fields = "tracks_current", "track_updates", ("op", *TRACK_FIELDS)
 
     def read(self) -> DataFrame:
         """The current tracks, with the `last_update_id` of those that an update has changed."""
-        live = self.table.read().where(~F.col("is_deleted")).drop("changed_at", "is_deleted")
-        return live.withColumnRenamed("update_id", "last_update_id")
+        exported = self._exports.read()
+        merged = apply_changes(exported, latest_changes(accepted_changes(self._updates())))
+        last_update = F.col("update_id").alias("last_update_id")
+        return merged.where(~F.col("is_deleted")).select(*map(quoted, exported.columns), last_update)
 
 
-class ArtistStore:
-    """One row per artist, kept current from updates that name only the fields that changed."""
+class ArtistStore(_Store):
+    """The unique artists, kept current from updates that name only the fields that changed."""
 
-    def __init__(self, lake: Lake) -> None:
-        self.table = SnapshotTable(lake.spark, lake.silver("artists_current"))
+    table_name, feed_name, fields = "artists_current", "artist_updates", ARTIST_COLUMNS[1:]
 
-    def load(self, artists: DataFrame) -> None:
-        """Start over from the unique artists of an export."""
-        self.table.commit(artists.withColumn("update_count", F.lit(0).cast("bigint")))
-
-    def merge(self, artist_updates: DataFrame) -> None:
-        """Give each field its last usable value. An unusable field does not spoil the others.
+    def read(self) -> DataFrame:
+        """The current artists, with the `update_count` of each.
 
-        For each artist that it mentions, `artist_updates` must hold all updates since the export.
-        Repeating the call then changes nothing.
+        Each field has its last usable value. An unusable field does not spoil an update's others.
         """
-        stored = self.table.read()
-        patches = _artist_patches(artist_updates)
+        exported, patches = self._exports.read(), _artist_patches(self._updates())
         patched = [
-            F.coalesce(f"patch.{name}", f"stored.{name}").alias(name)
-            if name != "id" and name in patches.columns
-            else F.col(name)
-            for name in stored.columns
+            F.coalesce(f"patch.{name}", f"exported.{name}").alias(name)
+            if name in self.fields
+            else F.col(quoted(name))
+            for name in exported.columns
         ]
-        both = stored.alias("stored").join(patches.alias("patch"), "id", "full")
-        self.table.commit(both.select(*patched))
-
-    def read(self) -> DataFrame:
-        """The current artists, with the `update_count` of each."""
-        return self.table.read()
+        both = exported.alias("exported").join(patches.alias("patch"), "id", "full")
+        return both.select(*patched, F.coalesce("update_count", F.lit(0)).alias("update_count"))
 
 
-def _artist_patches(artist_updates: DataFrame) -> DataFrame:
+def _artist_patches(updates: DataFrame) -> DataFrame:
     popularity = F.col("popularity")
     usable = {
         "followers": read_number(F.col("followers"), "count"),
@@ -95,5 +114,5 @@ def _artist_patches(artist_updates: DataFrame) -> DataFrame:
         F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*CHANGE_ORDER))).alias(name)
         for name in usable
     ]
-    updates = first_deliveries(artist_updates, list(usable)).withColumns(usable)
-    return updates.groupBy("id").agg(*last_usable, F.count("*").alias("update_count"))
+    by_artist = updates.withColumns(usable).groupBy("id")
+    return by_artist.agg(*last_usable, F.count("*").alias("update_count"))

@@ -8,33 +8,31 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
+from trackmill.changes.compaction import ROWS_PER_FILE, UpdateLog
 from trackmill.changes.daily_summary import update_daily_summary
 from trackmill.changes.merge import ArtistStore, TrackStore
 from trackmill.changes.year_partitions import TracksByYear
 from trackmill.deliveries.audit import audit_deliveries
 from trackmill.deliveries.load import refresh_from_deliveries
 from trackmill.plans.gold import GOLD_TABLES
-from trackmill.plans.refresh import build_gold_tables, refresh
+from trackmill.plans.refresh import build_gold_tables, guarded_refresh, refresh
 from trackmill.plans.silver import (
     ARTISTS_TABLE,
     TRACKS_TABLE,
     build_silver_artists,
     build_silver_tracks,
+    read_silver_export,
 )
 from trackmill.plans.unique import unique_artists
 from trackmill.queries import QUERIES
-from trackmill.schema import ARTIST_COLUMNS, TRACK_COLUMNS
+from trackmill.schema import TRACK_COLUMNS
 from trackmill.session import build_session
-from trackmill.sources.csv_exports import read_export
 from trackmill.sources.lake import LAKE_SETTING, Lake
 from trackmill.sources.parquet import overwrite_parquet, read_parquet
 from trackmill.sources.scratch import spool
 from trackmill.sources.text_lines import read_lines
-from trackmill.streaming.activity import (
-    BucketCrossingsStream,
-    EditSessionsStream,
-    GenreWindowsStream,
-)
+from trackmill.streaming.activity import EditSessionsStream, GenreWindowsStream
+from trackmill.streaming.alerts import BucketCrossingsStream
 from trackmill.streaming.arrivals import arriving_files
 from trackmill.streaming.medallion import GoldSummariesStream, SilverTracksStream
 from trackmill.streaming.updates import TrackStateStream, UpdateLogStream
@@ -63,7 +61,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     """Rebuild the silver and gold tables from CSV exports."""
-    report = refresh(
+    run = guarded_refresh if args.guarded else refresh
+    report = run(
         _lake(args),
         args.tracks,
         args.artists,
@@ -77,13 +76,12 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _silver(args: argparse.Namespace) -> None:
     """Rebuild one silver table from its CSV export."""
-    lake, options = _lake(args), dict(args.csv_option)
-    if args.table == "tracks":
-        raw = read_export(lake.spark, args.export, TRACK_COLUMNS, **options)
-        print(build_silver_tracks(raw, lake, args.strict))
+    lake, table = _lake(args), TRACKS_TABLE if args.table == "tracks" else ARTISTS_TABLE
+    export = read_silver_export(lake.spark, table, args.export, **dict(args.csv_option))
+    if table == TRACKS_TABLE:
+        print(build_silver_tracks(export, lake, args.strict))
     else:
-        raw = read_export(lake.spark, args.export, ARTIST_COLUMNS, **options)
-        print(build_silver_artists(raw, lake, args.strict, args.followers_from))
+        print(build_silver_artists(export, lake, args.strict, args.followers_from))
 
 
 def _gold(args: argparse.Namespace) -> None:
@@ -106,7 +104,7 @@ def _merge(args: argparse.Namespace) -> None:
         store, exported = TrackStore(lake), _silver_table(lake, TRACKS_TABLE)
     else:
         store, exported = ArtistStore(lake), unique_artists(_silver_table(lake, ARTISTS_TABLE))
-    if args.reload or not store.table.versions():
+    if args.reload or not store.is_loaded():
         store.load(exported)
     store.merge(read_parquet(lake.spark, args.feed))
 
@@ -128,6 +126,15 @@ def _by_year(args: argparse.Namespace) -> None:
         table.refresh(feed, datetime.combine(args.since, time())).where("rewritten").show()
 
 
+def _update_log(args: argparse.Namespace) -> None:
+    """Add a delivery to the stored track change log, and compact the log's closed days."""
+    lake = _lake(args)
+    log = UpdateLog(lake)
+    if args.append:
+        log.append(read_parquet(lake.spark, args.append))
+    print(f"compacted {len(log.compact(args.rows_per_file))} days")
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Keep a table current from the files that land in a folder."""
     lake, job_type = _lake(args), STREAM_JOBS[args.job]
@@ -139,7 +146,8 @@ def _stream(args: argparse.Namespace) -> None:
         lake.spark, args.folder, job.input_schema, args.format, args.files_per_batch
     )
     if args.every:
-        job.start(stream, processingTime=args.every).awaitTermination()
+        job.start(stream, processingTime=args.every)
+        lake.spark.streams.awaitAnyTermination()
     else:
         job.drain(stream)
     if args.flush:
@@ -189,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="KEY=VALUE",
-        help="an option for Spark's CSV reader",
+        help="sep, or another option of Spark's CSV reader",
     )
     exports.add_argument(
         "--followers-from",
@@ -209,7 +217,9 @@ def _parser() -> argparse.ArgumentParser:
     command = add("refresh", _refresh, lake, strict, exports)
     command.add_argument("--tracks", nargs="+", required=True, help="CSV files or folders")
     command.add_argument("--artists", nargs="+", help="CSV files or folders")
-    command.add_argument("--resume", action="store_true", help="keep tables that are complete")
+    manner = command.add_mutually_exclusive_group()
+    manner.add_argument("--resume", action="store_true", help="keep tables that are up to date")
+    manner.add_argument("--guarded", action="store_true", help="publish all tables or none")
 
     command = add("silver", _silver, lake, strict, exports)
     command.add_argument("table", choices=["tracks", "artists"])
@@ -233,6 +243,10 @@ def _parser() -> argparse.ArgumentParser:
             "--since", type=date.fromisoformat, help="apply only what arrived from this day on"
         )
 
+    command = add("update-log", _update_log, lake)
+    command.add_argument("--append", metavar="FEED", help="new updates, as Parquet")
+    command.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
     command = add("stream", _stream, lake)
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("folder", help="where the files land")
@@ -240,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
     ending = command.add_mutually_exclusive_group()
     ending.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
-    ending.add_argument("--flush", action="store_true", help="close open results at the end")
+    ending.add_argument("--flush", action="store_true", help="release the alerts held back")
 
     command = add("query", _query)
     command.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")

@@ -1,87 +1,98 @@
-"""Parquet tables that stay readable while their next state is written.
+"""Parquet tables that grow by numbered versions, such as the batches of a stream.
 
-Each version goes to a folder of its own and counts only once its marker file exists. A job that
-stops midway therefore leaves the earlier versions in force, and a version that is committed a
-second time, as a replayed stream batch is, changes nothing. A table takes one writer at a time.
+A version's folder appears complete or not at all. A job that stops midway therefore leaves the
+earlier versions in force, and a version that is committed a second time, as a replayed batch is,
+changes nothing. A table takes one writer at a time.
 """
 
-from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from trackmill.sources.filesystem import matching_names, modified_at, touch
+from trackmill.sources.filesystem import matching_names, modified_at, move
+from trackmill.sources.publishing import staging_folder
 
-_MARKER = "_COMMITTED_"
+_PREFIX = "version-"
 
 
 @dataclass(frozen=True)
-class _VersionedFolders(ABC):
+class AppendTable:
+    """A table in which each version adds rows to those before."""
+
     spark: SparkSession
     path: str
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The committed versions in ascending order; only those below `before`, if given."""
-        markers = matching_names(self.spark, f"{self.path}/*/{_MARKER}*")
-        numbers = sorted(int(name.removeprefix(_MARKER)) for name in markers)
-        return [number for number in numbers if before is None or number < before]
+    def next_version(self) -> int:
+        """The number after the last committed version; 0 for a new table."""
+        names = matching_names(self.spark, f"{self.path}/{_PREFIX}*")
+        return max((int(name.removeprefix(_PREFIX)) for name in names), default=-1) + 1
 
-    def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Store `df` as `version`, by default the next one, and return that version's rows."""
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
+    def commit(self, df: DataFrame, version: int | None = None) -> None:
+        """Store `df` as `version`, by default the next one. Versions count from 0 without gaps."""
+        version = self.next_version() if version is None else version
         folder = self._folder(version)
-        marker = f"{folder}/{_MARKER}{version}"
-        if modified_at(self.spark, marker) is None:
-            df.write.parquet(folder, mode="overwrite")
-            touch(self.spark, marker)
-        return self.spark.read.schema(df.schema).parquet(folder)
+        if modified_at(self.spark, folder) is not None:
+            # A replayed batch must still be computed, or Spark would not update the stream's state.
+            df.write.format("noop").mode("append").save()
+            return
+        staged = staging_folder(folder)
+        self._content(df, version).write.parquet(staged)
+        move(self.spark, staged, folder)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        table = self.read_before(None)
-        if table is None:
+        versions = self._in_force(self.next_version())
+        if not versions:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return table
-
-    def read_before(
-        self, version: int | None, schema: StructType | None = None
-    ) -> DataFrame | None:
-        """The table as it stood before `version` was committed; None if it did not exist."""
-        folders = [self._folder(number) for number in self._visible(self.versions(before=version))]
-        return self.spark.read.load(folders, format="parquet", schema=schema) if folders else None
+        return self.spark.read.parquet(*map(self._folder, versions))
 
-    @abstractmethod
     def _folder(self, version: int) -> str:
-        """Where `version` is stored."""
+        return f"{self.path}/{_PREFIX}{version}"
 
-    @abstractmethod
-    def _visible(self, versions: list[int]) -> list[int]:
-        """Which of the committed `versions` make up the table."""
+    def _content(self, df: DataFrame, version: int) -> DataFrame:
+        return df
 
+    def _in_force(self, committed: int) -> list[int]:
+        """The versions whose folders make up the table once so many are `committed`."""
+        return list(range(committed))
 
-class SnapshotTable(_VersionedFolders):
-    """A table in which each version replaces the one before.
 
-    Consecutive versions take turns in `SLOTS` folders, which bounds the space used and lets a
-    reader finish with one version while the next is written.
-    """
-
-    SLOTS = 3
+class SnapshotTable(AppendTable):
+    """A table in which each version replaces the one before."""
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/slot-{version % self.SLOTS}"
+    def _in_force(self, committed: int) -> list[int]:
+        return [committed - 1] if committed else []
 
-    def _visible(self, versions: list[int]) -> list[int]:
-        return versions[-1:]
 
+@dataclass(frozen=True)
+class MergedTable(AppendTable):
+    """A table whose versions hold changes, which `merge` combines when the table is read.
 
-class AppendTable(_VersionedFolders):
-    """A table in which each version adds rows to those before."""
+    `merge` reduces rows to one per key, say by summing or by taking the latest, and must give the
+    same result however the rows were divided. Every eighth version is merged with the seven before,
+    every 64th with the 63 before, and so on. So a commit mostly writes only its own rows, and both
+    the times that a row is rewritten and the folders in force grow only with a logarithm.
+    """
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/batch-{version}"
+    merge: Callable[[DataFrame], DataFrame]
+    fan_in: int = 8
 
-    def _visible(self, versions: list[int]) -> list[int]:
+    def read(self) -> DataFrame:
+        return self.merge(super().read())
+
+    def _content(self, df: DataFrame, version: int) -> DataFrame:
+        absorbed = set(self._in_force(version)) - set(self._in_force(version + 1))
+        if not absorbed:
+            return df
+        earlier = df.sparkSession.read.schema(df.schema).parquet(*map(self._folder, absorbed))
+        return self.merge(df.unionByName(earlier))
+
+    def _in_force(self, committed: int) -> list[int]:
+        versions, covered = [], 1
+        while committed:
+            while committed % (covered * self.fan_in):
+                versions.append(committed - 1)
+                committed -= covered
+            covered *= self.fan_in
         return versions

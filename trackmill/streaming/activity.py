@@ -1,218 +1,115 @@
-"""Windows, alerts and sessions over the upserts that arrive on time.
+"""Windows and sessions over the upserts that arrive on time.
 
-An on-time upsert was made at most `MAX_DELAY` before it arrived. So once the feed has reached some
-arrival time, nothing more can happen earlier than `MAX_DELAY` before it. Results behind that
-horizon are final and are appended to the job's table once; only the rest is carried forward.
-
-The carried rows are a table too, not per-key state. That lets a very busy track or artist be
-spread over many tasks, and lets `flush` finish the results when the feed ends.
+Both add up: a batch writes its own figures, and the table merges them with the earlier ones. So
+nothing is held back, the tables are current after every batch, and no key can appear twice.
 """
 
-from abc import abstractmethod
-from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.artists.genres import tagged_artists
-from trackmill.changes.feed import CHANGE_ORDER, MAX_DELAY, is_delete, latest_changes
-from trackmill.functions.bands import popularity_bucket
-from trackmill.functions.dates import time_slot, zoneless
+from trackmill.changes.feed import is_delete
+from trackmill.functions.dates import time_slot
 from trackmill.functions.numbers import read_number
 from trackmill.functions.text import first_entry
-from trackmill.operators.aggregates import SUBTOTALS, subtotals
+from trackmill.operators.aggregates import subtotals
 from trackmill.operators.joins import lookup
 from trackmill.operators.runs import number_runs
-from trackmill.operators.scans import LastBefore, balanced_blocks, scan
 from trackmill.sources.lake import Lake
-from trackmill.sources.scratch import checkpoint, measure
-from trackmill.sources.versioned import AppendTable, SnapshotTable
+from trackmill.sources.scratch import measure, spool
+from trackmill.sources.versioned import MergedTable
 from trackmill.streaming.updates import FeedJob
 
-# Tells whether a time lies behind the horizon.
-IsPast = Callable[[Column], Column]
-
-
-class HorizonJob(FeedJob):
-    """A job that holds rows back until no on-time upsert can change their result."""
-
-    def __init__(self, lake: Lake) -> None:
-        super().__init__(lake)
-        self.table = AppendTable(lake.spark, lake.gold(self.name))
-        self.carried = SnapshotTable(lake.spark, f"{self.state_folder}/carried")
-        # The horizon before the next batch, which after a restart has to come from the log.
-        self._known_horizon = {0: datetime.min}
-
-    @abstractmethod
-    def prepare(self, upserts: DataFrame) -> DataFrame:
-        """The rows that a batch's on-time upserts add to those carried forward."""
-
-    @abstractmethod
-    def settle(self, rows: DataFrame, is_past: IsPast) -> tuple[DataFrame, DataFrame]:
-        """The results that are final, and the rows to carry forward."""
-
-    def apply(self, updates: DataFrame, batch_id: int) -> None:
-        is_counted = ~is_delete() & (F.col("timeliness") == "on_time")
-        oldest_change, newest_arrival = updates.agg(
-            F.min(F.when(is_counted, F.col("changed_at"))), F.max("received_at")
-        ).first()
-        horizon = self._horizon_before(batch_id)
-        if oldest_change is not None and oldest_change < horizon:
-            raise ValueError(
-                f"batch {batch_id} is out of arrival order: it holds a change made at"
-                f" {oldest_change}, but results up to {horizon} are final"
-            )
-        horizon = max(horizon, _horizon_at(newest_arrival))
-
-        # Batches take the even version numbers, which leaves room for a flush after each.
-        version = 2 * batch_id
-        rows = self.prepare(updates.where(is_counted))
-        carried = self.carried.read_before(version, rows.schema)
-        rows = rows if carried is None else carried.unionByName(rows)
-        self._commit(rows, lambda time: time < zoneless(horizon), version)
-        self._known_horizon = {batch_id + 1: horizon}
-
-    def flush(self) -> None:
-        """Make all open results final. Call it when the feed has ended and the job has stopped."""
-        batches, versions = self.log.versions(), self.carried.versions()
-        if not batches:
-            return
-        version = 2 * batches[-1] + 1
-        if version - 1 not in versions:
-            raise RuntimeError("the last batch did not finish; resume the job before flushing it")
-        self._commit(self.carried.read_before(version), lambda time: F.lit(True), version)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _horizon_before(self, batch_id: int) -> datetime:
-        if batch_id in self._known_horizon:
-            return self._known_horizon[batch_id]
-        return _horizon_at(self.log.read_before(batch_id).agg(F.max("received_at")).first()[0])
-
-    def _commit(self, rows: DataFrame, is_past: IsPast, version: int) -> None:
-        final, carried = self.settle(rows, is_past)
-        self.table.commit(final, version)
-        self.carried.commit(carried, version)
 
+def on_time_upserts(updates: DataFrame) -> DataFrame:
+    """The new updates that count as activity."""
+    return updates.where(~is_delete() & (F.col("timeliness") == "on_time"))
 
-def _horizon_at(newest_arrival: datetime | None) -> datetime:
-    return datetime.min if newest_arrival is None else newest_arrival - MAX_DELAY
 
-
-class GenreWindowsStream(HorizonJob):
+class GenreWindowsStream(FeedJob):
     """Upserts and their mean popularity per genre of the lead artist, in sliding windows."""
 
     name = "genre_windows"
-    fields = ("id_artists", "popularity")
 
     def __init__(
         self, lake: Lake, artists: DataFrame, length: str = "24 hours", slide: str = "6 hours"
     ) -> None:
-        super().__init__(lake)
+        table = MergedTable(lake.spark, lake.gold(self.name), self._add_up)
+        super().__init__(lake, table, ("id_artists", "popularity"))
         self.genres = measure(tagged_artists(artists))
         self.length, self.slide = length, slide
 
-    def prepare(self, upserts: DataFrame) -> DataFrame:
-        led = upserts.select(
+    def rows_for(self, updates: DataFrame) -> DataFrame:
+        led = on_time_upserts(updates).select(
             first_entry(F.col("id_artists")).alias("artist_id"),
             "changed_at",
             read_number(F.col("popularity"), "int").alias("popularity"),
         )
-        tagged = lookup(led, self.genres, ["artist_id"], "inner")
-        keys = [F.window("changed_at", self.length, self.slide), "genre"]
-        return subtotals(tagged.withColumn("genre", F.explode("genres")), keys, ["popularity"])
-
-    def settle(self, rows: DataFrame, is_past: IsPast) -> tuple[DataFrame, DataFrame]:
-        keys = ["window", "genre"]
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-        totals = checkpoint(rows.groupBy(*keys).agg(*sums))
-        has_ended = is_past(F.col("window.end"))
-        ended = totals.where(has_ended).groupBy(
-            F.col("window.start").alias("window_start"), "genre"
-        )
-        figures = ended.agg(
-            SUBTOTALS.count().alias("upsert_count"),
-            SUBTOTALS.mean("popularity").alias("avg_popularity"),
-        )
-        return figures, totals.where(~has_ended)
-
-
-class BucketCrossingsStream(HorizonJob):
-    """One alert whenever a track's popularity moves into another bucket, in change order.
+        tagged = lookup(led, self.genres, ["artist_id"], "inner", costly_facts=True)
+        start = F.window("changed_at", self.length, self.slide)["start"]
+        placed = tagged.withColumn("genre", F.explode("genres")).withColumn("window_start", start)
+        return subtotals(placed, ["window_start", "genre"], ["popularity"])
 
-    Per track, the last settled upsert and those still ahead of the horizon are carried forward.
-    """
-
-    name = "bucket_crossings"
-    fields = ("popularity",)
-
-    def prepare(self, upserts: DataFrame) -> DataFrame:
-        popularity = read_number(F.col("popularity"), "int").alias("popularity")
-        scores = upserts.select("id", *CHANGE_ORDER, popularity, F.lit(False).alias("is_settled"))
-        return scores.where(F.col("popularity").isNotNull())
-
-    def settle(self, rows: DataFrame, is_past: IsPast) -> tuple[DataFrame, DataFrame]:
-        is_due = F.col("is_settled") | is_past(F.col("changed_at"))
-        due = balanced_blocks(rows.where(is_due), ["id"], CHANGE_ORDER)
-        before, after = F.col("previous"), F.col("popularity")
-        compared = scan(due, ["id"], CHANGE_ORDER, previous=LastBefore(after))
-        moves = compared.where(~F.col("is_settled") & before.isNotNull()).select(
-            "update_id",
-            "id",
-            "changed_at",
-            popularity_bucket(before).alias("old_bucket"),
-            popularity_bucket(after).alias("new_bucket"),
-            F.when(after > before, "up").otherwise("down").alias("direction"),
+    def read(self) -> DataFrame:
+        return self.table.read().select(
+            "window_start",
+            "genre",
+            F.col("rows").alias("upsert_count"),
+            F.try_divide("popularity_sum", "popularity_count").alias("avg_popularity"),
         )
-        alerts = moves.where(F.col("old_bucket") != F.col("new_bucket"))
-        settled = latest_changes(due.select(*rows.columns)).withColumn("is_settled", F.lit(True))
-        return alerts, settled.unionByName(rows.where(~is_due))
+
+    @staticmethod
+    def _add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("rows", "popularity_sum", "popularity_count"))
+        return rows.groupBy("window_start", "genre").agg(*sums)
 
 
-class EditSessionsStream(HorizonJob):
+class EditSessionsStream(FeedJob):
     """Each lead artist's upserts, grouped into sessions that end after `max_gap` without one.
 
-    Open sessions are carried as one row per artist, time slot and track. A delayed upsert just
-    adds a row, and may thereby join two sessions into one.
+    The table has a row per session and track, so that tracks are counted once even when a delayed
+    upsert joins two sessions.
     """
 
     name = "edit_sessions"
-    fields = ("id_artists",)
+
+    _SESSION = ("lead_id", "session_start", "session_end")
 
     def __init__(self, lake: Lake, max_gap: timedelta = timedelta(minutes=30)) -> None:
-        super().__init__(lake)
+        table = MergedTable(lake.spark, lake.gold(self.name), self._join_sessions)
+        super().__init__(lake, table, ("id_artists",))
         self.max_gap = max_gap
 
-    def prepare(self, upserts: DataFrame) -> DataFrame:
-        lead = first_entry(F.col("id_artists")).alias("lead_id")
-        slot = time_slot(F.col("changed_at"), self.max_gap).alias("slot")
-        edits = upserts.groupBy(lead, slot, "id").agg(
-            F.min("changed_at").alias("first_at"),
-            F.max("changed_at").alias("last_at"),
-            F.count("*").alias("upserts"),
-        )
-        return edits.where(F.col("lead_id").isNotNull())
+    def rows_for(self, updates: DataFrame) -> DataFrame:
+        lead = first_entry(F.col("id_artists"))
+        edits = on_time_upserts(updates).select(lead, "changed_at", "changed_at", "id", F.lit(1))
+        return self._join_sessions(edits.toDF(*self._SESSION, "id", "upserts").dropna())
 
-    def settle(self, rows: DataFrame, is_past: IsPast) -> tuple[DataFrame, DataFrame]:
-        edits, gap = checkpoint(rows), F.lit(self.max_gap)
-        slots = edits.groupBy("lead_id", "slot").agg(
-            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    def read(self) -> DataFrame:
+        sessions = self.table.read().groupBy(*self._SESSION)
+        return sessions.agg(F.sum("upserts").alias("upsert_count"), F.count("*").alias("track_count"))
+
+    def _join_sessions(self, sessions: DataFrame) -> DataFrame:
+        """Join the sessions that overlap or lie within `max_gap` of each other.
+
+        The windows see one row per artist and time slot, however busy the artist is.
+        """
+        slot = time_slot(F.col("session_start"), self.max_gap)
+        parts = spool(sessions.withColumn("slot", slot))
+        so_far = Window.partitionBy("lead_id").orderBy("slot")
+        slots = parts.groupBy("lead_id", "slot").agg(
+            F.min("session_start").alias("first_at"),
+            F.max(F.max("session_end")).over(so_far).alias("last_at"),
         )
-        session = Window.partitionBy("lead_id", "session_no")
-        spans = number_runs(slots, ["lead_id"], "first_at", "last_at", gap, "session_no").select(
+        runs = number_runs(slots, ["lead_id"], "first_at", "last_at", F.lit(self.max_gap), "run")
+        run = Window.partitionBy("lead_id", "run")
+        spans = runs.select(
             "lead_id",
             "slot",
-            F.min("first_at").over(session).alias("session_start"),
-            F.max("last_at").over(session).alias("session_end"),
-        )
-        closed = measure(spans.where(is_past(F.col("session_end") + gap)))
-        sessions = (
-            lookup(edits, closed, ["lead_id", "slot"], "inner")
-            .groupBy("lead_id", "session_start", "session_end")
-            .agg(
-                F.sum("upserts").alias("upsert_count"), F.count_distinct("id").alias("track_count")
-            )
+            F.min("first_at").over(run).alias("session_start"),
+            F.max("last_at").over(run).alias("session_end"),
         )
-        return sessions, lookup(edits, closed, ["lead_id", "slot"], "left_anti")
+        placed = lookup(parts.drop("session_start", "session_end"), spans, ["lead_id", "slot"])
+        return placed.groupBy(*self._SESSION, "id").agg(F.sum("upserts").alias("upserts"))

@@ -1,14 +1,20 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trackmill.session import settings
 from trackmill.sources.lake import Lake
 
 
+class LateInput(RuntimeError):
+    """Some rows came after the results that they belong to were final, and were left out."""
+
+
 class StreamJob(ABC):
     """A job that keeps all of its progress in its lake.
 
@@ -18,27 +24,45 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     input_schema: ClassVar[str]
+    # Settings that Spark fixes for a query's state when it first starts.
+    state_settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
         self.state_folder = lake.stream_state(self.name)
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Run in the background. `trigger` is as for Spark, e.g. `processingTime="1 minute"`."""
-        writer = self.writer(stream).option("checkpointLocation", f"{self.state_folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        return list(self._queries(stream, trigger))
 
     def drain(self, stream: DataFrame) -> None:
-        """Process everything that has arrived so far, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        """Process everything that has arrived so far, then stop.
+
+        Raises `LateInput` at the end if a watermark has dropped rows. The job can still go on.
+        """
+        dropped = 0
+        for query in self._queries(stream, {"availableNow": True}):
+            query.awaitTermination()
+            operators = (each for batch in query.recentProgress for each in batch.stateOperators)
+            dropped += sum(operator.numRowsDroppedByWatermark for operator in operators)
+        if dropped:
+            raise LateInput(f"{self.name} left out rows that came out of arrival order")
 
     def flush(self) -> None:
         """Finish the results that are held back for input still to come, if the job has any."""
 
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's transformation and sink."""
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's queries by name. A later one may read what an earlier one writes."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table that the job maintains, as of the last finished batch."""
+
+    def _queries(self, stream: DataFrame, trigger: Mapping) -> Iterator[StreamingQuery]:
+        return (self._start(*named, trigger) for named in self.writers(stream).items())
+
+    def _start(self, name: str, writer: DataStreamWriter, trigger: Mapping) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{self.state_folder}/progress/{name}")
+        with settings(self.lake.spark, self.state_settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()

@@ -1,14 +1,13 @@
 """The silver and gold layers, fed by a stream of raw tracks."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from trackmill.operators.aggregates import SUBTOTALS
 from trackmill.plans.gold import GOLD_TABLES, gold_base, summary_subtotals
 from trackmill.plans.refresh import side_by_side
 from trackmill.plans.silver import TRACKS_TABLE, clean_tracks
 from trackmill.schema import INPUT_SCHEMAS
-from trackmill.session import settings
 from trackmill.sources.parquet import overwrite_parquet, read_parquet
 from trackmill.streaming.job import StreamJob
 
@@ -19,9 +18,9 @@ class SilverTracksStream(StreamJob):
     name = "silver_tracks"
     input_schema = INPUT_SCHEMAS["raw_tracks"]
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         sink = clean_tracks(stream).writeStream.format("parquet")
-        return sink.option("path", self.lake.silver(TRACKS_TABLE))
+        return {"tracks": sink.option("path", self.lake.silver(TRACKS_TABLE))}
 
     def read(self) -> DataFrame:
         return read_parquet(self.lake.spark, self.lake.silver(TRACKS_TABLE))
@@ -36,15 +35,12 @@ class GoldSummariesStream(StreamJob):
 
     name = "gold_summaries"
     input_schema = INPUT_SCHEMAS["raw_tracks"]
+    # Every shuffle partition keeps state files of its own, and this state needs very few.
+    state_settings = {"spark.sql.shuffle.partitions": "4"}
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        # Every shuffle partition keeps state files of its own, and this state needs very few.
-        with settings(stream.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
-            return super().start(stream, **trigger)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        running_totals = summary_subtotals(gold_base(clean_tracks(stream)))
-        return running_totals.writeStream.outputMode("complete").foreachBatch(self.publish)
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        running_totals = summary_subtotals(gold_base(clean_tracks(stream))).writeStream
+        return {"totals": running_totals.outputMode("complete").foreachBatch(self.publish)}
 
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         """Replace the gold tables. They depend on `totals` alone, so a replay does no harm."""

@@ -1,68 +1,66 @@
 """Jobs on the track feed, which must be streamed in order of arrival.
 
-A resend can come any time later, so no watermark makes it safe to forget an update id. The ids
-that were seen are therefore kept in a Parquet log rather than in executor state.
+A resend can come any time later, so no watermark makes it safe to forget an update id. Spark keeps
+them all in its RocksDB state store, where a batch looks up and writes only its own.
 """
 
-from abc import abstractmethod
-from typing import ClassVar
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from trackmill.changes.feed import (
-    ENVELOPE,
-    HEADLINE_FIELDS,
-    accepted_changes,
-    first_deliveries,
-    latest_changes,
-    timeliness,
-)
+from trackmill.changes.feed import HEADLINE_FIELDS, accepted_changes, latest_changes, timeliness
 from trackmill.operators.rows import cast_columns
 from trackmill.schema import INPUT_SCHEMAS
 from trackmill.sources.lake import Lake
-from trackmill.sources.scratch import measure
-from trackmill.sources.versioned import AppendTable, SnapshotTable
+from trackmill.sources.versioned import AppendTable, MergedTable
 from trackmill.streaming.job import StreamJob
 
 
+def new_updates(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A stream, for update mode, of each update as it was first received, with its `timeliness`.
+
+    `dropDuplicates` would keep any one of the deliveries within a batch. This aggregate keeps the
+    earliest, and passes it on only from the first batch that holds it.
+    """
+    delivery = F.struct("received_at", "changed_at", "id", "op", *fields)
+    updates = feed.withColumn("batch_time", F.current_timestamp()).groupBy("update_id")
+    seen = updates.agg(
+        F.min(delivery).alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    )
+    return seen.where("is_new").select("update_id", "first.*").withColumn("timeliness", timeliness())
+
+
 class FeedJob(StreamJob):
-    """A job that sees each update of the track feed once, as it was first received."""
+    """A job that sees each update of the track feed once, and commits each batch to its `table`."""
 
     input_schema = INPUT_SCHEMAS["track_updates"]
-    # The track columns that the job needs.
-    fields: ClassVar[tuple[str, ...]] = ()
-
-    def __init__(self, lake: Lake, log_path: str | None = None) -> None:
+    state_settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+    def __init__(self, lake: Lake, table: AppendTable, fields: Sequence[str] = ()) -> None:
         super().__init__(lake)
-        self.log = AppendTable(lake.spark, log_path or f"{self.state_folder}/log")
+        self.table, self.fields = table, fields
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select(*ENVELOPE, "op", *self.fields).writeStream.foreachBatch(self.process)
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        updates = new_updates(stream, self.fields).writeStream.outputMode("update")
+        return {"updates": updates.foreachBatch(self.process)}
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Log the batch's new updates and apply them. Processing a batch again changes nothing."""
-        new = first_deliveries(batch, ["op", *self.fields]).withColumn("timeliness", timeliness())
-        logged = self.log.read_before(batch_id, new.schema)
-        if logged is not None:
-            new = _not_yet_logged(new, logged)
-        self.apply(self.log.commit(new, batch_id), batch_id)
+    def process(self, updates: DataFrame, batch_id: int) -> None:
+        """Commit a batch of new updates. Processing a batch again changes nothing."""
+        self.table.commit(self.rows_for(updates), batch_id)
 
-    @abstractmethod
-    def apply(self, updates: DataFrame, batch_id: int) -> None:
-        """Act on the new updates of a batch, in a way that is safe to repeat."""
+    def rows_for(self, updates: DataFrame) -> DataFrame:
+        """What a batch of new updates adds to the table."""
+        return updates
 
-
-def _not_yet_logged(deliveries: DataFrame, log: DataFrame) -> DataFrame:
-    """The deliveries whose id the log lacks. A batch of ordinary size never shuffles the log."""
-    batch = measure(deliveries, lowest=F.min("update_id"), highest=F.max("update_id"))
-    # Ids grow with time, so this range lets Parquet skip most of a long log.
-    in_range = F.col("update_id").between(batch.metrics["lowest"], batch.metrics["highest"])
-    logged = log.select("update_id").where(in_range)
-    if batch.fits_broadcast:
-        logged = logged.join(F.broadcast(batch.frame), "update_id", "left_semi")
-    return batch.frame.join(logged, "update_id", "left_anti")
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
 class UpdateLogStream(FeedJob):
@@ -71,14 +69,10 @@ class UpdateLogStream(FeedJob):
     name = "update_log"
 
     def __init__(self, lake: Lake) -> None:
-        super().__init__(lake, log_path=lake.silver("track_update_log"))
+        super().__init__(lake, AppendTable(lake.spark, lake.silver("track_update_log")))
 
-    def apply(self, updates: DataFrame, batch_id: int) -> None:
-        """The log itself is this job's result."""
-
-    def read(self) -> DataFrame:
-        columns = ["update_id", "id", "op", "changed_at", "received_at", "timeliness"]
-        return self.log.read().select(*columns)
+    def rows_for(self, updates: DataFrame) -> DataFrame:
+        return updates.select("update_id", "id", "op", "changed_at", "received_at", "timeliness")
 
 
 class TrackStateStream(FeedJob):
@@ -89,17 +83,14 @@ class TrackStateStream(FeedJob):
     """
 
     name = "track_state"
-    fields = HEADLINE_FIELDS
 
     def __init__(self, lake: Lake) -> None:
-        super().__init__(lake)
-        self.table = SnapshotTable(lake.spark, lake.silver("track_state"))
+        table = MergedTable(lake.spark, lake.silver("track_state"), latest_changes)
+        super().__init__(lake, table, HEADLINE_FIELDS)
 
-    def apply(self, updates: DataFrame, batch_id: int) -> None:
-        changes = cast_columns(accepted_changes(updates, self.fields), {"explicit": "int"})
-        stored = self.table.read_before(batch_id, changes.schema)
-        merged = changes if stored is None else stored.unionByName(changes)
-        self.table.commit(latest_changes(merged), batch_id)
+    def rows_for(self, updates: DataFrame) -> DataFrame:
+        changes = accepted_changes(updates, self.fields)
+        return latest_changes(cast_columns(changes, {"explicit": "int"}))
 
     def read(self) -> DataFrame:
         last_update = F.col("update_id").alias("last_update_id")
