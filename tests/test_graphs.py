@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
 from trackmill.graphs.communities import louvain
 from trackmill.graphs.components import connected_components
 from trackmill.graphs.graph import Graph
+from trackmill.graphs.groups import GroupGraph
 from trackmill.graphs.pagerank import pagerank
 from trackmill.graphs.traversal import spread
 from trackmill.network import collaborations
@@ -69,8 +71,8 @@ def test_artist_influence_solves_its_equations(sample, sample_links):
 
 
 def test_spreading_follows_a_ring_to_its_far_side(spark):
-    def adopt(messages):
-        return messages.select("id").distinct()
+    def adopt(graph, frontier):
+        return graph.send(frontier).select("id").distinct()
 
     ring = [(n, (n + 1) % 71, 1) for n in range(71)] + [(100, 101, 1)]
     with Graph(links_of(spark, ring)) as graph:
@@ -98,6 +100,49 @@ def test_louvain_recovers_cliques_in_a_ring(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [*cliques, [2000, 2001]]))
 
 
+def test_louvain_reaches_the_planted_modularity_of_a_dense_graph(spark):
+    def modularity(community):
+        volumes = Counter(community[end] for link in links for end in link[:2])
+        inside = np.mean([community[src] == community[dst] for src, dst, _ in links])
+        return inside - sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+
+    pick = random.Random(0)
+    planted = [pick.randrange(20) for _ in range(2000)]
+    chances = {True: 0.12, False: 0.0016}
+    pairs = combinations(range(2000), 2)
+    links = [(a, b, 1) for a, b in pairs if pick.random() < chances[planted[a] == planted[b]]]
+    assert modularity(dict(louvain(links_of(spark, links)).collect())) > modularity(planted) - 0.02
+
+
+def test_large_groups_give_the_same_results_as_all_of_their_pairs(spark):
+    pick, names = random.Random(0), [f"v{number:02}" for number in range(60)]
+    members = {tuple(sorted(pick.sample(names, pick.choice([2, 2, 3, 9])))) for _ in range(40)}
+    rows = [(list(group), pick.randint(1, 3)) for group in sorted(members)]
+    groups = frame(spark, "members array<string>, weight bigint", rows)
+    labels = frame(spark, "id string, label string", [(name, pick.choice("abc")) for name in names])
+    seeds = labels.where("id < 'v15'")
+
+    with GroupGraph(groups, max_paired=3) as seated, GroupGraph(groups) as paired:
+        for analyse in (
+            GroupGraph.vertices,
+            lambda graph: graph.inside_shares(measure(labels)),
+            lambda graph: graph.inflows(measure(labels), F.ascii("label")).groupBy("id").sum(),
+            lambda graph: spread(graph, seeds, GroupGraph.heaviest_labels),
+            lambda graph: spread(graph, seeds.toDF("id", "sender"), GroupGraph.least_senders),
+        ):
+            assert_same_rows(analyse(seated).collect(), analyse(paired).collect())
+
+
+def test_a_huge_line_up_adds_rows_in_proportion_to_its_members(spark):
+    crowd = [f"a{number:04}" for number in range(2000)]
+    rows = [(crowd, 1), ([crowd[0], "b"], 1)]
+    with GroupGraph(frame(spark, "members array<string>, weight bigint", rows)) as graph:
+        assert (graph.edges.count(), graph.links_with_hubs().count()) == (2, 2001)
+    tracks = frame(spark, "id_artists string", [[str(crowd)], [str(["x", "y"])]])
+    scenes = collaborations.artist_communities(tracks).drop("artist_id").distinct().collect()
+    assert_same_rows(scenes, [(crowd[0], 2000, 1.0), ("x", 2, 1.0)])
+
+
 def test_artists_mostly_work_within_their_scene(sample, sample_links):
     rows = collaborations.artist_communities(sample.unique_tracks("id_artists")).collect()
     scene = {row.artist_id: row.community_id for row in rows}

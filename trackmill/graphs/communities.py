@@ -4,6 +4,9 @@ Vertices move to the neighbouring community that raises modularity most. Then ea
 becomes one vertex of a smaller graph, and the process repeats for as long as modularity grows.
 """
 
+import math
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +15,11 @@ from trackmill.operators.joins import lookup
 from trackmill.sources.scratch import Measured, measure, spool
 
 
-def louvain(links: DataFrame, sweeps: int = 2, min_gain: float = 0.01) -> DataFrame:
+def louvain(links: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     """Each vertex `id` of `links` with a label for its `community`.
 
-    A level takes `sweeps` passes over its edges, and another level follows if modularity rose by
-    at least the share `min_gain`. Two sweeps suit a sparse graph; one with ten or more links per
-    vertex gains from up to six. The result does not depend on how `links` is partitioned.
+    Vertices keep moving, and levels keep following, until modularity rises by no more than
+    `min_gain`. The result does not depend on how `links` is partitioned.
     """
     graph = Graph(links)
     vertices = _measure_vertices(graph.vertices().select("id", "volume"))
@@ -29,7 +31,7 @@ def louvain(links: DataFrame, sweeps: int = 2, min_gain: float = 0.01) -> DataFr
 
     while True:
         with graph:
-            assigned = _move_vertices(graph, vertices, total, sweeps)
+            assigned = _move_vertices(graph, vertices, total, min_gain)
             between = measure(_links_between(graph, assigned), spool, cut=F.sum("weight"))
         merged = assigned.frame.groupBy("community").sum("volume").toDF("id", "volume")
         vertices = _measure_vertices(merged)
@@ -40,7 +42,7 @@ def louvain(links: DataFrame, sweeps: int = 2, min_gain: float = 0.01) -> DataFr
             renamed = assigned.frame.select("id", "community").toDF("community", "merged")
             relabelled = lookup(membership, renamed, ["community"])
             membership = relabelled.select("id", F.col("merged").alias("community"))
-        if gain <= min_gain * abs(modularity) or between.rows == 0:
+        if gain <= min_gain or between.rows == 0:
             return membership
         graph, modularity = Graph(between.frame), modularity + gain
 
@@ -50,24 +52,39 @@ def _measure_vertices(vertices: DataFrame) -> Measured:
     return measure(vertices, total=F.sum(volume), squares=F.sum(volume * volume))
 
 
-def _move_vertices(graph: Graph, vertices: Measured, total: float, sweeps: int) -> Measured:
-    """Start each vertex in a community of its own and let it move `sweeps` times."""
-    alone = {"community": F.col("id"), "community_volume": F.col("volume")}
-    state = measure(vertices.frame.withColumns(alone))
+def _move_vertices(graph: Graph, vertices: Measured, total: float, min_gain: float) -> Measured:
+    """Start each vertex in a community of its own, and return the best division that moves reach.
+
+    They end when none would gain, or when a sweep in each direction has added at most `min_gain`.
+    """
+    volume = F.col("volume")
+    squares = F.sum(volume.cast("double") * F.col("community_volume"))
+    alone = {"community": F.col("id"), "community_volume": volume}
+    state = best = measure(vertices.frame.withColumns(alone), squares=squares)
+    records = [-math.inf, -math.inf]
     # Moves go only to smaller labels, then only to larger, so that no two vertices swap.
-    moved = _best_moves(graph, vertices, state, total, downwards=True)
-    for sweep in range(1, sweeps):
-        stored = measure(moved)
-        volumes = stored.frame.groupBy("community").agg(F.sum("volume").alias("community_volume"))
-        state = measure(lookup(stored.frame, stored.bounding(volumes), ["community"]))
-        moved = _best_moves(graph, vertices, state, total, downwards=sweep % 2 == 0)
-    return measure(moved, spool)
+    for downwards in cycle([True, False]):
+        moves = _best_moves(graph, vertices, state, total, downwards)
+        moved = measure(moves, inside=F.sum("inside"), can_gain=F.some("can_gain"))
+        modularity = moved.metrics["inside"] / total - state.metrics["squares"] / total**2
+        best = state if modularity > records[-1] else best
+        records.append(max(modularity, records[-1]))
+        if not moved.metrics["can_gain"] or records[-1] - records[-3] <= min_gain:
+            break
+        placed = moved.frame.select("id", "volume", "community")
+        volumes = placed.groupBy("community").agg(F.sum(volume).alias("community_volume"))
+        state = measure(lookup(placed, moved.bounding(volumes), ["community"]), squares=squares)
+    return best.bounding(best.frame.drop("community_volume"))
 
 
 def _best_moves(
     graph: Graph, vertices: Measured, state: Measured, total: float, downwards: bool
 ) -> DataFrame:
-    """Each vertex's `id`, `volume`, and the `community` that it is in after one sweep."""
+    """Each vertex's `id`, `volume`, and the `community` that it is in after one sweep.
+
+    `inside` is the weight of its links within its community before the sweep, and `can_gain` tells
+    whether any move, in either direction, would have raised modularity.
+    """
     community, volume, is_own = F.col("community"), F.col("volume"), F.col("is_own")
     option = ["id", "community", "community_volume"]
     staying = state.frame.select(*option, F.lit(0).alias("weight"), F.lit(True).alias("is_own"))
@@ -87,10 +104,12 @@ def _best_moves(
         .agg(
             F.max(F.struct(surplus, is_own, community))["community"].alias("best"),
             F.max(F.when(is_own, community)).alias("own"),
+            F.max(F.when(is_own, F.col("weight"))).alias("inside"),
         )
     )
     chosen = F.least("best", "own") if downwards else F.greatest("best", "own")
-    return choices.select("id", "volume", chosen.alias("community"))
+    can_gain = (F.col("best") != F.col("own")).alias("can_gain")
+    return choices.select("id", "volume", chosen.alias("community"), "inside", can_gain)
 
 
 def _links_between(graph: Graph, assigned: Measured) -> DataFrame:

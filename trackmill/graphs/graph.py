@@ -3,7 +3,7 @@
 from copy import copy
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.operators.joins import Salting, lookup
@@ -61,6 +61,12 @@ class Graph:
             F.col("dst").alias("id"), F.col("src").alias("sender"), "weight", *payload
         )
 
+    def inflows(self, states: Measured, value: Column) -> DataFrame:
+        """Rows of `id` and `inflow` that add up to each vertex's weighted sum of the `value` of
+        its neighbours' states.
+        """
+        return self.send(states).select("id", (value * F.col("weight")).alias("inflow"))
+
     def _partitioned_edges(self) -> tuple[Salting, DataFrame]:
         """The edges, shuffled and sorted once for all steps, with those of hubs spread out."""
         if self._partitioned is None:

@@ -31,7 +31,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.01) -> Da
 
     relaxation, first_step = 1.0, True
     while True:
-        inflow = graph.send(state).select("id", (rank * F.col("weight") / volume).alias("inflow"))
+        inflow = graph.inflows(state, rank / volume)
         gathered = inflow.unionByName(state.frame, allowMissingColumns=True).groupBy("id")
         updated = gathered.agg(
             *(F.max(name).alias(name) for name in ("volume", "rank", "earlier")),

@@ -14,10 +14,12 @@ from trackmill.sources.scratch import Measured, measure, spool
 _STEPS_BETWEEN_PRUNINGS = 10
 
 
-def spread(graph: Graph, seeds: DataFrame, adopt: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def spread[G: Graph](
+    graph: G, seeds: DataFrame, adopt: Callable[[G, Measured], DataFrame]
+) -> DataFrame:
     """Pass state outward from `seeds` until no new vertex is reached.
 
-    `adopt` turns the messages of `Graph.send` into one row per receiving `id`, with the columns of
+    `adopt` turns the newest vertices into one row per neighbouring `id`, with the columns of
     `seeds`. A vertex keeps the first state that it adopts. The result has all reached vertices
     with the `step` that reached them, which is 0 for the seeds.
 
@@ -31,7 +33,7 @@ def spread(graph: Graph, seeds: DataFrame, adopt: Callable[[DataFrame], DataFram
         with graph:
             for _ in range(_STEPS_BETWEEN_PRUNINGS):
                 layers.append(frontier.frame.withColumn("step", F.lit(step)))
-                reached = _unvisited(adopt(graph.send(frontier)), behind, frontier)
+                reached = _unvisited(adopt(graph, frontier), behind, frontier)
                 behind, frontier, step = frontier, measure(reached), step + 1
                 if frontier.rows == 0:
                     return reduce(DataFrame.unionByName, [*finished, *layers])

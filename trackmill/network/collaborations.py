@@ -10,7 +10,7 @@ from trackmill.artists.genres import tagged_artists
 from trackmill.functions.text import list_entries
 from trackmill.graphs.communities import louvain
 from trackmill.graphs.components import connected_components
-from trackmill.graphs.graph import Graph
+from trackmill.graphs.groups import GroupGraph
 from trackmill.graphs.pagerank import pagerank
 from trackmill.graphs.traversal import spread
 from trackmill.operators.aggregates import group_count
@@ -55,7 +55,7 @@ def collaboration_components(tracks: DataFrame) -> DataFrame:
 
 def artist_influence(tracks: DataFrame) -> DataFrame:
     """Each collaborating artist's PageRank, weighted by shared tracks. The average is 1."""
-    with Graph(_links(_lineups(tracks))) as graph:
+    with GroupGraph(_lineups(tracks)) as graph:
         ranks = pagerank(graph).select("id", "degree", "volume", "rank")
     return ranks.toDF("artist_id", "collaborator_count", "total_weight", "influence")
 
@@ -65,18 +65,13 @@ def collaboration_distance(tracks: DataFrame) -> DataFrame:
 
     `via_artist_id` is the next artist on a shortest way there. Both are null if there is none.
     """
-
-    def smallest_sender(messages: DataFrame) -> DataFrame:
-        return messages.groupBy("id").agg(F.min("sender").alias("via_artist_id"))
-
-    with Graph(_links(_lineups(tracks))) as graph:
-        artists = graph.vertices()
+    with GroupGraph(_lineups(tracks)) as graph:
+        artists = checkpoint(graph.vertices())
         hub = artists.orderBy(F.desc("degree"), "id").limit(1)
-        seeds = hub.select("id", F.lit(None).cast("string").alias("via_artist_id"))
-        reached = spread(graph, seeds, smallest_sender)
-    return artists.join(reached, "id", "left").select(
-        F.col("id").alias("artist_id"), F.col("step").alias("hops"), "via_artist_id"
-    )
+        seeds = hub.select("id", F.lit(None).cast("string").alias("sender"))
+        reached = spread(graph, seeds, GroupGraph.least_senders)
+    routes = artists.join(reached, "id", "left").select("id", "step", "sender")
+    return routes.toDF("artist_id", "hops", "via_artist_id")
 
 
 def propagate_genres(tracks: DataFrame, artists: DataFrame) -> DataFrame:
@@ -85,44 +80,27 @@ def propagate_genres(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     Tagged artists start with their first genre, at `assigned_round` 0. A genre never changes once
     taken, and stays null for artists with no chain to a tagged one.
     """
-
-    def heaviest_genre(messages: DataFrame) -> DataFrame:
-        votes = messages.groupBy("id", "genre").agg(F.sum("weight").alias("votes"))
-        winner = F.min(F.struct(-F.col("votes"), "genre"))["genre"]
-        return votes.groupBy("id").agg(winner.alias("genre"))
-
     lineups = checkpoint(_lineups(tracks))
-    credited = _credited(lineups)
-    seeds = tagged_artists(artists).select(
-        F.col("artist_id").alias("id"), F.get("genres", 0).alias("genre")
-    )
-    with Graph(_links(lineups)) as graph:
-        reached = spread(graph, seeds, heaviest_genre)
-    return credited.join(reached, "id", "left").select(
-        F.col("id").alias("artist_id"), "genre", F.col("step").alias("assigned_round")
-    )
+    seeds = tagged_artists(artists).select("artist_id", F.get("genres", 0)).toDF("id", "label")
+    with GroupGraph(lineups) as graph:
+        reached = spread(graph, seeds, GroupGraph.heaviest_labels)
+    labelled = _credited(lineups).join(reached, "id", "left").select("id", "label", "step")
+    return labelled.toDF("artist_id", "genre", "assigned_round")
 
 
-def artist_communities(tracks: DataFrame, sweeps: int = 2) -> DataFrame:
+def artist_communities(tracks: DataFrame) -> DataFrame:
     """Divide the collaborating artists into scenes whose members mostly work with each other.
 
     `community_id` is the scene's smallest artist id. `inside_share` is the part of the artist's
     collaborations that stays within the scene; artists with a low one bridge several scenes.
     """
-    links = checkpoint(_links(_lineups(tracks)))
-    members = measure(louvain(links, sweeps))
-    scenes = members.frame.groupBy("community").agg(
+    with GroupGraph(_lineups(tracks)) as graph:
+        labels = measure(louvain(graph.links_with_hubs()).toDF("id", "label"))
+        shares = checkpoint(graph.inside_shares(labels))
+    scenes = shares.groupBy("label").agg(
         F.min("id").alias("community_id"), F.count("*").alias("community_size")
     )
-    with Graph(links) as graph:
-        messages = graph.send(members).withColumnRenamed("community", "partner_community")
-        inside = F.when(F.col("community") == F.col("partner_community"), F.col("weight"))
-        shares = checkpoint(
-            lookup(messages, members, ["id"])
-            .groupBy("id", "community")
-            .agg((F.sum(inside.otherwise(0)) / F.sum("weight")).alias("inside_share"))
-        )
-    return lookup(shares, scenes, ["community"]).select(
+    return lookup(shares, scenes, ["label"]).select(
         F.col("id").alias("artist_id"), "community_id", "community_size", "inside_share"
     )
 
@@ -132,13 +110,8 @@ def _members() -> Column:
 
 
 def _lineups(tracks: DataFrame) -> DataFrame:
-    return group_count(tracks, [_members().alias("members")], "tracks")
+    return group_count(tracks, [_members().alias("members")], "weight")
 
 
 def _credited(lineups: DataFrame) -> DataFrame:
     return lineups.select(F.explode("members").alias("id")).distinct()
-
-
-def _links(lineups: DataFrame) -> DataFrame:
-    pairs = member_pairs(lineups, "members", "src", "dst")
-    return pairs.groupBy("src", "dst").agg(F.sum("tracks").alias("weight"))
