@@ -1,7 +1,7 @@
 """Matching of tracks and artist profiles. All names and misspellings are made up for the tests."""
 
 import random
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -9,6 +9,7 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
 from trackmill.matching import names, profiles, tracks
+from trackmill.plans.catalogue import Catalogue
 from trackmill.schema import UNIT_FEATURES
 
 
@@ -71,7 +72,7 @@ def test_reissues_are_linked_through_chains_of_lengths(spark):
 def test_similar_tracks_are_the_true_nearest(catalogue):
     unique = catalogue.unique_tracks("id", *UNIT_FEATURES)
     known = unique.toPandas().dropna().set_index("id").sort_index()
-    found = tracks.similar_tracks(unique).toPandas().sort_values(["id", "neighbour_rank"])
+    found = tracks.similar_tracks(unique, reach=1).toPandas().sort_values(["id", "neighbour_rank"])
     points = known.to_numpy()
     nearest = [np.sort(np.linalg.norm(points - point, axis=1))[1:6] for point in points]
     offsets = known.loc[found.id].to_numpy() - known.loc[found.neighbour_id].to_numpy()
@@ -81,6 +82,17 @@ def test_similar_tracks_are_the_true_nearest(catalogue):
     np.testing.assert_allclose(found.distance, np.concatenate(nearest))
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_default_reach_finds_nearly_all_true_neighbours(spark, data_root, size):
+    unique = Catalogue(spark, str(data_root / size)).unique_tracks("id", *UNIT_FEATURES)
+    known = unique.toPandas().dropna().set_index("id").sort_index()
+    found = tracks.similar_tracks(unique).toPandas().set_index("id").distance
+    points, probes = known.to_numpy(), known.sample(400, random_state=0)
+    fifth = [np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in probes.values]
+    assert len(found) == 5 * len(known)
+    assert np.mean(found.loc[probes.index] <= np.repeat(fifth, 5) + 1e-12) > 0.95
+
+
 def test_profiles_are_merged_by_the_weight_of_evidence(spark):
     artists = [
         ("main", "Marigold Lantern Orchestra", 900, ["folk"]),
@@ -110,6 +122,40 @@ def test_profiles_are_merged_by_the_weight_of_evidence(spark):
     assert merged == {"shouted": orchestra, "typo": orchestra, "short": ("short again", "Kite", 2)}
 
 
+def test_groups_do_not_depend_on_followers(spark):
+    artists, recordings = [], []
+    spellings = ["Silver", "Golden", "Copper", "Velvet", "Marble", "Arctic"]
+    for word, followers in zip(spellings, permutations([1, 2, 3])):
+        for suffix, count, sound in zip("abc", followers, (0.9, 0.2, 0.2)):
+            artists.append((word + suffix, f"{word} Foxes", count, []))
+            recordings.append(([word + suffix], sound))
+    sizes = {row.artist_id: row.profile_count for row in resolve(spark, artists, recordings)}
+    assert sizes == {artist: 1 if artist.endswith("a") else 2 for artist in sizes}
+
+
+def test_a_third_namesake_does_not_join_profiles_that_share_a_track(spark):
+    artists = [(name, "Harrowgate Brothers Band", 1, ["pop"]) for name in ("one", "two", "third")]
+    recordings = [(["one", "two"], None), (["two"], 0.5), (["third"], 0.5)]
+    acts = {row.artist_id: row.canonical_id for row in resolve(spark, artists, recordings)}
+    assert acts == {"one": "one", "two": "two", "third": "two"}
+
+
+def test_precision_and_recall_on_planted_duplicates_among_namesakes(spark):
+    pick, artists, recordings = random.Random(0), [], []
+    spellings = ["".join(pick.choices("abcdefghij", k=pick.randint(8, 14))) for _ in range(150)]
+    for act in range(300):
+        name, genre, sound = pick.choice(spellings), f"g{pick.randrange(40)}", pick.random()
+        for profile in range(pick.choice([1, 2, 2, 3])):
+            key, spelled = f"{act}-{profile}", pick.choice([name, name, name.upper(), name[:-1]])
+            artists.append((key, spelled, pick.randrange(999), [genre] * (pick.random() < 0.9)))
+            guests = [f"guest {act}"] * (pick.random() < 0.9)
+            recordings.append(([key, *guests], abs(sound - pick.random() / 30)))
+    found = {row.artist_id: row.canonical_id for row in resolve(spark, artists, recordings)}
+    merged = {(a, b) for a, b in combinations(found, 2) if found[a] == found[b]}
+    planted = {(a, b) for a, b in combinations(found, 2) if a.split("-")[0] == b.split("-")[0]}
+    assert len(merged & planted) > 0.9 * max(len(merged), len(planted))
+
+
 def test_a_common_name_is_no_evidence(spark):
     artists = [(f"a{number}", "Unknown Studio Performer", number, []) for number in range(3000)]
     assert {row.profile_count for row in resolve(spark, artists, [])} == {1}

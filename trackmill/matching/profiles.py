@@ -1,15 +1,17 @@
 """Deciding which artist profiles are the same act.
 
 Profiles with nearly the same name are candidates. Their genres, collaborators and sound then speak
-for or against a match, and chains of matches make one act.
+for or against a match, and chains of matches make one act. Two profiles that are credited side by
+side on a track are never one act, whatever chain leads from one to the other.
 
-The work stays linear even for a very common name. Rather than with all of its namesakes, a profile
-is compared with the leading one overall and the leading one for each trait that it has.
+Every pair that can reach the threshold is compared. A name loses weight with the number of its
+bearers, so beyond a few hundred no evidence suffices, and a very common name yields no pairs.
 """
 
 import unicodedata
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from trackmill.matching.names import MIN_NAME_LENGTH, one_edit_apart
 from trackmill.operators.aggregates import group_count
 from trackmill.operators.joins import lookup
 from trackmill.schema import UNIT_FEATURES
-from trackmill.sources.scratch import checkpoint
+from trackmill.sources.scratch import checkpoint, measure
 
 # The Latin letters that are a plain letter with accents, and those plain letters.
 _ACCENTED = "".join(
@@ -36,7 +38,7 @@ class MatchRules:
     """What each piece of evidence adds to a pair's score, and the score that makes a match.
 
     A long, rare name is enough on its own and survives one contradiction. A short or common name
-    needs support. Profiles that are credited side by side on a track never match directly.
+    needs support.
     """
 
     threshold: float = 2.0
@@ -52,6 +54,16 @@ class MatchRules:
     similar_within: float = 0.2
     different_beyond: float = 0.6
 
+    def name_score(self, length: Column, namesakes: Column) -> Column:
+        """What a name of this length, with so many other bearers, adds to a score."""
+        spelling = F.least(length, F.lit(self.full_name_length)) * self.per_name_character
+        return spelling + F.log2(namesakes) * self.per_doubling_of_namesakes
+
+    @property
+    def most_support(self) -> float:
+        """The most that all evidence besides the name can add."""
+        return self.shared_genre + self.shared_collaborator + self.similar_sound
+
 
 def resolve_profiles(
     artists: DataFrame, tracks: DataFrame, rules: MatchRules = MatchRules()
@@ -69,9 +81,9 @@ def resolve_profiles(
             F.struct("followers", "popularity", "id").alias("standing"),
         )
     )
-    matches = _score_candidates(profiles, tracks, rules).where(F.col("score") >= rules.threshold)
-    links = matches.select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
-    grouped = checkpoint(connected_components(profiles.select("id", "name", "standing"), links))
+    links, collaborators = _matches(profiles, tracks, rules)
+    chained = checkpoint(connected_components(profiles.select("id", "name", "standing"), links))
+    grouped = _separate_collaborators(chained, links, collaborators)
 
     acts = grouped.groupBy("component").agg(
         F.max(F.struct("standing", "name")).alias("leader"), F.count("*").alias("profiles")
@@ -109,13 +121,17 @@ def _similar_keys(profiles: DataFrame) -> DataFrame:
     return near.join(names.toDF("other_key", "namesakes"), "other_key").unionByName(same)
 
 
-def _score_candidates(profiles: DataFrame, tracks: DataFrame, rules: MatchRules) -> DataFrame:
-    """Pairs of `id` and `other_id` that are worth comparing, with their `score`."""
+def _matches(
+    profiles: DataFrame, tracks: DataFrame, rules: MatchRules
+) -> tuple[DataFrame, DataFrame]:
+    """The matches as `src`, `dst` and `score`; the candidates' partners as `id` and `other_id`."""
     listings = _similar_keys(profiles).groupBy("key")
     listed_under = listings.agg(
         F.collect_list("other_key").alias("other_keys"), F.sum("namesakes").alias("namesakes")
     )
-    doubtful = checkpoint(lookup(profiles, listed_under, ["key"], "inner"))
+    best_score = rules.name_score(F.length("key"), F.col("namesakes")) + rules.most_support
+    matchable = listed_under.where(best_score >= rules.threshold)
+    doubtful = checkpoint(lookup(profiles, matchable, ["key"], "inner"))
 
     credited = tracks.select(list_entries(F.col("id_artists")).alias("lineup"), *UNIT_FEATURES)
     appearances = credited.withColumn("id", F.explode_outer("lineup"))
@@ -126,42 +142,64 @@ def _score_candidates(profiles: DataFrame, tracks: DataFrame, rules: MatchRules)
     collaborators = checkpoint(partners.where(F.col("id") != F.col("other_id")).distinct())
     means = [F.avg(F.when(in_valid_range(name), F.col(name))) for name in UNIT_FEATURES]
     sounds = recordings.groupBy("id").agg(F.array(*means).alias("sound"))
-    evidence = doubtful.join(sounds, "id", "left").select(
-        "id", F.struct("key", "namesakes", "genres", "sound").alias("own")
-    )
+    own = F.struct("key", "namesakes", "genres", "sound").alias("own")
+    evidence = checkpoint(doubtful.join(sounds, "id", "left").select("id", "key", "other_keys", own))
 
-    candidates = _candidates(doubtful, collaborators)
-    separate = candidates.join(collaborators, ["id", "other_id"], "left_anti")
-    others = evidence.toDF("other_id", "other")
-    compared = lookup(separate.join(evidence, "id"), others, ["other_id"], costly_facts=True)
-    score = _score(F.col("own"), F.col("other"), F.col("shares_collaborator"), rules)
-    return compared.select("id", "other_id", score.alias("score"))
-
-
-def _candidates(doubtful: DataFrame, collaborators: DataFrame) -> DataFrame:
-    """Pair each profile with the leading bearer of a similar name for each of its traits."""
-    trait = ["kind", "value"]
-    traits = (
-        doubtful.select("id", F.lit("name"), F.lit(""))
-        .union(doubtful.select("id", F.lit("genre"), F.explode("genres")))
-        .union(collaborators.select("id", F.lit("collaborator"), "other_id"))
-        .toDF("id", *trait)
-    )
-    holders = lookup(traits, doubtful.select("id", "key", "other_keys", "standing"), ["id"])
-    leaders = holders.groupBy(F.col("key").alias("other_key"), *trait).agg(
-        F.max("standing")["id"].alias("other_id")
+    named = lookup(collaborators, doubtful.select("id", "key", "other_keys"), ["id"])
+    sharing = _namesake_pairs(checkpoint(named), on=["other_id"]).select("src", "dst").distinct()
+    compared = _namesake_pairs(evidence, on=[]).join(
+        sharing.withColumn("shares_collaborator", F.lit(True)), ["src", "dst"], "left"
     )
-    enquiries = holders.select("id", *trait, F.explode("other_keys").alias("other_key"))
-    return (
-        lookup(enquiries, leaders, ["other_key", *trait], "inner")
-        .where(F.col("id") != F.col("other_id"))
-        .groupBy("id", "other_id")
-        .agg(F.some(F.col("kind") == "collaborator").alias("shares_collaborator"))
+    score = _score(F.col("a.own"), F.col("b.own"), F.col("shares_collaborator"), rules)
+    scored = compared.select("src", "dst", score.alias("score"))
+    return checkpoint(scored.where(F.col("score") >= rules.threshold)), collaborators
+
+
+def _namesake_pairs(rows: DataFrame, on: list[str]) -> DataFrame:
+    """The ids `src` < `dst` and rows `a`, `b` with similar names that agree in the columns `on`."""
+    row = F.struct(*rows.drop("other_keys").columns)
+    left = rows.select(*on, F.explode("other_keys"), "id", row).toDF(*on, "key", "src", "a")
+    right = rows.select(*on, "key", "id", row).toDF(*on, "key", "dst", "b")
+    return left.join(right, [*on, "key"]).where(F.col("src") < F.col("dst"))
+
+
+def _separate_collaborators(
+    chained: DataFrame, links: DataFrame, collaborators: DataFrame
+) -> DataFrame:
+    """Divide anew the few components that hold two profiles credited on one track.
+
+    There, matches are accepted from the strongest down, unless they would join two such profiles.
+    """
+
+    def divide(pairs: pd.DataFrame) -> pd.DataFrame:
+        acts = {profile: {profile} for profile in {*pairs.src, *pairs.dst}}
+        rivals = pairs[pairs.score.isna()]
+        rivals = list(zip(rivals.src, rivals.dst))
+        matches = pairs.dropna().sort_values(["score", "src", "dst"], ascending=[False, True, True])
+        for src, dst in zip(matches.src, matches.dst):
+            if acts[src] is not acts[dst]:
+                joined = acts[src] | acts[dst]
+                if not any(a in joined and b in joined for a, b in rivals):
+                    acts.update(dict.fromkeys(joined, joined))
+        return pd.DataFrame({"id": list(acts), "act": list(map(min, acts.values()))})
+
+    components = measure(chained.select("id", "component"))
+    at_src, at_dst = (components.frame.toDF(end, "component") for end in ("src", "dst"))
+    placed = lookup(collaborators.toDF("src", "dst"), components.bounding(at_src), ["src"])
+    conflicts = measure(
+        lookup(placed, components.bounding(at_dst), ["dst", "component"], "left_semi", True)
     )
+    if conflicts.rows == 0:
+        return chained
+    affected = lookup(at_src, conflicts.frame.select("component").distinct(), ["component"], "inner")
+    pairs = links.join(affected, "src").unionByName(conflicts.frame, allowMissingColumns=True)
+    acts = pairs.groupBy("component").applyInPandas(divide, "id string, act string")
+    regrouped = chained.join(acts, "id", "left")
+    return checkpoint(regrouped.withColumn("component", F.coalesce("act", "component")).drop("act"))
 
 
 def _score(own: Column, other: Column, shares_collaborator: Column, rules: MatchRules) -> Column:
-    length = F.least(F.length(own["key"]), F.length(other["key"]), F.lit(rules.full_name_length))
+    length = F.least(F.length(own["key"]), F.length(other["key"]))
     namesakes = F.greatest(own["namesakes"], other["namesakes"])
     both_tagged = F.least(F.size(own["genres"]), F.size(other["genres"])) > 0
     shares_genre = F.arrays_overlap(own["genres"], other["genres"])
@@ -175,8 +213,5 @@ def _score(own: Column, other: Column, shares_collaborator: Column, rules: Match
         (distance <= rules.similar_within, rules.similar_sound),
         (distance > rules.different_beyond, rules.different_sound),
     ]
-    return (
-        length * rules.per_name_character
-        + F.log2(namesakes) * rules.per_doubling_of_namesakes
-        + sum(F.when(holds, points).otherwise(0.0) for holds, points in findings)
-    )
+    support = sum(F.when(holds, points).otherwise(0.0) for holds, points in findings)
+    return rules.name_score(length, namesakes) + support

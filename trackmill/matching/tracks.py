@@ -49,7 +49,10 @@ def reissue_groups(tracks: DataFrame, tolerance_ms: int = 2000) -> DataFrame:
     )
 
 
-def similar_tracks(tracks: DataFrame, k: int = 5) -> DataFrame:
-    """For each track that has all unit features, the `k` tracks that are nearest in them."""
-    described = tracks.dropna(subset=UNIT_FEATURES)
-    return nearest_neighbours(described.select("id", F.array(*UNIT_FEATURES).alias("vector")), k)
+def similar_tracks(tracks: DataFrame, k: int = 5, reach: float = 0.5) -> DataFrame:
+    """For each track that has all unit features, `k` tracks that are nearest in them.
+
+    The default `reach` finds well over 90% of the true neighbours; 1 finds all.
+    """
+    points = tracks.dropna(subset=UNIT_FEATURES).select("id", F.array(*UNIT_FEATURES).alias("vector"))
+    return nearest_neighbours(points, k, reach)
