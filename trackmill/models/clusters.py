@@ -18,7 +18,7 @@ Centres = Sequence[Sequence[float]]
 
 # Clusters are final once at most this share of the tracks would move to another centre.
 _MAX_UNSETTLED_SHARE = 0.01
-_MAX_CORRECTIONS = 50
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,8 @@ def cluster_by_sound(tracks: DataFrame, k: int = 8, seed: int = 0) -> Clustering
     k = min(k, sounds.rows)
     if k > 1:
         vectors = sounds.frame.withColumn("features", array_to_vector(F.array(*UNIT_FEATURES)))
-        model = KMeans(k=k, weightCol="tracks", seed=seed, tol=2e-3, maxIter=30).fit(vectors)
-        anchors = [centre.tolist() for centre in model.clusterCenters()]
+        learner = KMeans(k=k, weightCol="tracks", seed=seed, tol=2e-3, maxIter=_UNTIL_CONVERGED)
+        anchors = [centre.tolist() for centre in learner.fit(vectors).clusterCenters()]
     else:
         anchors = [[0.0] * len(UNIT_FEATURES)]
     anchors, clusters = _settle(sounds.frame, anchors, k)
@@ -65,10 +65,14 @@ def cluster_by_sound(tracks: DataFrame, k: int = 8, seed: int = 0) -> Clustering
 def _settle(sounds: DataFrame, anchors: Centres, k: int) -> tuple[Centres, list[Row]]:
     """Refill empty clusters and move the anchors until hardly any track changes its cluster.
 
-    Returns the anchors that tracks are assigned by, and the clusters that they give.
+    Returns the anchors that tracks are assigned by, and the clusters that they give. Each step
+    lowers the sum of squares, so anchors recur only if sounds are too close to be told apart.
     """
-    clusters = _clusters(sounds, anchors)
-    for _ in range(_MAX_CORRECTIONS if k > 1 else 0):
+    clusters, tried = _clusters(sounds, anchors), []
+    while k > 1:
+        if anchors in tried:
+            raise ArithmeticError(f"the sounds cannot be divided into {k} settled clusters")
+        tried.append(anchors)
         if len(clusters) < k:
             remoteness = F.array_min(_squared_distances(anchors))
             remotest = sounds.orderBy(remoteness.desc()).select(*UNIT_FEATURES).first()

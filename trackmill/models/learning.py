@@ -34,6 +34,8 @@ PLAUSIBLE_RANGES = {
 _MAX_DEVIATIONS = 4.0
 _CONSTANT = 1e-9
 _PENALTY = 1e-3
+# The penalty makes the objective strongly convex, so its tolerance always ends a fit.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def is_held_out(identifier: Column) -> Column:
@@ -78,7 +80,7 @@ def classify(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     if labels["low"] == labels["high"]:
         probability = F.lit(None).cast("double")
     else:
-        learner = LogisticRegression(regParam=_PENALTY, maxIter=30, family="binomial")
+        learner = LogisticRegression(regParam=_PENALTY, maxIter=_UNTIL_CONVERGED, family="binomial")
         probability = 1 / (1 + F.exp(-_fit(learner, scaled, inputs)))
     return scaled.select(*rows.columns, probability.alias("probability"))
 
