@@ -16,6 +16,7 @@ _ENVELOPE = [
     ("received_at", pa.timestamp("us")),
 ]
 _LINES = [("file_name", pa.string()), ("line_no", pa.int64()), ("line_text", pa.string())]
+_LISTING = [("release_id", pa.int64()), ("track_no", pa.int32()), ("track_id", pa.string())]
 _TRACK = [(name, pa.string()) for name in TRACK_COLUMNS]
 _ARTIST = [(name, pa.string()) for name in ARTIST_COLUMNS]
 SCHEMAS = {
@@ -23,6 +24,7 @@ SCHEMAS = {
     "raw_artists": pa.schema(_ARTIST),
     "track_updates": pa.schema([*_ENVELOPE, ("op", pa.string()), *_TRACK]),
     "artist_updates": pa.schema([*_ENVELOPE, *_ARTIST]),
+    "release_tracks": pa.schema(_LISTING),
     "track_csv_lines": pa.schema(_LINES),
     "artist_csv_lines": pa.schema(_LINES),
 }
@@ -71,6 +73,7 @@ class HostileCatalogue:
             "artist_updates": self.feed(self.artist_update, 300, days=30),
             "track_csv_lines": self.deliveries(self.track, TRACK_COLUMNS),
             "artist_csv_lines": self.deliveries(self.artist, ARTIST_COLUMNS),
+            "release_tracks": [self.listing() for _ in range(900)],
         }
 
     def mostly(self, usual, odd: Sequence, odd_share: float = 0.15):
@@ -115,6 +118,10 @@ class HostileCatalogue:
             "popularity": self.mostly(pick.randrange(101), ODD_INTS, 0.2),
         }
 
+    def listing(self) -> dict:
+        track_id = self.mostly(self.key("t", 900), [None, "T1"], 0.03)
+        return {"release_id": int(self.key("", 60)), "track_no": 1, "track_id": track_id}
+
     def track_update(self) -> dict:
         op = self.mostly("upsert", ["delete", "delete", "DELETE"], 0.25)
         steady = {"name": "Dawn", "popularity": "50", "explicit": None, "release_date": "1999"}

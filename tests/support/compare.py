@@ -11,6 +11,7 @@ TABLES = (
     "raw_artists",
     "track_updates",
     "artist_updates",
+    "release_tracks",
     "track_csv_lines",
     "artist_csv_lines",
 )

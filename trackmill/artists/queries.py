@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmill.artists import genres, summaries
+from trackmill.artists import genres, releases, summaries
 from trackmill.artists.credits import credit_bridge, orphan_credits
 from trackmill.plans.catalogue import Catalogue
 from trackmill.sources.lake import Lake
@@ -33,9 +33,11 @@ def artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's singles, EPs and albums, inferred from shared release dates."""
-    columns = ["id", "id_artists", "release_date", "duration_ms", "popularity"]
-    return summaries.release_summary(Catalogue(spark, data_dir).unique_tracks(*columns))
+    """Every release with its artist and its type: single, EP, album or compilation."""
+    catalogue = Catalogue(spark, data_dir)
+    columns = ["id", "id_artists", "duration_ms", "popularity", "release_year"]
+    tracks = catalogue.unique_tracks(*columns)
+    return releases.release_summary(catalogue.table("release_tracks"), tracks)
 
 
 def top_artists_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:

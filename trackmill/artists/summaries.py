@@ -5,17 +5,11 @@ from pyspark.sql import functions as F
 
 from trackmill.artists.credits import track_credits
 from trackmill.functions.bands import HIT_POPULARITY
-from trackmill.functions.numbers import duration_minutes
 from trackmill.functions.text import first_entry
 from trackmill.operators.aggregates import SUBTOTALS, group_count, subtotals
 from trackmill.operators.ordering import top_per_group
 from trackmill.operators.runs import number_runs
 
-# Where a single ends and an EP begins, and where an EP ends and an album begins.
-MAX_SINGLE_TRACKS = 3
-MAX_EP_TRACKS = 6
-MIN_ALBUM_MINUTES = 30
-
 
 def artist_summary(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Every artist's output, career span and best track; counts are 0 without tracks."""
@@ -30,7 +24,7 @@ def artist_summary(tracks: DataFrame, artists: DataFrame) -> DataFrame:
             F.max("release_year").alias("last_year"),
             F.size(F.collect_set("release_year")).cast("bigint").alias("active_years"),
             F.avg("popularity").alias("avg_popularity"),
-            _top_track_id(),
+            F.min(best_track_first())["id"].alias("top_track_id"),
         )
     )
     profiles = artists.select(F.col("id").alias("artist_id"), "name", "followers")
@@ -38,33 +32,10 @@ def artist_summary(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     return profiles.join(output, "artist_id", "left").fillna(0, counts)
 
 
-def release_summary(tracks: DataFrame) -> DataFrame:
-    """The singles, EPs and albums that the tracks imply, since the export names no releases.
-
-    A release is all tracks of one lead artist with the same release date.
-    """
-    lead = first_entry(F.col("id_artists")).alias("lead_id")
-    count = F.count("*")
-    minutes = duration_minutes(F.sum(F.when(F.col("duration_ms") > 0, F.col("duration_ms"))))
-    release_type = (
-        F.when((count > MAX_EP_TRACKS) | (minutes >= MIN_ALBUM_MINUTES), "album")
-        .when(count > MAX_SINGLE_TRACKS, "ep")
-        .otherwise("single")
-    )
-    releases = tracks.groupBy(lead, "release_date").agg(
-        release_type.alias("release_type"),
-        count.alias("total_tracks"),
-        minutes.alias("total_minutes"),
-        F.avg("popularity").alias("avg_popularity"),
-        _top_track_id(),
-    )
-    return releases.where(F.col("lead_id").isNotNull())
-
-
-def _top_track_id() -> Column:
+def best_track_first() -> Column:
+    """A struct with a track's `id` that is least for the most popular track."""
     popularity = F.col("popularity")
-    best_first = F.struct(popularity.isNull(), -popularity.cast("bigint"), "id")
-    return F.min(best_first)["id"].alias("top_track_id")
+    return F.struct(popularity.isNull(), -popularity.cast("bigint"), "id")
 
 
 def top_artists_per_decade(tracks: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:

@@ -14,13 +14,14 @@ def weekly_movers(tracks: DataFrame, track_updates: DataFrame, k: int = 10) -> D
     """Per week, the `k` tracks that rose most (`up`) and the `k` that fell most (`down`).
 
     A track's last score of the week is compared with its last score before, which at first is that
-    of the unique `tracks`. Scores outside 0 to 100 are ignored.
+    of the unique `tracks`. Scores outside 0 to 100 are ignored. A track that ends a week deleted is
+    not in that week's chart, and has no score to be compared with if it comes back later.
     """
     changes = track_changes(track_updates, ["name", "popularity", "release_date"])
     weekly = changes.withColumn("week_start", week_start(F.col("changed_at")))
     # The export's scores have no week, which puts them first.
     scores = weekly.unionByName(tracks.select("id", "popularity"), allowMissingColumns=True)
-    valid = scores.where(in_valid_range("popularity"))
+    valid = scores.where(in_valid_range("popularity") | F.col("is_deleted"))
     closing = greatest_per_key(valid, ["id", "week_start"], CHANGE_ORDER)
 
     previous = F.lag("popularity").over(Window.partitionBy("id").orderBy("week_start"))

@@ -1,7 +1,11 @@
 WITH closing AS (
-    SELECT date_trunc('week', changed_at)::DATE AS week_start, id, name, popularity
+    SELECT
+        date_trunc('week', changed_at)::DATE AS week_start,
+        id,
+        name,
+        if(op = 'delete', NULL, popularity) AS score
     FROM accepted_updates
-    WHERE op <> 'delete' AND popularity BETWEEN 0 AND 100
+    WHERE op = 'delete' OR popularity BETWEEN 0 AND 100
     QUALIFY row_number() OVER (
         PARTITION BY id, week_start ORDER BY changed_at DESC, update_id DESC
     ) = 1
@@ -9,10 +13,8 @@ WITH closing AS (
 moves AS (
     SELECT
         closing.*,
-        closing.popularity - coalesce(
-            lag(closing.popularity) OVER (PARTITION BY closing.id ORDER BY week_start),
-            track.popularity
-        ) AS change,
+        score - lag(score, 1, track.popularity) OVER (PARTITION BY closing.id ORDER BY week_start)
+            AS change,
         if(change > 0, 'up', 'down') AS direction
     FROM closing
     LEFT JOIN unique_tracks AS track
@@ -23,7 +25,7 @@ SELECT
     direction,
     (row_number() OVER (PARTITION BY week_start, direction ORDER BY abs(change) DESC, id))::INTEGER
         AS mover_rank,
-    id, name, popularity, change
+    id, name, score AS popularity, change
 FROM moves
 WHERE change <> 0
 QUALIFY mover_rank <= 10

@@ -17,6 +17,7 @@ class Catalogue:
 
     - `raw_tracks`, `raw_artists`: the exports, every field as text.
     - `track_updates`, `artist_updates`: the change feeds that follow the exports.
+    - `release_tracks`: the track list of each release.
     - `track_csv_lines`, `artist_csv_lines`: delivered CSV files, one row per line.
     """
 

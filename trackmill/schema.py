@@ -67,6 +67,7 @@ INPUT_SCHEMAS = {
     "raw_artists": _text(*ARTIST_COLUMNS),
     "track_updates": f"{_UPDATE}, op string, {_text(*TRACK_COLUMNS)}",
     "artist_updates": f"{_UPDATE}, {_text(*ARTIST_COLUMNS)}",
+    "release_tracks": "release_id bigint, track_no int, track_id string",
     "track_csv_lines": _LINES,
     "artist_csv_lines": _LINES,
 }
