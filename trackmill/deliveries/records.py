@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.csv_fields import field_value, split_fields, without_byte_order_mark
-from trackmill.operators.aggregates import least_per_key
 from trackmill.operators.joins import lookup
 from trackmill.operators.rows import derive_once
 from trackmill.sources.scratch import Measured, measure
@@ -18,7 +17,11 @@ def file_headers(lines: DataFrame, columns: Sequence[str] = ()) -> Measured:
     `header_names` is empty if the line is badly quoted, so that no line fits the header.
     `positions` tells where each of `columns` first stands, from 0, and holds -1 for those absent.
     """
-    first_lines = least_per_key(lines, ["file_name"], ["line_no"])
+    numbers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    firsts = measure(numbers, highest=F.max("line_no"))
+    # The bound reaches the scan, so the text of the other lines is not even read.
+    early = lines.where(F.col("line_no") <= (firsts.metrics["highest"] or 0))
+    first_lines = lookup(early, firsts, ["file_name", "line_no"], "left_semi")
     text = without_byte_order_mark(F.col("line_text"))
     no_names = F.array().cast("array<string>")
     headers = first_lines.select(

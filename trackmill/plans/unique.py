@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.numbers import finite
-from trackmill.operators.aggregates import greatest_per_key, group_count
+from trackmill.operators.aggregates import greatest_per_key
 from trackmill.schema import AUDIO_FEATURES, TRACK_COLUMNS
 
 _TRACK_PRECEDENCE = ("popularity", *(c for c in TRACK_COLUMNS if c not in ("id", "popularity")))
@@ -39,14 +39,20 @@ def unique_tracks(base: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def unique_tracks_with_conflicts(base: DataFrame) -> DataFrame:
-    """The unique tracks, with each id's `source_rows` and its distinct `version_count`."""
-    versions = group_count(_identified(base), base.columns, "copies")
+    """The unique tracks, with each id's `source_rows` and its distinct `version_count`.
+
+    Versions are told apart by a 64-bit hash, so that whole rows are shuffled only once.
+    """
+    rows = _identified(base)
+    # A hash skips nulls, so it is also told where they are.
+    version = F.xxhash64(*base.columns, *map(F.isnull, base.columns))
+    counts = rows.groupBy("id").agg(F.count_distinct(version).alias("version_count"))
     others = [name for name in base.columns if name not in TRACK_COLUMNS]
-    tracks = versions.groupBy("id").agg(
+    winners = rows.groupBy("id").agg(
         F.max(F.struct(*_TRACK_PRECEDENCE, *others)).alias("winner"),
-        F.sum("copies").alias("source_rows"),
-        F.count("*").alias("version_count"),
+        F.count("*").alias("source_rows"),
     )
+    tracks = winners.join(counts, "id")
     return tracks.select("*", "winner.*").select(*base.columns, "source_rows", "version_count")
 
 
