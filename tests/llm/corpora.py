@@ -15,7 +15,7 @@ ODD_TEXTS = (
     "x",
     "12 34 !?",
     "Two\x0bWORDS",
-    "naïve café 語 😀 é     İstanbul \x00 \x1c end\r\n",
+    "naïve café 語 😀 e\u0301 \u00a0 \u2003 İstanbul \x00 \x1c end\r\n",
     "<|endoftext|> a\n <|endoftext|>b <|startoftext|> <s> ▁ c ▁d",
     "  it's  they 've\n\n'll  ",
 )

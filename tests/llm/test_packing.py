@@ -69,7 +69,8 @@ def test_documents_of_one_topic_share_their_sequences(spark):
     sequences = grouped(pieces, "sequence_id", "offset").values()
     mixed = sum(len({piece.doc_id % 8 for piece in sequence}) > 1 for sequence in sequences)
     assert mixed < 0.15 * len(sequences)
-    assert sorted(pack(documents(spark, texts).repartition(7), window=200).collect()) == sorted(pieces)
+    repartitioned = documents(spark, texts).repartition(7)
+    assert sorted(pack(repartitioned, window=200).collect()) == sorted(pieces)
 
 
 def test_null_ids_repeated_rows_and_empty_tables(spark):

@@ -38,7 +38,8 @@ def assert_query_matches_sql(spark, folder, files):
 def test_results_match_brute_force_with_many_ties(spark, magnitude, block_rows):
     rng = random.Random(magnitude)
     rows = [(n, [rng.randint(-magnitude, magnitude) for _ in range(4)]) for n in range(200)]
-    rows += [(n, [magnitude] * 4) for n in range(200, 300)] + [(300, [0] * 4), (320, []), (340, [1])]
+    rows += [(n, [magnitude] * 4) for n in range(200, 300)]
+    rows += [(300, [0] * 4), (320, []), (340, [1])]
     rng.shuffle(rows)
     asked = [row for row in rows if row[0] % 20 == 0]
     result = top_k(vectors(spark, asked), vectors(spark, rows).repartition(3), 7, block_rows)

@@ -32,6 +32,7 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _BATCH_CHARS = 1 << 18
 _AUDITS_AT_ONCE = 4096
 _FORMATTED = "conv_id long, part long, text string, ids array<int>, loss_mask array<boolean>"
+_READ_BACK = "conv_id long, part long, text string, loss string"
 _AUDIT = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
     " formatted_chars long"
@@ -107,7 +108,7 @@ def format_conversations(
     """Turn rows of `conv_id`, `turn`, `role` and `text` into training examples.
 
     The result has `conv_id`, the formatted `text`, its `ids`, and a `loss_mask` over exactly the
-    contents that the `loss_roles` wrote. `tokenizer` is the path of a byte-level `.json` vocabulary.
+    contents that the `loss_roles` wrote. `tokenizer` is the path of a byte-level `.json` file.
     A conversation is one row, unless it exceeds `part_chars` or has too many turns for one task.
     Then it is divided between turns, and its rows in ascending `part` add up to the whole.
 
@@ -159,7 +160,7 @@ def audit_conversations(formatted: DataFrame, tokenizer: str) -> DataFrame:
         for some in batched(audits, _AUDITS_AT_ONCE):
             yield {name: [audit[name] for audit in some] for name in some[0]}
 
-    parts = map_partitions(formatted, read_back, "conv_id long, part long, text string, loss string")
+    parts = map_partitions(formatted, read_back, _READ_BACK)
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return map_partitions(in_order, digests, _AUDIT)
 

@@ -172,7 +172,7 @@ def _weigh_top(grams: DataFrame, depth: int, top_depth: int) -> _Top:
 
 
 def _grams(texts: Texts, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each coded byte behind the `depth` bytes before it, as an integer. End bytes pad the start."""
+    """Each coded byte behind the `depth` before it, as an integer. End bytes pad the start."""
     each = texts.slices(texts.offsets[:-1], texts.offsets[1:])
     coded = [b" ".join(text.lower().split()) + _END for text in each]
     views = [np.ndarray(len(text), ">i8", 7 * _END + text, strides=(1,)) for text in coded]

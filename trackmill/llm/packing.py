@@ -114,9 +114,10 @@ def pack_by_retrieval(
     """Pack the tokens of each `text`, followed by `end_id`, into sequences of `window` tokens.
 
     The result has a row per piece: its `doc_id`, its `start` among the document's `doc_tokens`, its
-    `length`, its `ids` as little-endian unsigned 32-bit integers, and the `sequence_id` and `offset`
-    where it lies. `tokenizer` is the path of a vocabulary. The text is shuffled once, by a hash of
-    the row, into shards of about `shard_bytes`, so no topic or group of copies makes a large one.
+    `length`, its `ids` as little-endian unsigned 32-bit integers, and its `sequence_id` and
+    `offset`. `tokenizer` is the path of a vocabulary. The text is shuffled once, by a hash of the
+    row, into shards of about `shard_bytes`, so no topic or group of copies makes a large one. Seeds
+    search their own shard: larger shards give closer neighbours, at more work per seed.
 
     A null or empty text is only its `end_id`. Null ids and repeated rows are packed like any other.
     """

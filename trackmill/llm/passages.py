@@ -185,7 +185,8 @@ def _signatures(batch: pa.RecordBatch, rule: PassageRule, by_content: bool) -> C
 
 def _passages(words: Words, rule: PassageRule) -> np.ndarray:
     """The first word of every passage."""
-    return ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - rule.passage_words + 1, 0))
+    counts = np.maximum(np.diff(words.offsets) - rule.passage_words + 1, 0)
+    return ranges(words.offsets[:-1], counts)
 
 
 def _band(
