@@ -43,7 +43,9 @@ def silver_of(spark, **release_dates):
         (ArtistStore, "unique_artists", "silver_artists_patch"),
     ],
 )
-def test_merging_day_by_day_equals_one_merge(hostile, lake, store_type, export, definition, backwards):
+def test_merging_day_by_day_equals_one_merge(
+    hostile, lake, store_type, export, definition, backwards
+):
     store, feed = store_type(lake), hostile.table(store_type.feed_name)
     store.load(getattr(hostile, export)())
     arrival = F.col("received_at").cast("date")

@@ -64,8 +64,8 @@ def test_columns_bind_by_the_header_of_each_file_in_a_folder(spark, tmp_path):
     rows = read_export(spark, str(folder), ["id", "name", "tempo"], required=["id"]).rows
     assert rows.columns == ["id", "name", "tempo", "disc.no"]
     stored = parquet.overwrite_parquet(rows, str(tmp_path / "out"))
-    expected = [("t1", 'say "hi", ok', None, "2"), ("t2", None, "99", None), ("t3", None, "80", None)]
-    assert_same_rows(stored.collect(), expected)
+    expected = [("t1", 'say "hi", ok', None, "2"), ("t2", None, "99", None)]
+    assert_same_rows(stored.collect(), [*expected, ("t3", None, "80", None)])
     with pytest.raises(MissingColumns, match="name, tempo"):
         read_export(spark, str(folder), ["id", "name", "tempo"], required=["tempo", "name"])
 
@@ -78,7 +78,8 @@ def test_one_file_is_read_in_parallel_and_stray_quotes_cost_only_their_lines(spa
         assert export.rows.rdd.getNumPartitions() > 10
         assert "Exchange" not in physical_plan(export.rows)
         assert (export.rows.count(), export.broken_lines) == (998, 2)
-        assert_same_rows(export.broken.drop("file_name").collect(), [(12, lines[11]), (901, lines[900])])
+        broken = export.broken.drop("file_name").collect()
+    assert_same_rows(broken, [(12, lines[11]), (901, lines[900])])
 
 
 def test_splits_and_blocks_do_not_change_what_a_broken_file_holds(spark, tmp_path, monkeypatch):

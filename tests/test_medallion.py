@@ -216,7 +216,8 @@ def test_resume_keeps_nothing_of_another_export_or_other_settings(lake, tmp_path
     refresh(lake, export)
     export_of(tmp_path / "tracks.csv", {"release_date": "2001"})
     for strict, expected in [(False, "built"), (False, "kept"), (True, "built")]:
-        assert set(actions(refresh(lake, export, resume=True, strict=strict)).values()) == {expected}
+        report = refresh(lake, export, resume=True, strict=strict)
+        assert set(actions(report).values()) == {expected}
     assert column(lake.spark.read.parquet(lake.gold("decade_summary")), "decade") == [2000]
 
 

@@ -86,8 +86,9 @@ def test_conflicts_are_counted_per_column_and_id(spark):
 def test_missing_features_come_from_the_artist_and_then_the_decade(spark):
     rows = [track("1", energy=0.2), track("2", year=1970, energy=0.4), track("3", "b", energy=0.8)]
     rows += [track("by artist", energy=7), track("by decade", "c"), track("neither", "d", 2010)]
+    imputed = impute_features(base_of(spark, *rows))
     assert_same_rows(
-        impute_features(base_of(spark, *rows)).where("feature = 'energy'").drop("feature").collect(),
+        imputed.where("feature = 'energy'").drop("feature").collect(),
         [("by artist", 0.3, "artist"), ("by decade", 0.5, "decade"), ("neither", None, None)],
     )
 

@@ -1,4 +1,4 @@
-"""The stored change log: a folder per day of arrival, with a file per hour until it is compacted."""
+"""The stored change log: a folder per day of arrival, with hourly files until it is compacted."""
 
 import math
 from datetime import date
@@ -32,7 +32,9 @@ class UpdateLog:
         """All updates, with their `received_date`."""
         return read_parquet(self.spark, self.path, f"{INPUT_SCHEMAS['track_updates']}, {DAY} date")
 
-    def compact(self, rows_per_file: int = ROWS_PER_FILE, max_days: int | None = None) -> list[date]:
+    def compact(
+        self, rows_per_file: int = ROWS_PER_FILE, max_days: int | None = None
+    ) -> list[date]:
         """Rewrite each closed day that has more files than its rows need, and return these days.
 
         The latest day is still open and stays untouched. One job writes all new files, and the days

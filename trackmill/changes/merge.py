@@ -77,8 +77,8 @@ class TrackStore(_Store):
         """The current tracks, with the `last_update_id` of those that an update has changed."""
         exported = self._exports.read()
         merged = apply_changes(exported, latest_changes(accepted_changes(self._updates())))
-        last_update = F.col("update_id").alias("last_update_id")
-        return merged.where(~F.col("is_deleted")).select(*map(quoted, exported.columns), last_update)
+        columns = [*map(quoted, exported.columns), F.col("update_id").alias("last_update_id")]
+        return merged.where(~F.col("is_deleted")).select(*columns)
 
 
 class ArtistStore(_Store):

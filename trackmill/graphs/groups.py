@@ -98,9 +98,9 @@ class GroupGraph(Graph):
             favourites = _winners(by_circle.frame.toDF("circle", "label", "weight"), "circle")
             placed = lookup(votes, self._circles, ["id"], costly_facts=True)
             direct = lookup(placed, by_circle, ["circle", "label"], costly_facts=True).fillna(0)
-            votes = direct.select("id", "label", (F.col("weight") + F.col("shared")).alias("weight"))
+            total = (F.col("weight") + F.col("shared")).alias("weight")
             followed = lookup(self._circles.frame, favourites, ["circle"], "inner")
-            votes = votes.unionByName(followed.drop("circle"))
+            votes = direct.select("id", "label", total).unionByName(followed.drop("circle"))
         return _winners(votes, "id").drop("weight")
 
     def inside_shares(self, labels: Measured) -> DataFrame:

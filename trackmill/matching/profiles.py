@@ -143,11 +143,11 @@ def _matches(
     means = [F.avg(F.when(in_valid_range(name), F.col(name))) for name in UNIT_FEATURES]
     sounds = recordings.groupBy("id").agg(F.array(*means).alias("sound"))
     own = F.struct("key", "namesakes", "genres", "sound").alias("own")
-    evidence = checkpoint(doubtful.join(sounds, "id", "left").select("id", "key", "other_keys", own))
+    evidence = doubtful.join(sounds, "id", "left").select("id", "key", "other_keys", own)
 
     named = lookup(collaborators, doubtful.select("id", "key", "other_keys"), ["id"])
     sharing = _namesake_pairs(checkpoint(named), on=["other_id"]).select("src", "dst").distinct()
-    compared = _namesake_pairs(evidence, on=[]).join(
+    compared = _namesake_pairs(checkpoint(evidence), on=[]).join(
         sharing.withColumn("shares_collaborator", F.lit(True)), ["src", "dst"], "left"
     )
     score = _score(F.col("a.own"), F.col("b.own"), F.col("shares_collaborator"), rules)
@@ -187,11 +187,12 @@ def _separate_collaborators(
     at_src, at_dst = (components.frame.toDF(end, "component") for end in ("src", "dst"))
     placed = lookup(collaborators.toDF("src", "dst"), components.bounding(at_src), ["src"])
     conflicts = measure(
-        lookup(placed, components.bounding(at_dst), ["dst", "component"], "left_semi", True)
+        lookup(checkpoint(placed), components.bounding(at_dst), ["dst", "component"], "left_semi")
     )
     if conflicts.rows == 0:
         return chained
-    affected = lookup(at_src, conflicts.frame.select("component").distinct(), ["component"], "inner")
+    disputed = conflicts.frame.select("component").distinct()
+    affected = lookup(at_src, disputed, ["component"], "inner")
     pairs = links.join(affected, "src").unionByName(conflicts.frame, allowMissingColumns=True)
     acts = pairs.groupBy("component").applyInPandas(divide, "id string, act string")
     regrouped = chained.join(acts, "id", "left")

@@ -54,5 +54,6 @@ def similar_tracks(tracks: DataFrame, k: int = 5, reach: float = 0.5) -> DataFra
 
     The default `reach` finds well over 90% of the true neighbours; 1 finds all.
     """
-    points = tracks.dropna(subset=UNIT_FEATURES).select("id", F.array(*UNIT_FEATURES).alias("vector"))
+    described = tracks.dropna(subset=UNIT_FEATURES)
+    points = described.select("id", F.array(*UNIT_FEATURES).alias("vector"))
     return nearest_neighbours(points, k, reach)

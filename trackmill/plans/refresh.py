@@ -174,7 +174,7 @@ def side_by_side(
             raise
 
     with ThreadPoolExecutor(max_jobs) as pool:
-        jobs = {table: pool.submit(inheritable_thread_target(spark)(run), table) for table in tables}
+        jobs = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in tables}
         try:
             failures = {table: job.exception() for table, job in jobs.items() if job.exception()}
         finally:

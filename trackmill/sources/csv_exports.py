@@ -17,7 +17,7 @@ LINE_COUNT = "_line_count"
 # Exports follow RFC 4180: inner quotes are doubled and quoted fields may hold line breaks.
 _QUOTING = {"quote": '"', "escape": '"'}
 # An absent field is null anyway. Naming a noncharacter here keeps `""` as empty text.
-_FIELD_OPTIONS = {**_QUOTING, "nullValue": "￿￾"}
+_FIELD_OPTIONS = {**_QUOTING, "nullValue": "\uffff\ufffe"}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # For Spark's own reader: stop at a broken record or a differing header rather than guess.

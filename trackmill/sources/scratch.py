@@ -3,6 +3,8 @@
 Whatever a lost executor held can be recomputed from there.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -26,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to every executor, that holds checkpoints and scratch tables.
 
     A cluster must name it in `spark.checkpoint.dir`. Only a local session falls back to a
-    temporary folder.
+    temporary folder of its own, which lasts until the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -34,6 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="trackmill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -88,8 +88,8 @@ class EditSessionsStream(FeedJob):
         return self._join_sessions(edits.toDF(*self._SESSION, "id", "upserts").dropna())
 
     def read(self) -> DataFrame:
-        sessions = self.table.read().groupBy(*self._SESSION)
-        return sessions.agg(F.sum("upserts").alias("upsert_count"), F.count("*").alias("track_count"))
+        counts = F.sum("upserts").alias("upsert_count"), F.count("*").alias("track_count")
+        return self.table.read().groupBy(*self._SESSION).agg(*counts)
 
     def _join_sessions(self, sessions: DataFrame) -> DataFrame:
         """Join the sessions that overlap or lie within `max_gap` of each other.

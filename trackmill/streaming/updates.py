@@ -29,7 +29,8 @@ def new_updates(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
     seen = updates.agg(
         F.min(delivery).alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     )
-    return seen.where("is_new").select("update_id", "first.*").withColumn("timeliness", timeliness())
+    new = seen.where("is_new").select("update_id", "first.*")
+    return new.withColumn("timeliness", timeliness())
 
 
 class FeedJob(StreamJob):
