@@ -3,7 +3,8 @@
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.frames import frame
+from tests.support.frames import frame, physical_plan
+from trackmill.deliveries import records
 from trackmill.deliveries.audit import audit_deliveries, infer_delivery_types
 from trackmill.deliveries.load import QUARANTINED_LINES_TABLE, refresh_from_deliveries
 from trackmill.deliveries.multiline import scan_multiline_deliveries
@@ -110,3 +111,17 @@ def test_one_large_file_with_line_breaks_is_loaded_in_splits(spark, lake, tmp_pa
     assert_same_rows(silver.collect(), [(str(n), f"line\n\nbreak {n}") for n in range(1000)])
     (broken,) = spark.read.parquet(lake.quarantine(QUARANTINED_LINES_TABLE)).collect()
     assert (broken.line_no, broken.line_count) == (3002, 2)
+
+
+def test_finding_headers_does_not_sort_the_text_of_other_lines(sample, monkeypatch):
+    plans, measure = [], records.measure
+
+    def record_plan(df, **metrics):
+        plans.append(physical_plan(df))
+        return measure(df, **metrics)
+
+    monkeypatch.setattr(records, "measure", record_plan)
+    records.file_headers(sample.table("track_csv_lines"))
+    numbers, texts = plans
+    assert "line_text" not in numbers
+    assert "<= 1)" in texts and "Sort" not in texts

@@ -12,9 +12,9 @@ from tests.support.compare import assert_same_rows
 from tests.support.frames import column, frame, physical_plan
 from trackmill.operators import aggregates, ordering, reports, rows, scans
 from trackmill.operators.cooccurrence import member_pairs
-from trackmill.operators.distributions import exact_quantiles, value_counts
+from trackmill.operators.distributions import bracketed, exact_quantiles, value_counts
 from trackmill.operators.joins import lookup
-from trackmill.operators.moments import table_moments
+from trackmill.operators.moments import complete_moments, table_moments
 from trackmill.operators.neighbours import nearest_neighbours
 from trackmill.operators.skew import HotKeys
 
@@ -176,10 +176,11 @@ def test_long_lists_give_each_pair_once(spark):
     assert_same_rows(pairs.collect(), expected)
 
 
-def test_moments_are_stable_far_from_zero_and_spot_constants(spark):
+@pytest.mark.parametrize("moments_of", [table_moments, complete_moments])
+def test_moments_are_stable_far_from_zero_and_spot_constants(spark, moments_of):
     data = np.random.default_rng(0).normal(size=(500, 2)) @ [[1, 0.5], [0, 1]] + [1e9, 0]
     values = frame(spark, "a double, b double, c double", [(*row, 0.1) for row in data.tolist()])
-    moments = table_moments(values.repartition(7), ["a", "b", "c"])
+    moments = moments_of(values.repartition(7), ["a", "b", "c"])
     assert moments.rows == 500
     assert moments.deviations == pytest.approx([*data.std(axis=0), 0], rel=1e-6, abs=0)
     assert moments.correlations[:2, :2] == pytest.approx(np.corrcoef(data.T), rel=1e-5)
@@ -220,3 +221,12 @@ def test_few_points_have_few_neighbours(spark, count):
     points = np.arange(count * 2.0).reshape(count, 2) ** 2
     vectors = frame(spark, "id int, vector array<double>", enumerate(points.tolist()))
     assert_exact_neighbours(nearest_neighbours(vectors, 5).collect(), points, 5)
+
+
+def test_bracketing_keeps_the_quantiles_and_leaves_few_distinct_values(spark):
+    value = F.when(F.col("id") % 3 == 0, 0.3).otherwise(F.rand(1)).alias("value")
+    values = spark.range(60_000, numPartitions=7).select((F.col("id") < 500).alias("key"), value)
+    levels = [0.0, 0.25, 0.5, 0.95, 1.0]
+    before, after = (df.toPandas() for df in (values, bracketed(values, ["key"], levels)))
+    assert after.groupby("key").quantile(levels).equals(before.groupby("key").quantile(levels))
+    assert after.value.nunique() < 0.06 * before.value.nunique()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.operators.aggregates import group_count
-from trackmill.operators.distributions import exact_quantiles, value_counts
+from trackmill.operators.distributions import bracketed, exact_quantiles, value_counts
 from trackmill.operators.joins import lookup
 from trackmill.operators.moments import pair_moments
 from trackmill.operators.rows import finite_values
@@ -25,7 +25,8 @@ _GROUP = ("decade", "measure")
 def feature_quantiles(base: DataFrame) -> DataFrame:
     """Exact quartiles and the 95th percentile of each measure per decade."""
     values = finite_values(base, ["decade"], MEASURES, "measure")
-    return exact_quantiles(value_counts(values, _GROUP), _GROUP, QUANTILE_LEVELS)
+    counts = value_counts(bracketed(values, _GROUP, QUANTILE_LEVELS.values()), _GROUP)
+    return exact_quantiles(counts, _GROUP, QUANTILE_LEVELS)
 
 
 def feature_histograms(base: DataFrame, bins: int = 20) -> DataFrame:

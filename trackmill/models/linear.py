@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from trackmill.functions.ranges import in_valid_range
 from trackmill.models.learning import SOUND_AND_ERA
-from trackmill.operators.moments import table_moments
+from trackmill.operators.moments import complete_moments
 from trackmill.operators.rows import small_table
 from trackmill.schema import AUDIO_FEATURES
 from trackmill.sources.scratch import checkpoint
@@ -23,7 +23,7 @@ def popularity_coefficients(tracks: DataFrame) -> DataFrame:
     if the fit is not unique.
     """
     complete = tracks.where(in_valid_range("popularity")).dropna(subset=SOUND_AND_ERA)
-    moments = table_moments(complete, [*SOUND_AND_ERA, "popularity"])
+    moments = complete_moments(complete, [*SOUND_AND_ERA, "popularity"])
     among_inputs, with_popularity = moments.correlations[:-1, :-1], moments.correlations[:-1, -1]
 
     terms = [*SOUND_AND_ERA, "intercept"]
@@ -54,7 +54,7 @@ def principal_components(tracks: DataFrame, count: int = 2) -> SoundMap:
     between runs.
     """
     complete = checkpoint(tracks.select("id", *AUDIO_FEATURES).dropna())
-    moments = table_moments(complete, AUDIO_FEATURES)
+    moments = complete_moments(complete, AUDIO_FEATURES)
     variances, vectors = np.linalg.eigh(moments.correlations)
     features = moments.standardised()
 

@@ -4,20 +4,45 @@ Spark's exact `percentile` holds a group's values in the memory of one task. Cou
 first and scanning the counts in blocks gives the same answer for a group of any size.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.operators.aggregates import group_count
+from trackmill.operators.joins import lookup
 from trackmill.operators.scans import BLOCK, GroupSum, SumBefore, balanced_blocks, scan
 
+_SKETCH_ACCURACY = 1000
+# Twice the sketch's error in rank, and as much again for the two values around a quantile.
+_BRACKET = 4 / _SKETCH_ACCURACY
+
 
 def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group and distinct `value`, with its `frequency`."""
     return group_count(values, [*keys, "value"], "frequency")
 
 
+def bracketed(values: DataFrame, keys: Sequence[str], levels: Iterable[float]) -> DataFrame:
+    """Make most of each group's `value`s equal, without changing its quantiles at `levels`.
+
+    A sketch brackets each quantile. A value outside the brackets moves down to the edge of one, or
+    up if there is none below. That keeps the order, and leaves few distinct values to rank.
+    """
+    levels = sorted(levels)
+    shares = [min(max(level + side * _BRACKET, 0.0), 1.0) for side in (-1, 1) for level in levels]
+    sketch = F.percentile_approx("value", shares, _SKETCH_ACCURACY)
+    is_large = F.count("*") >= _SKETCH_ACCURACY
+    brackets = values.groupBy(*keys).agg(F.when(is_large, sketch).alias("edges"))
+
+    value, edge = F.col("value"), F.col("edges")
+    moved = F.greatest(edge[0], F.least(value, edge[len(levels)]))
+    for number in range(1, len(levels)):
+        within = F.least(value, edge[len(levels) + number])
+        moved = F.when(value >= edge[number], within).otherwise(moved)
+    return lookup(values, brackets, keys).select(*keys, moved.alias("value"))
+
+
 def cumulative_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to `value_counts` the group's `total` and how many of its values lie `below` each."""
     frequency = F.col("frequency")

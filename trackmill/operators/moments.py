@@ -1,14 +1,18 @@
 """Means, variances and covariances of many columns in one pass."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.numbers import finite
 
+# The summaries of all batches are merged by this many tasks, which each send on one.
+_MERGING_TASKS = 8
+
 
 def pair_moments(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and pair of `columns`, the moments over the rows where both are finite.
@@ -48,7 +52,7 @@ def _deviation(column: str) -> Column:
 
 @dataclass(frozen=True)
 class Moments:
-    """The moments of a table without nulls. A constant column correlates with nothing."""
+    """The moments of a table. A constant column correlates with nothing."""
 
     columns: tuple[str, ...]
     rows: int
@@ -65,7 +69,7 @@ class Moments:
 
 
 def table_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of `columns` over all rows, as small matrices."""
+    """The moments of `columns` as small matrices, each pair over the rows that have both."""
     size = len(columns)
     rows, means, deviations = 0, np.zeros(size), np.zeros(size)
     correlations = np.zeros((size, size))
@@ -74,3 +78,44 @@ def table_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
         if pair.i == pair.j:
             rows, means[pair.i], deviations[pair.i] = pair.pair_count, pair.mean, pair.deviation
     return Moments(tuple(columns), rows, means, deviations, correlations)
+
+
+def complete_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
+    """The `table_moments` of rows whose `columns` are all finite, by one matrix product per batch.
+
+    A summary is a matrix with a row each for the count, means, minima and maxima, and then the sums
+    of products around the means.
+    """
+    size = len(columns)
+
+    def merged(summaries: np.ndarray) -> np.ndarray:
+        counts, means, minima, maxima = summaries.swapaxes(0, 1)[:4]
+        mean = np.average(means, axis=0, weights=counts)
+        products = summaries[:, 4:].sum(axis=0) + (counts * (means - mean)).T @ (means - mean)
+        extremes = minima.min(axis=0), maxima.max(axis=0)
+        return np.vstack([counts.sum(axis=0), mean, *extremes, products])
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            values = np.column_stack(batch.columns)
+            mean, count = values.mean(axis=0), np.full(size, len(values))
+            products = (values - mean).T @ (values - mean)
+            summary = np.vstack([count, mean, values.min(axis=0), values.max(axis=0), products])
+            yield pa.record_batch({"summary": [summary.ravel()]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flat = (batch["summary"].flatten().to_numpy() for batch in filter(len, batches))
+        if parts := [merged(values.reshape(-1, size + 4, size)) for values in flat]:
+            yield pa.record_batch({"summary": [merged(np.stack(parts)).ravel()]})
+
+    numbers = df.select(*(F.col(name).cast("double") for name in columns))
+    batches = numbers.mapInArrow(summarise, "summary array<double>")
+    parts = batches.repartition(_MERGING_TASKS).mapInArrow(merge, batches.schema)
+    summaries = np.array(parts.collect()).reshape(-1, size + 4, size)
+    total = merged(summaries) if len(summaries) else np.zeros((size + 4, size))
+    (rows, *_), means, minima, maxima = total[:4]
+    covariances = total[4:] / max(rows, 1)
+    deviations = np.sqrt(covariances.diagonal()) * (minima < maxima)
+    scales = np.outer(deviations, deviations)
+    correlations = np.divide(covariances, scales, out=np.zeros_like(scales), where=scales > 0)
+    return Moments(tuple(columns), int(rows), means, deviations, correlations)
