@@ -48,7 +48,9 @@ def repeated_keys(
     answer = {**{f"first_{name}": kind for name, kind in own.items()}, "occurrences": "long"}
     kinds = {**own, **answer, "weight": "int", "key": "long", "batch": "long"}
     schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
-    dealt = map_partitions(texts, deal, "bucket long, batch long, pack binary")
+    # Packs depend on the order of the rows, which a task that is run again must see unchanged.
+    in_order = texts.sortWithinPartitions(*texts.columns)
+    dealt = map_partitions(in_order, deal, "bucket long, batch long, pack binary")
     found = stored(map_groups(dealt, "bucket", packs.resolve, schema))
 
     weight, delegate = F.col("weight"), ["key", "batch"]
