@@ -34,6 +34,8 @@ def test_the_samples_restore_every_predecessor_and_match(texts, limit):
     symbols = index.symbols.tolist()
     order = sorted(range(len(symbols)), key=lambda start: symbols[start:])
     positions, sources, lengths = map(np.concatenate, zip(*index.matching_statistics(limit)))
+    transform = np.repeat(index.run_symbols, index.run_lengths)
+    assert transform.tolist() == [symbols[start - 1] for start in order]
     assert positions.tolist() == list(range(len(symbols)))
     for source, start in zip(order, order[1:]):
         common = 0
@@ -45,7 +47,7 @@ def test_the_samples_restore_every_predecessor_and_match(texts, limit):
 def test_copies_add_hardly_any_runs():
     text = Prose(1).text(300)
     once, often = (RunLengthIndex.of(Texts.of(pa.array([text] * count))) for count in (1, 50))
-    assert len(often.first_samples) <= len(once.first_samples) + 5
+    assert len(often.run_lengths) <= len(once.run_lengths) + 5
 
 
 @pytest.mark.parametrize("length, crowd", [(100, 64), (100, 2), (7, 5)])

@@ -22,12 +22,14 @@ _STREAMED_POSITIONS = 1 << 18
 
 @dataclass(frozen=True)
 class RunLengthIndex:
-    """The runs of the transform of `symbols`, each as the text position of its first and last row.
+    """The transform of `symbols` as runs, with the text position of each run's first and last row.
 
     In `symbols`, every text is followed by a separator, and the last one by a terminal as well.
     """
 
     symbols: np.ndarray
+    run_symbols: np.ndarray
+    run_lengths: np.ndarray
     first_samples: np.ndarray
     last_samples: np.ndarray
 
@@ -38,8 +40,10 @@ class RunLengthIndex:
         separated = np.insert(shifted, texts.offsets[1:], _SEPARATOR)
         symbols = np.append(separated, np.uint16(_TERMINAL))
         suffixes = suffix_array(symbols)
-        runs = run_offsets(symbols[suffixes - 1])
-        return cls(symbols, suffixes[runs[:-1]], suffixes[runs[1:] - 1])
+        transform = symbols[suffixes - 1]
+        runs = run_offsets(transform)
+        firsts, lasts = runs[:-1], runs[1:] - 1
+        return cls(symbols, transform[firsts], np.diff(runs), suffixes[firsts], suffixes[lasts])
 
     def matching_statistics(
         self, limit: int
