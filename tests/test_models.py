@@ -165,5 +165,5 @@ def test_genre_suggestions_beat_the_commonest_genres(tracks, artists):
     assert hits > 2 * sum(bool(tags[artist] & commonest) for artist in held_out.index)
 
     relabelled = with_held_out(artists, "genres", F.regexp_replace("genres", r"\w+", "other"))
-    in_passes = genres.suggest_genres(tracks, relabelled, genres_per_pass=100)
-    assert_same_rows(in_passes.collect(), suggested.collect())
+    in_tiles = genres.suggest_genres(tracks, relabelled, tile_side=100)
+    assert_same_rows(in_tiles.collect(), suggested.collect())

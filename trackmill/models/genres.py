@@ -4,29 +4,28 @@ Each genre gets a least-squares score. All genres share one correlation matrix,
 just that matrix and one vector of sums per genre.
 """
 
-from collections.abc import Sequence
-from itertools import batched
+import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trackmill.artists.credits import track_credits
 from trackmill.functions.text import genre_entries
 from trackmill.models.learning import SOUND_AND_ERA, is_held_out, plausible
 from trackmill.operators.moments import table_moments
-from trackmill.sources.scratch import checkpoint
+from trackmill.operators.ordering import top_per_group
+from trackmill.sources.scratch import checkpoint, measure
 
-# Tasks receive the weights of this many genres at a time. More genres take more passes.
-GENRES_PER_PASS = 2048
+# A task scores about this many artists against as many genres at a time.
+TILE_SIDE = 2048
 
 _RIDGE = 0.05
-_SUGGESTIONS_TYPE = "array<struct<score: double, genre: string>>"
 
 
 def suggest_genres(
-    tracks: DataFrame, artists: DataFrame, count: int = 3, genres_per_pass: int = GENRES_PER_PASS
+    tracks: DataFrame, artists: DataFrame, count: int = 3, tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """The `count` likeliest genres of each credited artist that is untagged or held out."""
     means = [F.avg(plausible(name)).alias(name) for name in SOUND_AND_ERA]
@@ -52,35 +51,39 @@ def suggest_genres(
         .agg(F.count("*").alias("artists"), sums.alias("sums"))
     )
 
-    asking = described.where(~in_training).select(
-        "artist_id", "is_held_out", "sound", F.array().cast(_SUGGESTIONS_TYPE).alias("best")
-    )
-    for batch in batched(genres.toLocalIterator(), genres_per_pass):
-        asking = checkpoint(_improve(asking, batch, inverse, count))
-    suggestions = asking.select("*", F.posexplode("best.genre").alias("position", "genre"))
-    rank = (F.col("position") + 1).alias("suggestion_rank")
-    return suggestions.select("artist_id", rank, "is_held_out", "genre")
+    asking = described.where(~in_training).select("artist_id", "is_held_out", "sound")
+    candidates = _best_per_tile(asking, genres, inverse, count, tile_side)
+    best_first = [F.desc("score"), F.desc("genre")]
+    suggestions = top_per_group(candidates, ["artist_id"], best_first, count, "suggestion_rank")
+    return suggestions.select("artist_id", "suggestion_rank", "is_held_out", "genre")
 
 
-def _improve(
-    asking: DataFrame, genres: Sequence[Row], inverse: np.ndarray, count: int
+def _best_per_tile(
+    asking: DataFrame, genres: DataFrame, inverse: np.ndarray, count: int, tile_side: int
 ) -> DataFrame:
-    """Score `genres` for each artist, and keep the `count` best of those and the `best` so far."""
-    genres = sorted(genres, key=lambda row: row.genre, reverse=True)
-    names = [row.genre for row in genres]
-    priors = np.array([row.artists for row in genres], dtype=float)
-    weights = inverse @ np.array([row.sums for row in genres]).T
-
-    @F.pandas_udf(_SUGGESTIONS_TYPE)
-    def best_genres(sounds: pd.Series) -> pd.Series:
+    """Score all artists against all genres in tiles, and keep an artist's `count` best of each."""
+
+    def best_genres(artists: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        if artists.empty or offered.empty:
+            return pd.DataFrame()
+        offered = offered.sort_values("genre", ascending=False)
+        weights = inverse @ np.stack(offered["sums"]).T
         # Rounded, so that genres with the same artists tie and are ordered by name.
-        scores = (priors + np.stack(sounds) @ weights).round(6)
-        rows, picks = np.arange(len(scores)), []
-        for _ in range(min(count, len(names))):
-            best = scores.argmax(axis=1)
-            picks.append([(score, names[i]) for score, i in zip(scores[rows, best], best)])
-            scores[rows, best] = -np.inf
-        return pd.Series(map(list, zip(*picks)))
-
-    merged = F.sort_array(F.concat("best", best_genres("sound")), asc=False)
-    return asking.withColumn("best", F.slice(merged, 1, count))
+        scores = (offered["artists"].to_numpy() + np.stack(artists["sound"]) @ weights).round(6)
+        picks = np.argsort(-scores, kind="stable")[:, :count]
+        rows = np.repeat(np.arange(len(artists)), picks.shape[1])
+        best = {"genre": offered["genre"].to_numpy()[picks.flat], "score": scores[rows, picks.flat]}
+        return artists[["artist_id", "is_held_out"]].iloc[rows].assign(**best)
+
+    sides = {"artist_id": measure(asking), "genre": measure(genres)}
+    tiles = {key: max(math.ceil(side.rows / tile_side), 1) for key, side in sides.items()}
+
+    def tiled(key: str, other: str) -> GroupedData:
+        own = F.pmod(F.xxhash64(key), F.lit(tiles[key])).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(tiles[other] - 1)))
+        dealt = sides[key].frame.select("*", own.alias(f"{key}_tile"), every.alias(f"{other}_tile"))
+        return dealt.groupBy("artist_id_tile", "genre_tile")
+
+    paired = tiled("artist_id", "genre").cogroup(tiled("genre", "artist_id"))
+    schema = "artist_id string, is_held_out boolean, genre string, score double"
+    return paired.applyInPandas(best_genres, schema)
