@@ -49,7 +49,7 @@ def test_sliding_fingerprints_equal_those_of_each_window(size):
 def test_every_verbatim_copy_is_found_whatever_its_case_and_punctuation(spark, shard_bytes):
     prose = Prose(1)
     items = [prose.text(words) for words in (5, 6, 14, 15, 33, 58, 59, 400)]
-    starts = [0, 3, 16_380, 40_000, 1, 0, 7, 16_200]
+    starts = [0, 3, 65_530, 140_000, 1, 0, 7, 65_400]
     texts = [
         f"{prose.text(start)} «{item.upper().replace(' ', '!! ', 2)}»\n{prose.text(start % 5)}"
         for start, item in zip(starts, items)

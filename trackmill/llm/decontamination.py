@@ -27,7 +27,8 @@ from trackmill.llm.texts import AT_PUNCTUATION, Texts, Words
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _LADDER_STEP = 1.25
-_WINDOWS_AT_ONCE = 1 << 14
+_WINDOWS_AT_ONCE = 1 << 16
+_COUNTERS_IN_CACHE = 1 << 11
 _LEAKS = "doc_id long, item_id long, similarity double, first_word int"
 
 # Fingerprints are made of word pairs, which an edit disturbs less than it does longer shingles.
@@ -57,6 +58,9 @@ class HammingIndex:
 
     The radius is shared out over the blocks so that, by the pigeonhole principle, a close
     fingerprint is within its share in at least one. Each block's table holds all such variants.
+
+    A bucket also knows one of its fingerprints and how far the others lie from that pivot. By the
+    triangle inequality, this rules out most probes without a look at the bucket's entries.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
@@ -67,17 +71,22 @@ class HammingIndex:
             variants = (_block(fingerprints, block)[:, None] ^ masks).ravel()
             entries = np.argsort(variants, kind="stable") // len(masks)
             offsets = offsets_of(np.bincount(variants, minlength=_BLOCK_VALUES))
-            self._tables.append((offsets.astype(np.int32), entries.astype(np.int32)))
+
+            pivots, reaches = np.zeros(_BLOCK_VALUES, np.uint64), np.zeros(_BLOCK_VALUES, np.uint8)
+            pivots[variants] = listed = np.repeat(fingerprints, len(masks))
+            np.maximum.at(reaches, variants, np.bitwise_count(listed ^ pivots[variants]) + radius)
+            buckets = offsets.astype(np.int32), entries.astype(np.int32)
+            self._tables.append((pivots, reaches, *buckets))
 
     def search(self, probes: np.ndarray) -> np.ndarray:
         """The rows `probe` and `entry` of all close pairs. A pair may come once per block."""
         found = []
-        for block, (offsets, entries) in enumerate(self._tables):
+        for block, (pivots, reaches, offsets, entries) in enumerate(self._tables):
             values = _block(probes, block).astype(np.intp)
-            starts = offsets.take(values)
-            counts = offsets[1:].take(values) - starts
-            hits = np.flatnonzero(counts > 0)
-            starts, counts = starts.take(hits), counts.take(hits)
+            to_pivots = np.bitwise_count(probes ^ pivots.take(values))
+            hits = np.flatnonzero(to_pivots <= reaches.take(values))
+            starts = offsets.take(values[hits])
+            counts = offsets.take(values[hits] + 1) - starts
             probe, entry = np.repeat(hits, counts), entries.take(ranges(starts, counts))
             distances = np.bitwise_count(probes.take(probe) ^ self._fingerprints.take(entry))
             close = np.flatnonzero(distances <= self._radius)
@@ -101,8 +110,13 @@ class SlidingSimHash:
 
     def fingerprints(self, size: int) -> np.ndarray:
         """One fingerprint for each position at which a window of `size` starts."""
-        counts = (self._totals[size:] - self._totals[:-size]).view(self._counter)
-        return np.packbits(counts > size // 2).view(np.uint64)
+        after, before = self._totals[size:], self._totals[:-size]
+        fingerprints = np.empty(len(after), np.uint64)
+        for start in range(0, len(after), _COUNTERS_IN_CACHE):
+            part = slice(start, start + _COUNTERS_IN_CACHE)
+            counts = (after[part] - before[part]).view(self._counter)
+            fingerprints[part] = np.packbits(counts > size // 2).view(np.uint64)
+        return fingerprints
 
 
 def window_size(features: int) -> int:
