@@ -73,6 +73,17 @@ def test_documents_of_one_topic_share_their_sequences(spark):
     assert sorted(pack(repartitioned, window=200).collect()) == sorted(pieces)
 
 
+def test_related_documents_meet_in_a_shard_and_copies_fill_many(spark):
+    prose = Prose(3)
+    topics = [prose.words(25) for _ in range(200)]
+    texts = [" ".join(prose.random.sample(topics[n % 200], 22)) for n in range(1000)]
+    pieces = pack(documents(spark, texts + [prose.text(22)] * 500), shard_bytes=20_000).collect()
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    sizes = Counter(shards.values())
+    assert len(sizes) > 25 and max(sizes.values()) < 80
+    assert np.mean([shards[n] == shards[n + 200] for n in range(800)]) > 0.6
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     pieces = pack(numbered(spark, [(1, "a b"), (1, "a b"), (None, None)])).collect()
     assert Counter((piece.doc_id, piece.length) for piece in pieces) == {(1, 3): 2, (None, 1): 1}

@@ -1,11 +1,13 @@
 """Packing related documents into training sequences, by BM25 retrieval.
 
-Documents are dealt to shards of bounded size, each with an inverted index. A sequence starts with a
-seed document and is filled with the seed's best unused neighbours. The document that overflows it
-goes on in the next sequence as its seed, so only the last sequence of a shard has any padding.
+Documents are dealt to shards of bounded size, each with an inverted index. They are dealt by their
+*topic*, the min-hash of their words, so the more words two share, the likelier they are to meet.
+
+A sequence starts with a seed document and is filled with the seed's best unused neighbours. The
+document that overflows it goes on in the next sequence as its seed, so only the last sequence of a
+shard has any padding.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -15,8 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.llm.arrays import owners_of, ranges
-from trackmill.llm.batches import BATCH_BYTES, Columns, by_bytes, map_groups, sum_counts
+from trackmill.llm.arrays import offsets_of, owners_of, ranges
+from trackmill.llm.batches import (
+    BATCH_BYTES,
+    Columns,
+    by_bytes,
+    map_groups,
+    sum_counts,
+    text_function,
+)
 from trackmill.llm.texts import AT_PUNCTUATION, Texts, Words
 from trackmill.llm.tokenization import worker_encoder
 
@@ -27,15 +36,22 @@ _K1, _B = 1.2, 0.75
 # Every document counts as this many bytes besides its text, which bounds a shard's rows too.
 _DOCUMENT_BYTES = 256
 
+_RANGE = "struct<start: long, size: long>"
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long,"
     " offset long"
 )
 
 
-def _term_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _topics(words: Words) -> np.ndarray:
+    """A bucket for each text, from the low bits of the least hash of its words."""
+    filled, least = np.flatnonzero(np.diff(words.offsets)), np.zeros(len(words.folded), np.uint64)
+    least[filled] = np.minimum.reduceat(words.hashes, words.offsets[filled])
+    return (least & (_TERMS - 1)).astype(np.int64)
+
+
+def _term_counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, the term and the frequency of each distinct pair of them, ordered by text."""
-    words = Words.of(texts, AT_PUNCTUATION)
     terms = (words.hashes >> (64 - _TERM_BITS)).astype(np.int64)
     pairs, counts = np.unique(owners_of(words.offsets) << _TERM_BITS | terms, return_counts=True)
     return pairs >> _TERM_BITS, pairs & (_TERMS - 1), counts
@@ -43,11 +59,14 @@ def _term_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class TermStatistics:
-    """What BM25 needs to know of the whole corpus. Words are hashed to a fixed number of terms."""
+    """What the shards need to know of the whole corpus, for a fixed number of terms and topics.
+
+    `topic_offsets` delimits the bytes of each topic, were the corpus sorted by topic.
+    """
 
     idf: np.ndarray
     mean_words: float
-    size_bytes: int
+    topic_offsets: np.ndarray
 
     @classmethod
     def of(cls, docs: DataFrame) -> Self:
@@ -56,21 +75,28 @@ class TermStatistics:
         def count(batches: Iterator[pa.RecordBatch], counters: np.ndarray) -> None:
             for batch in by_bytes(batches, BATCH_BYTES):
                 texts = Texts.of(batch["text"])
-                _, terms, counts = _term_counts(texts)
-                np.add.at(counters, terms, 1)
-                counters[_TERMS:] += len(texts), counts.sum(), len(texts.data)
+                words = Words.of(texts, AT_PUNCTUATION)
+                np.add.at(counters[0], _term_counts(words)[1], 1)
+                np.add.at(counters[1], _topics(words), texts.lengths + _DOCUMENT_BYTES)
+                counters[2, :2] += len(texts), len(words.starts)
 
-        counters = sum_counts(docs.select("text"), count, (_TERMS + 3,))
-        holders, (rows, words, size) = counters[:_TERMS], counters[_TERMS:].tolist()
+        holders, topic_bytes, totals = sum_counts(docs.select("text"), count, (3, _TERMS))
+        rows, words = totals[:2]
         idf = np.log1p((rows - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-        return cls(idf, max(words, 1) / max(rows, 1), size + rows * _DOCUMENT_BYTES)
+        return cls(idf, max(words, 1) / max(rows, 1), offsets_of(topic_bytes))
+
+    def topic_ranges(self, texts: pa.Array) -> pa.StructArray:
+        """The `start` and `size` of the bytes of each text's topic."""
+        topics = _topics(Words.of(Texts.of(texts), AT_PUNCTUATION))
+        starts, ends = self.topic_offsets[topics], self.topic_offsets[topics + 1]
+        return pa.StructArray.from_arrays([starts, np.maximum(ends - starts, 1)], ["start", "size"])
 
 
 class Bm25Index:
     """The inverted index of one shard, which its own documents query with all of their terms."""
 
     def __init__(self, texts: Texts, statistics: TermStatistics) -> None:
-        docs, terms, counts = _term_counts(texts)
+        docs, terms, counts = _term_counts(Words.of(texts, AT_PUNCTUATION))
         relative_lengths = np.bincount(docs, counts, len(texts)) / statistics.mean_words
         saturation = counts + (_K1 * (1 - _B + _B * relative_lengths))[docs]
         weights = statistics.idf[terms] * counts * (_K1 + 1) / saturation
@@ -115,8 +141,8 @@ def pack_by_retrieval(
 
     The result has a row per piece: its `doc_id`, its `start` among the document's `doc_tokens`, its
     `length`, its `ids` as little-endian unsigned 32-bit integers, and its `sequence_id` and
-    `offset`. `tokenizer` is the path of a vocabulary. The text is shuffled once, by a hash of the
-    row, into shards of about `shard_bytes`, so no topic or group of copies makes a large one. Seeds
+    `offset`. `tokenizer` is the path of a vocabulary. The text is shuffled once, into shards of
+    about `shard_bytes`; a large topic or group of copies is spread over as many as it needs. Seeds
     search their own shard: larger shards give closer neighbours, at more work per seed.
 
     A null or empty text is only its `end_id`. Null ids and repeated rows are packed like any other.
@@ -124,9 +150,10 @@ def pack_by_retrieval(
     if window < 1:
         raise ValueError("a window must hold at least one token")
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    statistics = TermStatistics.of(rows)
-    shards = max(math.ceil(statistics.size_bytes / shard_bytes), 1)
-    shared = docs.sparkSession.sparkContext.broadcast(statistics)
+    shared = docs.sparkSession.sparkContext.broadcast(TermStatistics.of(rows))
+    locate = text_function(
+        docs.sparkSession, lambda texts: shared.value.topic_ranges(texts), _RANGE, BATCH_BYTES
+    )
 
     def pack(shard: pa.RecordBatch) -> Columns:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -136,7 +163,9 @@ def pack_by_retrieval(
         order = retrieval_order(Bm25Index(texts, shared.value), np.diff(offsets), window)
         return _pieces(shard, ids, offsets, np.array(order), window)
 
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+    place = F.col("topic.start") + F.pmod(F.xxhash64("doc_id"), F.col("topic.size"))
+    located = rows.withColumn("topic", locate(F.col("text")))
+    dealt = located.select("doc_id", "text", F.floor(place / shard_bytes).alias("shard"))
     return map_groups(dealt, "shard", pack, _PIECES)
 
 
