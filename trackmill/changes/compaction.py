@@ -17,13 +17,14 @@ ROWS_PER_FILE = 2_000_000
 
 
 class UpdateLog:
-    """Every delivered track update, copies and resends included."""
+    """Every delivered track update, resends included. The log takes one writer at a time."""
 
     def __init__(self, lake: Lake) -> None:
         self.spark, self.path = lake.spark, lake.bronze("track_updates")
 
     def append(self, updates: DataFrame) -> None:
         """Add updates, as one file for each clock hour in which some arrived."""
+        complete_promotions(self.spark, self.path)
         arrival = F.col("received_at")
         hourly = updates.withColumn(DAY, arrival.cast("date")).repartitionById(24, F.hour(arrival))
         hourly.write.parquet(self.path, mode="append", partitionBy=DAY)

@@ -82,12 +82,13 @@ def read_export(
     by many tasks, and every line that is not blank ends up in a record or among the broken lines.
 
     `options` describe another dialect or encoding to Spark's own CSV reader. That reader takes one
-    task per file unless `multiLine` is false, and stops at a broken record.
+    task per file unless `multiLine` is false, counts no lines, and stops at a broken record.
     """
     paths = _paths(locations)
     if options or len(sep) != 1:
         settings = {**EXPORT_READ_OPTIONS, "sep": sep, **options}
         found, frames = [], [spark.read.options(**settings).csv(path) for path in paths]
+        frames = [df.withColumn(LINE_COUNT, F.lit(None).cast("bigint")) for df in frames]
         parts = [(df, [(name, F.col(quoted(name))) for name in df.columns]) for df in frames]
     else:
         found = find_records(spark, paths, sep)
