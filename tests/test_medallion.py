@@ -235,7 +235,9 @@ def test_a_wrong_or_unreadable_export_leaves_every_table(lake, tmp_path):
         ({"name": '"Cut'}, "1 broken lines"),
     ]:
         with pytest.raises(TablesFailed, match=complaint):
-            refresh(lake, export_of(path, good | fields), strict=True)
+            refresh(lake, export_of(path, good, good | fields), strict=True)
+    with pytest.raises(TablesFailed, match="most of the export's lines are broken"):
+        refresh(lake, export_of(path, good | {"name": "one, too many"}))
     assert files and published_files(lake) == files
 
 

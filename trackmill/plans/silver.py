@@ -97,8 +97,14 @@ class SilverReport:
 def read_silver_export(
     spark: SparkSession, table: str, locations: str | Sequence[str], **options
 ) -> Export:
-    """Read the export behind a silver table, and refuse it if it lacks a column that is cleaned."""
-    return read_export(spark, locations, *_EXPORT_COLUMNS[table], **options)
+    """Read the export behind a silver table.
+
+    It is refused if it lacks a column that is cleaned, or if most of its lines are broken.
+    """
+    export = read_export(spark, locations, *_EXPORT_COLUMNS[table], **options)
+    if 2 * export.broken_lines > export.data_lines:
+        raise ValueError(f"most of the export's lines are broken: {export.broken_lines}")
+    return export
 
 
 def build_silver_tracks(

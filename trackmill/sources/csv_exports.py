@@ -48,6 +48,7 @@ class Export:
     records: DataFrame
     broken: DataFrame | None = None
     broken_lines: int = 0
+    data_lines: int = 0
 
     @property
     def rows(self) -> DataFrame:
@@ -102,6 +103,7 @@ def read_export(
         _union([df.select(*_bind(fields, columns)) for df, fields in parts]),
         _union(broken) if broken else None,
         sum(records.broken_lines for records in found),
+        sum(records.data_lines for records in found),
     )
 
 
