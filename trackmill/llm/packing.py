@@ -32,6 +32,7 @@ from trackmill.llm.tokenization import worker_encoder
 _TERM_BITS = 18
 _TERMS = 1 << _TERM_BITS
 _K1, _B = 1.2, 0.75
+_COMMON_SHARE = 1 / 16
 
 # Every document counts as this many bytes besides its text, which bounds a shard's rows too.
 _DOCUMENT_BYTES = 256
@@ -93,7 +94,10 @@ class TermStatistics:
 
 
 class Bm25Index:
-    """The inverted index of one shard, which its own documents query with all of their terms."""
+    """The inverted index of one shard, which its own documents query with all of their terms.
+
+    The postings of common terms are kept as full rows of weights, which are faster to add up.
+    """
 
     def __init__(self, texts: Texts, statistics: TermStatistics) -> None:
         docs, terms, counts = _term_counts(Words.of(texts, AT_PUNCTUATION))
@@ -101,8 +105,15 @@ class Bm25Index:
         saturation = counts + (_K1 * (1 - _B + _B * relative_lengths))[docs]
         weights = statistics.idf[terms] * counts * (_K1 + 1) / saturation
 
-        order = np.sort(terms << 32 | np.arange(len(terms))) & 0xFFFFFFFF
         sizes = np.bincount(terms, minlength=_TERMS)
+        is_common = sizes > _COMMON_SHARE * len(texts)
+        self._rows = np.where(is_common, np.cumsum(is_common) - 1, -1)[terms]
+        common, rare = np.flatnonzero(self._rows >= 0), np.flatnonzero(self._rows < 0)
+        self._common = np.zeros((is_common.sum(), len(texts)), np.float32)
+        self._common[self._rows[common], docs[common]] = weights[common]
+
+        order = np.sort(terms[rare] << 32 | rare) & 0xFFFFFFFF
+        sizes[is_common] = 0
         self._docs, self._weights = docs[order], weights[order]
         self._posting_sizes, self._posting_starts = sizes[terms], (np.cumsum(sizes) - sizes)[terms]
         self._offsets = np.searchsorted(docs, np.arange(len(texts) + 1))
@@ -110,9 +121,10 @@ class Bm25Index:
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every document of the shard for the terms of document `seed`."""
         own = slice(self._offsets[seed], self._offsets[seed + 1])
+        rows = self._rows[own]
         postings = ranges(self._posting_starts[own], self._posting_sizes[own])
-        docs, weights = self._docs.take(postings), self._weights.take(postings)
-        return np.bincount(docs, weights, len(self._offsets) - 1)
+        scores = self._common[rows[rows >= 0]].sum(axis=0)
+        return scores + np.bincount(self._docs[postings], self._weights[postings], len(scores))
 
 
 def retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> list[int]:

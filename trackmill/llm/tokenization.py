@@ -6,13 +6,14 @@ each worker remembers their ids and hands only unseen pieces to the tokenizer's
 
 import os
 import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -124,7 +125,7 @@ class Encoder:
         if len(self._ids) + len(self._keys) > _REMEMBERED_IDS:
             self._forget()
         starts, ends = self.boundaries.pieces(texts)
-        keys, kinds = np.unique(texts.hashes(starts, ends - starts), return_inverse=True)
+        kinds, keys = pd.factorize(texts.hashes(starts, ends - starts), sort=True)
         examples = np.empty(len(keys), np.int64)
         examples[kinds] = np.arange(len(kinds))
 
@@ -142,18 +143,18 @@ class Encoder:
     def _encode(
         self, texts: Texts, starts: np.ndarray, ends: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, np.uint32)], np.empty(len(starts), np.int32)
+        ids, lengths = array("I"), array("i")
         for part in balanced_slices(ends - starts, _ENCODE_BATCH_BYTES):
             pieces = texts.slices(starts[part], ends[part])
-            encoded = self._encode_batch([piece.decode(errors="replace") for piece in pieces])
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths[part] = list(map(len, encoded))
-        return np.concatenate(ids), lengths
+            for encoded in self._encode_batch([piece.decode(errors="replace") for piece in pieces]):
+                ids.fromlist(encoded)
+                lengths.append(len(encoded))
+        return np.array(ids), np.array(lengths)
 
     def _passes_probe(self, boundaries: Boundaries) -> bool:
         probe = Texts(_PROBE, np.array([0, len(_PROBE)]))
         ids, _ = self._encode(probe, *boundaries.pieces(probe))
-        return ids.tolist() == self._encode_batch([_PROBE.decode()])[0]
+        return [ids.tolist()] == list(self._encode_batch([_PROBE.decode()]))
 
     def _forget(self) -> None:
         # The greatest key stands at the end, so that every search lands on a slot.
@@ -168,7 +169,7 @@ def worker_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _library_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
+def _library_encoder(path: str) -> Callable[[list[str]], Iterable[list[int]]]:
     if Path(path).suffix == ".model":
         processor = SentencePieceProcessor(model_file=path)
         return lambda pieces: processor.encode(pieces, num_threads=1)
@@ -195,17 +196,16 @@ class _JsonEncoder:
         hides_added = any(content == " " or re.fullmatch(word, content) for content in added)
         self._plain = re.compile("(?!)" if hides_added else word)
 
-    def __call__(self, pieces: list[str]) -> list[list[int]]:
+    def __call__(self, pieces: list[str]) -> Iterable[list[int]]:
         plain = list(map(self._plain.fullmatch, pieces))
         others = [piece for piece, is_plain in zip(pieces, plain) if not is_plain]
         encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
         tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
-        return [
-            [token.id for token in tokenize(piece.translate(spelling))]
-            if is_plain
-            else next(encodings).ids
-            for piece, is_plain in zip(pieces, plain)
-        ]
+        for piece, is_plain in zip(pieces, plain):
+            if is_plain:
+                yield [token.id for token in tokenize(piece.translate(spelling))]
+            else:
+                yield next(encodings).ids
 
     def _model_inputs(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
