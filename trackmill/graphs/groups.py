@@ -15,7 +15,8 @@ from trackmill.operators.cooccurrence import member_pairs
 from trackmill.operators.joins import lookup
 from trackmill.sources.scratch import Measured, checkpoint, measure, spool
 
-MAX_PAIRED_MEMBERS = 16
+# Up to this size, a few dozen links per member cost less than the extra joins of seats.
+MAX_PAIRED_MEMBERS = 64
 
 
 class GroupGraph(Graph):
