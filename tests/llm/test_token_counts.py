@@ -26,7 +26,7 @@ def whole_text_ids(name, texts):
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_cutting_and_remembering_pieces_never_changes_the_ids(name, monkeypatch):
     monkeypatch.setattr(tokenization, "_REMEMBERED_IDS", 20_000)
-    parts = [*"aaZİǅß1.,'é語😀ΣΑ▁\u0301\u00a0\u0085\u2003\u3000\x1c\t\r"]
+    parts = [*"aaZİǅßÀ×÷1.,!$'é語😀ΣΑ▁\u0301\u00a0\u0085\u2003\u3000\x1c\t\r"]
     parts += ["'s", "the", "<|endoftext|>"] + [" "] * 9 + ["\n"] * 3
     rng, encoder = random.Random(0), Encoder(tokenizer_path(name))
     assert encoder.boundaries.separators

@@ -18,14 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm.arrays import offsets_of, owners_of, ranges
-from trackmill.llm.batches import (
-    BATCH_BYTES,
-    Columns,
-    by_bytes,
-    map_groups,
-    sum_counts,
-    text_function,
-)
+from trackmill.llm.batches import Columns, by_bytes, map_groups, sum_counts, text_function
 from trackmill.llm.texts import AT_PUNCTUATION, Texts, Words
 from trackmill.llm.tokenization import worker_encoder
 
@@ -34,6 +27,9 @@ _TERMS = 1 << _TERM_BITS
 _K1, _B = 1.2, 0.75
 _COMMON_SHARE = 1 / 16
 
+# The arrays for this much text stay in the processor's cache.
+_CACHED_BYTES = 1 << 18
+
 # Every document counts as this many bytes besides its text, which bounds a shard's rows too.
 _DOCUMENT_BYTES = 256
 
@@ -74,7 +70,7 @@ class TermStatistics:
         """Count over the `text` of all rows, in one pass."""
 
         def count(batches: Iterator[pa.RecordBatch], counters: np.ndarray) -> None:
-            for batch in by_bytes(batches, BATCH_BYTES):
+            for batch in by_bytes(batches, _CACHED_BYTES):
                 texts = Texts.of(batch["text"])
                 words = Words.of(texts, AT_PUNCTUATION)
                 np.add.at(counters[0], _term_counts(words)[1], 1)
@@ -164,7 +160,7 @@ def pack_by_retrieval(
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     shared = docs.sparkSession.sparkContext.broadcast(TermStatistics.of(rows))
     locate = text_function(
-        docs.sparkSession, lambda texts: shared.value.topic_ranges(texts), _RANGE, BATCH_BYTES
+        docs.sparkSession, lambda texts: shared.value.topic_ranges(texts), _RANGE, _CACHED_BYTES
     )
 
     def pack(shard: pa.RecordBatch) -> Columns:

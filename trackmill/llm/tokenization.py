@@ -25,6 +25,11 @@ _REMEMBERED_IDS = 1 << 23
 
 # Between them, the first bytes of all white space beyond ASCII and of SentencePiece's space mark.
 _TWO_BYTE_LEAD, _THREE_BYTE_LEADS = 0xC2, range(0xE1, 0xE4)
+# The characters with this first byte are letters, but for the multiplication and division signs.
+_ACCENTED_LEAD, _DIVISION_SIGN_END = "÷".encode()
+
+# The punctuation that is not used within contractions or special tokens.
+_MARKS = b'!"#$%&()*+,.:;=?@'
 
 _PROBE = "It's a probe, of 12 words:\nÉtude  two\n\n(語 x) 'll end.\nNow - 3 4 ! ? the end".encode()
 
@@ -71,7 +76,9 @@ class Boundaries:
             doubtful |= (three_before == lead) | (after == lead)
         cuts = cuts[~doubtful]
         marks = np.flatnonzero(is_mark)
-        marks = marks[(padded[marks + 2] | 0x20) - ord("a") < 26]
+        lead, lowered = padded[marks + 1], padded[marks + 2] | 0x20
+        is_accented = (lead == _ACCENTED_LEAD) & (lowered != _DIVISION_SIGN_END)
+        marks = marks[(lowered - ord("a") < 26) | is_accented]
 
         starts = np.concatenate([firsts, cuts + (not self.keeps_separator), marks])
         ends = np.concatenate([lasts, cuts, marks])
@@ -79,15 +86,13 @@ class Boundaries:
 
 
 def _is_among(texts: Texts, values: bytes) -> np.ndarray:
-    found = np.zeros(len(texts.data), bool)
-    for value in values:
-        found |= texts.codes == value
-    return found
+    flags = bytes(value in values for value in range(256))
+    return np.frombuffer(bytearray(texts.data).translate(flags), bool)
 
 
 _BOUNDARIES = (
-    Boundaries(b" \n", keeps_separator=False, marks=b".,"),
-    Boundaries(b" \n", keeps_separator=True, marks=b".,"),
+    Boundaries(b" \n", keeps_separator=False, marks=_MARKS),
+    Boundaries(b" \n", keeps_separator=True, marks=_MARKS),
     Boundaries(b" \n", keeps_separator=False),
     Boundaries(b" \n", keeps_separator=True),
     Boundaries(b" ", keeps_separator=False),
