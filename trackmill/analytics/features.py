@@ -10,7 +10,7 @@ from trackmill.operators.moments import pair_moments
 from trackmill.operators.rows import finite_values
 from trackmill.plans.gold import with_buckets
 from trackmill.schema import MEASURES, UNIT_FEATURES
-from trackmill.sources.scratch import checkpoint, measure
+from trackmill.sources.scratch import measure, spool
 
 QUANTILE_LEVELS = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 OUTLIER_MEASURES = ("duration_minutes", "loudness", "tempo")
@@ -70,17 +70,17 @@ def feature_outliers(tracks: DataFrame, min_score: float = OUTLIER_SCORE) -> Dat
     inflate. A decade in which that deviation is 0 has no outliers.
     """
 
-    def medians(counts: DataFrame, name: str) -> DataFrame:
+    def medians(values: DataFrame, name: str) -> DataFrame:
+        counts = value_counts(bracketed(values, _GROUP, [0.5]), _GROUP)
         return exact_quantiles(counts, _GROUP, {name: 0.5}).drop("value_count")
 
-    measured = checkpoint(tracks.select("id", "decade", *OUTLIER_MEASURES))
+    measured = spool(tracks.select("id", "decade", *OUTLIER_MEASURES))
     values = finite_values(measured, ["id", "decade"], OUTLIER_MEASURES, "measure")
-    counts = checkpoint(value_counts(values, _GROUP))
-    centres = measure(medians(counts, "median_value"))
+    centres = measure(medians(values, "median_value"))
 
     offset = F.col("value") - F.col("median_value")
-    offsets = lookup(counts, centres, _GROUP).groupBy(*_GROUP, F.abs(offset).alias("value"))
-    spreads = medians(offsets.agg(F.sum("frequency").alias("frequency")), "median_deviation")
+    offsets = lookup(values, centres, _GROUP).withColumn("value", F.abs(offset))
+    spreads = medians(offsets, "median_deviation")
     scored = lookup(values, centres.frame.join(spreads, list(_GROUP)), _GROUP, "inner").select(
         "id",
         "measure",

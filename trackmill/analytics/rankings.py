@@ -11,7 +11,7 @@ from trackmill.operators.joins import lookup
 from trackmill.operators.ordering import number_rows, top_per_group
 from trackmill.plans.gold import with_buckets
 from trackmill.sources.parquet import overwrite_parquet
-from trackmill.sources.scratch import checkpoint
+from trackmill.sources.scratch import checkpoint, spool
 
 # Stands in for a decade where tracks are ranked against the whole catalogue.
 _ALL_DECADES = -1
@@ -50,7 +50,7 @@ def listening_sample(tracks: DataFrame, size: int = 100, seed: int = 0) -> DataF
     Tracks are drawn by a hash of their id, so the sample does not depend on how the input is
     ordered or divided. Another `seed` draws another sample.
     """
-    lot = F.xxhash64(F.lit(seed), "id")
+    tracks, lot = spool(tracks), F.xxhash64(F.lit(seed), "id")
     drawn = top_per_group(tracks, ["decade"], [lot, "id"], size, "draw_no")
     decade_sizes = group_count(tracks, ["decade"], "decade_tracks")
     weight = F.col("decade_tracks") / F.least("decade_tracks", F.lit(size))

@@ -25,6 +25,18 @@ def complete_partial_date(text: Column) -> Column:
     return F.when(is_date_shaped(text) & (text >= "0001"), text.try_cast("date"))
 
 
+def date_code(text: Column) -> Column:
+    """A number that sorts as the well-shaped date `text` does: its digits, then its length."""
+    return F.rpad(F.replace(text, F.lit("-")), 8, "0").cast("bigint") * 100 + F.length(text)
+
+
+def date_text(code: Column) -> Column:
+    """The text that a `date_code` stands for."""
+    digits = F.lpad(code.cast("string"), 10, "0")
+    full = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
+    return F.left(full, (code % 100).cast("int"))
+
+
 def release_year(text: Column) -> Column:
     """The year of a full or partial date; null if there is no such date."""
     return F.year(complete_partial_date(text))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.functions.text import first_entry, plain_title
+from trackmill.operators.aggregates import group_count
 from trackmill.operators.joins import lookup
 from trackmill.operators.neighbours import nearest_neighbours
 from trackmill.operators.rows import derive_once
 from trackmill.operators.runs import number_runs
 from trackmill.schema import UNIT_FEATURES
-from trackmill.sources.scratch import checkpoint
+from trackmill.sources.scratch import checkpoint, spool
 
 
 def reissue_groups(tracks: DataFrame, tolerance_ms: int = 2000) -> DataFrame:
@@ -25,7 +26,7 @@ def reissue_groups(tracks: DataFrame, tolerance_ms: int = 2000) -> DataFrame:
         title=plain_title(F.col("name")),
         slot=F.floor(F.col("duration_ms") / (tolerance_ms + 1)),
     ).where(F.col("lead_id").isNotNull() & (F.col("title") != ""))
-    versions = checkpoint(keyed.select("id", "release_year", "duration_ms", *song, "slot"))
+    versions = _repeated(keyed.select("id", "release_year", "duration_ms", *song, "slot"), song)
 
     slots = versions.groupBy(*song, "slot").agg(
         F.min("duration_ms").alias("shortest"),
@@ -49,6 +50,13 @@ def reissue_groups(tracks: DataFrame, tolerance_ms: int = 2000) -> DataFrame:
     )
 
 
+def _repeated(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose `keys` occur again, and the rare ones that only share a hash with others."""
+    hashed = spool(df.withColumn("key_hash", F.xxhash64(*keys)))
+    shared = group_count(hashed, ["key_hash"]).where(F.col("rows") > 1).select("key_hash")
+    return checkpoint(lookup(hashed, shared, ["key_hash"], "left_semi").drop("key_hash"))
+
+
 def similar_tracks(tracks: DataFrame, k: int = 5, reach: float = 0.5) -> DataFrame:
     """For each track that has all unit features, `k` tracks that are nearest in them.
 

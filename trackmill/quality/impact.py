@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from trackmill.plans.gold import gold_base
 from trackmill.plans.silver import clean_tracks
 from trackmill.plans.unique import unique_tracks
-from trackmill.quality.rejects import repair_shifted_rows
-from trackmill.schema import TRACK_COLUMNS
+from trackmill.quality.rejects import realign_rows
 
 
 def cleaning_impact(raw: DataFrame) -> DataFrame:
     """Per decade, tracks and mean popularity as published, and as they would be once curated.
 
     The gold tables count every valid row of the export. The curated catalogue also recovers the
-    shifted rows, and counts each id once.
+    shifted rows, and counts each id once. The published figures read only two columns.
     """
 
     def per_decade(tracks: DataFrame, version: str) -> DataFrame:
@@ -23,8 +22,7 @@ def cleaning_impact(raw: DataFrame) -> DataFrame:
             F.avg("popularity").alias(f"{version}_popularity"),
         )
 
-    recovered = repair_shifted_rows(raw).select(*TRACK_COLUMNS)
-    completed = gold_base(clean_tracks(raw.select(*TRACK_COLUMNS).unionByName(recovered)))
+    completed = gold_base(clean_tracks(realign_rows(raw)))
     curated = per_decade(unique_tracks(completed, ["decade", "popularity"]), "curated")
     published = per_decade(gold_base(clean_tracks(raw)), "published")
     return (

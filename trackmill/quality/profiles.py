@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.functions.dates import date_code, date_text
 from trackmill.functions.numbers import finite
 from trackmill.functions.ranges import in_valid_range
 from trackmill.operators.aggregates import aggregate_columns
@@ -12,28 +13,30 @@ from trackmill.schema import ALL_TRACK_NUMBERS, TRACK_NUMBERS
 def column_profile(silver: DataFrame) -> DataFrame:
     """Rows, nulls and value range of each numeric column and of the release date.
 
-    The date is aggregated on its own, because a text range would keep Spark from compiling the
-    numeric aggregates. No value is parsed twice.
+    Dates are compared as numbers, because a text range would keep Spark from compiling the
+    aggregate. The table is read once.
     """
 
-    def counts(name: str, non_finite: Column) -> dict[str, Column]:
+    def figures(name: str, **known: Column) -> dict[str, Column]:
         return {
             "total_rows": F.count("*"),
             "null_rows": F.count("*") - F.count(name),
-            "non_finite_rows": non_finite,
+            "non_finite_rows": F.lit(0).cast("bigint"),
+            **dict.fromkeys(("min_number", "max_number"), F.lit(None).cast("double")),
+            **dict.fromkeys(("min_text", "max_text"), F.lit(None).cast("string")),
+            **known,
         }
 
     def number_figures(name: str) -> dict[str, Column]:
         value = finite(F.col(name).cast("double"))
-        value_range = {"min_number": F.min(value), "max_number": F.max(value)}
-        return counts(name, F.count(name) - F.count(value)) | value_range
-
-    numbers = {name: number_figures(name) for name in TRACK_NUMBERS}
-    text_range = {"min_text": F.min("release_date"), "max_text": F.max("release_date")}
-    dates = {"release_date": counts("release_date", F.lit(0)) | text_range}
-    return aggregate_columns(silver, [], "column_name", numbers).unionByName(
-        aggregate_columns(silver, [], "column_name", dates), allowMissingColumns=True
-    )
+        lost = F.count(name) - F.count(value)
+        return figures(name, non_finite_rows=lost, min_number=F.min(value), max_number=F.max(value))
+
+    code = date_code(F.col("release_date"))
+    first, last = date_text(F.min(code)), date_text(F.max(code))
+    profiles = {name: number_figures(name) for name in TRACK_NUMBERS}
+    profiles["release_date"] = figures("release_date", min_text=first, max_text=last)
+    return aggregate_columns(silver, [], "column_name", profiles)
 
 
 def value_range_audit(base: DataFrame) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from trackmill.functions.dates import complete_partial_date, is_date_shaped, release_year
 from trackmill.functions.numbers import is_digits, read_number
 from trackmill.operators.reports import validation_counts
-from trackmill.operators.rows import filter_date_shape, filter_digits, stack_rows, union_labelled
+from trackmill.operators.rows import (
+    derive_once,
+    filter_date_shape,
+    filter_digits,
+    stack_rows,
+    union_labelled,
+)
 from trackmill.schema import ALL_TRACK_NUMBERS, ARTIST_NUMBERS, MIN_RELEASE_YEAR, TRACK_COLUMNS
 from trackmill.sources.lake import Lake
 from trackmill.sources.parquet import overwrite_parquet
@@ -87,28 +93,35 @@ def _unreadable(raw: DataFrame, typed: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def repair_shifted_rows(raw: DataFrame) -> DataFrame:
-    """Recover the raw tracks whose title was split at its commas, pushing later fields right.
+def realign_rows(raw: DataFrame) -> DataFrame:
+    """The raw tracks that have a release date, with their fields moved back by `shifted_by`.
 
-    Such a row shows its date up to `MAX_SHIFT` fields late, right after a list. The title is
-    joined again and the fields move back by `shifted_by`; those pushed off the end stay null.
+    A title that was split at its commas pushes later fields right, so that the date shows up to
+    `MAX_SHIFT` fields late, right after a list. The title is joined again, and the fields that were
+    pushed off the end stay null. A row whose date is in its place is unchanged, with a shift of 0.
     """
-    fields = [F.col(name) for name in TRACK_COLUMNS]
+    fields = [*map(F.col, TRACK_COLUMNS), *[F.lit(None).cast("string")] * MAX_SHIFT]
     name_at, date_at = TRACK_COLUMNS.index("name"), TRACK_COLUMNS.index("release_date")
-    candidates = [
+    shift, shifts = F.col("shifted_by"), range(1, MAX_SHIFT + 1)
+    late = [
         F.when(is_date_shaped(fields[date_at + k]) & fields[date_at + k - 1].startswith("["), k)
-        for k in range(1, MAX_SHIFT + 1)
+        for k in shifts
     ]
-    undated = raw.where(fields[date_at].isNull() | ~is_date_shaped(fields[date_at]))
-    shift = F.col("shifted_by")
-    shifted = undated.select(
-        "id", F.array(*fields).alias("fields"), F.coalesce(*candidates).alias("shifted_by")
-    ).where(shift.isNotNull())
+    in_place = F.when(is_date_shaped(fields[date_at]), 0)
+    dated = derive_once(raw.select(*TRACK_COLUMNS), shifted_by=F.coalesce(in_place, *late))
 
-    title = F.array_join(F.slice("fields", name_at + 1, shift + 1), ",", null_replacement="")
+    parts = [F.coalesce(field, F.lit("")) for field in fields[name_at : name_at + MAX_SHIFT + 1]]
+    titles = [fields[name_at], *(F.concat_ws(",", *parts[: k + 1]) for k in shifts)]
     moved_back = [
-        F.get("fields", shift + position).alias(name)
+        F.elt(shift + 1, *fields[position : position + MAX_SHIFT + 1]).alias(name)
         for position, name in enumerate(TRACK_COLUMNS)
         if position > name_at
     ]
-    return shifted.select("id", title.alias("name"), *moved_back, shift)
+    title = F.elt(shift + 1, *titles).alias("name")
+    return dated.where(shift.isNotNull()).select("id", title, *moved_back, shift)
+
+
+def repair_shifted_rows(raw: DataFrame) -> DataFrame:
+    """The raw tracks that cleaning would drop and that `realign_rows` recovers."""
+    text = F.col("release_date")
+    return realign_rows(raw.where(text.isNull() | ~is_date_shaped(text)))
