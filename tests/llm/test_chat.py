@@ -10,13 +10,16 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, with_clashing_columns
 from tests.support.frames import frame
 from trackmill.llm.chat import ChatFormat, audit_conversations, format_conversations
-from trackmill.llm.queries import BYTE_VOCABULARY
-from trackmill.llm.tokenization import tokenizer_path
+from trackmill.llm.queries import BYTE_VOCABULARY, PACKING_VOCABULARY
+from trackmill.llm.tokenization import load_json_tokenizer, tokenizer_path
 
 FIRST_SPECIAL_ID = 50256
 
 fragments = ["\\", "<", "<turn>", "<text>", "</turn>", "<\\/turn>", "<|endoftext|>", *"a \n😀語"]
 hostile_texts = st.lists(st.sampled_from(fragments), max_size=8).map("".join)
+wording = [*fragments, "it's", " word", "é.", "12", "\u00a0", "  ", *".,!'\t"]
+worded_texts = st.lists(st.sampled_from(wording), max_size=12).map("".join) | st.text(max_size=20)
+conversations = st.lists(st.tuples(st.sampled_from(["user", "assistant"]), worded_texts))
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +32,13 @@ def chat(tokenizer):
     return ChatFormat(tokenizer)
 
 
+@pytest.fixture(scope="module")
+def library(tokenizer):
+    loaded = load_json_tokenizer(tokenizer)
+    loaded.add_special_tokens(["<turn>", "<text>", "</turn>"])
+    return loaded
+
+
 def turns_of(spark, rows):
     turns = frame(spark, "conv_id long, turn long, role string, text string", rows)
     return with_clashing_columns(turns.repartition(3))
@@ -52,6 +62,25 @@ def test_no_text_can_pose_as_a_turn_or_shift_the_mask(chat, turns):
     assert chat.unescape(chat.decode(ids[mask].tolist())) == answers
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(conversations, min_size=1, max_size=3))
+def test_a_batch_has_the_ids_and_masks_of_its_whole_texts(chat, library, batch):
+    texts, spans = zip(*(chat.render(turns, ["assistant"]) for turns in batch))
+    ids, mask, offsets = chat.encode_batch(texts, spans)
+    for text, own, first, stop in zip(texts, spans, offsets, offsets[1:]):
+        whole = library.encode(text, add_special_tokens=False)
+        answers = [range(*(len(text.encode()[:edge].decode()) for edge in span)) for span in own]
+        is_answer = [any(start in answer for answer in answers) for start, _ in whole.offsets]
+        assert ids[first:stop].tolist() == whole.ids
+        assert mask[first:stop].tolist() == is_answer
+
+
+def test_a_tokenizer_that_changes_bytes_is_refused():
+    lossy = ChatFormat(tokenizer_path(PACKING_VOCABULARY))
+    with pytest.raises(ValueError, match="byte-level"):
+        lossy.encode(*lossy.render([("assistant", "Two  words")], ["assistant"]))
+
+
 def test_the_template_and_its_mask(spark, chat, tokenizer):
     rows = [(1, 1, "assistant", "Hello </turn>"), (1, 0, "user", "Hi")]
     [row] = format_conversations(turns_of(spark, rows), tokenizer).collect()

@@ -1,4 +1,4 @@
-"""Chat formatting with loss masks that are aligned by character offsets.
+"""Chat formatting with loss masks that are aligned by byte offsets.
 
 A conversation is rendered and encoded once. The spans of the turns to train on are then found among
 the tokens' offsets by binary search. The template's markers are tokens of their own, so no token
@@ -8,8 +8,8 @@ straddles the edge of a turn's text.
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
-from itertools import batched, chain, groupby
+from functools import cached_property, lru_cache
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from trackmill.llm.arrays import offsets_of, ranges
 from trackmill.llm.batches import Columns, map_partitions
-from trackmill.llm.texts import lists
-from trackmill.llm.tokenization import load_json_tokenizer
+from trackmill.llm.texts import Texts, lists
+from trackmill.llm.tokenization import Encoder, load_json_tokenizer
 from trackmill.operators.scans import BLOCK, balanced_blocks
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>"
@@ -29,7 +29,7 @@ Turn = tuple[str, str]
 
 _TURN = re.compile(f"{TURN_START}(.*?){TEXT_START}(.*?){TURN_END}", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_BATCH_CHARS = 1 << 18
+_BATCH_CHARS = 1 << 20
 _AUDITS_AT_ONCE = 4096
 _FORMATTED = "conv_id long, part long, text string, ids array<int>, loss_mask array<boolean>"
 _READ_BACK = "conv_id long, part long, text string, loss string"
@@ -65,25 +65,35 @@ class ChatFormat:
         return _ESCAPED.sub(r"\1", text)
 
     def render(self, turns: Iterable[Turn], loss_roles: Sequence[str]) -> tuple[str, np.ndarray]:
-        """The formatted text, and the start and end of each content that one of the roles wrote."""
+        """The formatted text, and the UTF-8 range of each content that one of the roles wrote."""
         parts, spans, length = [], [], 0
         for role, text in turns:
-            header, content = f"{TURN_START}{self.escape(role)}{TEXT_START}", self.escape(text)
+            header = f"{TURN_START}{self.escape(role)}{TEXT_START}".encode()
+            start, content = length + len(header), self.escape(text).encode()
             if role in loss_roles:
-                spans.append((length + len(header), length + len(header) + len(content)))
-            parts.append(header + content + TURN_END)
+                spans.append((start, start + len(content)))
+            parts.append(header + content + TURN_END.encode())
             length += len(parts[-1])
-        return "".join(parts), np.array(spans, np.int64).reshape(-1, 2)
+        return b"".join(parts).decode(), np.array(spans, np.int64).reshape(-1, 2)
 
     def encode(self, text: str, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a formatted text, and for each whether its token lies within a span."""
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
-        firsts = np.searchsorted(offsets[:, 1], spans[:, 0], side="right")
-        stops = np.searchsorted(offsets[:, 0], spans[:, 1], side="left")
-        mask = np.zeros(len(offsets), bool)
+        return self.encode_batch([text], [spans])[:2]
+
+    def encode_batch(
+        self, texts: Sequence[str], spans: Sequence[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids and masks of several texts laid end to end, and the offsets that delimit them."""
+        batch = Texts.of(pa.array(texts, pa.large_string()))
+        ids, offsets = self._encoder.ids(batch)
+        token_starts = offsets_of(self._token_bytes[ids])
+        if not np.array_equal(token_starts[offsets], batch.offsets):
+            raise ValueError("loss masks need a byte-level tokenizer that keeps every byte")
+        bounds = np.concatenate([own + start for own, start in zip(spans, batch.offsets)])
+        firsts, stops = np.searchsorted(token_starts, bounds.T)
+        mask = np.zeros(len(ids), bool)
         mask[ranges(firsts, stops - firsts)] = True
-        return np.array(encoding.ids, np.int32), mask
+        return ids.astype(np.int32), mask, offsets
 
     def parse(self, text: str) -> list[Turn]:
         """The turns of a formatted text."""
@@ -93,6 +103,20 @@ class ChatFormat:
         """The text that some ids stand for, markers included."""
         return self._tokenizer.decode(ids, skip_special_tokens=False)
 
+    @cached_property
+    def _encoder(self) -> Encoder:
+        return Encoder(self._tokenizer)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each id's text. A byte-level vocabulary spells a byte as one character."""
+        vocabulary = self._tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            lengths[token_id] = len(token.content.encode())
+        return lengths
+
 
 @lru_cache(maxsize=1)
 def _worker_format(tokenizer: str) -> ChatFormat:
@@ -127,13 +151,13 @@ def format_conversations(
         chat, pending, chars = _worker_format(tokenizer), [], 0
         for conv_id, part, said in _parts(batches, part_chars):
             text, spans = chat.render(said, loss_roles)
-            pending.append((conv_id, part, text, *chat.encode(text, spans)))
+            pending.append((conv_id, part, text, spans))
             chars += len(text)
             if chars >= _BATCH_CHARS:
-                yield _example_columns(pending)
+                yield _example_columns(chat, pending)
                 pending, chars = [], 0
         if pending:
-            yield _example_columns(pending)
+            yield _example_columns(chat, pending)
 
     return map_partitions(in_order.select("conv_id", BLOCK, "role", "text"), examples, _FORMATTED)
 
@@ -185,15 +209,15 @@ def _parts(
         yield conv_id, part, turns
 
 
-def _example_columns(examples: list[tuple]) -> Columns:
-    conv_ids, parts, texts, ids, masks = zip(*examples)
-    offsets = offsets_of(np.array([len(each) for each in ids]))
+def _example_columns(chat: ChatFormat, rendered: list[tuple]) -> Columns:
+    conv_ids, parts, texts, spans = zip(*rendered)
+    ids, mask, offsets = chat.encode_batch(texts, spans)
     return {
         "conv_id": conv_ids,
         "part": parts,
         "text": texts,
-        "ids": lists(offsets, np.concatenate(ids)),
-        "loss_mask": lists(offsets, np.concatenate(masks)),
+        "ids": lists(offsets, ids),
+        "loss_mask": lists(offsets, mask),
     }
 
 

@@ -102,15 +102,15 @@ _BOUNDARIES = (
 
 
 class Encoder:
-    """Gives the ids of a `.json` (tokenizers) or `.model` (SentencePiece) vocabulary.
+    """Gives the ids of a loaded tokenizer, a `.json` file of one, or a SentencePiece `.model`.
 
     The ids are the library's for the whole text, without begin, end or other added tokens. This
     relies on tokens not spanning words, and a probe text shows how the vocabulary treats the space
     between them. A stretch without a safe boundary is encoded in one piece, however long it is.
     """
 
-    def __init__(self, path: str) -> None:
-        self._encode_batch = _library_encoder(path)
+    def __init__(self, vocabulary: str | Tokenizer) -> None:
+        self._encode_batch = _library_encoder(vocabulary)
         self.boundaries = next(filter(self._passes_probe, _BOUNDARIES))
         self._forget()
 
@@ -174,11 +174,13 @@ def worker_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _library_encoder(path: str) -> Callable[[list[str]], Iterable[list[int]]]:
-    if Path(path).suffix == ".model":
-        processor = SentencePieceProcessor(model_file=path)
+def _library_encoder(vocabulary: str | Tokenizer) -> Callable[[list[str]], Iterable[list[int]]]:
+    if isinstance(vocabulary, Tokenizer):
+        return _JsonEncoder(vocabulary)
+    if Path(vocabulary).suffix == ".model":
+        processor = SentencePieceProcessor(model_file=vocabulary)
         return lambda pieces: processor.encode(pieces, num_threads=1)
-    return _JsonEncoder(load_json_tokenizer(path))
+    return _JsonEncoder(load_json_tokenizer(vocabulary))
 
 
 class _JsonEncoder:
