@@ -90,12 +90,16 @@ class FirstAfter(Fold):
 
 
 def balanced_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Checkpoint `df` and add a `BLOCK` column that cuts its hot keys into equal ranges.
+    """Checkpoint `df`, and add a `BLOCK` column as `divide_hot_keys` does."""
+    return divide_hot_keys(checkpoint(df), keys, order)
+
+
+def divide_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a `BLOCK` column that cuts the hot keys of `rows` into equal ranges.
 
     All other keys stay whole, with a null block. Without hot keys, Spark therefore reduces a
-    `scan` to one plain window.
+    `scan` to one plain window. `rows` is read more than once, so it should be a stored table.
     """
-    rows = checkpoint(df)
     hot = HotKeys.of(rows, keys)
     whole = rows.where(~hot.is_hot).withColumn(BLOCK, F.lit(None).cast("int"))
     if not hot:
