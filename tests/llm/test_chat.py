@@ -112,6 +112,16 @@ def test_a_hot_conversation_is_divided_and_adds_up_to_the_whole(spark, at_scale,
     assert by_id(audit_conversations(formatted, tokenizer))[0][:5] == expected_audit(0, turns)
 
 
+def test_only_undivided_conversations_are_whole(spark, tokenizer):
+    turns = [("assistant", f"answer {number}") for number in range(3)]
+    rows = [(0, number, *turn) for number, turn in enumerate(turns)] + [(1, 0, *turns[0])]
+    formatted = format_conversations(turns_of(spark, rows), tokenizer, part_chars=1)
+    flags = formatted.select("conv_id", "is_whole").collect()
+    assert sorted(flags) == [(0, False)] * 3 + [(1, True)]
+    audits = [row[:5] for row in by_id(audit_conversations(formatted, tokenizer))]
+    assert audits == [expected_audit(0, turns), expected_audit(1, turns[:1])]
+
+
 def test_an_empty_table(spark, tokenizer):
     formatted = format_conversations(turns_of(spark, []), tokenizer)
     assert audit_conversations(formatted, tokenizer).collect() == []

@@ -9,7 +9,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -21,7 +21,7 @@ from trackmill.llm.arrays import offsets_of, ranges
 from trackmill.llm.batches import Columns, map_partitions
 from trackmill.llm.texts import Texts, lists
 from trackmill.llm.tokenization import Encoder, load_json_tokenizer
-from trackmill.operators.scans import BLOCK, balanced_blocks
+from trackmill.operators.scans import BLOCK, divide_hot_keys
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>"
 
@@ -31,12 +31,15 @@ _TURN = re.compile(f"{TURN_START}(.*?){TEXT_START}(.*?){TURN_END}", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _BATCH_CHARS = 1 << 20
 _AUDITS_AT_ONCE = 4096
-_FORMATTED = "conv_id long, part long, text string, ids array<int>, loss_mask array<boolean>"
-_READ_BACK = "conv_id long, part long, text string, loss string"
+_FORMATTED = (
+    "conv_id long, part long, is_whole boolean, text string, ids array<int>,"
+    " loss_mask array<boolean>"
+)
 _AUDIT = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
-    " formatted_chars long"
+    "struct<n_turns: long, turns_sha256: string, loss_chars: long, loss_sha256: string,"
+    " formatted_chars: long>"
 )
+_READ_BACK = f"conv_id long, part long, text string, loss string, audit {_AUDIT}"
 
 
 class ChatFormat:
@@ -133,8 +136,8 @@ def format_conversations(
 
     The result has `conv_id`, the formatted `text`, its `ids`, and a `loss_mask` over exactly the
     contents that the `loss_roles` wrote. `tokenizer` is the path of a byte-level `.json` file.
-    A conversation is one row, unless it exceeds `part_chars` or has too many turns for one task.
-    Then it is divided between turns, and its rows in ascending `part` add up to the whole.
+    A conversation is one row that `is_whole`, unless it exceeds `part_chars` or has too many turns
+    for one task. Then it is divided between turns, into rows of ascending `part`.
 
     Turns are ordered by `turn`, then `role`, then `text`, with nulls last. A null role or text is
     empty, repeated rows are repeated turns, and rows without an id form one conversation.
@@ -144,14 +147,14 @@ def format_conversations(
     rows = turns.select(F.col("conv_id").cast("long"), *(keys[name].alias(name) for name in keys))
     flagged = rows.withColumns({f"no_{name}": F.col(name).isNull() for name in keys})
     order = [column for name in keys for column in (f"no_{name}", name)]
-    blocked = balanced_blocks(flagged, ["conv_id"], order)
+    blocked = divide_hot_keys(flagged, ["conv_id"], order)
     in_order = blocked.repartition("conv_id", BLOCK).sortWithinPartitions("conv_id", BLOCK, *order)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         chat, pending, chars = _worker_format(tokenizer), [], 0
-        for conv_id, part, said in _parts(batches, part_chars):
+        for *place, said in _parts(batches, part_chars):
             text, spans = chat.render(said, loss_roles)
-            pending.append((conv_id, part, text, spans))
+            pending.append((*place, text, spans))
             chars += len(text)
             if chars >= _BATCH_CHARS:
                 yield _example_columns(chat, pending)
@@ -167,26 +170,40 @@ def audit_conversations(formatted: DataFrame, tokenizer: str) -> DataFrame:
 
     For each `conv_id`: `n_turns` and `turns_sha256` (of role, line feed, text, line feed per turn)
     come from parsing the text. `loss_chars` and `loss_sha256` come from decoding the ids under the
-    mask. `formatted_chars` is the text's length. A digest takes in its parts one at a time.
+    mask. `formatted_chars` is the text's length. Only the texts of divided conversations are
+    shuffled, and a digest takes in their parts one at a time.
     """
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         chat = _worker_format(tokenizer)
         for batch in batches:
             masked = zip(batch["ids"], batch["loss_mask"])
-            loss = [chat.decode(ids.values.filter(mask.values).to_pylist()) for ids, mask in masked]
-            yield {**{name: batch[name] for name in ("conv_id", "part", "text")}, "loss": loss}
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        chat = _worker_format(tokenizer)
-        conversations = groupby(_rows(batches), itemgetter(0))
-        audits = (_audit(chat, conv_id, parts) for conv_id, parts in conversations)
-        for some in batched(audits, _AUDITS_AT_ONCE):
-            yield {name: [audit[name] for audit in some] for name in some[0]}
+            losses = (ids.values.filter(mask.values).to_pylist() for ids, mask in masked)
+            rows = batch.select(["conv_id", "part", "is_whole", "text"]).to_pylist()
+            for row, loss in zip(rows, map(chat.decode, losses)):
+                row.update(loss=loss, audit=None)
+                if row["is_whole"]:
+                    row.update(audit=_audit(chat, [row]), text=None, loss=None)
+            yield _columns(rows)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+            first = next(parts)
+            audit = first["audit"] or _audit(_worker_format(tokenizer), chain([first], parts))
+            yield {"conv_id": conv_id, "audit": audit}
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return map(_columns, batched(digests(batches), _AUDITS_AT_ONCE))
 
     parts = map_partitions(formatted, read_back, _READ_BACK)
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_partitions(in_order, digests, _AUDIT)
+    audits = map_partitions(in_order, finish, f"conv_id long, audit {_AUDIT}")
+    return audits.select("conv_id", "audit.*")
+
+
+def _columns(rows: Sequence[dict]) -> Columns:
+    return {name: [row[name] for row in rows] for name in rows[0]}
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -196,43 +213,43 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _parts(
     batches: Iterable[pa.RecordBatch], part_chars: int
-) -> Iterator[tuple[int | None, int, list[Turn]]]:
-    """Group sorted rows of id, block, role and text into numbered parts of conversations."""
+) -> Iterator[tuple[int | None, int, bool, list[Turn]]]:
+    """Group sorted rows of id, block, role and text into id, part, `is_whole` and turns."""
     for (conv_id, block), rows in groupby(_rows(batches), itemgetter(0, 1)):
         part, turns, chars = (block or 0) << 32, [], 0
         for _, _, role, text in rows:
             if chars >= part_chars:
-                yield conv_id, part, turns
+                yield conv_id, part, False, turns
                 part, turns, chars = part + 1, [], 0
             turns.append((role or "", text or ""))
             chars += sum(map(len, (*turns[-1], TURN_START, TEXT_START, TURN_END)))
-        yield conv_id, part, turns
+        yield conv_id, part, block is None and part == 0, turns
 
 
 def _example_columns(chat: ChatFormat, rendered: list[tuple]) -> Columns:
-    conv_ids, parts, texts, spans = zip(*rendered)
+    conv_ids, parts, is_whole, texts, spans = zip(*rendered)
     ids, mask, offsets = chat.encode_batch(texts, spans)
     return {
         "conv_id": conv_ids,
         "part": parts,
+        "is_whole": is_whole,
         "text": texts,
         "ids": lists(offsets, ids),
         "loss_mask": lists(offsets, mask),
     }
 
 
-def _audit(chat: ChatFormat, conv_id: int | None, parts: Iterable[tuple]) -> dict:
+def _audit(chat: ChatFormat, parts: Iterable[dict]) -> dict:
     turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for _, _, text, escaped_loss in parts:
-        turns, loss = chat.parse(text), chat.unescape(escaped_loss)
+    for part in parts:
+        turns, loss = chat.parse(part["text"]), chat.unescape(part["loss"])
         turns_digest.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
         loss_digest.update(loss.encode())
         n_turns += len(turns)
         loss_chars += len(loss)
-        formatted_chars += len(text)
+        formatted_chars += len(part["text"])
     return {
-        "conv_id": conv_id,
         "n_turns": n_turns,
         "turns_sha256": turns_digest.hexdigest(),
         "loss_chars": loss_chars,
