@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from trackmill.llm.arrays import offsets_of, run_offsets
 from trackmill.llm.batches import Columns, by_bytes, map_groups, map_partitions, stored
@@ -54,7 +55,7 @@ def repeated_keys(
     found = stored(map_groups(dealt, "bucket", packs.resolve, schema))
 
     weight, delegate = F.col("weight"), ["key", "batch"]
-    delegates = found.where(weight > 1).select(*delegate, *answer)
+    delegates = found.where(weight > 1).select(*delegate, *answer).distinct()
     represented = found.where(weight == 0).select(*own, *delegate).join(delegates, delegate)
     return found.where(weight > 0).select(*own, *answer).union(represented.select(*own, *answer))
 
@@ -99,7 +100,8 @@ class _Packs:
         edges = run_offsets(buckets)
         # Stored byte plane by byte plane, the high bytes of ids and offsets compress to nothing.
         packs = [rows[start:stop].T.tobytes() for start, stop in zip(edges, edges[1:])]
-        batch = np.full(len(packs), records["doc_id"][0])
+        # Many batches may start in one document, so a batch is named after all of its records.
+        batch = np.full(len(packs), xxh64_intdigest(rows.ravel()) >> 1, np.int64)
         return {"bucket": buckets[edges[:-1]], "batch": batch, "pack": packs}
 
     def resolve(self, bucket: pa.RecordBatch) -> Columns:
