@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, numbered
 from trackmill.llm.passages import compact_windows, remove_repeated_passages
@@ -85,6 +86,47 @@ def test_earlier_parts_of_a_passage_do_not_hide_its_later_copies(spark):
     assert [row.source_ids for row in result] == [[]] * 120 + [[n] for n in range(80, 120)]
 
 
+@pytest.mark.parametrize("in_small_rounds", [False, True])
+def test_a_frequent_line_does_not_hide_near_copies(spark, monkeypatch, in_small_rounds):
+    if in_small_rounds:
+        monkeypatch.setattr("trackmill.llm.passages._FEW_PAIRS", 1)
+    prose = Prose(4)
+    lines = [prose.words(44) for _ in range(30)]
+    holders = [prose.words(20) + line + prose.words(20) for line in lines * 20]
+    sources = [[f"<{n}", "a", "b", *line, "c", "d", f"{n}>"] for n, line in enumerate(lines)]
+    # Many documents have each end of a source, so that no shingle leads to it alone.
+    holders += [words[:49] + prose.words(9) for words in sources * 10]
+    holders += [prose.words(9) + words[1:] for words in sources * 10]
+    copies = [[*words[:25], "<edit>", *words[26:]] for words in sources]
+    texts = [" ".join(words) for words in holders + sources + copies]
+    result = by_id(remove_repeated_passages(documents(spark, texts)))
+
+    found = [removed_words(text, row.removed) for text, row in zip(texts[-30:], result[-30:])]
+    expected = list(map(near_duplicate_words, copies, sources))
+    assert all(got <= wanted for got, wanted in zip(found, expected))
+    assert sum(map(len, found)) >= 0.95 * sum(map(len, expected)) > 1400
+
+
+def test_drifting_copies_match_brute_force(spark):
+    prose, chains = Prose(5), []
+    for _ in range(30):
+        chain = [prose.words(50)]
+        for place in (10, 20, 30, 40):
+            chain.append([*chain[-1][:place], "<edit>", *chain[-1][place + 1 :]])
+        chains.append(chain)
+    texts = [" ".join(words) for chain in chains for words in chain]
+    result = by_id(remove_repeated_passages(documents(spark, texts)))
+
+    found = [removed_words(text, row.removed) for text, row in zip(texts, result)]
+    expected = [
+        set().union(*(near_duplicate_words(words, source) for source in chain[:number]))
+        for chain in chains
+        for number, words in enumerate(chain)
+    ]
+    assert all(got <= wanted for got, wanted in zip(found, expected))
+    assert sum(map(len, found)) >= 0.98 * sum(map(len, expected)) > 5000
+
+
 def test_odd_texts_and_repeats_within_a_document_stay(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, (Prose(1).text(80) + " ") * 3, "so " * 100_000]
     result = by_id(remove_repeated_passages(documents(spark, texts)))

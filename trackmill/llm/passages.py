@@ -6,12 +6,14 @@ for all of them. Joining the windows of several hash functions by interval gives
 passages that agree in all of these. Such a range is a candidate if an earlier document has the same
 min-hashes, and its passages are then verified against the words of that document.
 
-To keep the work linear in the number of copies, that document is the first with these min-hashes.
-It may hold only a part of a passage, and so stand between later copies. The passages that fail
-against it are therefore matched again among themselves, by min-hashes and by their whole content.
+Most copies verify against the first document with these min-hashes, which keeps their work linear.
+That document may hold only a part of a passage, or an older version of it. So the passages that
+fail are matched against all other holders too: by their whole content, and then by their rarest
+shingles, in rounds, until each is verified or has no holder left.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from trackmill.llm.arrays import (
     GOLDEN,
+    balanced_slices,
     merge_intervals,
     mix,
     offsets_of,
@@ -31,17 +34,25 @@ from trackmill.llm.arrays import (
     ranges,
     run_offsets,
 )
-from trackmill.llm.batches import Columns, identified, map_texts, stored
+from trackmill.llm.batches import Columns, identified, map_partitions, map_texts, stored
 from trackmill.llm.occurrences import repeated_keys
 from trackmill.llm.spans import cut_spans
-from trackmill.llm.texts import Texts, Words
+from trackmill.llm.texts import Texts, Words, lists
 from trackmill.operators.joins import Salting
+from trackmill.sources.scratch import measure
 
 _TEXT, _SOURCE = ["doc_id", "origin"], ["first_doc_id", "first_origin"]
 _EXCERPT_BYTES = 4096
 _VERIFIED_BYTES = 1 << 19
 _PASSAGES_AT_ONCE = 1 << 12
 
+# Each round reaches this many times as many holders, and more if that makes only a few pairs.
+_ROUND_GROWTH = 8
+_FEW_PAIRS = 1 << 19
+
+# A shingle is named after its earliest place.
+_PROBE = "struct<shingle: struct<first_doc_id: long, first_start: int>, occurrences: long>"
+
 # Ties between equal hashes go by a scrambled position, which keeps a periodic text's tree flat.
 _SCRAMBLE = np.uint32(0x9E3779B1)
 _UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 1 << 32))
@@ -114,10 +125,16 @@ def remove_repeated_passages(
     """
     rows = identified(docs) if carry is None else identified(docs, carry.alias("carried"))
     texts = rows.select("doc_id", F.lit(0).alias("origin"), F.col("text").cast("binary"))
-    outcomes = _match(texts, rule, by_content=False)
-    is_verified = F.col("source_id").isNotNull()
-    failed = outcomes.where(~is_verified).select("doc_id", F.col("start").alias("origin"), "text")
-    spans = outcomes.union(_match(failed, rule, by_content=True)).where(is_verified)
+    # A word takes about six bytes, and each hash function has two windows per passage width.
+    density = rule.bands * rule.band_hashes * 2 / (rule.width + 1) / 6
+    find = partial(_signatures, rule=rule)
+    shared = repeated_keys(texts, find, ("origin", "start", "end"), density)
+    outcomes, is_verified = _match(shared, texts, rule), F.col("source_id").isNotNull()
+
+    # Where a key has only two holders, they have met by now.
+    crowded = shared.where(F.col("occurrences") > 2)
+    stretches = _stretches(texts, crowded, outcomes.where(~is_verified))
+    spans = reduce(DataFrame.union, _match_failed(stretches, rule), outcomes.where(is_verified))
 
     sources = F.sort_array(F.collect_set("source_id")).alias("source_ids")
     return cut_spans(rows, spans, sources).select(
@@ -129,57 +146,225 @@ def remove_repeated_passages(
     )
 
 
-def _match(texts: DataFrame, rule: PassageRule, by_content: bool) -> DataFrame:
-    """Find and verify the candidates among `texts`, which start at byte `origin` of a `doc_id`.
+def _match(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Verify `pairs` of ranges of `texts`, which start at byte `origin` of a `doc_id`.
 
     A result row is a range from `start` to `end` of a document. It has the `source_id` that its
-    passages were verified against, or else its `text`.
+    passages were verified against, or null if they failed.
     """
-    excerpts = stored(_with_source_text(_candidates(texts, rule, by_content), texts))
+    excerpts = stored(_with_source_text(_candidates(pairs), texts))
     candidates = F.collect_list(F.struct("start", "end", "source_id", "source")).alias("candidates")
     paired = texts.join(excerpts.groupBy(*_TEXT).agg(candidates).hint("merge"), _TEXT)
-    schema = "doc_id long, start int, end int, source_id long, text binary"
-    return stored(map_texts(paired, partial(_verify, rule=rule), schema, _VERIFIED_BYTES))
+    schema = "doc_id long, start int, end int, source_id long"
 
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+            sources = batch["candidates"].flatten().field("source")
+            owners = pc.list_parent_indices(batch["candidates"]).to_numpy()
+            np.add.at(sizes, owners, pc.binary_length(sources).to_numpy())
+            for part in balanced_slices(sizes, _VERIFIED_BYTES):
+                yield _verify(batch[part], rule)
 
-def _candidates(texts: DataFrame, rule: PassageRule, by_content: bool) -> DataFrame:
-    """Byte ranges of texts, each with a range of an earlier document that has the same key."""
-    # A word takes about six bytes, and each hash function has two windows per passage width.
-    density = (rule.bands * rule.band_hashes * 2 / (rule.width + 1) + by_content) / 6
-    find = partial(_signatures, rule=rule, by_content=by_content)
-    shared = repeated_keys(texts, find, ("origin", "start", "end"), density)
+    return stored(map_partitions(paired, verify, schema))
+
+
+def _candidates(pairs: DataFrame) -> DataFrame:
+    """The pairs whose `first_` range is in an earlier document, with neighbouring ones merged."""
     nearby = (F.floor(F.col(name) / _EXCERPT_BYTES) for name in ("start", "first_start"))
     extents = {"start": F.min, "end": F.max, "first_start": F.min, "first_end": F.max}
     return stored(
-        shared.where(F.col("first_doc_id") < F.col("doc_id"))
+        pairs.where(F.col("first_doc_id") < F.col("doc_id"))
         .groupBy(*_TEXT, *_SOURCE, *nearby)
         .agg(*(outermost(name).alias(name) for name, outermost in extents.items()))
         .select(*_TEXT, *_SOURCE, *extents)
     )
 
 
-def _signatures(batch: pa.RecordBatch, rule: PassageRule, by_content: bool) -> Columns:
-    """The min-hashes of each band as a `key`, with the bytes of the passages that have them.
+def _stretches(texts: DataFrame, held: DataFrame, failed: DataFrame) -> DataFrame:
+    """The `text` of the merged ranges `held`, each with the `failed` ranges that reach into it.
 
-    `by_content` adds a key for each single passage.
+    Equal stretches in which nothing failed are only sources, so the earliest stands for all.
     """
+    bounds = F.collect_list(F.struct("start", "end"))
+    ranged = texts.join(held.groupBy("doc_id").agg(bounds.alias("held")).hint("merge"), "doc_id")
+    merged = map_texts(ranged, _merge_held, "doc_id long, origin int, text binary")
+    marked = merged.join(failed.groupBy("doc_id").agg(bounds.alias("failed")), "doc_id", "left")
+    start, end = F.col("origin"), F.col("origin") + F.octet_length("text")
+    inside = F.filter("failed", lambda span: (span["start"] < end) & (span["end"] > start))
+    return stored(
+        marked.withColumn("failed", inside)
+        .groupBy("text", F.when(F.size("failed") > 0, F.struct(*_TEXT)))
+        .agg(F.min(F.struct(*_TEXT, "failed")).alias("earliest"))
+        .select("earliest.*", "text")
+    )
+
+
+def _merge_held(batch: pa.RecordBatch) -> Columns:
+    texts = Texts.of(batch["text"])
+    starts, ends = _placed(batch, "held", texts)
+    # Ends are taken back by one, so that stretches of neighbouring texts do not merge.
+    starts, lasts = merge_intervals(starts[starts < ends], ends[starts < ends] - 1)
+    rows = texts.owners(starts)
+    return {
+        "doc_id": batch["doc_id"].take(rows),
+        "origin": starts - texts.offsets[rows],
+        "text": texts.slices(starts, lasts + 1),
+    }
+
+
+def _placed(batch: pa.RecordBatch, name: str, texts: Texts) -> list[np.ndarray]:
+    """The starts and the ends of the ranges in a list column, as positions in `texts`."""
+    owners, spans = pc.list_parent_indices(batch[name]).to_numpy(), batch[name].flatten()
+    low, high = texts.offsets[owners], texts.offsets[owners + 1]
+    moves = low - batch["origin"].to_numpy()[owners]
+    return [np.clip(spans.field(edge).to_numpy() + moves, low, high) for edge in ("start", "end")]
+
+
+def _match_failed(stretches: DataFrame, rule: PassageRule) -> Iterator[DataFrame]:
+    """The ranges in which failed passages verify against any stretch of an earlier document."""
+    texts, passage = stretches.select(*_TEXT, "text"), ["doc_id", "start", "end"]
+    fields = ("origin", "start", "low", "high")
+    shingles = repeated_keys(texts, partial(_shingle_keys, rule=rule), fields, 1 / 6).select(
+        "doc_id", *fields, "occurrences", F.struct("first_doc_id", "first_start").alias("shingle")
+    )
+    contents = repeated_keys(texts, partial(_content_keys, rule=rule), ("start", "end"), 1 / 6)
+    copies = contents.where(F.col("first_doc_id") < F.col("doc_id"))
+    copies = copies.select(*passage, F.col("first_doc_id").alias("source_id"))
+    hopeful = stored(_hopeful(stretches, shingles, rule).join(copies, passage, "left"))
+
+    is_verified = F.col("source_id").isNotNull()
+    yield hopeful.where(is_verified).select(*passage, "source_id")
+    probes = hopeful.where(~is_verified).select(*passage, "origin", F.inline("probes"))
+    yield from _match_in_rounds(probes, shingles, texts, rule)
+
+
+def _hopeful(stretches: DataFrame, shingles: DataFrame, rule: PassageRule) -> DataFrame:
+    """The failed passages of which earlier documents have enough shingles, with their `probes`."""
+    seen = F.struct("start", F.struct("shingle", "occurrences").alias("probe"))
+    earlier = shingles.where(F.col("shingle.first_doc_id") < F.col("doc_id"))
+    marks = earlier.groupBy(*_TEXT).agg(F.collect_list(seen).alias("seen"))
+    marks = marks.where(F.size("seen") >= rule.min_shared)
+    marked = stretches.where(F.size("failed") > 0).join(marks.hint("merge"), _TEXT)
+    schema = f"doc_id long, origin int, start int, end int, probes array<{_PROBE}>"
+    return map_texts(marked, partial(_choose_probes, rule=rule), schema, _VERIFIED_BYTES)
+
+
+def _choose_probes(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """Probe with one shingle more than a near duplicate may lack, so that each has one of them.
+
+    The rarest are chosen. Those that no earlier document has are the first, and need no probe.
+    """
+    words = Words.of(Texts.of(batch["text"]))
+    shifts = batch["origin"].to_numpy() - words.folded.offsets[:-1]
+    rows = pc.list_parent_indices(batch["seen"]).to_numpy()
+    places, probes = batch["seen"].flatten().flatten()
+    places = np.minimum(places.to_numpy() - shifts[rows], words.folded.offsets[rows + 1] - 1)
+    # Rows that share an id may put several probes on one word.
+    order = np.argsort(places)
+    low, high = (np.searchsorted(places[order], words.starts, side) for side in ("left", "right"))
+    totals = offsets_of(probes.field("occurrences").to_numpy()[order])
+    holders = totals[high] - totals[low]
+
+    passages, seen_before = _passages(words, rule), offsets_of(holders > 0)
+    failed_starts, failed_ends = merge_intervals(*_placed(batch, "failed", words.folded))
+    covering = np.searchsorted(failed_starts, words.starts[passages], "right") - 1
+    passages = passages[
+        (covering >= 0)
+        & (words.ends[passages + rule.passage_words - 1] <= failed_ends[covering])
+        & (holders[passages] > 0)
+        & (holders[passages + rule.width - 1] > 0)
+        & (seen_before[passages + rule.width] - seen_before[passages] >= rule.min_shared)
+    ]
+
+    count = rule.width - rule.min_shared + 1
+    by_rarity = np.argsort(holders[passages[:, None] + np.arange(rule.width)], kind="stable")
+    chosen = (passages[:, None] + by_rarity[:, :count]).ravel()
+    sizes = (high - low)[chosen]
+    return {
+        **_located(batch, words, passages, passages + rule.passage_words - 1),
+        "probes": lists(offsets_of(sizes)[::count], probes.take(order[ranges(low[chosen], sizes)])),
+    }
+
+
+def _match_in_rounds(
+    probes: DataFrame, shingles: DataFrame, texts: DataFrame, rule: PassageRule
+) -> Iterator[DataFrame]:
+    """Verify passages against all earlier holders of their `probes`, in blocks of growing size.
+
+    A passage leaves once it is verified, so a large group of near copies does not form all pairs.
+    """
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)
+    holders = shingles.select(
+        "shingle",
+        F.floor(draw * F.col("occurrences")).alias("turn"),
+        *(F.col(name).alias(f"first_{name}") for name in _TEXT),
+        F.col("low").alias("first_start"),
+        F.col("high").alias("first_end"),
+    )
+    pending, tried = measure(probes, stored), 0
+    while pending.rows:
+        nearby = pending.frame.groupBy(*_TEXT, "shingle", F.floor(F.col("start") / _EXCERPT_BYTES))
+        extents = nearby.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        asking = measure(extents.select(*_TEXT, "shingle", "start", "end"), stored)
+        reach = max(_ROUND_GROWTH * max(tried, 1), _FEW_PAIRS // asking.rows)
+        asked = asking.frame.select("shingle").distinct()
+        holders = stored(holders.where(F.col("turn") >= tried).join(asked, "shingle", "left_semi"))
+        pairs = asking.frame.join(holders.where(F.col("turn") < reach), "shingle")
+        spans = _match(pairs, texts, rule).where(F.col("source_id").isNotNull())
+        yield spans
+
+        is_cut = F.expr("own.doc_id = cut.doc_id AND own.start >= cut.start AND own.end <= cut.end")
+        rest = pending.frame.where(F.col("occurrences") > reach).alias("own")
+        pending, tried = measure(rest.join(spans.alias("cut"), is_cut, "left_anti"), stored), reach
+
+
+def _signatures(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """The min-hashes of each band as a `key`, with the bytes of the passages that have them."""
     words = Words.of(Texts.of(batch["text"]))
     shingles = words.shingles(rule.shingle_words)
     seeds = mix(np.arange(1, rule.bands * rule.band_hashes + 1, dtype=np.uint64))
     keyed = [_band(words, shingles, band, rule) for band in seeds.reshape(rule.bands, -1)]
-    if by_content:
-        passages = _passages(words, rule)
-        keyed.append((words.shingles(rule.passage_words)[passages], passages, passages))
     keys, firsts, lasts = map(np.concatenate, zip(*keyed))
+    return {"key": keys, **_located(batch, words, firsts, lasts + rule.passage_words - 1)}
+
+
+def _content_keys(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """The whole content of each passage as a `key`, with its bytes."""
+    words = Words.of(Texts.of(batch["text"]))
+    passages = _passages(words, rule)
+    keys = words.shingles(rule.passage_words)[passages]
+    return {"key": keys, **_located(batch, words, passages, passages + rule.passage_words - 1)}
+
+
+def _shingle_keys(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """Each shingle as a `key`. Whatever matches around it lies between `low` and `high`."""
+    words = Words.of(Texts.of(batch["text"]))
+    counts = np.maximum(np.diff(words.offsets) - rule.shingle_words + 1, 0)
+    firsts, reach = ranges(words.offsets[:-1], counts), 2 * rule.width - rule.min_shared - 1
+    lasts = firsts + rule.shingle_words - 1
+    lowest = np.maximum(firsts - reach, np.repeat(words.offsets[:-1], counts))
+    highest = np.minimum(lasts + reach, np.repeat(words.offsets[1:] - 1, counts))
+    own = _located(batch, words, firsts, lasts)
+    shifts = own["start"] - words.starts[firsts]
+    return {
+        **own,
+        "key": words.shingles(rule.shingle_words)[firsts],
+        "low": words.starts[lowest] + shifts,
+        "high": words.ends[highest] + shifts,
+    }
+
+
+def _located(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, lasts: np.ndarray) -> Columns:
+    """The text and the bytes in its document of each range of words from `firsts` to `lasts`."""
     owners = words.owners(firsts)
     origins = batch["origin"].to_numpy()[owners]
     shifts = origins - words.folded.offsets[owners]
     return {
-        "key": keys,
         "doc_id": batch["doc_id"].to_numpy()[owners],
         "origin": origins,
         "start": words.starts[firsts] + shifts,
-        "end": words.ends[lasts + rule.passage_words - 1] + shifts,
+        "end": words.ends[lasts] + shifts,
     }
 
 
@@ -227,10 +412,8 @@ def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     """The runs of verified passages, followed by the stretches of those that failed everywhere."""
     texts = Texts.of(batch["text"])
     shifts = batch["origin"].to_numpy() - texts.offsets[:-1]
-    owners = pc.list_parent_indices(batch["candidates"]).to_numpy()
-    *bounds, source_ids, sources = batch["candidates"].flatten().flatten()
-    within = texts.offsets[owners], texts.offsets[owners + 1]
-    starts, ends = (np.clip(bound.to_numpy() - shifts[owners], *within) for bound in bounds)
+    *_, source_ids, sources = batch["candidates"].flatten().flatten()
+    starts, ends = _placed(batch, "candidates", texts)
     own = Words.of(Texts.of(pa.array(texts.slices(starts, ends), pa.binary())))
 
     passages = _passages(own, rule)
@@ -244,15 +427,13 @@ def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     failed = ~np.isin(starts, starts[verified], kind="table")
     # Ends are taken back by one, so that stretches of neighbouring texts do not merge.
     rest_starts, rest_lasts = merge_intervals(starts[failed], ends[failed] - 1)
-    rest = texts.slices(rest_starts, rest_lasts + 1)
     starts, ends = np.append(starts[first], rest_starts), np.append(ends[last], rest_lasts + 1)
     rows = texts.owners(starts)
     return {
         "doc_id": batch["doc_id"].take(rows),
         "start": starts + shifts[rows],
         "end": ends + shifts[rows],
-        "source_id": source_ids.take(excerpts[first]).to_pylist() + [None] * len(rest),
-        "text": [None] * len(first) + rest,
+        "source_id": source_ids.take(excerpts[first]).to_pylist() + [None] * len(rest_starts),
     }
 
 
@@ -283,17 +464,30 @@ def _near_duplicates(own: Words, sources: Words, rule: PassageRule) -> np.ndarra
     last_unique = np.maximum.accumulate(positions * (is_shared & (repeats[slots] == 1)))
     excerpts = own.owners(passages)
     lowest, highest = sources.offsets[excerpts], sources.offsets[excerpts + 1] - rule.passage_words
-    mine, theirs = sliding_window_view(mine, rule.width), sliding_window_view(theirs, rule.width)
+    mine, others = sliding_window_view(mine, rule.width), sliding_window_view(theirs, rule.width)
     is_verified = np.zeros(len(passages), bool)
     for pivots in (passages, passages + last, last_unique[passages + last]):
         aligned = np.clip(passages + shifts[pivots], lowest, highest)
         pending = np.flatnonzero(~is_verified)
         for start in range(0, len(pending), _PASSAGES_AT_ONCE):
             part = pending[start : start + _PASSAGES_AT_ONCE]
-            is_verified[part] = _share(mine[passages[part]], theirs[aligned[part]], rule.min_shared)
+            is_verified[part] = _share(mine[passages[part]], others[aligned[part]], rule.min_shared)
+
+    # Repeats in the source can mislead all three, so the rest is tried at every place.
+    for rest in np.flatnonzero(~is_verified):
+        source = theirs[lowest[rest] : highest[rest] + rule.width]
+        is_verified[rest] = _most_shared(mine[passages[rest]], source) >= rule.min_shared
     return passages[is_verified]
 
 
+def _most_shared(passage: np.ndarray, source: np.ndarray) -> int:
+    """The most values, repeats included, that `passage` shares with as long a part of `source`."""
+    values, counts = np.unique(passage, return_counts=True)
+    before = np.zeros((len(source) + 1, len(values)), np.int32)
+    np.cumsum(source[:, None] == values, axis=0, out=before[1:])
+    return np.minimum(before[len(passage) :] - before[: -len(passage)], counts).sum(axis=1).max()
+
+
 def _share(left: np.ndarray, right: np.ndarray, needed: int) -> np.ndarray:
     """Whether each pair of rows has at least `needed` values in common, repeats included."""
     enough = (left == right).sum(axis=1) >= needed
