@@ -127,6 +127,17 @@ def test_drifting_copies_match_brute_force(spark):
     assert sum(map(len, found)) >= 0.98 * sum(map(len, expected)) > 5000
 
 
+def test_a_part_further_up_in_the_first_document_does_not_hide_verbatim_copies(spark):
+    prose = Prose(6)
+    passages = [prose.words(length) for length in (50, 51, 55) * 30]
+    firsts = [" ".join([*words[:49], *prose.words(900), *words]) for words in passages]
+    copies = [" ".join([f"<{n}", *words, f"{n}>"]) for n, words in enumerate(passages)]
+    result = by_id(remove_repeated_passages(documents(spark, firsts + copies)))
+    assert [row.kept for row in result[:90]] == firsts
+    assert sum(row.kept == f"<{n}  {n}>" for n, row in enumerate(result[90:])) == 90
+    assert [row.source_ids for row in result[90:]] == [[n] for n in range(90)]
+
+
 def test_odd_texts_and_repeats_within_a_document_stay(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, (Prose(1).text(80) + " ") * 3, "so " * 100_000]
     result = by_id(remove_repeated_passages(documents(spark, texts)))
