@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.frames import frame
+from trackmill.llm import passages
 
 ODD_TEXTS = (
     None,
@@ -54,3 +55,15 @@ def numbered(spark: SparkSession, rows: Sequence[tuple[int | None, str | None]])
 
 def by_id(df: DataFrame) -> list:
     return sorted(df.collect(), key=lambda row: (row[0] is None, row[0]))
+
+
+def count_retried_pairs(monkeypatch) -> list[int]:
+    """A list that receives the number of pairs in each verification of passages but the first."""
+    match, sizes = passages._match, []
+
+    def counting(pairs, *arguments):
+        sizes.append(pairs.count() if sizes else 0)
+        return match(pairs, *arguments)
+
+    monkeypatch.setattr(passages, "_match", counting)
+    return sizes

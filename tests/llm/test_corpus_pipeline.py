@@ -1,7 +1,9 @@
+from itertools import combinations
+
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import Prose, by_id, with_clashing_columns
+from tests.llm.corpora import Prose, by_id, count_retried_pairs, with_clashing_columns
 from tests.support.frames import frame
 from trackmill.llm.batches import stored
 
@@ -70,3 +72,12 @@ def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, at_scale, name, e
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     corpus(spark, tmp_path, [], "an item of five words")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_cutting_passages_does_not_pair_the_repeats_of_a_word(spark, monkeypatch):
+    runs = [" ".join([f"w{number}"] * 25) for number in range(20)]
+    rows = list(enumerate(map(" ".join, combinations(runs, 2))))
+    docs = frame(spark, "doc_id long, text string", [*rows, (len(rows), rows[-1][1])])
+    retried = count_retried_pairs(monkeypatch)
+    assert by_id(corpus_pipeline.cut_repeated_passages(spark, docs, "")) == rows
+    assert sum(retried) < len(rows)

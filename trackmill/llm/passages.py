@@ -10,6 +10,10 @@ Most copies verify against the first document with these min-hashes, which keeps
 That document may hold only a part of a passage, or an older version of it. So the passages that
 fail are matched against all other holders too: by their whole content, and then by their rarest
 shingles, in rounds, until each is verified or has no holder left.
+
+Where common lines meet in a new way, even the rarest shingle has many holders. So a *probe* also
+names a second shingle of the passage by its *home*, the piece of text in which that first occurs.
+It leads only to the holders that have both close together.
 """
 
 import math
@@ -34,24 +38,34 @@ from trackmill.llm.arrays import (
     ranges,
     run_offsets,
 )
-from trackmill.llm.batches import Columns, identified, map_partitions, map_texts, stored
+from trackmill.llm.batches import Columns, by_bytes, identified, map_partitions, map_texts, stored
 from trackmill.llm.occurrences import repeated_keys
 from trackmill.llm.spans import cut_spans
 from trackmill.llm.texts import Texts, Words, lists
-from trackmill.operators.joins import Salting
+from trackmill.operators.joins import Salting, lookup
 from trackmill.sources.scratch import measure
 
 _TEXT, _SOURCE = ["doc_id", "origin"], ["first_doc_id", "first_origin"]
+# The digest of its text tells a stretch from those of other rows with the same id.
+_STRETCH = [*_TEXT, "digest"]
 _EXCERPT_BYTES = 4096
+_HOME_BYTES = 1024
 _VERIFIED_BYTES = 1 << 19
 _PASSAGES_AT_ONCE = 1 << 12
+_KEYS_AT_ONCE = 1 << 18
 
 # Each round reaches this many times as many holders, and more if that makes only a few pairs.
 _ROUND_GROWTH = 8
-_FEW_PAIRS = 1 << 19
+_FEW_PAIRS = 1 << 16
 
 # A shingle is named after its earliest place.
-_PROBE = "struct<shingle: struct<first_doc_id: long, first_start: int>, occurrences: long>"
+_SHINGLE = ["first_doc_id", "first_start"]
+_PROBE = "struct<first_doc_id: long, first_start: int, key: long>"
+_SURVEY = (
+    "doc_id long, origin int, digest int, text binary,"
+    " runs array<struct<first: int, last: int, home: long>>,"
+    f" hopeful array<struct<start: int, end: int, probes: array<{_PROBE}>>>"
+)
 
 # Ties between equal hashes go by a scrambled position, which keeps a periodic text's tree flat.
 _SCRAMBLE = np.uint32(0x9E3779B1)
@@ -224,93 +238,189 @@ def _placed(batch: pa.RecordBatch, name: str, texts: Texts) -> list[np.ndarray]:
 def _match_failed(stretches: DataFrame, rule: PassageRule) -> Iterator[DataFrame]:
     """The ranges in which failed passages verify against any stretch of an earlier document."""
     texts, passage = stretches.select(*_TEXT, "text"), ["doc_id", "start", "end"]
-    fields = ("origin", "start", "low", "high")
-    shingles = repeated_keys(texts, partial(_shingle_keys, rule=rule), fields, 1 / 6).select(
-        "doc_id", *fields, "occurrences", F.struct("first_doc_id", "first_start").alias("shingle")
-    )
+    named, fields = stretches.withColumn("digest", F.hash("text")), ("origin", "digest", "start")
+    shingles = repeated_keys(named.drop("failed"), partial(_shingle_keys, rule=rule), fields, 1 / 6)
+    marked = _with_marks(named, shingles, *_SHINGLE, "occurrences")
+    surveyed = stored(map_texts(marked, partial(_survey, rule=rule), _SURVEY, _VERIFIED_BYTES))
+
     contents = repeated_keys(texts, partial(_content_keys, rule=rule), ("start", "end"), 1 / 6)
     copies = contents.where(F.col("first_doc_id") < F.col("doc_id"))
     copies = copies.select(*passage, F.col("first_doc_id").alias("source_id"))
-    hopeful = stored(_hopeful(stretches, shingles, rule).join(copies, passage, "left"))
+    hopeful = stored(surveyed.select(*_TEXT, F.inline("hopeful")).join(copies, passage, "left"))
 
     is_verified = F.col("source_id").isNotNull()
     yield hopeful.where(is_verified).select(*passage, "source_id")
     probes = hopeful.where(~is_verified).select(*passage, "origin", F.inline("probes"))
-    yield from _match_in_rounds(probes, shingles, texts, rule)
-
-
-def _hopeful(stretches: DataFrame, shingles: DataFrame, rule: PassageRule) -> DataFrame:
-    """The failed passages of which earlier documents have enough shingles, with their `probes`."""
-    seen = F.struct("start", F.struct("shingle", "occurrences").alias("probe"))
-    earlier = shingles.where(F.col("shingle.first_doc_id") < F.col("doc_id"))
-    marks = earlier.groupBy(*_TEXT).agg(F.collect_list(seen).alias("seen"))
-    marks = marks.where(F.size("seen") >= rule.min_shared)
-    marked = stretches.where(F.size("failed") > 0).join(marks.hint("merge"), _TEXT)
-    schema = f"doc_id long, origin int, start int, end int, probes array<{_PROBE}>"
-    return map_texts(marked, partial(_choose_probes, rule=rule), schema, _VERIFIED_BYTES)
-
-
-def _choose_probes(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """Probe with one shingle more than a near duplicate may lack, so that each has one of them.
+    held = _held(surveyed.drop("hopeful"), shingles, probes, rule)
+    yield from _match_in_rounds(probes.drop(*_SHINGLE), held, texts, rule)
+
+
+def _with_marks(stretches: DataFrame, shingles: DataFrame, *fields: str) -> DataFrame:
+    """The stretches that have some of `shingles`, with the `start` and `fields` of these."""
+    # The rows come in no order, so gathering them before the shuffle would save nothing.
+    by_stretch = shingles.repartition(*_STRETCH).groupBy(*_STRETCH)
+    marks = by_stretch.agg(F.collect_list(F.struct("start", *fields)).alias("marks"))
+    return stretches.join(marks.hint("merge"), _STRETCH)
+
+
+def _mark_numbers(batch: pa.RecordBatch, words: Words, rule: PassageRule) -> np.ndarray:
+    """For each word, the place of its shingle among the batch's `marks`, or -1."""
+    rows = pc.list_parent_indices(batch["marks"]).to_numpy()
+    moves = words.folded.offsets[:-1] - batch["origin"].to_numpy()
+    starts = batch["marks"].flatten().field("start").to_numpy() + moves[rows]
+    numbers = np.full(len(words.starts), -1)
+    numbers[np.searchsorted(words.starts, starts)] = np.arange(len(starts))
+    places, firsts = _first_places(words, rule)
+    numbers[places] = numbers[firsts]
+    return numbers
+
+
+def _survey(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """Each stretch with its `runs` of shingles of one home, and its `hopeful` passages."""
+    words, marks = Words.of(Texts.of(batch["text"])), batch["marks"].flatten()
+    numbers, owners = _mark_numbers(batch, words, rule), owners_of(words.offsets)
+    first_ids, first_starts, holders = (
+        marks.field(name).to_numpy()[numbers] for name in (*_SHINGLE, "occurrences")
+    )
+    homes, is_marked = _paired(first_ids, first_starts // _HOME_BYTES), numbers >= 0
+    holders *= is_marked & (first_ids < batch["doc_id"].to_numpy()[owners])
+
+    edges = run_offsets(owners, homes, is_marked)
+    firsts, lasts = (edge[is_marked[edges[:-1]]] for edge in (edges[:-1], edges[1:] - 1))
+    bases = words.offsets[owners[firsts]]
+    runs = _structs(first=firsts - bases, last=lasts - bases, home=homes[firsts])
+
+    passages = _hopeful(batch, words, holders, rule)
+    parts = np.array_split(passages, len(passages) // _PASSAGES_AT_ONCE + 1)
+    rarest, partners = np.hstack([_choose_probes(part, holders, homes, rule) for part in parts])
+    is_held = holders[rarest] > 0
+    rarest, partners = rarest[is_held], partners[is_held]
+    keys = _paired(words.shingles(rule.shingle_words)[rarest], homes[partners])
+    probes = _structs(first_doc_id=first_ids[rarest], first_start=first_starts[rarest], key=keys)
+    probes = lists(offsets_of(is_held.sum(axis=1)), probes)
+    located = _located(batch, words, passages, passages + rule.passage_words - 1)
+    hopeful = _structs(start=located["start"], end=located["end"], probes=probes)
+    return {
+        **{name: batch[name] for name in (*_STRETCH, "text")},
+        "runs": lists(np.searchsorted(firsts, words.offsets), runs),
+        "hopeful": lists(np.searchsorted(passages, words.offsets), hopeful),
+    }
 
-    The rarest are chosen. Those that no earlier document has are the first, and need no probe.
-    """
-    words = Words.of(Texts.of(batch["text"]))
-    shifts = batch["origin"].to_numpy() - words.folded.offsets[:-1]
-    rows = pc.list_parent_indices(batch["seen"]).to_numpy()
-    places, probes = batch["seen"].flatten().flatten()
-    places = np.minimum(places.to_numpy() - shifts[rows], words.folded.offsets[rows + 1] - 1)
-    # Rows that share an id may put several probes on one word.
-    order = np.argsort(places)
-    low, high = (np.searchsorted(places[order], words.starts, side) for side in ("left", "right"))
-    totals = offsets_of(probes.field("occurrences").to_numpy()[order])
-    holders = totals[high] - totals[low]
 
+def _hopeful(
+    batch: pa.RecordBatch, words: Words, holders: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """The first words of the failed passages of which earlier documents have enough shingles."""
     passages, seen_before = _passages(words, rule), offsets_of(holders > 0)
     failed_starts, failed_ends = merge_intervals(*_placed(batch, "failed", words.folded))
-    covering = np.searchsorted(failed_starts, words.starts[passages], "right") - 1
-    passages = passages[
-        (covering >= 0)
-        & (words.ends[passages + rule.passage_words - 1] <= failed_ends[covering])
+    covering = np.searchsorted(failed_starts, words.starts[passages], "right")
+    return passages[
+        (words.ends[passages + rule.passage_words - 1] <= np.append(0, failed_ends)[covering])
         & (holders[passages] > 0)
         & (holders[passages + rule.width - 1] > 0)
         & (seen_before[passages + rule.width] - seen_before[passages] >= rule.min_shared)
     ]
 
-    count = rule.width - rule.min_shared + 1
-    by_rarity = np.argsort(holders[passages[:, None] + np.arange(rule.width)], kind="stable")
-    chosen = (passages[:, None] + by_rarity[:, :count]).ravel()
-    sizes = (high - low)[chosen]
-    return {
-        **_located(batch, words, passages, passages + rule.passage_words - 1),
-        "probes": lists(offsets_of(sizes)[::count], probes.take(order[ranges(low[chosen], sizes)])),
-    }
+
+def _choose_probes(
+    passages: np.ndarray, holders: np.ndarray, homes: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """The places of the rarest shingles of each passage, and those of their partners.
+
+    No place is in two pairs, and there is one pair more than a near duplicate may lack shingles, so
+    each has a whole pair. A partner is the farthest shingle of another home, or else the shingle
+    itself. Those that no earlier document has count as the rarest, and take no partner.
+    """
+    steps = np.arange(rule.width)
+    counts, homes = (values[passages[:, None] + steps] for values in (holders, homes))
+    rarest = np.argsort(counts, kind="stable")[:, : rule.width - rule.min_shared + 1]
+    partners, is_free = rarest.copy(), counts > 0
+    np.put_along_axis(is_free, rarest, False, axis=1)
+    for own, partner in zip(rarest.T, partners.T):
+        rows = np.flatnonzero(holders[passages + own])
+        is_option = is_free[rows] & (homes[rows] != homes[rows, own[rows], None])
+        farthest = (np.abs(steps - own[rows, None]) * is_option).argmax(axis=1)
+        rows, farthest = (values[is_option.any(axis=1)] for values in (rows, farthest))
+        partner[rows], is_free[rows, farthest] = farthest, False
+    return passages[:, None] + np.array([rarest, partners])
+
+
+def _held(
+    stretches: DataFrame, shingles: DataFrame, probes: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The ranges around the shingles of `probes`, under a `key` for each home that is nearby."""
+    asked = measure(probes.select(*_SHINGLE).distinct(), stored)
+    marked = _with_marks(stretches, lookup(shingles, asked, _SHINGLE, "left_semi"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in by_bytes(batches, _VERIFIED_BYTES):
+            yield from _held_keys(batch, rule)
+
+    schema = "key long, doc_id long, origin int, start int, end int"
+    return stored(map_partitions(marked, find, schema))
+
+
+def _held_keys(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
+    """Pair the marked shingles with the homes around them. An excerpt gives each `key` once."""
+    words = Words.of(Texts.of(batch["text"]))
+    shingles, runs = words.shingles(rule.shingle_words), batch["runs"].flatten()
+    bases = words.offsets[pc.list_parent_indices(batch["runs"]).to_numpy()]
+    firsts, lasts = (runs.field(edge).to_numpy() + bases for edge in ("first", "last"))
+
+    def around(places: np.ndarray, distance: int) -> np.ndarray:
+        owners = words.owners(places)
+        return np.clip(places + distance, words.offsets[owners], words.offsets[owners + 1] - 1)
+
+    places = np.flatnonzero(_mark_numbers(batch, words, rule) >= 0)
+    nearest = np.searchsorted(lasts, around(places, 1 - rule.width))
+    counts = np.searchsorted(firsts, around(places, rule.width - 1), "right") - nearest
+    starts = _located(batch, words, places, places)["start"]
+    edges = run_offsets(words.owners(places), starts // _EXCERPT_BYTES)
+    excerpts, reach = owners_of(edges), 2 * rule.width - rule.min_shared - 1
+    for part in balanced_slices(np.diff(offsets_of(counts)[edges]), _KEYS_AT_ONCE):
+        some = np.arange(edges[part.start], edges[part.stop])
+        homes = runs.field("home").to_numpy()[ranges(nearest[some], counts[some])]
+        some = np.repeat(some, counts[some])
+        keys = _paired(shingles[places[some]], homes)
+        order = np.argsort(keys, kind="stable")
+        keys, some = keys[order], some[order]
+        alike = run_offsets(keys, excerpts[some])
+        lowest = around(places[some[alike[:-1]]], -reach)
+        highest = around(places[some[alike[1:] - 1]], rule.shingle_words - 1 + reach)
+        yield {"key": keys[alike[:-1]], **_located(batch, words, lowest, highest)}
 
 
 def _match_in_rounds(
-    probes: DataFrame, shingles: DataFrame, texts: DataFrame, rule: PassageRule
+    probes: DataFrame, held: DataFrame, texts: DataFrame, rule: PassageRule
 ) -> Iterator[DataFrame]:
     """Verify passages against all earlier holders of their `probes`, in blocks of growing size.
 
     A passage leaves once it is verified, so a large group of near copies does not form all pairs.
     """
+    figures = F.count("*").alias("occurrences"), F.min("doc_id").alias("earliest")
+    shared = held.groupBy("key").agg(*figures).where(F.col("occurrences") > 1)
+    asked = probes.select("key").distinct().hint("merge")
+    keys = measure(shared.join(asked, "key", "left_semi"), stored)
+    probes = lookup(probes, keys, ["key"], "inner").where(F.col("earliest") < F.col("doc_id"))
+    pending, tried = measure(probes.drop("earliest"), stored), 0
+    if not pending.rows:
+        return
+
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)
-    holders = shingles.select(
-        "shingle",
-        F.floor(draw * F.col("occurrences")).alias("turn"),
-        *(F.col(name).alias(f"first_{name}") for name in _TEXT),
-        F.col("low").alias("first_start"),
-        F.col("high").alias("first_end"),
-    )
-    pending, tried = measure(probes, stored), 0
+    turn = F.floor(draw * F.col("occurrences")).alias("turn")
+    sources = (F.col(name).alias(f"first_{name}") for name in (*_TEXT, "start", "end"))
+    holders = stored(lookup(held, keys, ["key"], "inner").select("key", turn, *sources))
+    # A passage holds its own probes, so these are the texts of both sides.
+    involved = holders.select(*_SOURCE).toDF(*_TEXT).distinct().hint("merge")
+    texts = stored(texts.join(involved, _TEXT, "left_semi"))
     while pending.rows:
-        nearby = pending.frame.groupBy(*_TEXT, "shingle", F.floor(F.col("start") / _EXCERPT_BYTES))
+        nearby = pending.frame.groupBy(*_TEXT, "key", F.floor(F.col("start") / _EXCERPT_BYTES))
         extents = nearby.agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        asking = measure(extents.select(*_TEXT, "shingle", "start", "end"), stored)
+        asking = measure(extents.select(*_TEXT, "key", "start", "end"), stored)
         reach = max(_ROUND_GROWTH * max(tried, 1), _FEW_PAIRS // asking.rows)
-        asked = asking.frame.select("shingle").distinct()
-        holders = stored(holders.where(F.col("turn") >= tried).join(asked, "shingle", "left_semi"))
-        pairs = asking.frame.join(holders.where(F.col("turn") < reach), "shingle")
+        salting = Salting(asking.frame, ["key"])
+        due = salting.replicate(holders.where(F.col("turn").between(tried, reach - 1)))
+        pairs = salting.spread(asking.frame, by=F.xxhash64("doc_id")).join(due, salting.join_keys)
         spans = _match(pairs, texts, rule).where(F.col("source_id").isNotNull())
         yield spans
 
@@ -338,23 +448,35 @@ def _content_keys(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
 
 
 def _shingle_keys(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """Each shingle as a `key`. Whatever matches around it lies between `low` and `high`."""
+    """Each distinct shingle of a stretch as a `key`, with the place where it first starts."""
     words = Words.of(Texts.of(batch["text"]))
-    counts = np.maximum(np.diff(words.offsets) - rule.shingle_words + 1, 0)
-    firsts, reach = ranges(words.offsets[:-1], counts), 2 * rule.width - rule.min_shared - 1
-    lasts = firsts + rule.shingle_words - 1
-    lowest = np.maximum(firsts - reach, np.repeat(words.offsets[:-1], counts))
-    highest = np.minimum(lasts + reach, np.repeat(words.offsets[1:] - 1, counts))
-    own = _located(batch, words, firsts, lasts)
-    shifts = own["start"] - words.starts[firsts]
+    places, firsts = _first_places(words, rule)
+    places = places[places == firsts]
     return {
-        **own,
-        "key": words.shingles(rule.shingle_words)[firsts],
-        "low": words.starts[lowest] + shifts,
-        "high": words.ends[highest] + shifts,
+        **_located(batch, words, places, places),
+        "key": words.shingles(rule.shingle_words)[places],
+        "digest": batch["digest"].to_numpy()[words.owners(places)],
     }
 
 
+def _first_places(words: Words, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every shingle, and of the first equal shingle in the same text."""
+    counts = np.maximum(np.diff(words.offsets) - rule.shingle_words + 1, 0)
+    places = ranges(words.offsets[:-1], counts)
+    keys = _paired(owners_of(offsets_of(counts)), words.shingles(rule.shingle_words)[places])
+    _, firsts, kinds = np.unique(keys, return_index=True, return_inverse=True)
+    return places, places[firsts[kinds]]
+
+
+def _paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A signed 64-bit hash of each pair of integers."""
+    return (mix(left.astype(np.uint64)) + right.astype(np.uint64) * GOLDEN).view(np.int64)
+
+
+def _structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def _located(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, lasts: np.ndarray) -> Columns:
     """The text and the bytes in its document of each range of words from `firsts` to `lasts`."""
     owners = words.owners(firsts)
