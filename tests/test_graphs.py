@@ -114,6 +114,30 @@ def test_louvain_reaches_the_planted_modularity_of_a_dense_graph(spark):
     assert modularity(dict(louvain(links_of(spark, links)).collect())) > modularity(planted) - 0.02
 
 
+def test_size_estimates_do_not_compound_from_sweep_to_sweep(spark, monkeypatch):
+    send, estimates = Graph.send, []
+
+    def recording(graph, states):
+        plan = states.frame._jdf.queryExecution().optimizedPlan()
+        estimates.append(plan.stats().sizeInBytes())
+        assert estimates[-1] < 1 << 30
+        return send(graph, states)
+
+    monkeypatch.setattr(Graph, "send", recording)
+    links = [(a, b, 1) for low in (0, 5) for a, b in combinations(range(low, low + 5), 2)]
+    found = dict(louvain(links_of(spark, [*links, (4, 5, 1)])).collect())
+    assert len(estimates) > 3
+    assert [found[vertex] == found[0] for vertex in range(10)] == [True] * 5 + [False] * 5
+
+
+def test_messages_get_the_state_of_their_receiver_at_a_hub(spark, at_scale):
+    with Graph(links_of(spark, [(0, leaf, 1) for leaf in range(1, 30)])) as graph:
+        states = measure(graph.vertices().select("id", "degree"))
+        messages = graph.send(states).select("id", "sender")
+        rows = graph.with_state(messages, states).collect()
+    assert_same_rows(rows, [row for n in range(1, 30) for row in ((0, n, 29), (n, 0, 1))])
+
+
 def test_large_groups_give_the_same_results_as_all_of_their_pairs(spark):
     pick, names = random.Random(0), [f"v{number:02}" for number in range(60)]
     members = {tuple(sorted(pick.sample(names, pick.choice([2, 2, 3, 9])))) for _ in range(40)}

@@ -41,7 +41,7 @@ def louvain(links: DataFrame, min_gain: float = 1e-3) -> DataFrame:
         if gain > 0:
             renamed = assigned.frame.select("id", "community").toDF("community", "merged")
             relabelled = lookup(membership, renamed, ["community"])
-            membership = relabelled.select("id", F.col("merged").alias("community"))
+            membership = spool(relabelled.select("id", F.col("merged").alias("community")))
         if gain <= min_gain or between.rows == 0:
             return membership
         graph, modularity = Graph(between.frame), modularity + gain
@@ -49,7 +49,7 @@ def louvain(links: DataFrame, min_gain: float = 1e-3) -> DataFrame:
 
 def _measure_vertices(vertices: DataFrame) -> Measured:
     volume = F.col("volume").cast("double")
-    return measure(vertices, total=F.sum(volume), squares=F.sum(volume * volume))
+    return measure(vertices, spool, total=F.sum(volume), squares=F.sum(volume * volume))
 
 
 def _move_vertices(graph: Graph, vertices: Measured, total: float, min_gain: float) -> Measured:
@@ -73,7 +73,10 @@ def _move_vertices(graph: Graph, vertices: Measured, total: float, min_gain: flo
             break
         placed = moved.frame.select("id", "volume", "community")
         volumes = placed.groupBy("community").agg(F.sum(volume).alias("community_volume"))
-        state = measure(lookup(placed, moved.bounding(volumes), ["community"]), squares=squares)
+        weighed = lookup(placed, moved.bounding(volumes), ["community"])
+        # A checkpoint would keep the planner's size estimate, a product over all joins so far. Its
+        # number of digits multiplies with every sweep, until it fills the memory.
+        state = measure(weighed, spool, squares=squares)
     return best.bounding(best.frame.drop("community_volume"))
 
 
@@ -99,7 +102,7 @@ def _best_moves(
     others_volume = F.col("community_volume") - F.when(is_own, volume).otherwise(0)
     surplus = F.col("weight") - volume / total * others_volume
     choices = (
-        lookup(options, vertices, ["id"], costly_facts=True)
+        graph.with_state(options, vertices)
         .groupBy("id", "volume")
         .agg(
             F.max(F.struct(surplus, is_own, community))["community"].alias("best"),

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.joins import Salting, lookup
+from trackmill.operators.joins import SALT, Salting, lookup
 from trackmill.sources.scratch import Measured, checkpoint
 
 
@@ -61,6 +61,19 @@ class Graph:
             F.col("dst").alias("id"), F.col("src").alias("sender"), "weight", *payload
         )
 
+    def with_state(self, messages: DataFrame, states: Measured) -> DataFrame:
+        """Add to each message the row of `states` that has its `id`.
+
+        The edges tell which vertices receive many, so the messages are computed once, unstored.
+        """
+        if states.fits_broadcast:
+            return lookup(messages, states, ["id"])
+        salting, _ = self._partitioned_edges()
+        rows, table = (df.withColumnRenamed("id", "src") for df in (messages, states.frame))
+        spread = salting.spread(rows, by=F.xxhash64(*rows.columns))
+        joined = spread.join(salting.replicate(table), salting.join_keys, "left")
+        return joined.drop(SALT).withColumnRenamed("src", "id")
+
     def inflows(self, states: Measured, value: Column) -> DataFrame:
         """Rows of `id` and `inflow` that add up to each vertex's weighted sum of the `value` of
         its neighbours' states.
