@@ -13,10 +13,11 @@ from tests.support.frames import column, frame, physical_plan
 from trackmill.operators import aggregates, ordering, reports, rows, scans
 from trackmill.operators.cooccurrence import member_pairs
 from trackmill.operators.distributions import bracketed, exact_quantiles, value_counts
-from trackmill.operators.joins import lookup
+from trackmill.operators.joins import Salting, filter_by_keys, lookup
 from trackmill.operators.moments import complete_moments, table_moments
 from trackmill.operators.neighbours import nearest_neighbours
 from trackmill.operators.skew import HotKeys
+from trackmill.session import settings
 
 
 def skewed(spark, size):
@@ -230,3 +231,21 @@ def test_bracketing_keeps_the_quantiles_and_leaves_few_distinct_values(spark):
     before, after = (df.toPandas() for df in (values, bracketed(values, ["key"], levels)))
     assert after.groupby("key").quantile(levels).equals(before.groupby("key").quantile(levels))
     assert after.value.nunique() < 0.06 * before.value.nunique()
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_filtering_by_many_keys_shuffles_little_more_than_the_matches(spark, monkeypatch, how):
+    spread, shuffled = Salting.spread, []
+
+    def counting(salting, facts, by):
+        shuffled.append(facts.count())
+        return spread(salting, facts, by)
+
+    monkeypatch.setattr(Salting, "spread", counting)
+    key = F.when(F.col("id") % 50 > 0, (F.col("id") % 10_000).cast("string")).alias("key")
+    facts = spark.range(20_000).select(key, "id")
+    table = spark.range(0, 10_000, 10).select(key).distinct()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        found = filter_by_keys(facts, table, ["key"], how).collect()
+    assert_same_rows(found, facts.join(table, "key", how).collect())
+    assert 1600 <= sum(shuffled) < 2400
