@@ -188,3 +188,22 @@ def test_upserts_behind_final_alerts_are_reported_and_later_ones_still_count(lak
     job.flush()
     alerts = job.read().select("update_id", "old_bucket", "new_bucket").collect()
     assert_same_rows(alerts, [(2, "Low", "Medium"), (4, "Medium", "Low")])
+
+
+def test_many_tracks_share_state_entries_but_not_scores(lake, tmp_path, monkeypatch):
+    landing, job = Landing(tmp_path, "track_updates"), BucketCrossingsStream(lake)
+    start, queries = job._start, {}
+
+    def recording(name, *arguments):
+        queries[name] = start(name, *arguments)
+        return queries[name]
+
+    monkeypatch.setattr(job, "_start", recording)
+    count, days_later = 3000, 3 * 24 * 60
+    firsts = [upsert(n, 0, id=f"t{n}", popularity=str(10 + n % 2 * 85)) for n in range(count)]
+    seconds = [upsert(count + n, days_later, id=f"t{n}", popularity="95") for n in range(count)]
+    landing.deliver(job, firsts + seconds)
+    job.flush()
+    alerts = job.read().select("id", "old_bucket", "new_bucket").collect()
+    assert_same_rows(alerts, [(f"t{n}", "Low", "Top Hits") for n in range(0, count, 2)])
+    assert 0 < queries["alerts"].lastProgress.stateOperators[0].numRowsTotal < 0.8 * count

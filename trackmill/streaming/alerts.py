@@ -6,7 +6,8 @@ arrive on time. Three queries hand their rows on through files:
 1. `updates` drops resends and keeps the scores of the on-time upserts.
 2. `ordering` holds them behind Spark's watermark and compares each with the one before it within a
    minute. A busy track is thus spread over many tasks, and leaves one open comparison per minute.
-3. `alerts` settles those with the one score that Spark's state keeps per track.
+3. `alerts` settles those with the one score that Spark's state keeps per track. Calling Python
+   costs far more than comparing two scores, so tracks share an entry of the state by their hash.
 """
 
 from collections.abc import Iterator
@@ -31,8 +32,11 @@ from trackmill.streaming.arrivals import arriving_files
 from trackmill.streaming.updates import FeedJob
 
 _SLICE = timedelta(minutes=1)
+# Part of the layout of the stored state: with another number, a job would not find its scores.
+_TRACK_GROUPS = 4096
 _SCORES = "id string, changed_at timestamp_ntz, update_id bigint, popularity int"
 _STEPS = f"{_SCORES}, previous int, closing int"
+_LAST_SCORES = "ids array<string>, popularities array<int>"
 _ALERTS = (
     "update_id bigint, id string, changed_at timestamp_ntz, old_bucket string, new_bucket string,"
     " direction string"
@@ -102,19 +106,23 @@ def _steps_within_slices(scores: DataFrame) -> DataFrame:
 
 
 def _alerts(steps: DataFrame) -> DataFrame:
-    def continue_track(
+    def continue_tracks(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         firsts = pd.concat(batches, ignore_index=True).sort_values("changed_at")
-        scores = [state.get[0] if state.exists else None, *firsts["closing"].tolist()]
-        state.update((scores.pop(),))
-        yield firsts.assign(previous=pd.array(scores, "Int32"))
+        scores, previous = dict(zip(*state.get)) if state.exists else {}, []
+        for track, closing in zip(firsts["id"].tolist(), firsts["closing"].tolist()):
+            previous.append(scores.get(track))
+            scores[track] = closing
+        state.update((list(scores), list(scores.values())))
+        yield firsts.assign(previous=pd.array(previous, "Int32"))
 
     before, after = F.col("previous"), F.col("popularity")
-    opening = steps.where(before.isNull()).groupBy("id")
+    group = F.pmod(F.xxhash64("id"), F.lit(_TRACK_GROUPS))
+    opening = steps.where(before.isNull()).withColumn("track_group", group).groupBy("track_group")
     continued = opening.applyInPandasWithState(
-        continue_track, _STEPS, "popularity int", "append", "NoTimeout"
-    )
+        continue_tracks, f"{_STEPS}, track_group bigint", _LAST_SCORES, "append", "NoTimeout"
+    ).drop("track_group")
     moves = steps.unionByName(continued).where(before.isNotNull())
     return moves.where(popularity_bucket(before) != popularity_bucket(after)).select(
         "update_id",
