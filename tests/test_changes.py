@@ -11,7 +11,9 @@ from trackmill.changes import daily_summary
 from trackmill.changes.history import track_history
 from trackmill.changes.merge import ArtistStore, TrackStore
 from trackmill.changes.year_partitions import TracksByYear
+from trackmill.operators.joins import Salting
 from trackmill.plans.silver import clean_tracks
+from trackmill.session import settings
 from trackmill.sources import versioned
 from trackmill.sql_definitions import SqlDefinitions
 
@@ -157,3 +159,22 @@ def test_a_delivery_rewrites_only_the_years_that_change(spark, lake):
     replaced = before.items() - data_files(tracks.path).items()
     assert {file.parent.name for file, _ in replaced} == {"release_year=1990"}
     assert not any(column(tracks.refresh(updates, since=delivery_start), "rewritten"))
+
+
+def test_a_large_delivery_joins_hardly_any_untouched_track(spark, lake, monkeypatch):
+    spread, joined = Salting.spread, []
+
+    def counting(salting, facts, by):
+        joined.append(facts.count())
+        return spread(salting, facts, by)
+
+    monkeypatch.setattr(Salting, "spread", counting)
+    silver = silver_of(spark, **{f"t{n}": "1990" if n < 300 else "1991" for n in range(3000)})
+    moves = (update(n, f"t{n}", 5 if n < 200 else 25, release_date="1995") for n in range(400))
+    updates, tracks = table(spark, "track_updates", *moves), TracksByYear(lake)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        tracks.load(silver, updates, before=datetime(2026, 1, 20))
+        report = tracks.refresh(updates, since=datetime(2026, 1, 20)).collect()
+    expected = [(1990, 100, 0, True), (1991, 2700, 2600, True), (1995, 200, 400, True)]
+    assert_same_rows(report, expected)
+    assert len(joined) == 3 and max(joined) < 300

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackmill.changes.feed import CHANGE_ORDER, accepted_changes, first_deliveries, latest_changes
 from trackmill.functions.numbers import is_digits, read_number
-from trackmill.operators.joins import lookup
+from trackmill.operators.joins import filter_by_keys
 from trackmill.operators.rows import small_table
 from trackmill.schema import ARTIST_COLUMNS, INPUT_SCHEMAS, TRACK_FIELDS
 from trackmill.sources.lake import Lake
@@ -23,7 +23,7 @@ def apply_changes(rows: DataFrame, latest: DataFrame) -> DataFrame:
     the track back. Untouched rows have a null `update_id`.
     """
     latest = checkpoint(latest)
-    untouched = lookup(rows, latest.select("id"), ["id"], "left_anti")
+    untouched = filter_by_keys(rows, latest.select("id"), ["id"], "left_anti")
     return untouched.unionByName(latest, allowMissingColumns=True).fillna({"is_deleted": False})
 
 

@@ -9,7 +9,7 @@ from trackmill.changes.feed import latest_changes, track_changes
 from trackmill.changes.merge import apply_changes
 from trackmill.functions.dates import release_year, zoneless
 from trackmill.operators.aggregates import group_count
-from trackmill.operators.joins import lookup
+from trackmill.operators.joins import filter_by_keys
 from trackmill.operators.rows import filter_min_year
 from trackmill.schema import MIN_RELEASE_YEAR, TRACK_COLUMNS, TRACK_NUMBERS
 from trackmill.sources.lake import Lake
@@ -53,17 +53,15 @@ class TracksByYear:
         changed_ids = measure(delivery.select("id"))
         incoming = _stored_rows(delivery)
 
-        years = _differing_years(lookup(stored, changed_ids, ["id"], "left_semi"), incoming)
-        is_rewritten = F.col("release_year").isin(years)
-        if years:
-            staying = lookup(stored.where(is_rewritten), changed_ids, ["id"], "left_anti")
-            # Checkpointed, because these rows come from the files that they are about to replace.
-            rows = measure(
-                staying.unionByName(incoming.where(is_rewritten)),
-                years=F.collect_set("release_year"),
-            )
-            emptied = set(years) - set(rows.metrics["years"])
-            replace_partitions(rows.frame, self.path, "release_year", emptied)
+        outgoing = filter_by_keys(stored, changed_ids, ["id"], "left_semi")
+        growth = _differing_years(outgoing, incoming)
+        is_rewritten = F.col("release_year").isin(list(growth))
+        if growth:
+            staying = filter_by_keys(stored.where(is_rewritten), changed_ids, ["id"], "left_anti")
+            emptied = [year for year, rows in rows_before.collect() if growth.get(year) == -rows]
+            # These rows come from the files that they replace, which stay until all are written.
+            rows = staying.unionByName(incoming.where(is_rewritten))
+            replace_partitions(rows, self.path, "release_year", emptied)
 
         rows_after = checkpoint(group_count(self.read(), ["release_year"], "rows_after"))
         counts = rows_before.join(rows_after, "release_year", "full").fillna(0)
@@ -80,11 +78,11 @@ def _stored_rows(changes: DataFrame) -> DataFrame:
     return filter_min_year(live, "release_year", MIN_RELEASE_YEAR)
 
 
-def _differing_years(outgoing: DataFrame, incoming: DataFrame) -> list[int]:
-    """The years in which some row leaves more or less often than it enters."""
+def _differing_years(outgoing: DataFrame, incoming: DataFrame) -> dict[int, int]:
+    """The years in which some row leaves more or less often than it enters, and their growth."""
     signed = outgoing.withColumn("sign", F.lit(-1)).unionByName(
         incoming.withColumn("sign", F.lit(1))
     )
     balances = signed.groupBy("release_year", *TRACK_COLUMNS).agg(F.sum("sign").alias("balance"))
-    years = balances.where(F.col("balance") != 0).select("release_year").distinct()
-    return [row.release_year for row in years.collect()]
+    years = balances.where(F.col("balance") != 0).groupBy("release_year")
+    return dict(years.sum("balance").collect())
