@@ -84,3 +84,11 @@ def test_outliers_rank_only_the_values_near_the_medians(spark, monkeypatch):
     far = np.flatnonzero(abs(scores) > features.OUTLIER_SCORE)
     assert dict(found) == pytest.approx(dict(zip(far.tolist(), scores[far])))
     assert max(sizes) < len(tempos) / 50
+
+
+def test_neighbours_are_unpacked_and_sorted_only_after_their_last_shuffle(spark, sample):
+    plan = physical_plan(QUERIES["similar_tracks"](spark, sample.folder))
+    after, _, before = plan.partition("Exchange hashpartitioning(id")
+    assert "Generate inline" in after and "Window" in after
+    assert "FlatMapCoGroupsInArrow" in before
+    assert "Generate inline" not in before and "WindowGroupLimit" not in before
