@@ -8,7 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, numbered
-from trackmill.llm import queries
+from tests.support.frames import frame
+from trackmill import session
+from trackmill.llm import exact_repeats, queries
 from trackmill.llm.exact_repeats import remove_exact_repeats
 from trackmill.llm.run_length_index import RunLengthIndex
 from trackmill.llm.texts import Texts
@@ -65,6 +67,14 @@ def test_removal_matches_brute_force(spark, length, crowd):
     assert by_id(result) == list(brute_force(texts, length))
 
 
+def test_each_copy_travels_as_one_segment_however_rows_are_batched(spark):
+    text = Prose(2).text(100).encode()
+    texts = frame(spark, "doc_id long, origin int, text binary", [(n, 0, text) for n in range(40)])
+    with session.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        segments = exact_repeats._route(texts, min_bytes=100, anchor_bytes=32)
+    assert by_id(segments.select("doc_id", "origin", "text")) == by_id(texts)
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     text = Prose(1, "abcdefgh").text(50)
     rows = numbered(spark, [(None, text), (-4, text), (-4, text), (9, text), (9, text)])

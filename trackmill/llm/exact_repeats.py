@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.llm.arrays import GOLDEN, offsets_of, ranges, run_offsets
-from trackmill.llm.batches import Columns, identified, map_groups, map_partitions, stored
+from trackmill.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, run_offsets
+from trackmill.llm.batches import BATCH_BYTES, Columns, identified, map_groups, stored
 from trackmill.llm.occurrences import repeated_keys
 from trackmill.llm.run_length_index import RunLengthIndex
 from trackmill.llm.spans import cut_spans
@@ -81,15 +81,11 @@ def _route(
     routed = anchors.select(
         "doc_id", "origin", "start", "end", home.alias("home"), crowded.alias("crowded")
     )
-    in_order = routed.repartition("doc_id").sortWithinPartitions("doc_id", "start")
-    extents = map_partitions(in_order, partial(map, _join_neighbours), routed.schema)
-
-    start, origin = F.col("start"), F.col("origin")
-    content = F.substring("text", start - origin + 1, F.col("end") - start + min_bytes - 1)
-    segments = texts.join(extents.hint("merge"), ["doc_id", "origin"]).select(
-        "doc_id", start.alias("origin"), content.alias("text"), "home", "crowded"
-    )
-    return stored(segments)
+    # One shuffle brings a document its anchors, and its segments are cut right there.
+    both = texts.unionByName(routed, allowMissingColumns=True)
+    cut = partial(_segments, min_bytes=min_bytes)
+    schema = "doc_id long, origin int, text binary, home long, crowded boolean"
+    return stored(map_groups(both, "doc_id", cut, schema, BATCH_BYTES, payload="text"))
 
 
 def _anchors(batch: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> Columns:
@@ -127,14 +123,28 @@ def _anchors(batch: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> Column
     }
 
 
-def _join_neighbours(anchors: pa.RecordBatch) -> Columns:
-    """Merge consecutive ranges of windows that have the same home."""
-    doc_ids, origins, starts, ends, homes = (
-        anchors[name].to_numpy() for name in ("doc_id", "origin", "start", "end", "home")
-    )
-    runs = run_offsets(doc_ids, origins, homes, offsets_of(starts[1:] > ends[:-1]))[:-1]
-    firsts = dict(zip(anchors.column_names, anchors.take(runs).columns))
-    return {**firsts, "end": np.maximum.reduceat(ends, runs)}
+def _segments(batch: pa.RecordBatch, min_bytes: int) -> Columns:
+    """Cut the texts of some documents at the ranges of their anchors, the rows without a text."""
+    batch = batch.sort_by([(name, "ascending") for name in ("doc_id", "origin", "start")])
+    doc_ids, origins = (batch[name].to_numpy() for name in ("doc_id", "origin"))
+    places = owners_of(run_offsets(doc_ids, origins))
+    is_text = batch["text"].is_valid().to_numpy(zero_copy_only=False)
+    texts, anchors = Texts.of(batch["text"].filter(is_text)), batch.filter(~is_text)
+    starts, ends, homes = (anchors[name].to_numpy() for name in ("start", "end", "home"))
+    runs = run_offsets(places[~is_text], homes, offsets_of(starts[1:] > ends[:-1]))[:-1]
+
+    # Rows that share an id give one place several texts.
+    wanted = places[~is_text][runs]
+    low, high = (np.searchsorted(places[is_text], wanted, side) for side in ("left", "right"))
+    owners, firsts = ranges(low, high - low), np.repeat(runs, high - low)
+    ends = np.repeat(np.maximum.reduceat(ends, runs), high - low) + min_bytes - 1
+    moves, limits = texts.offsets[owners] - origins[is_text][owners], texts.offsets[owners + 1]
+    bounds = (np.minimum(edge + moves, limits) for edge in (starts[firsts], ends))
+    return {
+        **{name: anchors[name].take(firsts) for name in ("doc_id", "home", "crowded")},
+        "origin": starts[firsts],
+        "text": texts.slices(*bounds),
+    }
 
 
 def _distinct(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
