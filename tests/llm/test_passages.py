@@ -1,9 +1,10 @@
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, numbered
+from tests.llm.corpora import ODD_TEXTS, Prose, by_id, count_retried_pairs, documents, numbered
 from trackmill.llm.passages import compact_windows, remove_repeated_passages
 
 
@@ -138,6 +139,17 @@ def test_a_part_further_up_in_the_first_document_does_not_hide_verbatim_copies(s
     assert [row.source_ids for row in result[90:]] == [[n] for n in range(90)]
 
 
+def test_common_lines_in_new_pairs_meet_only_the_holders_of_both(spark, monkeypatch):
+    prose = Prose(7)
+    lines = [prose.text(25) for _ in range(20)] + [" ".join([f"w{n}"] * 25) for n in range(20)]
+    texts = [" ".join(pair) for pair in combinations(lines, 2)]
+    swapped = [f"{second} {first}" for first, second in zip(lines[2:20], lines[3:20])]
+    retried = count_retried_pairs(monkeypatch)
+    result = by_id(remove_repeated_passages(documents(spark, texts + swapped)))
+    assert [row.kept for row in result] == texts + [""] * len(swapped)
+    assert sum(retried) < len(texts)
+
+
 def test_odd_texts_and_repeats_within_a_document_stay(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, (Prose(1).text(80) + " ") * 3, "so " * 100_000]
     result = by_id(remove_repeated_passages(documents(spark, texts)))
