@@ -59,11 +59,40 @@ def by_id(df: DataFrame) -> list:
 
 def count_retried_pairs(monkeypatch) -> list[int]:
     """A list that receives the number of pairs in each verification of passages but the first."""
-    match, sizes = passages._match, []
+    match, match_tiles, sizes = passages._match, passages._match_tiles, []
 
     def counting(pairs, *arguments):
         sizes.append(pairs.count() if sizes else 0)
         return match(pairs, *arguments)
 
+    def counting_in_tiles(askers, holders, rule):
+        sizes.append(askers.join(holders, "tile").count())
+        return match_tiles(askers, holders, rule)
+
     monkeypatch.setattr(passages, "_match", counting)
+    monkeypatch.setattr(passages, "_match_tiles", counting_in_tiles)
+    return sizes
+
+
+def run_together(copies: int) -> list[str]:
+    """A text, and passages that have one word of their own in the place of several of its words.
+
+    Each holds shingles of all the others, but none has a near duplicate.
+    """
+    words = Prose(8).words(100)
+    gaps = [(place, place + 2 + number) for number in range(40) for place in range(5, 45, 6)]
+    edited = ([*words[:a], f"<{a}-{b}>", *words[b:]][:50] for a, b in gaps[:copies])
+    return [" ".join(text) for text in (words, *edited)]
+
+
+def record_stored_rows(monkeypatch) -> list[int]:
+    """A list that receives the rows of each table of ranges that is stored to cut passages."""
+    store, sizes = passages.stored, []
+
+    def counting(df):
+        result = store(df)
+        sizes.append(result.count())
+        return result
+
+    monkeypatch.setattr(passages, "stored", counting)
     return sizes

@@ -4,7 +4,16 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, Prose, by_id, count_retried_pairs, documents, numbered
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    Prose,
+    by_id,
+    count_retried_pairs,
+    documents,
+    numbered,
+    record_stored_rows,
+    run_together,
+)
 from trackmill.llm.passages import compact_windows, remove_repeated_passages
 
 
@@ -150,6 +159,25 @@ def test_common_lines_in_new_pairs_meet_only_the_holders_of_both(spark, monkeypa
     assert sum(retried) < len(texts)
 
 
+def test_near_copies_that_are_no_duplicates_are_not_paired(spark, monkeypatch):
+    texts, sizes = run_together(200), record_stored_rows(monkeypatch)
+    result = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [row.kept for row in result] == texts
+    assert max(sizes) < 3 * len(texts)
+
+
+def test_the_only_source_is_found_in_whichever_block_it_lies(spark, monkeypatch, at_scale):
+    monkeypatch.setattr("trackmill.llm.passages._BLOCK_ROWS", 4)
+    monkeypatch.setattr("trackmill.llm.passages._FEW_PAIRS", 1)
+    sources = run_together(40)
+    copies = [text.replace("<", "<<") for text in sources[1:]]
+    retried = count_retried_pairs(monkeypatch)
+    result = by_id(remove_repeated_passages(documents(spark, sources + copies)))
+    assert [row.kept for row in result] == sources + [""] * 40
+    assert [row.source_ids for row in result[41:]] == [[n] for n in range(1, 41)]
+    assert len(retried) > 3
+
+
 def test_odd_texts_and_repeats_within_a_document_stay(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, (Prose(1).text(80) + " ") * 3, "so " * 100_000]
     result = by_id(remove_repeated_passages(documents(spark, texts)))

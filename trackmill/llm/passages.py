@@ -11,9 +11,12 @@ That document may hold only a part of a passage, or an older version of it. So t
 fail are matched against all other holders too: by their whole content, and then by their rarest
 shingles, in rounds, until each is verified or has no holder left.
 
-Where common lines meet in a new way, even the rarest shingle has many holders. So a *probe* also
-names a second shingle of the passage by its *home*, the piece of text in which that first occurs.
-It leads only to the holders that have both close together.
+Where common lines meet in a new way, even the rarest shingle has many holders. So a *probe* names
+it and a second shingle of the passage by their *homes*, the pieces of text in which they first
+occur. It leads only to the holders that have shingles of both homes close together.
+
+Near copies of one text hold each other's probes, so passages are not joined with holders. Both are
+dealt into *tiles* of bounded size, where each excerpt is read once and equal holders count as one.
 """
 
 import math
@@ -38,8 +41,17 @@ from trackmill.llm.arrays import (
     ranges,
     run_offsets,
 )
-from trackmill.llm.batches import Columns, by_bytes, identified, map_partitions, map_texts, stored
+from trackmill.llm.batches import (
+    Columns,
+    by_bytes,
+    identified,
+    map_groups,
+    map_partitions,
+    map_texts,
+    stored,
+)
 from trackmill.llm.occurrences import repeated_keys
+from trackmill.llm.overlaps import Excerpts, share
 from trackmill.llm.spans import cut_spans
 from trackmill.llm.texts import Texts, Words, lists
 from trackmill.operators.joins import Salting, lookup
@@ -54,13 +66,17 @@ _VERIFIED_BYTES = 1 << 19
 _PASSAGES_AT_ONCE = 1 << 12
 _KEYS_AT_ONCE = 1 << 18
 
-# Each round reaches this many times as many holders, and more if that makes only a few pairs.
+# A tile has one block of a key's holders and one of its asking excerpts, of about this many each.
+_BLOCK_ROWS = 512
+
+# Each round reaches this many times as many blocks, and more if that makes only a few pairs.
 _ROUND_GROWTH = 8
 _FEW_PAIRS = 1 << 16
 
 # A shingle is named after its earliest place.
 _SHINGLE = ["first_doc_id", "first_start"]
-_PROBE = "struct<first_doc_id: long, first_start: int, key: long>"
+_PROBE = "struct<first_doc_id: long, first_start: int, key: long, step: int>"
+_OUTCOME = "doc_id long, start int, end int, source_id long"
 _SURVEY = (
     "doc_id long, origin int, digest int, text binary,"
     " runs array<struct<first: int, last: int, home: long>>,"
@@ -169,7 +185,6 @@ def _match(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     excerpts = stored(_with_source_text(_candidates(pairs), texts))
     candidates = F.collect_list(F.struct("start", "end", "source_id", "source")).alias("candidates")
     paired = texts.join(excerpts.groupBy(*_TEXT).agg(candidates).hint("merge"), _TEXT)
-    schema = "doc_id long, start int, end int, source_id long"
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -180,7 +195,7 @@ def _match(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
             for part in balanced_slices(sizes, _VERIFIED_BYTES):
                 yield _verify(batch[part], rule)
 
-    return stored(map_partitions(paired, verify, schema))
+    return stored(map_partitions(paired, verify, _OUTCOME))
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
@@ -246,13 +261,13 @@ def _match_failed(stretches: DataFrame, rule: PassageRule) -> Iterator[DataFrame
     contents = repeated_keys(texts, partial(_content_keys, rule=rule), ("start", "end"), 1 / 6)
     copies = contents.where(F.col("first_doc_id") < F.col("doc_id"))
     copies = copies.select(*passage, F.col("first_doc_id").alias("source_id"))
-    hopeful = stored(surveyed.select(*_TEXT, F.inline("hopeful")).join(copies, passage, "left"))
+    hopeful = stored(surveyed.select(*_STRETCH, F.inline("hopeful")).join(copies, passage, "left"))
 
     is_verified = F.col("source_id").isNotNull()
     yield hopeful.where(is_verified).select(*passage, "source_id")
-    probes = hopeful.where(~is_verified).select(*passage, "origin", F.inline("probes"))
+    probes = hopeful.where(~is_verified).select(*_STRETCH, "start", "end", F.inline("probes"))
     held = _held(surveyed.drop("hopeful"), shingles, probes, rule)
-    yield from _match_in_rounds(probes.drop(*_SHINGLE), held, texts, rule)
+    yield from _match_in_rounds(probes, held, surveyed.select(*_STRETCH, "text"), rule)
 
 
 def _with_marks(stretches: DataFrame, shingles: DataFrame, *fields: str) -> DataFrame:
@@ -294,9 +309,14 @@ def _survey(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     parts = np.array_split(passages, len(passages) // _PASSAGES_AT_ONCE + 1)
     rarest, partners = np.hstack([_choose_probes(part, holders, homes, rule) for part in parts])
     is_held = holders[rarest] > 0
+    steps = (rarest - passages[:, None])[is_held]
     rarest, partners = rarest[is_held], partners[is_held]
-    keys = _paired(words.shingles(rule.shingle_words)[rarest], homes[partners])
-    probes = _structs(first_doc_id=first_ids[rarest], first_start=first_starts[rarest], key=keys)
+    probes = _structs(
+        first_doc_id=first_ids[rarest],
+        first_start=first_starts[rarest],
+        key=_paired(homes[rarest], homes[partners]),
+        step=steps,
+    )
     probes = lists(offsets_of(is_held.sum(axis=1)), probes)
     located = _located(batch, words, passages, passages + rule.passage_words - 1)
     hopeful = _structs(start=located["start"], end=located["end"], probes=probes)
@@ -356,14 +376,15 @@ def _held(
         for batch in by_bytes(batches, _VERIFIED_BYTES):
             yield from _held_keys(batch, rule)
 
-    schema = "key long, doc_id long, origin int, start int, end int"
+    schema = "key long, doc_id long, origin int, digest int, start int, end int"
     return stored(map_partitions(marked, find, schema))
 
 
 def _held_keys(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
-    """Pair the marked shingles with the homes around them. An excerpt gives each `key` once."""
+    """Pair the homes of marked shingles with those nearby. An excerpt gives each `key` once."""
     words = Words.of(Texts.of(batch["text"]))
-    shingles, runs = words.shingles(rule.shingle_words), batch["runs"].flatten()
+    runs, digests = batch["runs"].flatten(), batch["digest"].to_numpy()
+    homes = runs.field("home").to_numpy()
     bases = words.offsets[pc.list_parent_indices(batch["runs"]).to_numpy()]
     firsts, lasts = (runs.field(edge).to_numpy() + bases for edge in ("first", "last"))
 
@@ -372,6 +393,7 @@ def _held_keys(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
         return np.clip(places + distance, words.offsets[owners], words.offsets[owners + 1] - 1)
 
     places = np.flatnonzero(_mark_numbers(batch, words, rule) >= 0)
+    own_homes = homes[np.searchsorted(lasts, places)]
     nearest = np.searchsorted(lasts, around(places, 1 - rule.width))
     counts = np.searchsorted(firsts, around(places, rule.width - 1), "right") - nearest
     starts = _located(batch, words, places, places)["start"]
@@ -379,54 +401,110 @@ def _held_keys(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
     excerpts, reach = owners_of(edges), 2 * rule.width - rule.min_shared - 1
     for part in balanced_slices(np.diff(offsets_of(counts)[edges]), _KEYS_AT_ONCE):
         some = np.arange(edges[part.start], edges[part.stop])
-        homes = runs.field("home").to_numpy()[ranges(nearest[some], counts[some])]
+        nearby = homes[ranges(nearest[some], counts[some])]
         some = np.repeat(some, counts[some])
-        keys = _paired(shingles[places[some]], homes)
+        keys = _paired(own_homes[some], nearby)
         order = np.argsort(keys, kind="stable")
         keys, some = keys[order], some[order]
         alike = run_offsets(keys, excerpts[some])
         lowest = around(places[some[alike[:-1]]], -reach)
         highest = around(places[some[alike[1:] - 1]], rule.shingle_words - 1 + reach)
-        yield {"key": keys[alike[:-1]], **_located(batch, words, lowest, highest)}
+        located = _located(batch, words, lowest, highest)
+        yield {"key": keys[alike[:-1]], "digest": digests[words.owners(lowest)], **located}
 
 
 def _match_in_rounds(
-    probes: DataFrame, held: DataFrame, texts: DataFrame, rule: PassageRule
+    probes: DataFrame, held: DataFrame, stretches: DataFrame, rule: PassageRule
 ) -> Iterator[DataFrame]:
-    """Verify passages against all earlier holders of their `probes`, in blocks of growing size.
+    """Verify passages against all earlier holders of their `probes`, ever more blocks at a time.
 
-    A passage leaves once it is verified, so a large group of near copies does not form all pairs.
+    A passage leaves once it is verified, so a large group of near copies does not form all tiles.
     """
-    figures = F.count("*").alias("occurrences"), F.min("doc_id").alias("earliest")
-    shared = held.groupBy("key").agg(*figures).where(F.col("occurrences") > 1)
-    asked = probes.select("key").distinct().hint("merge")
-    keys = measure(shared.join(asked, "key", "left_semi"), stored)
-    probes = lookup(probes, keys, ["key"], "inner").where(F.col("earliest") < F.col("doc_id"))
-    pending, tried = measure(probes.drop("earliest"), stored), 0
+    nearby = probes.groupBy(*_STRETCH, "key", F.floor(F.col("start") / _EXCERPT_BYTES))
+    listed = F.collect_list(F.struct("start", "end", "step")).alias("probes")
+    asking = nearby.agg(F.min("start").alias("start"), F.max("end").alias("end"), listed)
+    asking = stored(asking.select(*held.columns, "probes"))
+
+    shared = held.groupBy("key").agg(_blocks().alias("blocks"), F.min("doc_id").alias("earliest"))
+    asked = asking.groupBy("key").agg(F.max("doc_id").alias("latest")).hint("merge")
+    keys = measure(shared.join(asked, "key").where("earliest < latest"), stored)
+    asking = lookup(asking, keys, ["key"], "inner").where("earliest < doc_id")
+    pending, tried = measure(_excerpts(asking, stretches, "blocks", "probes"), stored), 0
     if not pending.rows:
         return
 
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)
-    turn = F.floor(draw * F.col("occurrences")).alias("turn")
-    sources = (F.col(name).alias(f"first_{name}") for name in (*_TEXT, "start", "end"))
-    holders = stored(lookup(held, keys, ["key"], "inner").select("key", turn, *sources))
-    # A passage holds its own probes, so these are the texts of both sides.
-    involved = holders.select(*_SOURCE).toDF(*_TEXT).distinct().hint("merge")
-    texts = stored(texts.join(involved, _TEXT, "left_semi"))
+    holders = lookup(held, keys, ["key"], "inner").where("doc_id < latest")
+    block = F.pmod(F.xxhash64("doc_id", "start"), "blocks").alias("block")
+    holders = stored(holders.select(*held.columns, block))
     while pending.rows:
-        nearby = pending.frame.groupBy(*_TEXT, "key", F.floor(F.col("start") / _EXCERPT_BYTES))
-        extents = nearby.agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        asking = measure(extents.select(*_TEXT, "key", "start", "end"), stored)
-        reach = max(_ROUND_GROWTH * max(tried, 1), _FEW_PAIRS // asking.rows)
-        salting = Salting(asking.frame, ["key"])
-        due = salting.replicate(holders.where(F.col("turn").between(tried, reach - 1)))
-        pairs = salting.spread(asking.frame, by=F.xxhash64("doc_id")).join(due, salting.join_keys)
-        spans = _match(pairs, texts, rule).where(F.col("source_id").isNotNull())
+        reach = max(_ROUND_GROWTH * tried, _FEW_PAIRS // (_BLOCK_ROWS * pending.rows), 1)
+        demand = measure(pending.frame.groupBy("key").agg(_blocks().alias("lanes")), stored)
+
+        blocks = F.sequence(F.lit(tried), F.least("blocks", F.lit(reach)) - 1)
+        askers = lookup(pending.frame, demand, ["key"], "inner")
+        askers = askers.withColumn("lane", F.pmod(F.xxhash64(*_TEXT), "lanes"))
+        askers = askers.withColumn("block", F.explode(blocks))
+        due = holders.where(F.col("block").between(tried, reach - 1))
+        due = _excerpts(lookup(due, demand, ["key"], "inner"), stretches, "block", "lanes")
+        due = due.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        spans = _match_tiles(_tiled(askers, "probes"), _tiled(due), rule)
         yield spans
 
-        is_cut = F.expr("own.doc_id = cut.doc_id AND own.start >= cut.start AND own.end <= cut.end")
-        rest = pending.frame.where(F.col("occurrences") > reach).alias("own")
-        pending, tried = measure(rest.join(spans.alias("cut"), is_cut, "left_anti"), stored), reach
+        cuts = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+        is_cut = "exists(cuts, cut -> own.start >= cut.start AND own.end <= cut.end)"
+        rest = pending.frame.where(F.col("blocks") > reach)
+        rest = rest.join(cuts.hint("merge"), "doc_id", "left")
+        rest = rest.withColumn("probes", F.expr(f"filter(probes, own -> {is_cut} IS NOT TRUE)"))
+        pending, tried = measure(rest.where(F.size("probes") > 0).drop("cuts"), stored), reach
+
+
+def _blocks() -> Column:
+    """The number of blocks that the rows of a group fill."""
+    return F.ceil(F.count("*") / _BLOCK_ROWS)
+
+
+def _excerpts(ranged: DataFrame, stretches: DataFrame, *columns: str) -> DataFrame:
+    """The `text` of ranges of `stretches`, with their start as `origin`, `key` and `columns`."""
+    start = F.col("start")
+    text = F.substring("text", start - F.col("origin") + 1, F.col("end") - start)
+    joined = stretches.join(ranged.hint("merge"), _STRETCH)
+    return joined.select("key", "doc_id", start.alias("origin"), text.alias("text"), *columns)
+
+
+def _tiled(excerpts: DataFrame, *columns: str) -> DataFrame:
+    """Name the `tile` in which a `block` of a key's holders meets a `lane` of those that ask."""
+    tile = F.xxhash64("key", "block", "lane").alias("tile")
+    return excerpts.select(tile, *_TEXT, "text", *columns)
+
+
+def _match_tiles(askers: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ranges in which the passages of `askers` verify against the `holders` of their `tile`."""
+    rows = askers.unionByName(holders, allowMissingColumns=True)
+    search = partial(_search, rule=rule)
+    return stored(map_groups(rows, "tile", search, _OUTCOME, _VERIFIED_BYTES, "text"))
+
+
+def _search(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """The runs of verified passages in whole tiles. The rows without `probes` are the holders."""
+    # Which source is met first must not depend on the order in which the rows arrived.
+    batch = batch.sort_by([(name, "ascending") for name in ("tile", *_TEXT, "text")])
+    words, doc_ids = Words.of(Texts.of(batch["text"])), batch["doc_id"].to_numpy()
+    counts = np.maximum(np.diff(words.offsets) - rule.shingle_words + 1, 0)
+    places = ranges(words.offsets[:-1], counts)
+    tiles = np.repeat(batch["tile"].to_numpy(), counts)
+    shingles = _paired(tiles, words.shingles(rule.shingle_words)[places])
+    excerpts = Excerpts(shingles, counts, doc_ids, rule.width, rule.min_shared)
+
+    starts, _ = _placed(batch, "probes", words.folded)
+    passages = np.searchsorted(words.starts[places], starts)
+    probes = passages + batch["probes"].flatten().field("step").to_numpy()
+    is_held = batch["probes"].is_null().to_numpy(zero_copy_only=False)
+    sources = excerpts.sources(passages, probes, is_held)
+
+    verified, source_ids = places[sources >= 0], doc_ids[sources[sources >= 0]]
+    runs = run_offsets(verified - np.arange(len(verified)), words.owners(verified), source_ids)
+    firsts, lasts = verified[runs[:-1]], verified[runs[1:] - 1] + rule.passage_words - 1
+    return {**_located(batch, words, firsts, lasts), "source_id": source_ids[runs[:-1]]}
 
 
 def _signatures(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
@@ -593,7 +671,7 @@ def _near_duplicates(own: Words, sources: Words, rule: PassageRule) -> np.ndarra
         pending = np.flatnonzero(~is_verified)
         for start in range(0, len(pending), _PASSAGES_AT_ONCE):
             part = pending[start : start + _PASSAGES_AT_ONCE]
-            is_verified[part] = _share(mine[passages[part]], others[aligned[part]], rule.min_shared)
+            is_verified[part] = share(mine[passages[part]], others[aligned[part]], rule.min_shared)
 
     # Repeats in the source can mislead all three, so the rest is tried at every place.
     for rest in np.flatnonzero(~is_verified):
@@ -608,17 +686,3 @@ def _most_shared(passage: np.ndarray, source: np.ndarray) -> int:
     before = np.zeros((len(source) + 1, len(values)), np.int32)
     np.cumsum(source[:, None] == values, axis=0, out=before[1:])
     return np.minimum(before[len(passage) :] - before[: -len(passage)], counts).sum(axis=1).max()
-
-
-def _share(left: np.ndarray, right: np.ndarray, needed: int) -> np.ndarray:
-    """Whether each pair of rows has at least `needed` values in common, repeats included."""
-    enough = (left == right).sum(axis=1) >= needed
-    rest = np.flatnonzero(~enough)
-    # Sorted together, with the side in the lowest bit, each run of one value shows its imbalance.
-    merged = np.sort(np.hstack([left[rest] << 1, right[rest] << 1 | 1])).ravel()
-    rows = np.repeat(np.arange(len(rest)), 2 * left.shape[1])
-    runs = run_offsets(rows, merged >> 1)
-    on_right = np.diff(offsets_of((merged & 1).astype(bool))[runs])
-    common = np.minimum(on_right, np.diff(runs) - on_right)
-    enough[rest] = np.bincount(rows[runs[:-1]], common, len(rest)) >= needed
-    return enough
