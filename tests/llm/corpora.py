@@ -86,7 +86,7 @@ def run_together(copies: int) -> list[str]:
 
 
 def record_stored_rows(monkeypatch) -> list[int]:
-    """A list that receives the rows of each table of ranges that is stored to cut passages."""
+    """A list that receives the number of rows of each table that is stored to cut passages."""
     store, sizes = passages.stored, []
 
     def counting(df):

@@ -14,6 +14,7 @@ from tests.llm.corpora import (
     record_stored_rows,
     run_together,
 )
+from trackmill.llm.occurrences import repeated_keys
 from trackmill.llm.passages import compact_windows, remove_repeated_passages
 
 
@@ -178,6 +179,22 @@ def test_the_only_source_is_found_in_whichever_block_it_lies(spark, monkeypatch,
     assert len(retried) > 3
 
 
+def test_hidden_verbatim_copies_take_no_index_of_their_own(spark, monkeypatch):
+    prose, indexes = Prose(9), []
+
+    def counting(*arguments):
+        indexes.append(repeated_keys(*arguments))
+        return indexes[-1]
+
+    monkeypatch.setattr("trackmill.llm.passages.repeated_keys", counting)
+    passages = [prose.words(50) for _ in range(20)]
+    parts = [words[cut] for cut in (slice(49), slice(1, 50), slice(50)) for words in passages]
+    texts = [" ".join([f"<{n}", *words, f"{n}>"]) for n, words in enumerate(parts + passages)]
+    result = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [row.kept for row in result] == texts[:60] + [f"<{n}  {n}>" for n in range(60, 80)]
+    assert len(indexes) == 2
+
+
 def test_odd_texts_and_repeats_within_a_document_stay(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, (Prose(1).text(80) + " ") * 3, "so " * 100_000]
     result = by_id(remove_repeated_passages(documents(spark, texts)))

@@ -8,8 +8,8 @@ min-hashes, and its passages are then verified against the words of that documen
 
 Most copies verify against the first document with these min-hashes, which keeps their work linear.
 That document may hold only a part of a passage, or an older version of it. So the passages that
-fail are matched against all other holders too: by their whole content, and then by their rarest
-shingles, in rounds, until each is verified or has no holder left.
+fail are matched against all other holders too, by their rarest shingles and in rounds, until each
+is verified or has no holder left.
 
 Where common lines meet in a new way, even the rarest shingle has many holders. So a *probe* names
 it and a second shingle of the passage by their *homes*, the pieces of text in which they first
@@ -73,14 +73,14 @@ _BLOCK_ROWS = 512
 _ROUND_GROWTH = 8
 _FEW_PAIRS = 1 << 16
 
-# A shingle is named after its earliest place.
-_SHINGLE = ["first_doc_id", "first_start"]
-_PROBE = "struct<first_doc_id: long, first_start: int, key: long, step: int>"
+# A home has 64 cells. `cells` has a bit for each in which one of some shingles first starts.
+_CELL_BYTES = _HOME_BYTES // 64
+_PROBES = "array<struct<start: int, end: int, step: int>>"
 _OUTCOME = "doc_id long, start int, end int, source_id long"
 _SURVEY = (
     "doc_id long, origin int, digest int, text binary,"
-    " runs array<struct<first: int, last: int, home: long>>,"
-    f" hopeful array<struct<start: int, end: int, probes: array<{_PROBE}>>>"
+    " runs array<struct<first: int, last: int, home: long, cells: long>>,"
+    f" asking array<struct<key: long, cells: long, start: int, end: int, probes: {_PROBES}>>"
 )
 
 # Ties between equal hashes go by a scrambled position, which keeps a periodic text's tree flat.
@@ -130,13 +130,13 @@ def compact_windows(
     keys = np.zeros(len(hashes) + 1, np.uint64)
     keys[:-1] = (hashes >> 32 << 32) | (np.arange(len(hashes), dtype=np.uint32) * _SCRAMBLE)
     bounds, levels = np.column_stack([lefts, rights]), [np.empty((3, 0), np.int64)]
-    while len(bounds := bounds[bounds[:, 1] - bounds[:, 0] >= width]):
+    while len(bounds := bounds.compress(bounds[:, 1] - bounds[:, 0] >= width, axis=0)):
         least = np.minimum.reduceat(keys[: bounds[-1, 1] + 1], bounds.ravel())[::2]
         centres = (least.astype(np.uint32) * _UNSCRAMBLE).astype(np.int64)
         levels.append(np.array([bounds[:, 0], centres, bounds[:, 1]]))
-        bounds = np.array([bounds[:, 0], centres, centres + 1, bounds[:, 1]]).T.reshape(-1, 2)
+        bounds = np.column_stack([bounds[:, 0], centres, centres + 1, bounds[:, 1]]).reshape(-1, 2)
     nodes = np.concatenate(levels, axis=1)
-    return nodes[:, np.argsort(nodes[1])]
+    return nodes.take(np.argsort(nodes[1]), axis=1)
 
 
 def remove_repeated_passages(
@@ -216,7 +216,8 @@ def _stretches(texts: DataFrame, held: DataFrame, failed: DataFrame) -> DataFram
     Equal stretches in which nothing failed are only sources, so the earliest stands for all.
     """
     bounds = F.collect_list(F.struct("start", "end"))
-    ranged = texts.join(held.groupBy("doc_id").agg(bounds.alias("held")).hint("merge"), "doc_id")
+    held = held.repartition("doc_id").groupBy("doc_id").agg(bounds.alias("held"))
+    ranged = texts.join(held.hint("merge"), "doc_id")
     merged = map_texts(ranged, _merge_held, "doc_id long, origin int, text binary")
     marked = merged.join(failed.groupBy("doc_id").agg(bounds.alias("failed")), "doc_id", "left")
     start, end = F.col("origin"), F.col("origin") + F.octet_length("text")
@@ -252,30 +253,22 @@ def _placed(batch: pa.RecordBatch, name: str, texts: Texts) -> list[np.ndarray]:
 
 def _match_failed(stretches: DataFrame, rule: PassageRule) -> Iterator[DataFrame]:
     """The ranges in which failed passages verify against any stretch of an earlier document."""
-    texts, passage = stretches.select(*_TEXT, "text"), ["doc_id", "start", "end"]
     named, fields = stretches.withColumn("digest", F.hash("text")), ("origin", "digest", "start")
     shingles = repeated_keys(named.drop("failed"), partial(_shingle_keys, rule=rule), fields, 1 / 6)
-    marked = _with_marks(named, shingles, *_SHINGLE, "occurrences")
+    # The rows come in no order, so gathering them before the shuffle would save nothing.
+    by_stretch = shingles.repartition(*_STRETCH).groupBy(*_STRETCH)
+    mark = F.struct("start", "first_doc_id", "first_start", "occurrences")
+    marked = named.join(by_stretch.agg(F.collect_list(mark).alias("marks")).hint("merge"), _STRETCH)
     surveyed = stored(map_texts(marked, partial(_survey, rule=rule), _SURVEY, _VERIFIED_BYTES))
 
-    contents = repeated_keys(texts, partial(_content_keys, rule=rule), ("start", "end"), 1 / 6)
-    copies = contents.where(F.col("first_doc_id") < F.col("doc_id"))
-    copies = copies.select(*passage, F.col("first_doc_id").alias("source_id"))
-    hopeful = stored(surveyed.select(*_STRETCH, F.inline("hopeful")).join(copies, passage, "left"))
-
-    is_verified = F.col("source_id").isNotNull()
-    yield hopeful.where(is_verified).select(*passage, "source_id")
-    probes = hopeful.where(~is_verified).select(*_STRETCH, "start", "end", F.inline("probes"))
-    held = _held(surveyed.drop("hopeful"), shingles, probes, rule)
-    yield from _match_in_rounds(probes, held, surveyed.select(*_STRETCH, "text"), rule)
-
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in by_bytes(batches, _VERIFIED_BYTES):
+            yield from _held_keys(batch, rule)
 
-def _with_marks(stretches: DataFrame, shingles: DataFrame, *fields: str) -> DataFrame:
-    """The stretches that have some of `shingles`, with the `start` and `fields` of these."""
-    # The rows come in no order, so gathering them before the shuffle would save nothing.
-    by_stretch = shingles.repartition(*_STRETCH).groupBy(*_STRETCH)
-    marks = by_stretch.agg(F.collect_list(F.struct("start", *fields)).alias("marks"))
-    return stretches.join(marks.hint("merge"), _STRETCH)
+    schema = "key long, cells long, doc_id long, origin int, digest int, start int, end int"
+    held = stored(map_partitions(surveyed.drop("asking"), find, schema))
+    asking = surveyed.select(*_STRETCH, F.inline("asking"))
+    return _match_in_rounds(asking, held, surveyed.select(*_STRETCH, "text"), rule)
 
 
 def _mark_numbers(batch: pa.RecordBatch, words: Words, rule: PassageRule) -> np.ndarray:
@@ -291,42 +284,57 @@ def _mark_numbers(batch: pa.RecordBatch, words: Words, rule: PassageRule) -> np.
 
 
 def _survey(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """Each stretch with its `runs` of shingles of one home, and its `hopeful` passages."""
+    """Each stretch with its `runs` of shingles of one home, and its `asking` excerpts."""
     words, marks = Words.of(Texts.of(batch["text"])), batch["marks"].flatten()
     numbers, owners = _mark_numbers(batch, words, rule), owners_of(words.offsets)
     first_ids, first_starts, holders = (
-        marks.field(name).to_numpy()[numbers] for name in (*_SHINGLE, "occurrences")
+        marks.field(name).to_numpy()[numbers]
+        for name in ("first_doc_id", "first_start", "occurrences")
     )
     homes, is_marked = _paired(first_ids, first_starts // _HOME_BYTES), numbers >= 0
+    cells = np.int64(1) << (first_starts % _HOME_BYTES // _CELL_BYTES)
     holders *= is_marked & (first_ids < batch["doc_id"].to_numpy()[owners])
 
-    edges = run_offsets(owners, homes, is_marked)
+    excerpts = (words.starts - words.folded.offsets[owners]) // _EXCERPT_BYTES
+    edges = run_offsets(owners, homes, is_marked, excerpts)
     firsts, lasts = (edge[is_marked[edges[:-1]]] for edge in (edges[:-1], edges[1:] - 1))
     bases = words.offsets[owners[firsts]]
-    runs = _structs(first=firsts - bases, last=lasts - bases, home=homes[firsts])
+    filled = np.bitwise_or.reduceat(cells * is_marked, firsts)
+    runs = _structs(first=firsts - bases, last=lasts - bases, home=homes[firsts], cells=filled)
 
     passages = _hopeful(batch, words, holders, rule)
     parts = np.array_split(passages, len(passages) // _PASSAGES_AT_ONCE + 1)
     rarest, partners = np.hstack([_choose_probes(part, holders, homes, rule) for part in parts])
     is_held = holders[rarest] > 0
-    steps = (rarest - passages[:, None])[is_held]
-    rarest, partners = rarest[is_held], partners[is_held]
-    probes = _structs(
-        first_doc_id=first_ids[rarest],
-        first_start=first_starts[rarest],
-        key=_paired(homes[rarest], homes[partners]),
-        step=steps,
-    )
-    probes = lists(offsets_of(is_held.sum(axis=1)), probes)
+    passages, rarest = np.repeat(passages, is_held.sum(axis=1)), rarest[is_held]
+    keys = _paired(homes[rarest], homes[partners[is_held]])
     located = _located(batch, words, passages, passages + rule.passage_words - 1)
-    hopeful = _structs(start=located["start"], end=located["end"], probes=probes)
+    probes = _structs(start=located["start"], end=located["end"], step=rarest - passages)
     return {
         **{name: batch[name] for name in (*_STRETCH, "text")},
         "runs": lists(np.searchsorted(firsts, words.offsets), runs),
-        "hopeful": lists(np.searchsorted(passages, words.offsets), hopeful),
+        "asking": _by_key(np.searchsorted(passages, words.offsets), probes, keys, cells[rarest]),
     }
 
 
+def _by_key(
+    offsets: np.ndarray, probes: pa.StructArray, keys: np.ndarray, cells: np.ndarray
+) -> pa.ListArray:
+    """Gather the ascending `probes` of each stretch into excerpts that ask for one `key` each."""
+    starts, ends = (probes.field(edge).to_numpy() for edge in ("start", "end"))
+    excerpts = owners_of(run_offsets(owners_of(offsets), starts // _EXCERPT_BYTES))
+    order = np.lexsort([keys, excerpts])
+    edges = run_offsets(keys[order], excerpts)
+    asking = _structs(
+        key=keys[order[edges[:-1]]],
+        cells=np.bitwise_or.reduceat(cells[order], edges[:-1]),
+        start=starts[order[edges[:-1]]],
+        end=ends[order[edges[1:] - 1]],
+        probes=lists(edges, probes.take(order)),
+    )
+    return lists(np.searchsorted(edges, offsets), asking)
+
+
 def _hopeful(
     batch: pa.RecordBatch, words: Words, holders: np.ndarray, rule: PassageRule
 ) -> np.ndarray:
@@ -365,26 +373,11 @@ def _choose_probes(
     return passages[:, None] + np.array([rarest, partners])
 
 
-def _held(
-    stretches: DataFrame, shingles: DataFrame, probes: DataFrame, rule: PassageRule
-) -> DataFrame:
-    """The ranges around the shingles of `probes`, under a `key` for each home that is nearby."""
-    asked = measure(probes.select(*_SHINGLE).distinct(), stored)
-    marked = _with_marks(stretches, lookup(shingles, asked, _SHINGLE, "left_semi"))
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in by_bytes(batches, _VERIFIED_BYTES):
-            yield from _held_keys(batch, rule)
-
-    schema = "key long, doc_id long, origin int, digest int, start int, end int"
-    return stored(map_partitions(marked, find, schema))
-
-
 def _held_keys(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
-    """Pair the homes of marked shingles with those nearby. An excerpt gives each `key` once."""
+    """Pair the home of each run with those around it. An excerpt gives each `key` once."""
     words = Words.of(Texts.of(batch["text"]))
     runs, digests = batch["runs"].flatten(), batch["digest"].to_numpy()
-    homes = runs.field("home").to_numpy()
+    homes, cells = (runs.field(name).to_numpy() for name in ("home", "cells"))
     bases = words.offsets[pc.list_parent_indices(batch["runs"]).to_numpy()]
     firsts, lasts = (runs.field(edge).to_numpy() + bases for edge in ("first", "last"))
 
@@ -392,60 +385,59 @@ def _held_keys(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
         owners = words.owners(places)
         return np.clip(places + distance, words.offsets[owners], words.offsets[owners + 1] - 1)
 
-    places = np.flatnonzero(_mark_numbers(batch, words, rule) >= 0)
-    own_homes = homes[np.searchsorted(lasts, places)]
-    nearest = np.searchsorted(lasts, around(places, 1 - rule.width))
-    counts = np.searchsorted(firsts, around(places, rule.width - 1), "right") - nearest
-    starts = _located(batch, words, places, places)["start"]
-    edges = run_offsets(words.owners(places), starts // _EXCERPT_BYTES)
+    nearest = np.searchsorted(lasts, around(firsts, 1 - rule.width))
+    counts = np.searchsorted(firsts, around(lasts, rule.width - 1), "right") - nearest
+    starts = _located(batch, words, firsts, firsts)["start"]
+    edges = run_offsets(words.owners(firsts), starts // _EXCERPT_BYTES)
     excerpts, reach = owners_of(edges), 2 * rule.width - rule.min_shared - 1
     for part in balanced_slices(np.diff(offsets_of(counts)[edges]), _KEYS_AT_ONCE):
-        some = np.arange(edges[part.start], edges[part.stop])
-        nearby = homes[ranges(nearest[some], counts[some])]
-        some = np.repeat(some, counts[some])
-        keys = _paired(own_homes[some], nearby)
+        own = np.arange(edges[part.start], edges[part.stop])
+        own, other = np.repeat(own, counts[own]), ranges(nearest[own], counts[own])
+        keys = _paired(homes[own], homes[other])
         order = np.argsort(keys, kind="stable")
-        keys, some = keys[order], some[order]
-        alike = run_offsets(keys, excerpts[some])
-        lowest = around(places[some[alike[:-1]]], -reach)
-        highest = around(places[some[alike[1:] - 1]], rule.shingle_words - 1 + reach)
-        located = _located(batch, words, lowest, highest)
-        yield {"key": keys[alike[:-1]], "digest": digests[words.owners(lowest)], **located}
+        keys, own, other = keys[order], own[order], other[order]
+        alike = run_offsets(keys, excerpts[own])
+        heads, tails = alike[:-1], alike[1:] - 1
+        lowest = np.maximum(firsts[own[heads]], firsts[other[heads]] - rule.width + 1)
+        highest = np.minimum(lasts[own[tails]], lasts[other[tails]] + rule.width - 1)
+        lowest, highest = around(lowest, -reach), around(highest, rule.shingle_words - 1 + reach)
+        yield {
+            "key": keys[heads],
+            "cells": np.bitwise_or.reduceat(cells[own], heads),
+            "digest": digests[words.owners(lowest)],
+            **_located(batch, words, lowest, highest),
+        }
 
 
 def _match_in_rounds(
-    probes: DataFrame, held: DataFrame, stretches: DataFrame, rule: PassageRule
+    asking: DataFrame, held: DataFrame, stretches: DataFrame, rule: PassageRule
 ) -> Iterator[DataFrame]:
     """Verify passages against all earlier holders of their `probes`, ever more blocks at a time.
 
     A passage leaves once it is verified, so a large group of near copies does not form all tiles.
     """
-    nearby = probes.groupBy(*_STRETCH, "key", F.floor(F.col("start") / _EXCERPT_BYTES))
-    listed = F.collect_list(F.struct("start", "end", "step")).alias("probes")
-    asking = nearby.agg(F.min("start").alias("start"), F.max("end").alias("end"), listed)
-    asking = stored(asking.select(*held.columns, "probes"))
-
-    shared = held.groupBy("key").agg(_blocks().alias("blocks"), F.min("doc_id").alias("earliest"))
-    asked = asking.groupBy("key").agg(F.max("doc_id").alias("latest")).hint("merge")
-    keys = measure(shared.join(asked, "key").where("earliest < latest"), stored)
-    asking = lookup(asking, keys, ["key"], "inner").where("earliest < doc_id")
-    pending, tried = measure(_excerpts(asking, stretches, "blocks", "probes"), stored), 0
-    if not pending.rows:
-        return
-
-    holders = lookup(held, keys, ["key"], "inner").where("doc_id < latest")
-    block = F.pmod(F.xxhash64("doc_id", "start"), "blocks").alias("block")
-    holders = stored(holders.select(*held.columns, block))
+    wishes = F.max("doc_id").alias("latest"), F.bit_or("cells").alias("wanted")
+    holders = lookup(held, measure(asking.groupBy("key").agg(*wishes), stored), ["key"], "inner")
+    holders = holders.where("doc_id < latest AND (cells & wanted) != 0")
+    holders = stored(holders.drop("cells", "latest", "wanted"))
+
+    figures = _blocks().alias("blocks"), F.min("doc_id").alias("earliest")
+    asking = lookup(asking, measure(holders.groupBy("key").agg(*figures), stored), ["key"], "inner")
+    asking = _excerpts(asking.where("earliest < doc_id"), stretches, "blocks", "probes")
+    pending, tried = measure(asking, stored), 0
     while pending.rows:
         reach = max(_ROUND_GROWTH * tried, _FEW_PAIRS // (_BLOCK_ROWS * pending.rows), 1)
-        demand = measure(pending.frame.groupBy("key").agg(_blocks().alias("lanes")), stored)
+        lanes = pending.frame.groupBy("key", "blocks").agg(_blocks().alias("lanes"))
+        demand = measure(lanes, stored)
 
         blocks = F.sequence(F.lit(tried), F.least("blocks", F.lit(reach)) - 1)
-        askers = lookup(pending.frame, demand, ["key"], "inner")
+        askers = lookup(pending.frame.drop("blocks"), demand, ["key"], "inner")
         askers = askers.withColumn("lane", F.pmod(F.xxhash64(*_TEXT), "lanes"))
         askers = askers.withColumn("block", F.explode(blocks))
-        due = holders.where(F.col("block").between(tried, reach - 1))
-        due = _excerpts(lookup(due, demand, ["key"], "inner"), stretches, "block", "lanes")
+        due = lookup(holders, demand, ["key"], "inner")
+        due = due.withColumn("block", F.pmod(F.xxhash64("doc_id", "start"), "blocks"))
+        due = due.where(F.col("block").between(tried, reach - 1))
+        due = _excerpts(due, stretches, "block", "lanes")
         due = due.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
         spans = _match_tiles(_tiled(askers, "probes"), _tiled(due), rule)
         yield spans
@@ -589,7 +581,8 @@ def _band(
         first = np.maximum(left, centre - rule.width + 1)
         windows.append((first, np.minimum(centre, right - rule.width), hashes[centre]))
 
-    firsts = reduce(np.union1d, (first for first, _, _ in windows))
+    firsts = np.sort(np.concatenate([first for first, _, _ in windows]))
+    firsts = firsts[run_offsets(firsts)[:-1]]
     keys, lasts = np.zeros(len(firsts), np.uint64), np.full(len(firsts), len(shingles))
     for first, last, least in windows:
         covering = np.searchsorted(first, firsts, side="right") - 1
@@ -665,7 +658,10 @@ def _near_duplicates(own: Words, sources: Words, rule: PassageRule) -> np.ndarra
     excerpts = own.owners(passages)
     lowest, highest = sources.offsets[excerpts], sources.offsets[excerpts + 1] - rule.passage_words
     mine, others = sliding_window_view(mine, rule.width), sliding_window_view(theirs, rule.width)
-    is_verified = np.zeros(len(passages), bool)
+    # Most passages lie in the source as they are, which takes no comparison to see.
+    in_line, aligned = offsets_of(is_shared[1:] & (np.diff(shifts) == 0)), places[slots[passages]]
+    is_whole = in_line[passages + last] - in_line[passages] == last
+    is_verified = is_whole & (lowest <= aligned) & (aligned <= highest)
     for pivots in (passages, passages + last, last_unique[passages + last]):
         aligned = np.clip(passages + shifts[pivots], lowest, highest)
         pending = np.flatnonzero(~is_verified)
