@@ -3,7 +3,14 @@ from itertools import combinations
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import Prose, by_id, count_retried_pairs, with_clashing_columns
+from tests.llm.corpora import (
+    Prose,
+    by_id,
+    count_retried_pairs,
+    record_stored_rows,
+    run_together,
+    with_clashing_columns,
+)
 from tests.support.frames import frame
 from trackmill.llm.batches import stored
 
@@ -81,3 +88,10 @@ def test_cutting_passages_does_not_pair_the_repeats_of_a_word(spark, monkeypatch
     retried = count_retried_pairs(monkeypatch)
     assert by_id(corpus_pipeline.cut_repeated_passages(spark, docs, "")) == rows
     assert sum(retried) < len(rows)
+
+
+def test_cutting_passages_does_not_pair_a_group_of_near_copies(spark, monkeypatch):
+    rows, sizes = list(enumerate(run_together(300))), record_stored_rows(monkeypatch)
+    docs = frame(spark, "doc_id long, text string", [*rows, (len(rows), rows[-1][1])])
+    assert by_id(corpus_pipeline.cut_repeated_passages(spark, docs, "")) == rows
+    assert max(sizes) < 10 * len(rows)
